@@ -1,0 +1,70 @@
+"""Turning the addresses that a user gives into sources and sinks.
+
+A topic is ``kafka://broker:9092,broker:9093/name`` or a Parquet path. A collection is
+``mongodb://host:27017/database.collection``, the folder of a keyed table, or a Parquet path. A registry is a
+URL or a Parquet path.
+"""
+
+from urllib.parse import urlsplit
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType, TimestampNTZType
+
+from quotemill import schemas
+from quotemill.sinks.keyed import KeyedSink, KeyedTable, MongoSink, quote_table
+from quotemill.sources.collections import MongoCollection, parse_legacy
+from quotemill.sources.logs import FileLog, KafkaLog
+from quotemill.sources.registry import registry_from_table, registry_from_url
+from quotemill.sources.topics import AvroTopic, Topic, TypedTopic
+
+
+def open_topic(spark: SparkSession, address: str, fields: StructType, registry: str | None) -> Topic:
+    """A topic of framed Avro values or, without a ``registry``, files of rows that are typed already."""
+    parts = urlsplit(address)
+    if registry is None:
+        if parts.scheme == "kafka":
+            raise ValueError("A Kafka topic cannot be decoded without a registry")
+        timed = schemas.schema_of(schemas.POSITION_FIELDS, event_time=TimestampNTZType())
+        return TypedTopic(FileLog(spark, address, schemas.schema_of(timed, fields)))
+
+    name = parts.path.strip("/") if parts.scheme == "kafka" else None
+    log = KafkaLog(spark, parts.netloc, name) if name else FileLog(spark, address)
+    if urlsplit(registry).scheme in ("http", "https"):
+        return AvroTopic(log, fields, registry_from_url(registry, [f"{name}-value"] if name else []))
+    return AvroTopic(log, fields, registry_from_table(spark.read.schema(schemas.WRITER_SCHEMAS).parquet(registry)))
+
+
+def read_keyed_collection(spark: SparkSession, address: str) -> DataFrame:
+    if _is_mongo(address):
+        return _mongo(spark, address, schemas.QUOTE_STORE).read()
+    if KeyedTable.is_at(spark, address):
+        return KeyedTable.open(spark, address).read().select(*schemas.QUOTE_STORE.names)
+    return spark.read.schema(schemas.QUOTE_STORE).parquet(address)
+
+
+def read_legacy_collection(spark: SparkSession, address: str) -> DataFrame:
+    if _is_mongo(address):
+        return _mongo(spark, address, schemas.LEGACY_FIELDS).read()
+    return parse_legacy(spark.read.schema(schemas.LEGACY_DOCS).parquet(address))
+
+
+def open_quote_sink(spark: SparkSession, address: str, initial: str | None = None) -> KeyedSink:
+    """The keyed collection to write to. A new keyed table starts as a copy of the ``initial`` collection."""
+    if _is_mongo(address):
+        if initial is not None:
+            raise ValueError("Only a keyed table can start as a copy of another collection")
+        return MongoSink(_mongo(spark, address, schemas.QUOTE_STORE))
+    table = KeyedTable.open(spark, address) if KeyedTable.is_at(spark, address) else quote_table(spark, address)
+    return table.start_from(read_keyed_collection(spark, initial)) if initial else table
+
+
+def _is_mongo(address: str) -> bool:
+    return urlsplit(address).scheme in ("mongodb", "mongodb+srv")
+
+
+def _mongo(spark: SparkSession, address: str, schema: StructType) -> MongoCollection:
+    parts = urlsplit(address)
+    database, _, collection = parts.path.strip("/").partition(".")
+    if not collection:
+        raise ValueError("A MongoDB address must end in /database.collection")
+    return MongoCollection(spark, parts._replace(path="/").geturl(), database, collection, schema)

@@ -58,12 +58,10 @@ def company_versions(companies: DataFrame) -> DataFrame:
     """One version per real change of a company's ticker, name or logo, with the time span it held for."""
     records = companies.where(F.col("companyid").isNotNull()).select("companyid", *TIME_ORDER, *_DETAILS)
     details = F.struct(*_DETAILS)
-
-    def scan(rows: DataFrame, **scans) -> DataFrame:
-        return ordered_scan(rows, ["companyid"], TIME_ORDER, scans, shaped_like=records)
-
-    starts = scan(records.distinct(), before=previous(details)).where(~details.eqNullSafe(F.col("before")))
-    return scan(starts, earlier=sum_before(F.lit(1)), valid_to=following(F.col("event_time"))).select(
+    compared = ordered_scan(records, ["companyid"], TIME_ORDER, {"before": previous(details)}, drop_copies=True)
+    starts = materialize(compared.where(~details.eqNullSafe(F.col("before"))).drop("before"))
+    scans = {"earlier": sum_before(F.lit(1)), "valid_to": following(F.col("event_time"))}
+    return ordered_scan(starts, ["companyid"], TIME_ORDER, scans).select(
         "companyid",
         (F.col("earlier") + 1).cast("int").alias("version_no"),
         *_DETAILS,

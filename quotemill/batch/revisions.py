@@ -40,13 +40,8 @@ def change_log(quotes: DataFrame, collection: DataFrame) -> DataFrame:
     records = _with_id(quotes).select(*POSITION, *QUOTE)
     stored = collection.select(F.col("_id").alias("stockid"), *BAR)
     bar, before = F.struct(*BAR), F.col("before")
-    history = ordered_scan(
-        records.distinct().unionByName(stored, allowMissingColumns=True),
-        ["stockid"],
-        ARRIVAL_ORDER,
-        {"before": previous(bar)},
-        shaped_like=records,
-    )
+    timeline = records.unionByName(stored, allowMissingColumns=True)
+    history = ordered_scan(timeline, ["stockid"], ARRIVAL_ORDER, {"before": previous(bar)}, drop_copies=True)
     effect = F.when(before.isNull(), "insert").when(bar.eqNullSafe(before), "none").otherwise("update")
     return history.where(F.col("msg_offset").isNotNull()).select(
         *POSITION,

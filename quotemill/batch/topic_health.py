@@ -66,7 +66,7 @@ def lateness_by_partition(records: DataFrame) -> DataFrame:
     newest = {"newest": running_max(F.col("event_time"))}
     lateness = F.col("newest") - F.col("event_time")
     return (
-        ordered_scan(times.distinct(), ["msg_partition"], ["msg_offset"], newest, shaped_like=times)
+        ordered_scan(times, ["msg_partition"], ["msg_offset"], newest, drop_copies=True)
         .groupBy("msg_partition")
         .agg(
             F.count("*").alias("record_count"),

@@ -1,0 +1,208 @@
+"""The command line. Cluster settings are left to ``spark-submit`` and ``spark-defaults.conf``."""
+
+import argparse
+import inspect
+import logging
+from argparse import Namespace
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quotemill import addresses, defaults, plans
+from quotemill.ml import jobs
+from quotemill.schemas import COMPANY_FIELDS, QUOTE_FIELDS
+from quotemill.sinks.files import write_table
+from quotemill.sinks.keyed import KeyedTable
+from quotemill.sources import collections
+from quotemill.sources.logs import Start
+from quotemill.sources.tables import Tables
+from quotemill.sources.topics import Topic
+from quotemill.sources.views import register_views
+from quotemill.streaming.ingest import start_ingest
+from quotemill.streaming.join import start_quote_company_join
+from quotemill.streaming.monitor import start_appending, start_monitor
+from quotemill.streaming.runtime import StreamJob, start_query
+from quotemill.workspace import new_folder
+
+logger = logging.getLogger("quotemill")
+
+
+def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Emit one month's closing prices from the quote topic."""
+    job = start_monitor(_quotes(spark, args), args.output, date_pattern=args.dates, **_run_options(args))
+    return _finished(job)
+
+
+def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep the keyed collection current from the quote topic."""
+    target = addresses.open_quote_sink(spark, args.target, args.initial)
+    options = {"date_pattern": args.dates, "deletes": args.deletes, **_run_options(args)}
+    job = start_ingest(_quotes(spark, args), target, args.output, **options)
+    return _finished(job).select("_id", "ticker", "date", "close")
+
+
+def join(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Join one day's quotes to company records as both stream in."""
+    companies = addresses.open_topic(spark, args.companies, COMPANY_FIELDS, args.registry)
+    job = start_quote_company_join(_quotes(spark, args), companies, args.output, day=args.day, **_run_options(args))
+    return _finished(job)
+
+
+def train(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit the closing-price model on the keyed collection, save it and report its predictions."""
+    collection = addresses.read_keyed_collection(spark, args.source)
+    run = jobs.train_and_report(collection, args.output, date_pattern=args.dates, **_model_options(args))
+    run.model.save(f"{run.folder}/model")
+    return run.report
+
+
+def ingest_and_train(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Drain the quote topic into the keyed collection, then fit the model on it."""
+    target = addresses.open_quote_sink(spark, args.target, args.initial)
+    patterns = {"ingest_pattern": args.ingest_dates, "training_pattern": args.training_dates}
+    run = jobs.ingest_and_train(_quotes(spark, args), target, args.output, **patterns, **_model_options(args))
+    run.model.save(f"{run.folder}/model")
+    return run.report
+
+
+def score(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply a saved model to the keyed collection."""
+    collection = addresses.read_keyed_collection(spark, args.source)
+    return jobs.score_with_saved_model(collection, args.model, args.output, date_pattern=args.dates).report
+
+
+def preview(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show a few documents of the unkeyed collection."""
+    return collections.preview(addresses.read_legacy_collection(spark, args.source), args.show)
+
+
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fold a keyed table's changes into a new snapshot. Its writer must be stopped."""
+    table = KeyedTable.open(spark, args.table)
+    table.compact()
+    return table.read()
+
+
+def sql(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Run SQL over the views quotes, companies, stored_quotes and legacy_quotes."""
+    register_views(Tables(spark, args.data), streaming=args.stream)
+    rows = spark.sql(args.statement)
+    if not rows.isStreaming:
+        return write_table(rows, args.output) if args.output else rows
+    if args.output:
+        return _finished(start_appending(rows, args.output, every=args.every))
+    console = rows.writeStream.format("console").options(numRows=args.show, truncate=False)
+    start_query(spark, console, new_folder(spark, "console"), args.every).awaitTermination()
+    return None
+
+
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made query on a folder of exported tables."""
+    rows = plans.catalog()[args.name](spark, args.data)
+    return write_table(rows, args.output) if args.output else rows
+
+
+def _dates(default: str, what: str = "quotes") -> dict:
+    return {"default": default, "help": f"LIKE pattern for the dates of the {what} (default: %(default)s)"}
+
+
+_TOPIC = {
+    "--quotes": {"required": True, "help": "kafka://BROKERS/TOPIC or a Parquet path"},
+    "--registry": {"help": "registry URL or Parquet path; leave out if the topic files hold typed rows"},
+}
+_EVERY = {"--every": {"help": "keep running with this trigger interval, such as '10 seconds'"}}
+_STREAM = {"--start": {"choices": ["earliest", "latest"], "default": "earliest"}, **_EVERY}
+_TARGET = {
+    "--target": {"required": True, "help": "mongodb://HOST/DATABASE.COLLECTION or a keyed table's folder"},
+    "--initial": {"help": "a collection that a new keyed table starts as a copy of"},
+}
+_SOURCE = {"--source": {"required": True, "help": "mongodb://HOST/DATABASE.COLLECTION or a path"}}
+_MODEL = {
+    "--features": {"type": int, "default": defaults.FEATURE_COUNT, "help": "number of features to keep"},
+    "--penalty": {"type": float, "default": defaults.PENALTY},
+    "--mix": {"type": float, "default": defaults.L1_SHARE, "help": "L1 share of the penalty"},
+}
+_JOB_FOLDER = {"--output": {"required": True, "help": "the job's folder; a stream resumes from it"}}
+_EXPORTS = {
+    "--data": {"required": True, "help": "folder of exported tables"},
+    "--output": {"help": "new folder to write the result to"},
+}
+
+_COMMANDS = {
+    monitor: {**_TOPIC, **_JOB_FOLDER, "--dates": _dates(defaults.MONITOR_DATES), **_STREAM},
+    ingest: {
+        **_TOPIC,
+        **_TARGET,
+        **_JOB_FOLDER,
+        "--dates": _dates(defaults.INGEST_DATES),
+        "--deletes": {"action": "store_true", "help": "let tombstones delete their key"},
+        **_STREAM,
+    },
+    join: {
+        **_TOPIC,
+        "--companies": _TOPIC["--quotes"],
+        **_JOB_FOLDER,
+        "--day": {"default": defaults.JOIN_DAY},
+        **_STREAM,
+    },
+    train: {**_SOURCE, **_JOB_FOLDER, "--dates": _dates(defaults.TRAINING_DATES), **_MODEL},
+    ingest_and_train: {
+        **_TOPIC,
+        **_TARGET,
+        **_JOB_FOLDER,
+        "--ingest-dates": _dates(defaults.INGEST_DATES, "quotes to store"),
+        "--training-dates": _dates(defaults.TRAINING_DATES, "quotes to train on"),
+        **_MODEL,
+    },
+    score: {
+        **_SOURCE,
+        "--model": {"required": True, "help": "folder of a saved model"},
+        **_JOB_FOLDER,
+        "--dates": _dates(defaults.MONITOR_DATES),
+    },
+    preview: _SOURCE,
+    compact: {"--table": {"required": True, "help": "the keyed table's folder"}},
+    sql: {"statement": {}, **_EXPORTS, "--stream": {"action": "store_true", "help": "stream the topics"}, **_EVERY},
+    query: {"name": {"choices": sorted(plans.catalog()), "metavar": "NAME", "help": "%(choices)s"}, **_EXPORTS},
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="quotemill", description="Stock-quote jobs on Apache Spark.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for run, options in _COMMANDS.items():
+        purpose = inspect.getdoc(run)
+        command = commands.add_parser(run.__name__.replace("_", "-"), help=purpose, description=purpose)
+        for flag, settings in options.items():
+            command.add_argument(flag, **settings)
+        command.add_argument("--show", type=int, default=defaults.PREVIEW_ROWS, help="result rows to print")
+        command.set_defaults(run=run)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logger.setLevel(logging.INFO)
+    result = args.run(SparkSession.builder.getOrCreate(), args)
+    if result is not None:
+        result.show(args.show, truncate=60)
+
+
+def _quotes(spark: SparkSession, args: Namespace) -> Topic:
+    return addresses.open_topic(spark, args.quotes, QUOTE_FIELDS, args.registry)
+
+
+def _run_options(args: Namespace) -> dict:
+    return {"start": Start(args.start), "every": args.every}
+
+
+def _model_options(args: Namespace) -> dict:
+    return {"feature_count": args.features, "penalty": args.penalty, "mix": args.mix}
+
+
+def _finished(job: StreamJob) -> DataFrame:
+    job.wait()
+    if job.set_aside is not None:
+        logger.info("%d records are in quarantine", job.set_aside().count())
+    return job.result()

@@ -14,6 +14,7 @@ from quotemill.ml.model import ClosePriceModel
 from quotemill.sinks.files import write_table
 from quotemill.sinks.keyed import KeyedSink
 from quotemill.sinks.screened import ACCEPTED, QUARANTINED, ScreenedOutput
+from quotemill.sinks.versions import Versions
 from quotemill.sources.topics import Topic
 from quotemill.streaming.ingest import start_ingest
 
@@ -26,6 +27,7 @@ REPORT_COLUMNS = ("_id", "features", "expected", "prediction")
 class ModelRun:
     """``report`` has the ``REPORT_COLUMNS``. ``set_aside`` has the rows left out, each with its reason."""
 
+    folder: str
     model: ClosePriceModel
     report: DataFrame
     set_aside: DataFrame
@@ -55,7 +57,7 @@ def train_and_report(
     rows = screened.accepted()
     model = ClosePriceModel.fit(rows, feature_count, net)
     report = write_table(_predicted(model, rows).select(*REPORT_COLUMNS), f"{folder}/report")
-    return ModelRun(model, report, screened.quarantined(), counts[QUARANTINED])
+    return ModelRun(str(folder), model, report, screened.quarantined(), counts[QUARANTINED])
 
 
 def score_with_saved_model(
@@ -67,7 +69,7 @@ def score_with_saved_model(
     screened = ScreenedOutput(scored, f"{folder}/report", REPORT_COLUMNS, collection.columns)
     counts = screened.write()
     logger.info("Scored %d rows; %d set aside", counts[ACCEPTED], counts[QUARANTINED])
-    return ModelRun(model, screened.accepted(), screened.quarantined(), counts[QUARANTINED])
+    return ModelRun(str(folder), model, screened.accepted(), screened.quarantined(), counts[QUARANTINED])
 
 
 def ingest_and_train(
@@ -81,10 +83,13 @@ def ingest_and_train(
 ) -> ModelRun:
     """Drain the topic into the keyed collection, and only then train on what the collection holds.
 
-    ``model_settings`` are the ``feature_count``, ``penalty`` and ``mix`` of ``train_and_report``.
+    Run again with the same folder, the ingest resumes, and the new report is published beside the earlier
+    ones under ``folder/training``. ``model_settings`` are the ``feature_count``, ``penalty`` and ``mix``.
     """
     stored = start_ingest(quotes, target, f"{folder}/ingest", date_pattern=ingest_pattern).wait().result()
-    return train_and_report(stored, f"{folder}/training", date_pattern=training_pattern, **model_settings)
+    trainings = Versions(stored.sparkSession, f"{folder}/training")
+    with trainings.publishing(trainings.next_number()) as path:
+        return train_and_report(stored, str(path), date_pattern=training_pattern, **model_settings)
 
 
 def _predicted(model: ClosePriceModel, rows: DataFrame) -> DataFrame:

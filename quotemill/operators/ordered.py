@@ -5,7 +5,9 @@ window runs within each slice. What a slice needs from the others is carried ove
 one row per slice. The results are the plain window's wherever the cuts fall; cuts only balance the work.
 """
 
-from collections.abc import Callable, Sequence
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,7 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from quotemill.workspace import task_count
 
-MIN_SLICE_ROWS = 50_000
+MIN_SLICE_ROWS = 25_000
 MAX_SLICES = 32_768
 
 _SLICES_PER_TASK = 4
@@ -23,12 +25,17 @@ _SAMPLES_PER_SLICE = 32
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function, in the parts that let it run slice by slice."""
+    """A window function, in the parts that let it run slice by slice.
+
+    ``within`` is the function over one slice. ``summary`` aggregates a slice, given its rows' order.
+    ``carried`` runs over a group's summaries, and ``combined`` puts its result and ``within``'s together.
+    """
 
     within: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
     carried: Callable[[Column, WindowSpec], Column]
     combined: Callable[[Column, Column], Column]
+    counts_copies: bool = False
 
 
 def previous(value: Column) -> Scan:
@@ -58,6 +65,7 @@ def sum_before(value: Column) -> Scan:
         summary=lambda _: F.sum(value),
         carried=lambda summary, window: F.sum(summary).over(_up_to(window, -1)),
         combined=lambda within, carried: within + F.zeroifnull(carried),
+        counts_copies=True,
     )
 
 
@@ -65,40 +73,87 @@ def ordered_scan(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    scans: dict[str, Scan],
-    shaped_like: DataFrame | None = None,
+    scans: Mapping[str, Scan],
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add a column for each of ``scans``, computed over the rows of each ``key`` in ascending ``order``.
 
-    Keys must not be null; with no key, all rows form one group. The cuts are chosen from ``shaped_like``
-    if given: a table that is cheaper to read than ``rows`` and has about the same keys and order values.
+    Keys must not be null; with no key, all rows form one group. With ``drop_copies``, rows that agree in
+    key and order are copies, and only one of them is kept.
     """
-    slice_number = _slice_number(rows if shaped_like is None else shaped_like, key, order)
-    if slice_number is None:
-        whole_group = Window.partitionBy(*key).orderBy(*order)
-        return rows.withColumns({name: scan.within(whole_group) for name, scan in scans.items()})
+    cuts = _Cuts.sampled_from(rows, key, order)
+    if drop_copies and cuts and (cuts.repeated or any(scan.counts_copies for scan in scans.values())):
+        # No cut can part copies, so a heap of them is merged before the shuffle. Otherwise the sort does it.
+        rows, drop_copies = rows.distinct(), False
+
+    place = F.struct(*order)
+    sliced = cuts.with_slice(rows) if cuts else rows
+    in_slice = Window.partitionBy(*(["_slice"] if cuts else []), *key).orderBy(*order)
+    if drop_copies:
+        sliced = sliced.withColumn("_is_copy", F.lag(place).over(in_slice).eqNullSafe(place)).where("NOT _is_copy")
+    scanned = sliced.withColumns({name: scan.within(in_slice) for name, scan in scans.items()})
+    if not cuts:
+        return scanned.select(*rows.columns, *scans)
 
-    sliced = rows.withColumn("_slice", slice_number)
-    in_slice = Window.partitionBy(*key, "_slice").orderBy(*order)
     across_slices = Window.partitionBy(*key).orderBy("_slice")
     carries = (
-        sliced.where(F.col("_slice") >= 0)
-        .groupBy(*key, "_slice")
-        .agg(*[scan.summary(F.struct(*order)).alias(name) for name, scan in scans.items()])
-        .select(
-            *key,
-            "_slice",
-            *[scan.carried(F.col(name), across_slices).alias(f"_{name}") for name, scan in scans.items()],
-        )
-    )
-    return (
-        sliced.withColumns({name: scan.within(in_slice) for name, scan in scans.items()})
-        .join(carries, [*key, "_slice"], "left")
-        .select(
-            *rows.columns,
-            *[scan.combined(F.col(name), F.col(f"_{name}")).alias(name) for name, scan in scans.items()],
-        )
+        cuts.with_slice(rows.where(cuts.is_cut))
+        .groupBy("_slice", *key)
+        .agg(*[scan.summary(place).alias(name) for name, scan in scans.items()])
+        .withColumns({f"_{name}": scan.carried(F.col(name), across_slices) for name, scan in scans.items()})
+        .drop(*scans)
     )
+    results = [scan.combined(F.col(name), F.col(f"_{name}")).alias(name) for name, scan in scans.items()]
+    return scanned.join(carries, ["_slice", *key], "left").select(*rows.columns, *results)
+
+
+@dataclass(frozen=True)
+class _Cuts:
+    """Sorted ``bounds`` between slices. A ``point`` is a row's group, as a hash, and its place in the order."""
+
+    point: Column
+    bounds: Column
+    size: int
+    is_cut: Column
+    repeated: bool
+
+    @classmethod
+    def sampled_from(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+        """Evenly spaced points of a sample, as in range partitioning; None if no group is large.
+
+        There are about ``MAX_SLICES`` at most, whatever the size of the table.
+        """
+        total = rows.count()
+        slices = min(_SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
+        slice_rows = max(MIN_SLICE_ROWS, total // slices)
+        if total <= slice_rows:
+            return None
+
+        group = F.xxhash64(F.lit(0), *key)
+        point = F.struct(group.alias("_group"), *order)
+        spacing = min(_SAMPLES_PER_SLICE, slice_rows)
+        points = rows.sample(fraction=spacing / slice_rows, seed=0).select(point.alias("point"))
+        rank = F.row_number().over(Window.partitionBy("point._group").orderBy("point"))
+        chosen = points.withColumn("rank", rank).where(F.col("rank") % spacing == 0)
+        found = chosen.select("point._group", F.to_json("point")).collect()
+        if not found:
+            return None
+        groups, texts = map(set, zip(*found, strict=True))
+        # One JSON text reaches the plan far faster than thousands of separate literals, and is parsed once.
+        bounds = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(points.schema["point"].dataType))
+        return cls(point, F.sort_array(bounds), len(texts), group.isin(sorted(groups)), len(texts) < len(found))
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: the number of bounds up to the row's point, which is constant in an uncut group.
+
+        This is a binary search with one projection per step, so that all of it is compiled.
+        """
+        passed = F.col("_slice")
+        rows = rows.withColumns({"_point": self.point, "_slice": F.lit(0)})
+        for bit in reversed(range(self.size.bit_length())):
+            reached = F.get(self.bounds, passed + ((1 << bit) - 1)) <= F.col("_point")
+            rows = rows.withColumn("_slice", passed + F.when(reached, 1 << bit).otherwise(0))
+        return rows.drop("_point")
 
 
 def _neighbour(value: Column, step: Callable[[Column], Column], edge: Callable[..., Column]) -> Scan:
@@ -112,46 +167,3 @@ def _neighbour(value: Column, step: Callable[[Column], Column], edge: Callable[.
 
 def _up_to(window: WindowSpec, last: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last)
-
-
-def _slice_number(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A row's slice, rising with ``order``, and -1 in groups left whole. None if no group is large.
-
-    Cuts are evenly spaced points of a sample, as in range partitioning. Their number is bounded by about
-    ``MAX_SLICES`` whatever the size of the table.
-    """
-    total = rows.count()
-    slices = min(_SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
-    slice_rows = max(MIN_SLICE_ROWS, total // slices)
-    if total <= slice_rows:
-        return None
-
-    group = F.xxhash64(F.lit(0), *key).alias("_group")
-    point = F.struct(group, *order)
-    spacing = min(_SAMPLES_PER_SLICE, slice_rows)
-    points = rows.select(point.alias("point"))
-    rank = F.row_number().over(Window.partitionBy("point._group").orderBy("point"))
-    cuts = (
-        points.sample(fraction=spacing / slice_rows, seed=0)
-        .withColumn("rank", rank)
-        .where(F.col("rank") % spacing == 0)
-        .select("point._group", F.to_json("point"))
-        .collect()
-    )
-    if not cuts:
-        return None
-    # One JSON text reaches the plan far faster than thousands of separate literals, and is parsed once.
-    cut_text = F.lit("[" + ",".join(text for _, text in cuts) + "]")
-    bounds = F.sort_array(F.from_json(cut_text, ArrayType(points.schema["point"].dataType)))
-    is_cut = group.isin(sorted({cut_group for cut_group, _ in cuts}))
-    return F.when(is_cut, _bisect(bounds, len(cuts), point)).otherwise(-1)
-
-
-def _bisect(bounds: Column, size: int, value: Column) -> Column:
-    """How many of the ``size`` sorted ``bounds`` are at most ``value``."""
-    strides = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
-
-    def probe(count: Column, stride: Column) -> Column:
-        return F.when(F.get(bounds, count + stride - 1) <= value, count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), probe)

@@ -36,8 +36,8 @@ class Topic(ABC):
         """Decode records of the log. Fields that are not among ``columns`` may be left out."""
 
     @abstractmethod
-    def may_hold(self, text: str) -> Column:
-        """A cheap test on records of the log that is true wherever a field could hold ``text``."""
+    def may_hold(self, column: str, text: str) -> Column:
+        """A cheap test on records of the log that is true wherever that field could equal ``text``."""
 
     def typed(self, records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """The typed rows of the records that have any."""
@@ -65,8 +65,8 @@ class TypedTopic(Topic):
     def decode(self, records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         return records.withColumns({"tombstone": F.lit(False), "reason": F.lit(None).cast("string")})
 
-    def may_hold(self, text: str) -> Column:
-        return F.lit(True)
+    def may_hold(self, column: str, text: str) -> Column:
+        return F.col(column) == text
 
 
 @dataclass(frozen=True)
@@ -105,5 +105,5 @@ class AvroTopic(Topic):
             )
         )
 
-    def may_hold(self, text: str) -> Column:
+    def may_hold(self, column: str, text: str) -> Column:
         return F.contains("msg_value", F.lit(text.encode()))

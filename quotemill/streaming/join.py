@@ -17,7 +17,8 @@ from quotemill.workspace import small_table, task_count
 JOINED = (*QUOTE, "name", "logo")
 MIN_LANES = 2
 
-_MAX_BUSY_TICKERS = 4_096
+_LANES_PER_TASK = 4
+_MAX_SLOTS = 16_384
 
 
 def start_quote_company_join(
@@ -65,19 +66,22 @@ def start_quote_company_join(
 
 
 def _quotes_of(day: str, quotes: Topic, records: DataFrame, columns: tuple[str, ...] = QUOTE) -> DataFrame:
-    return quotes.typed(records.where(quotes.may_hold(day)), columns).where(F.col("date") == day)
+    return quotes.typed(records.where(quotes.may_hold("date", day)), columns).where(F.col("date") == day)
 
 
 def _busy_ticker_lanes(quotes: Topic, day: str) -> list[tuple[int, int]]:
     """Ticker hashes and their lanes, from the day's quotes so far or, before the day, from all quotes."""
     backlog = quotes.log.read()
-    tasks = task_count(backlog.sparkSession)
-    known = _quotes_of(day, quotes, backlog, ("ticker", "date"))
-    if known.isEmpty():
-        known = quotes.typed(backlog, ["ticker"])
-    hashes = known.where(F.col("ticker").isNotNull()).select(F.xxhash64("ticker").alias("ticker_hash"))
-    busy = frequent_values(hashes, "ticker_hash", share=1 / min(4 * tasks, _MAX_BUSY_TICKERS))
-    return [(row.ticker_hash, math.ceil(4 * tasks * row.approx_share)) for row in busy.collect()]
+    slots = min(_LANES_PER_TASK * task_count(backlog.sparkSession), _MAX_SLOTS)
+
+    def lanes_for(known: DataFrame) -> list[tuple[int, int]]:
+        hashes = known.where(F.col("ticker").isNotNull()).select(F.xxhash64("ticker").alias("ticker_hash"))
+        busy = frequent_values(hashes, "ticker_hash", share=1 / slots)
+        return [(row.ticker_hash, math.ceil(slots * row.approx_share)) for row in busy.collect()]
+
+    if backlog.where(quotes.may_hold("date", day)).isEmpty():
+        return lanes_for(quotes.typed(backlog, ["ticker"]))
+    return lanes_for(_quotes_of(day, quotes, backlog, ("ticker", "date")))
 
 
 def _with_lanes(rows: DataFrame, least: int, busy: list[tuple[int, int]]) -> DataFrame:
