@@ -1,8 +1,10 @@
 """Strict parsing of JSON documents under a declared schema."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from quotemill.schemas import schema_of
 
@@ -25,8 +27,17 @@ def parse_document(body: Column, fields: StructType) -> Column:
 
     def document(pair: Column) -> Column:
         first, second = F.get(pair, 0), F.get(pair, 1)
-        declared = F.struct(*[first[name].alias(name) for name in fields.names])
+        declared = F.struct(*[_as_written(first[field.name], field, body).alias(field.name) for field in fields])
         return F.when(first.isNotNull() & (second[_END] == mark), declared)
 
     # Handing the array to a lambda makes Spark parse it once, however many fields are read.
     return F.transform(F.array(parsed), document)[0]
+
+
+def _as_written(value: Column, field: StructField, body: Column) -> Column:
+    """Spark respells a fraction that it finds in a text field (``1.50`` as ``1.5``). Take the body's spelling."""
+    if field.dataType != StringType():
+        return value
+    numbers = F.regexp_extract_all(body, F.lit(rf'"{re.escape(field.name)}"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
+    same = F.filter(numbers, lambda number: number.try_cast("double").cast("string") == value)
+    return F.coalesce(F.when(value.contains("."), F.get(same, 0)), value)

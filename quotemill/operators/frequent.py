@@ -7,20 +7,27 @@ from pyspark.sql import functions as F
 
 # The sketch misses a count by under 4 / tracked of all rows, so this keeps the error below share / 10.
 _TRACKED_PER_CANDIDATE = 40
+_MERGE_GROUPS = 256
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """Non-null values of ``column`` with their ``approx_rows`` and ``approx_share``.
 
-    Every value that holds at least ``share`` of the rows is listed, and none that holds under half of it.
+    Every value that holds at least ``share`` of the rows is listed, and none that holds under half of it. The
+    tasks' sketches are merged in two steps, so that no one task has to read them all.
     """
-    candidates = math.ceil(2 / share)
-    tracked = math.ceil(_TRACKED_PER_CANDIDATE / share)
-    top = F.call_function("approx_top_k", F.col(column), F.lit(candidates), F.lit(tracked))
+    candidates, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(_TRACKED_PER_CANDIDATE / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
         rows.where(F.col(column).isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("total"))
-        .select(F.inline("top"), "total")
+        .select(column, (F.spark_partition_id() % _MERGE_GROUPS).alias("_group"))
+        .groupBy("_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        # Unlike a global aggregate, a constant group never has to merge no sketches, which Spark cannot do.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("total").alias("total"))
+        .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), candidates)), "total")
         .select(
             F.col("item").alias(column),
             F.col("count").alias("approx_rows"),

@@ -19,7 +19,7 @@ from quotemill.workspace import task_count
 MIN_SLICE_ROWS = 25_000
 MAX_SLICES = 32_768
 
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 16
 _SAMPLES_PER_SLICE = 32
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,17 +13,17 @@ from pyspark.sql.types import BooleanType, StructType
 
 from quotemill.operators.latest import latest_per_key
 from quotemill.schemas import ARRIVAL_ORDER, POSITION_FIELDS, QUOTE_STORE, schema_of
-from quotemill.sinks.versions import Version, Versions
+from quotemill.sinks.versions import Versions
 from quotemill.sources.collections import MongoCollection
 from quotemill.storage import SharedPath
 from quotemill.workspace import empty_table
 
 DELETED = "_deleted"
 
-# Changes are folded in once they outgrow both the snapshot and these floors.
-MIN_BYTES_TO_COMPACT = 256 << 20
-MIN_FILES_TO_COMPACT = 256
+# Changes are folded in once they cost more to read than both the snapshot and this floor, in bytes.
+COMPACTION_FLOOR = 256 << 20
 
+_BYTES_PER_OPENED_FILE = 1 << 20
 _DEFINITION = "table.json"
 
 
@@ -87,52 +88,55 @@ class KeyedTable:
         """Make ``rows``, one per key, the whole content. Readers see all of the old or all of the new."""
         self._snapshots.write_once(self._snapshots.next_number(), rows.to(self._stored_schema))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Columns are matched by name; those that ``rows`` lack are stored as null."""
-        winners = latest_per_key(rows.to(self._stored_schema), self.key, self.order)
+    def upsert(self, rows: DataFrame, one_per_key: bool = False) -> None:
+        """Columns are matched by name, and those that ``rows`` lack are stored as null.
+
+        Rows that are known to be ``one_per_key`` are stored without a shuffle.
+        """
+        rows = rows.to(self._stored_schema)
+        winners = rows if one_per_key else self._winners(rows)
         snapshot = self._snapshots.latest()
         if snapshot is None:
             self.replace(winners)
-        elif self._is_outgrown(snapshot):
-            self.compact(winners)
+        elif _reading_cost(snapshot.path / "changes") > max(_reading_cost(snapshot.path / "rows"), COMPACTION_FLOOR):
+            self.replace(self._winners(*self._parts(), winners))
         else:
             winners.write.mode("append").parquet(f"{snapshot.path}/changes")
 
-    def compact(self, more: DataFrame | None = None) -> None:
-        """Fold the changes, and any ``more``, into a new snapshot. Reading is then a plain scan."""
-        snapshot, changes = self._parts()
-        for extra in (changes, more):
-            if extra is not None:
-                snapshot = snapshot.unionByName(extra)
-        self.replace(latest_per_key(snapshot, self.key, self.order))
+    def compact(self) -> None:
+        """Fold the changes into a new snapshot now. Reading is then a plain scan."""
+        self.replace(self._winners(*self._parts()))
 
     def read(self, with_deleted: bool = False) -> DataFrame:
         """The table as it is now. Later writes do not show in the returned DataFrame."""
-        snapshot, changes = self._parts()
-        current = snapshot if changes is None else self._overlay(snapshot, changes)
+        snapshot, *changes = self._parts()
+        current = self._overlay(snapshot, *changes) if changes else snapshot
         return current if with_deleted else current.where(~is_deleted()).drop(DELETED)
 
-    def _parts(self) -> tuple[DataFrame, DataFrame | None]:
+    def _parts(self) -> list[DataFrame]:
+        """The snapshot, and then the changes if there are any."""
         latest = self._snapshots.latest()
         if latest is None:
-            return empty_table(self.spark, self._stored_schema), None
-        reader, changes = self.spark.read.schema(self._stored_schema), latest.path / "changes"
-        return reader.parquet(f"{latest.path}/rows"), reader.parquet(str(changes)) if changes.exists() else None
+            return [empty_table(self.spark, self._stored_schema)]
+        paths = [latest.path / "rows", *filter(SharedPath.exists, [latest.path / "changes"])]
+        return [self.spark.read.schema(self._stored_schema).parquet(str(path)) for path in paths]
+
+    def _winners(self, *parts: DataFrame) -> DataFrame:
+        return latest_per_key(reduce(DataFrame.unionByName, parts), self.key, self.order)
 
     def _overlay(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         """Anti-joins, unlike one grouping of both parts, let a reader's filters reach the snapshot's scan."""
-        old, new = snapshot.alias("old"), latest_per_key(changes, self.key, self.order).alias("new")
+        old, new = snapshot.alias("old"), self._winners(changes).alias("new")
         same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.key]
         old_rank, new_rank = (F.struct(*[f"{side}.{name}" for name in self.order]) for side in ("old", "new"))
         ranked_old = old.where(F.col(self.order[0]).isNotNull())
         standing = old.join(new, [*same_key, new_rank >= old_rank], "left_anti")
         return standing.unionByName(new.join(ranked_old, [*same_key, old_rank > new_rank], "left_anti"))
 
-    @staticmethod
-    def _is_outgrown(snapshot: Version) -> bool:
-        base, changes = (snapshot.path / "rows").usage(), (snapshot.path / "changes").usage()
-        too_large = changes.size > max(base.size, MIN_BYTES_TO_COMPACT)
-        return too_large or changes.files > max(base.files, MIN_FILES_TO_COMPACT)
+
+def _reading_cost(folder: SharedPath) -> int:
+    size, files = folder.usage()
+    return size + files * _BYTES_PER_OPENED_FILE
 
 
 def is_deleted() -> Column:

@@ -1,8 +1,8 @@
 """A folder of numbered outputs, each written once and visible only when complete.
 
-An output is written to a folder of its own and then announced by an empty marker file. Nothing is renamed
-or overwritten, so this is safe on object stores, and an attempt that fails leaves nothing to be read.
-Numbered by micro-batch, the folder gives ``foreachBatch`` exactly-once output.
+An output is written to a folder of its own and then announced by an empty marker file. Nothing is renamed or
+overwritten, so this is safe on object stores, and an attempt that fails leaves nothing to be read. Numbered by
+micro-batch, the folder gives ``foreachBatch`` exactly-once output.
 """
 
 from collections.abc import Iterator
@@ -26,8 +26,8 @@ class Version(NamedTuple):
 class Versions:
     """One writer at a time, any number of readers.
 
-    With ``keep``, a writer removes all but the last few of the versions that it published itself. Versions
-    from earlier runs are always left in place.
+    With ``keep``, a writer removes all but the last few of the versions that it published itself. Versions from
+    earlier runs are always left in place.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
@@ -36,26 +36,30 @@ class Versions:
         self._keep = keep
         self._published_here: list[OwnFolder] = []
 
+    def get(self, number: int) -> Version | None:
+        return next(self._newest_first(_label(number)), None)
+
     def has(self, number: int) -> bool:
-        return bool(self._root.folders_holding(_MARKER, f"{_label(number)}-*"))
+        return self.get(number) is not None
+
+    def latest(self) -> Version | None:
+        return next(self._newest_first(), None)
 
     def all(self) -> list[Version]:
         """The published versions, oldest first."""
-        return [Version(number, self._root / name) for number, name in self._names().items()]
-
-    def latest(self) -> Version | None:
-        names = self._names()
-        return Version(max(names), self._root / names[max(names)]) if names else None
+        by_number = {version.number: version for version in reversed(list(self._newest_first()))}
+        return list(by_number.values())
 
     def next_number(self) -> int:
-        return max(self._names(), default=-1) + 1
+        latest = self.latest()
+        return latest.number + 1 if latest else 0
 
     @contextmanager
     def publishing(self, number: int) -> Iterator[SharedPath]:
         """Give a block a folder to write to, and publish it if the block ends without an error."""
         folder = OwnFolder(self._root, _label(number))
-        yield folder
-        (folder / _MARKER).create()
+        yield folder.path
+        (folder.path / _MARKER).create()
         if self._keep is not None:
             self._published_here.append(folder)
             while len(self._published_here) > self._keep:
@@ -64,8 +68,8 @@ class Versions:
     def write_once(self, number: int, rows: DataFrame) -> None:
         """Publish ``rows`` under ``number``, unless that has been done."""
         if not self.has(number):
-            with self.publishing(number) as folder:
-                rows.write.parquet(f"{folder}/rows")
+            with self.publishing(number) as path:
+                rows.write.parquet(f"{path}/rows")
 
     def read_all(self, schema: StructType, part: str = "rows") -> DataFrame:
         """The rows of every version together."""
@@ -80,8 +84,10 @@ class Versions:
             return empty_table(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*[f"{version.path}/{part}" for version in versions])
 
-    def _names(self) -> dict[int, str]:
-        return {int(name.partition("-")[0]): name for name in sorted(self._root.folders_holding(_MARKER))}
+    def _newest_first(self, label: str = "[0-9]*") -> Iterator[Version]:
+        for name in self._root.names_descending(f"{label}-*"):
+            if (self._root / f"{name}/{_MARKER}").exists():
+                yield Version(int(name.partition("-")[0]), self._root / name)
 
 
 def _label(number: int) -> str:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from urllib.request import urlopen
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.functions.avro import READABLE_TYPES, Layout
 from quotemill.workspace import collect_at_most
@@ -42,8 +43,9 @@ class WriterSchema:
 
 
 def registry_from_table(writer_schemas: DataFrame) -> tuple[WriterSchema, ...]:
-    """The schemas in an exported registry table."""
-    rows = collect_at_most(writer_schemas, MAX_SCHEMAS, "writer schemas")
+    """The schemas in an exported registry table that a header could name."""
+    numbered = writer_schemas.where(F.col("schema_id").rlike(r"\A[0-9]{1,10}\z"))
+    rows = collect_at_most(numbered, MAX_SCHEMAS, "writer schemas")
     return tuple(WriterSchema(int(row.schema_id), row.subject, row.definition) for row in rows)
 
 

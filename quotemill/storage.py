@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from typing import Any, NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -21,8 +23,6 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._text = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
-        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
@@ -30,16 +30,25 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self}/{name}")
 
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration())
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def folders_holding(self, file_name: str, pattern: str = "*") -> list[str]:
-        """Names of the subfolders that match a glob ``pattern`` and hold the named file."""
-        matches = self._fs.globStatus((self / f"{pattern}/{file_name}")._path) or []
-        return [status.getPath().getParent().getName() for status in matches]
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The names in this folder that match a glob pattern. Each is fetched only when it is asked for."""
+        matches = self._fs.globStatus((self / pattern)._path) or []
+        for place in reversed(range(len(matches))):
+            yield matches[place].getPath().getName()
 
     def usage(self) -> Usage:
         if not self.exists():
@@ -81,13 +90,12 @@ class SharedPath:
         return self.read_json()
 
 
-class OwnFolder(SharedPath):
+class OwnFolder:
     """A new, uniquely named folder made by this process: the only kind of path that can be removed."""
 
     def __init__(self, parent: SharedPath, prefix: str):
-        self.name = f"{prefix}-{uuid.uuid4().hex}"
-        super().__init__(parent._spark, f"{parent}/{self.name}")
-        self._fs.mkdirs(self._path)
+        self.path = parent / f"{prefix}-{uuid.uuid4().hex}"
+        self.path._fs.mkdirs(self.path._path)
 
     def remove(self) -> None:
-        self._fs.delete(self._path, True)
+        self.path._fs.delete(self.path._path, True)

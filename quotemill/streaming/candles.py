@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import epoch_micros, hour_start
 from quotemill.functions.prices import is_positive
 from quotemill.operators.ordered import ordered_scan, running_max
-from quotemill.schemas import TIME_ORDER
+from quotemill.schemas import POSITION, TIME_ORDER
 from quotemill.sinks.versions import Version, Versions
 from quotemill.sources.logs import MAX_PARTITIONS, per_partition
 from quotemill.streaming.runtime import StreamJob, start_batches, start_keyed
@@ -27,7 +27,7 @@ _MICROSECOND = timedelta(microseconds=1)
 def start_hourly_candles(quotes: DataFrame, folder: str, *, every: str | None = None) -> StreamJob:
     """Keep a candle per ticker and hour. A late record revises its own hour, however old."""
     candles = _presented(_merged(_as_candles(_usable(quotes))))
-    return start_keyed(candles, folder, _KEY, ["updates"], every)
+    return start_keyed(candles, folder, _KEY, ["updates"], every, aggregated=True)
 
 
 def start_final_candles(
@@ -118,7 +118,8 @@ def _closes_at(hour: Column, waiting: int) -> Column:
 
 
 def _usable(quotes: DataFrame) -> DataFrame:
-    return quotes.where(F.col("ticker").isNotNull() & is_positive("close"))
+    priced = quotes.where(F.col("ticker").isNotNull() & is_positive("close"))
+    return priced.select(*POSITION, "event_time", "ticker", "close")
 
 
 def _as_candles(quotes: DataFrame) -> DataFrame:

@@ -18,13 +18,13 @@ from quotemill.workspace import cached
 
 logger = logging.getLogger(__name__)
 
-# State that is never evicted outgrows the heap, so it is kept in RocksDB unless the session says otherwise.
+# State that is never evicted outgrows the heap, so it is kept in RocksDB unless the session names a store.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # Constant columns that a run adds to the rows it stores, so that they can be traced to that run.
@@ -60,7 +60,7 @@ def start_query(
     spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _unless_set(spark, STATE_SETTINGS):
+    with _state_settings(spark):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
@@ -85,11 +85,11 @@ def start_screened(
 
 
 def start_keyed(
-    rows: DataFrame, folder: str, key: Sequence[str], order: Sequence[str], every: str | None
+    rows: DataFrame, folder: str, key: Sequence[str], order: Sequence[str], every: str | None, aggregated: bool = False
 ) -> StreamJob:
-    """Upsert ``rows``, or an aggregation's changed rows, into the keyed table ``folder/output``."""
+    """Upsert ``rows`` into the keyed table ``folder/output``: all of them, or if ``aggregated`` the changed ones."""
     table = KeyedTable(rows.sparkSession, f"{folder}/output", rows.schema, key, order)
-    query = start_batches(rows, lambda batch, _: table.upsert(batch), folder, every, mode="update")
+    query = start_batches(rows, lambda batch, _: table.upsert(batch, aggregated), folder, every, mode="update")
     return StreamJob(query, table.read)
 
 
@@ -109,11 +109,12 @@ def start_screened_upserts(rows: DataFrame, target: KeyedSink, folder: str, ever
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they can be put back straight after."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    added = unset if STATE_STORE in unset else []
     for name in added:
-        spark.conf.set(name, settings[name])
+        spark.conf.set(name, STATE_SETTINGS[name])
     try:
         yield
     finally:

@@ -42,7 +42,7 @@ def start_revision_alerts(
         )
         .where(F.col("max_close") > ratio * F.col("min_close"))
     )
-    return start_keyed(alerts, folder, ["stockid"], ["records_seen"], every)
+    return start_keyed(alerts, folder, ["stockid"], ["records_seen"], every, aggregated=True)
 
 
 def start_daily_totals(quotes: DataFrame, folder: str, *, every: str | None = None) -> StreamJob:
@@ -66,7 +66,7 @@ def start_daily_totals(quotes: DataFrame, folder: str, *, every: str | None = No
                 .agg(*[F.sum(measure).alias(measure) for measure in _MEASURES])
             )
             totals.write_once(number, adjusted.where(F.col("date").isNotNull() & (F.col("bars") > 0)))
-            bars.upsert(arrived)
+            bars.upsert(arrived, one_per_key=True)
 
     return StreamJob(start_batches(shares, apply, folder, every), lambda: totals.read_latest(_TOTALS))
 

@@ -43,6 +43,7 @@ def test_documents_are_read_strictly_under_their_declared_fields(spark):
     cases = {
         '{"close": 3, "id": " a "}': (" a ", 3.0, True),
         '{"id": 12, "open": "n/a", "close": 2.5}': ("12", 2.5, True),
+        '{"load": {"id": 2.5}, "id": 12345678.50}': ("12345678.50", None, True),
         '{"id": "a", "close": "12"}': ("a", None, True),
         '{"id": "a", "close": "NaN"}': ("a", None, True),
         '{"open": {"id": "x", "close": 1}, "_id": "y", "CLOSE": 2}': (None, None, True),

@@ -133,6 +133,10 @@ def test_components_follow_chains_stars_and_cycles(spark, finish_at):
     assert all(name in nodes for name, nodes in members.items())
 
 
+def test_no_rows_have_no_frequent_values(spark):
+    assert frequent_values(spark.range(5).where("hash(id) = 0"), "id", share=0.01).isEmpty()
+
+
 def test_frequent_values_keep_their_bounds_when_the_sketch_overflows(spark):
     total, place = 200_000, F.col("id") % 1_000
     value = F.when(place < 333, "third").when(place < 343, "").when(place < 347, "rare").otherwise(F.hex("id"))

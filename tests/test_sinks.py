@@ -48,7 +48,7 @@ def test_a_writer_removes_only_its_own_old_versions(spark, tmp_path):
 
 
 def test_upserts_in_any_order_with_repeats_and_compactions_give_one_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("quotemill.sinks.keyed.MIN_FILES_TO_COMPACT", 0)
+    monkeypatch.setattr("quotemill.sinks.keyed.COMPACTION_FLOOR", 0)
     draw = random.Random(4)
     log = [(draw.choice("abcdefgh"), draw.choice([turn, None]), turn, draw.random() < 0.3) for turn in range(40)]
     expected = {"a": ("a", -1, None), "seed": ("seed", -1, None)}

@@ -155,7 +155,7 @@ def test_totals_survive_a_crash_between_their_two_writes(quotes, folder, monkeyp
     start_daily_totals(quotes.stream(), folder).wait()
     send(quotes, quote(3, "b", 12.0, volume=-5))
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-        broken.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
+        broken.setattr(KeyedTable, "upsert", lambda *_, **__: 1 / 0)
         start_daily_totals(quotes.stream(), folder).wait()
     send(quotes, quote(4, "b", 9.0, volume=7))
     assert_same_rows(start_daily_totals(quotes.stream(), folder).wait().result(), [("2024-01-11", 2, 1, 1, 107)])
