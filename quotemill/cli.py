@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill import addresses, defaults, plans
 from quotemill.ml import jobs
 from quotemill.schemas import COMPANY_FIELDS, QUOTE_FIELDS
+from quotemill.session import session_builder
 from quotemill.sinks.files import write_table
 from quotemill.sinks.keyed import KeyedTable
 from quotemill.sources import collections
@@ -184,7 +185,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
-    result = args.run(SparkSession.builder.getOrCreate(), args)
+    result = args.run(session_builder().getOrCreate(), args)
     if result is not None:
         result.show(args.show, truncate=60)
 

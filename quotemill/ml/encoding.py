@@ -60,22 +60,26 @@ class Vocabulary:
 
     def dimensions(self) -> DataFrame:
         """The categories that have an indicator, with its ``dimension``."""
-        index, column = F.col("category_index"), F.col("input_column")
-        places = [F.when((column == name) & (index < self.width(name)), index + self.offset(name)) for name in self.counts]
+        index = F.col("category_index")
+        places = [
+            F.when((F.col("input_column") == column) & (index < self.width(column)), index + self.offset(column))
+            for column in CATEGORY_FEATURES
+        ]
         return self.categories.withColumn("dimension", F.coalesce(*places)).where(F.col("dimension").isNotNull())
 
+    def indexes(self, column: str, also: Sequence[str] = ()) -> DataFrame:
+        """One column's categories under its name, with ``<column>_index`` and a ``<column>_<name>`` per ``also``."""
+        return self.categories.where(F.col("input_column") == column).select(
+            F.col("category").alias(column),
+            F.col("category_index").alias(f"{column}_index"),
+            *[F.col(name).alias(f"{column}_{name}") for name in also],
+        )
+
     def index(self, rows: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-        """Add ``ticker_index`` and ``date_index``, which are null for an unseen category.
-
-        Each of the categories' columns in ``also`` is added likewise, as ``ticker_<name>`` and ``date_<name>``.
-        """
-        for column in sorted(self.counts, key=self.counts.get):
-            entries = self.categories.where(F.col("input_column") == column).select(
-                F.col("category").alias(column),
-                F.col("category_index").alias(f"{column}_index"),
-                *[F.col(name).alias(f"{column}_{name}") for name in also],
-            )
-            rows = balanced_join(rows, entries, column, how="left")
+        """Add the ``indexes`` of each row's ticker and date, which are null for an unseen category."""
+        # A salted join reads its input twice, so the join that is likeliest to be one comes last.
+        for column in sorted(CATEGORY_FEATURES, key=self.counts.get):
+            rows = balanced_join(rows, self.indexes(column, also), column, how="left")
         return rows
 
     def hot_index(self, column: str) -> Column:

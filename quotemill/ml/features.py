@@ -59,6 +59,14 @@ class FeatureSpace:
         count, prices, categories = relate_to_label(rows)
         return cls(Vocabulary.of(categories), prices, count)
 
+    @property
+    def label_mean(self) -> float | None:
+        return self.prices[0].label_mean if self.prices else None
+
+    @property
+    def label_spread(self) -> float | None:
+        return self.prices[0].label_spread if self.prices else None
+
     @property
     def to_sample(self) -> float:
         """The factor from a spread to the sample standard deviation that the scaler divides by."""

@@ -38,7 +38,7 @@ def select_forward(rows: DataFrame, count: int = 3) -> DataFrame:
     for step in range(1, steps + 1):
         best = candidates.withColumn("gain", gain).orderBy(F.round("gain", TIE_PLACES).desc(), "dimension").first()
         unexplained = unexplained - best.gain if unexplained - best.gain > _NOTHING_LEFT else 0.0
-        chosen.append((step, best.dimension, best.feature, best.relation.label_spread * math.sqrt(unexplained)))
+        chosen.append((step, best.dimension, best.feature, space.label_spread * math.sqrt(unexplained)))
         candidates = candidates.where(F.col("dimension") != best.dimension)
         if step < steps and best.own_variance > _NOTHING_LEFT:
             candidates = materialize(_without_share_of(best, candidates, rows))

@@ -93,6 +93,4 @@ def ingest_and_train(
 
 
 def _predicted(model: ClosePriceModel, rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {"features": model.selected_features(), "expected": F.col(LABEL), "prediction": model.prediction()}
-    )
+    return model.transform(rows).withColumn("expected", F.col(LABEL))

@@ -62,21 +62,21 @@ class ClosePriceModel:
     def intercept(self) -> float | None:
         if not self.terms:
             return None
-        mean_close = self.terms[0].feature.relation.label_mean
-        return mean_close - sum(slope * feature.relation.mean for feature, slope in self.terms)
+        return self.space.label_mean - sum(slope * feature.relation.mean for feature, slope in self.terms)
 
     def unscorable(self) -> Column:
         """Why a quote cannot be scored, or null if it can. An unseen ticker or date is no obstacle."""
         return missing_input() if self.terms else F.lit("no_model")
 
-    def selected_features(self) -> Column:
-        """A quote's scaled values of the selected dimensions, best first."""
-        return F.array(*[term.feature.scaled_value() for term in self.terms]).cast("array<double>")
-
     def prediction(self) -> Column:
         weighted = [slope * feature.relation.value() for feature, slope in self.terms]
         return sum(weighted, F.lit(self.intercept).cast("double"))
 
+    def transform(self, quotes: DataFrame) -> DataFrame:
+        """Add the ``prediction``, and as ``features`` the scaled values that it rests on, best first."""
+        features = F.array(*[term.feature.scaled_value() for term in self.terms]).cast("array<double>")
+        return quotes.withColumns({"features": features, "prediction": self.prediction()})
+
     def describe(self) -> DataFrame:
         """One row per term."""
         shared = (self.intercept, self.space.training_rows)

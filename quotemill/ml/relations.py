@@ -41,6 +41,10 @@ class Relation(NamedTuple):
         column = F.col(self.input_column)
         return column if self.category is None else column.eqNullSafe(self.category).cast("double")
 
+    def standardized(self) -> Column:
+        """The value, centred and at unit spread; zero for a constant."""
+        return (self.value() - self.mean) / self.spread if self.spread else F.lit(0.0)
+
 
 def relation_of(**fields: Column) -> Column:
     """The struct with these fields. Rounding cannot take its correlation beyond -1 or 1."""

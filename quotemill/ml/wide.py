@@ -1,9 +1,9 @@
 """The elastic net on the whole feature vector, with one weight per ticker that never leaves the cluster.
 
 A row has only one ticker. So once the *shared* weights are fixed (the intercept and those of the dates and
-prices), each ticker's best weight follows from that ticker's own sums by soft thresholding. What remains is
-a small, piecewise quadratic problem in the shared weights, solved by proximal Newton steps. The rows are
-reduced to one per ticker at the start, and each step is one pass over those.
+prices), each ticker's best weight follows from that ticker's own sums by soft thresholding. What remains is a
+small, piecewise quadratic problem in the shared weights, solved by proximal Newton steps. The rows are reduced
+to one per ticker at the start, and each step is one pass over those.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quotemill.ml.elastic_net import DEFAULT_NET, ElasticNet
 from quotemill.ml.encoding import as_ml_vector
 from quotemill.ml.features import FeatureSpace
-from quotemill.ml.inputs import LABEL
+from quotemill.ml.inputs import LABEL, PRICE_FEATURES
 from quotemill.ml.passes import NotConverged, sum_over_batches
 from quotemill.operators.joins import balanced_join
 from quotemill.workspace import materialize, small_table
@@ -26,7 +26,9 @@ from quotemill.workspace import materialize, small_table
 INTERCEPT_DIMENSION = -1
 MAX_SHARED_DATES = 512
 
+_NUMERIC = ("one", *PRICE_FEATURES, LABEL)
 _STEP_SIZES = (1.0, 0.5, 0.2, 0.05)
+_ROUNDING = 1e-13
 _WEIGHTS = "dimension BIGINT, weight DOUBLE"
 
 
@@ -39,25 +41,22 @@ def fit_all_features(
     solver takes over.
     """
     space = FeatureSpace.fit(rows)
-    if not space.training_rows or not space.prices[0].label_spread:
-        intercepts = [(INTERCEPT_DIMENSION, price.label_mean) for price in space.prices[:1]]
-        zeros = space.dimensions().select("dimension", F.lit(0.0).alias("weight"))
-        weights, objective = small_table(rows.sparkSession, intercepts, _WEIGHTS).union(zeros), 0.0
+    if not space.label_spread:
+        weights, objective = _only_an_intercept(space), 0.0
     elif space.vocabulary.counts["date"] > MAX_SHARED_DATES:
         weights, objective = _fit_with_mllib(rows, space, net)
     else:
-        problem = _Problem.of(rows, space, net)
+        problem = _SharedProblem.of(rows, space, net)
         shared, objective = problem.solve(tolerance, max_passes)
         weights = problem.shared_weights(shared).union(problem.ticker_weights(shared))
     return weights.withColumn("objective", F.lit(float(objective)))
 
 
 @dataclass(frozen=True)
-class _Problem:
-    """The *shared columns* are the date indicators, a one, the standardized prices and the centred close.
+class _SharedProblem:
+    """The *shared columns* are the date indicators and then ``_NUMERIC``, as ``_shared_columns`` gives them.
 
-    ``gram`` holds the means of their products. ``tickers`` holds each ticker's sums of them, divided by the
-    number of all rows: ``days`` for the indicators and ``sums`` for the rest.
+    ``gram`` holds the means of their products. ``l1`` and ``l2`` are each shared weight's penalties.
     """
 
     space: FeatureSpace
@@ -67,37 +66,13 @@ class _Problem:
     l2: np.ndarray
 
     @classmethod
-    def of(cls, rows: DataFrame, space: FeatureSpace, net: ElasticNet) -> _Problem:
-        total, label = space.training_rows, space.prices[0]
-        ridge = net.l2 / label.label_spread
-        standardized = [F.zeroifnull(F.try_divide(p.value() - p.mean, F.lit(p.spread))) for p in space.prices]
-        numeric = {f"x{i}": x for i, x in enumerate([F.lit(1.0), *standardized, F.col(LABEL) - label.label_mean])}
-        days = space.vocabulary.categories.where(F.col("input_column") == "date").select(
-            F.col("category").alias("date"), F.col("category_index").alias("day")
-        )
-        coded = balanced_join(rows.withColumns(numeric).select("ticker", "date", *numeric), days, "date")
-
-        # A ticker's list has one entry per date, so it is bounded by MAX_SHARED_DATES.
-        day_share = F.when(F.col("day") < space.vocabulary.width("date"), F.struct("day", F.col("x0").alias("share")))
-        ticker_dimensions = space.vocabulary.dimensions().where(F.col("input_column") == "ticker")
-        tickers = (
-            coded.groupBy("ticker", "day")
-            .agg(*[(F.sum(name) / total).alias(name) for name in numeric])
-            .groupBy(F.col("ticker").alias("category"))
-            .agg(F.collect_list(day_share).alias("days"), F.array(*map(F.sum, numeric)).alias("sums"))
-            .join(ticker_dimensions, "category")
-            .select(
-                "dimension",
-                "days",
-                "sums",
-                (net.l1 * F.col("spread")).alias("threshold"),
-                (F.col("mean") + ridge * F.col("spread") ** 2).alias("stiffness"),
-            )
-        )
-        gram = _gram(coded, list(numeric), space.vocabulary.width("date")) / total
-        shares = np.diag(gram)[: -len(numeric)]
-        spreads = np.concatenate([np.sqrt(shares * (1 - shares)), [0.0], np.ones(len(standardized))])
-        return cls(space, materialize(tickers), gram, net.l1 * spreads, ridge * spreads**2)
+    def of(cls, rows: DataFrame, space: FeatureSpace, net: ElasticNet) -> _SharedProblem:
+        columns = _shared_columns(rows, space)
+        gram = _gram_matrix(columns, space)
+        day_shares = np.diag(gram)[: -len(_NUMERIC)]
+        spreads = np.concatenate([np.sqrt(day_shares * (1 - day_shares)), [0.0], np.ones(len(PRICE_FEATURES))])
+        tickers = materialize(_ticker_sums(columns, space, net))
+        return cls(space, tickers, gram, net.l1 * spreads, net.l2 / space.label_spread * spreads**2)
 
     def solve(self, tolerance: float, max_passes: int) -> tuple[np.ndarray, float]:
         """The best shared weights and their objective, starting from the best without ticker weights."""
@@ -106,7 +81,7 @@ class _Problem:
         reach = 1.0
         for _ in range(max_passes):
             objective, target = self._objective(form, shared), self._minimum(form, shared)
-            if objective - self._objective(form, target) <= tolerance * objective + 1e-14 * self.gram[-1, -1]:
+            if objective - self._objective(form, target) <= tolerance * objective + _ROUNDING * self.gram[-1, -1]:
                 return shared, max(objective, 0.0)
             points = [shared + reach * size * (target - shared) for size in _STEP_SIZES]
             best = min(zip(self._forms(points), points, strict=True), key=lambda trial: self._objective(*trial))
@@ -117,12 +92,13 @@ class _Problem:
         raise NotConverged(f"The elastic net needs more than {max_passes} passes")
 
     def shared_weights(self, shared: np.ndarray) -> DataFrame:
-        vocabulary, prices = self.space.vocabulary, self.space.prices
-        days, [level], standardized = np.split(shared, [vocabulary.width("date"), vocabulary.width("date") + 1])
+        """The shared weights by dimension, for unscaled prices."""
+        days, (level, *standardized) = np.split(shared, [self.space.vocabulary.width("date")])
+        prices = self.space.prices
         slopes = [b / price.spread if price.spread else 0.0 for b, price in zip(standardized, prices, strict=True)]
-        intercept = prices[0].label_mean + level - np.dot(slopes, [price.mean for price in prices])
-        weights = [(INTERCEPT_DIMENSION, intercept), *enumerate([*days, *slopes], vocabulary.offset("date"))]
-        return small_table(self.tickers.sparkSession, weights, _WEIGHTS)
+        intercept = self.space.label_mean + level - np.dot(slopes, [price.mean for price in prices])
+        weights = enumerate([*days, *slopes], self.space.vocabulary.offset("date"))
+        return small_table(self.tickers.sparkSession, [(INTERCEPT_DIMENSION, intercept), *weights], _WEIGHTS)
 
     def ticker_weights(self, shared: np.ndarray) -> DataFrame:
         by_day, by_sum = np.split(_residual_of(shared), [self.space.vocabulary.width("date")])
@@ -131,25 +107,23 @@ class _Problem:
         def add_day(total: Column, entry: Column) -> Column:
             return total + entry["share"] * day_weights[entry["day"]]
 
-        pull = F.aggregate("days", sum(F.col("sums")[i] * w for i, w in enumerate(by_sum.tolist())), add_day)
+        numeric_part = sum(F.col("sums")[place] * weight for place, weight in enumerate(by_sum.tolist()))
+        pulled = self.tickers.withColumn("pull", F.aggregate("days", numeric_part, add_day))
         excess = F.col("pull") - F.greatest(-F.col("threshold"), F.least("threshold", "pull"))
-        return self.tickers.withColumn("pull", pull).select("dimension", (excess / F.col("stiffness")).alias("weight"))
+        return pulled.select("dimension", (excess / F.col("stiffness")).alias("weight"))
 
     def _forms(self, points: list[np.ndarray]) -> np.ndarray:
         """Near each point: the quadratic form that is left once every ticker takes its best weight."""
         residuals, size = [_residual_of(point) for point in points], len(self.gram)
 
         def explained_by_tickers(batch: pa.RecordBatch) -> np.ndarray:
-            sums = batch["sums"].flatten().to_numpy().reshape(batch.num_rows, -1)
-            columns = np.hstack([np.zeros((batch.num_rows, size - sums.shape[1])), sums])
-            day, share = (field.to_numpy() for field in batch["days"].flatten().flatten())
-            columns[batch["days"].value_parent_indices().to_numpy(), day] = share
+            sums = _dense_sums(batch, size)
             threshold, stiffness = batch["threshold"].to_numpy(), batch["stiffness"].to_numpy()
             forms = []
             for residual in residuals:
-                pull = columns @ residual
+                pull = sums @ residual
                 moves = np.abs(pull) >= threshold
-                shrunk = columns[moves]
+                shrunk = sums[moves]
                 shrunk[:, -1] -= (np.sign(pull) * threshold)[moves]
                 forms.append((shrunk.T / stiffness[moves]) @ shrunk)
             return np.array(forms)
@@ -161,36 +135,78 @@ class _Problem:
         return (residual @ form @ residual + self.l2 @ shared**2) / 2 + self.l1 @ np.abs(shared)
 
     def _minimum(self, form: np.ndarray, start: np.ndarray) -> np.ndarray:
-        return minimize_l1_quadratic(form[:-1, :-1] + np.diag(self.l2), form[:-1, -1], self.l1, start)
+        """The shared weights that minimize ``_objective`` under one form.
+
+        A sweep of coordinate descent finds which weights are non-zero, and those are then solved for exactly.
+        Sweeps alone would crawl, as the prices are nearly collinear.
+        """
+        matrix, target = form[:-1, :-1] + np.diag(self.l2 + _ROUNDING), form[:-1, -1]
+        weights, signs_seen = start.copy(), set()
+        while True:
+            for place, row in enumerate(matrix):
+                pull = target[place] - row @ weights + row[place] * weights[place]
+                weights[place] = np.sign(pull) * max(abs(pull) - self.l1[place], 0.0) / row[place]
+            _solve_without_changing_signs(weights, matrix, target, self.l1)
+            if tuple(np.sign(weights)) in signs_seen:
+                return weights
+            signs_seen.add(tuple(np.sign(weights)))
+
+
+def _shared_columns(rows: DataFrame, space: FeatureSpace) -> DataFrame:
+    """Each row's ticker, its date's index as ``day``, a one, its standardized prices and its centred close."""
+    numeric = rows.select(
+        "ticker",
+        "date",
+        F.lit(1.0).alias("one"),
+        *[price.standardized().alias(price.input_column) for price in space.prices],
+        (F.col(LABEL) - space.label_mean).alias(LABEL),
+    )
+    return balanced_join(numeric, space.vocabulary.indexes("date").toDF("date", "day"), "date")
+
+
+def _gram_matrix(columns: DataFrame, space: FeatureSpace) -> np.ndarray:
+    days = space.vocabulary.width("date")
+    products = F.array(*[F.array(*[F.sum(F.col(a) * F.col(b)) for b in _NUMERIC]) for a in _NUMERIC])
+    gram = np.zeros((days + len(_NUMERIC),) * 2)
+    for day, sums in columns.groupBy("day").agg(products).collect():
+        gram[days:, days:] += sums
+        if day < days:
+            gram[day, day] = sums[0][0]
+            gram[day, days:] = gram[days:, day] = sums[0]
+    return gram / space.training_rows
 
 
-def minimize_l1_quadratic(matrix: np.ndarray, target: np.ndarray, l1: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """The ``w`` that minimizes ``w @ matrix @ w / 2 - target @ w + l1 @ abs(w)``.
+def _ticker_sums(columns: DataFrame, space: FeatureSpace, net: ElasticNet) -> DataFrame:
+    """Per ticker with a weight: its sums of the shared columns, divided by the number of all rows.
 
-    A sweep of coordinate descent finds which weights are non-zero, and those are then solved for exactly.
-    Sweeps alone would crawl, as the prices are nearly collinear.
+    ``days`` lists those of the date indicators, so it has at most ``MAX_SHARED_DATES`` entries. The ticker's
+    weight is the excess of its summed residual over ``threshold``, divided by ``stiffness``.
     """
-    matrix = matrix + 1e-13 * np.eye(len(start))
-    weights, seen = start.copy(), set()
-    while True:
-        for j, row in enumerate(matrix):
-            pull = target[j] - row @ weights + row[j] * weights[j]
-            weights[j] = np.sign(pull) * max(abs(pull) - l1[j], 0.0) / row[j]
-        while True:
-            free = np.flatnonzero((weights != 0) | (l1 == 0))
-            now = weights[free]
-            goal = np.linalg.solve(matrix[np.ix_(free, free)], target[free] - l1[free] * np.sign(now))
-            crossing = np.flatnonzero((now * goal < 0) & (l1[free] > 0))
-            if not len(crossing):
-                weights[free] = goal
-                break
-            reach = now[crossing] / (now[crossing] - goal[crossing])
-            weights[free] = now + reach.min() * (goal - now)
-            weights[free[crossing[reach.argmin()]]] = 0.0
-        signs = tuple(np.sign(weights))
-        if signs in seen:
-            return weights
-        seen.add(signs)
+    has_indicator = F.col("day") < space.vocabulary.width("date")
+    day_share = F.when(has_indicator, F.struct("day", F.col("one").alias("share")))
+    return (
+        columns.groupBy("ticker", "day")
+        .agg(*[(F.sum(name) / space.training_rows).alias(name) for name in _NUMERIC])
+        .groupBy(F.col("ticker").alias("category"))
+        .agg(F.collect_list(day_share).alias("days"), F.array(*map(F.sum, _NUMERIC)).alias("sums"))
+        .join(space.vocabulary.dimensions().where(F.col("input_column") == "ticker"), "category")
+        .select(
+            "dimension",
+            "days",
+            "sums",
+            (net.l1 * F.col("spread")).alias("threshold"),
+            (F.col("mean") + net.l2 / space.label_spread * F.col("spread") ** 2).alias("stiffness"),
+        )
+    )
+
+
+def _dense_sums(tickers: pa.RecordBatch, size: int) -> np.ndarray:
+    """A batch of ``_ticker_sums`` as a matrix with one column per shared column."""
+    dense = np.zeros((tickers.num_rows, size))
+    dense[:, -len(_NUMERIC) :] = tickers["sums"].flatten().to_numpy().reshape(-1, len(_NUMERIC))
+    day, share = (field.to_numpy() for field in tickers["days"].flatten().flatten())
+    dense[tickers["days"].value_parent_indices().to_numpy(), day] = share
+    return dense
 
 
 def _residual_of(shared: np.ndarray) -> np.ndarray:
@@ -198,24 +214,36 @@ def _residual_of(shared: np.ndarray) -> np.ndarray:
     return np.append(-shared, 1.0)
 
 
-def _gram(coded: DataFrame, numeric: list[str], day_count: int) -> np.ndarray:
-    products = F.array(*[F.array(*[F.sum(F.col(a) * F.col(b)) for b in numeric]) for a in numeric])
-    gram = np.zeros((day_count + len(numeric),) * 2)
-    for day, sums in coded.groupBy("day").agg(products).collect():
-        gram[day_count:, day_count:] += sums
-        if day < day_count:
-            gram[day, day] = sums[0][0]
-            gram[day, day_count:] = gram[day_count:, day] = sums[0]
-    return gram
+def _solve_without_changing_signs(weights: np.ndarray, matrix: np.ndarray, target: np.ndarray, l1: np.ndarray) -> None:
+    """Move the non-zero ``weights`` to their exact minimum. One that would cross zero stops there instead."""
+    while True:
+        free = np.flatnonzero((weights != 0) | (l1 == 0))
+        now = weights[free]
+        goal = np.linalg.solve(matrix[np.ix_(free, free)], target[free] - l1[free] * np.sign(now))
+        crossing = np.flatnonzero((now * goal < 0) & (l1[free] > 0))
+        if not len(crossing):
+            weights[free] = goal
+            return
+        reach = now[crossing] / (now[crossing] - goal[crossing])
+        weights[free] = now + reach.min() * (goal - now)
+        weights[free[crossing[reach.argmin()]]] = 0.0
+
+
+def _only_an_intercept(space: FeatureSpace) -> DataFrame:
+    zeros = space.dimensions().select("dimension", F.lit(0.0).alias("weight"))
+    intercept = [(INTERCEPT_DIMENSION, space.label_mean)] if space.training_rows else []
+    return small_table(zeros.sparkSession, intercept, _WEIGHTS).union(zeros)
 
 
 def _fit_with_mllib(rows: DataFrame, space: FeatureSpace, net: ElasticNet) -> tuple[DataFrame, float]:
     vector = as_ml_vector(F.col("features"), space.vocabulary.vector_size)
     fitted = net.estimator().fit(materialize(space.scale(rows).select(vector.alias("features"), LABEL)))
-    scaled = small_table(rows.sparkSession, list(enumerate(fitted.coefficients.toArray())), _WEIGHTS)
-    weight = F.zeroifnull(F.try_divide("weight", "std_dev")).alias("weight")
-    weights = scaled.join(space.dimensions(), "dimension").select("dimension", weight)
-    standardized = fitted.coefficients.toArray() / space.to_sample
-    penalty = net.l1 * np.abs(standardized).sum() + net.l2 * (standardized**2).sum() / (2 * space.prices[0].label_spread)
+    coefficients = fitted.coefficients.toArray()
+    scaled = small_table(rows.sparkSession, list(enumerate(coefficients)), _WEIGHTS)
+    unscaled = F.zeroifnull(F.try_divide("weight", "std_dev"))
+    weights = scaled.join(space.dimensions(), "dimension").select("dimension", unscaled)
     intercept = small_table(rows.sparkSession, [(INTERCEPT_DIMENSION, fitted.intercept)], _WEIGHTS)
+
+    b = coefficients / space.to_sample
+    penalty = net.l1 * np.abs(b).sum() + net.l2 * (b @ b) / (2 * space.label_spread)
     return intercept.union(weights), fitted.summary.meanSquaredError / 2 + penalty

@@ -109,7 +109,11 @@ def ordered_scan(
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Sorted ``bounds`` between slices. A ``point`` is a row's group, as a hash, and its place in the order."""
+    """The ``size`` sorted ``bounds`` between slices.
+
+    A row's ``point`` is the hash of its group and then its order values. ``is_cut`` tells whether its group has a
+    bound. ``repeated`` says that one point fills more than a slice.
+    """
 
     point: Column
     bounds: Column
@@ -139,9 +143,10 @@ class _Cuts:
         if not found:
             return None
         groups, texts = map(set, zip(*found, strict=True))
-        # One JSON text reaches the plan far faster than thousands of separate literals, and is parsed once.
-        bounds = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(points.schema["point"].dataType))
-        return cls(point, F.sort_array(bounds), len(texts), group.isin(sorted(groups)), len(texts) < len(found))
+        point_type = points.schema["point"].dataType.toNullable()
+        # One JSON text reaches the plan far faster than thousands of separate literals, and is folded there.
+        bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(sorted(texts))}]"), ArrayType(point_type)))
+        return cls(point.cast(point_type), bounds, len(texts), group.isin(sorted(groups)), len(texts) < len(found))
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: the number of bounds up to the row's point, which is constant in an uncut group.

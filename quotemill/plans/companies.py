@@ -98,13 +98,14 @@ def ticker_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TICKER_LINEAGE_SQL = """
     WITH RECURSIVE holdings AS (SELECT DISTINCT ticker, companyid FROM company_feed WHERE ticker IS NOT NULL),
-    reach AS (
-        SELECT ticker, ticker AS origin FROM holdings
-        UNION
-        SELECT there.ticker, origin
-        FROM reach JOIN holdings here USING (ticker) JOIN holdings there USING (companyid)
-        WHERE there.ticker > origin
-    ), members AS (SELECT ticker, min(origin) AS lineage FROM reach GROUP BY ALL)
+    members(ticker, lineage) USING KEY (ticker) AS (
+        SELECT DISTINCT ticker, ticker FROM holdings
+        UNION ALL
+        SELECT ticker, min(offered)
+        FROM (SELECT companyid, min(lineage) AS offered FROM members JOIN holdings USING (ticker) GROUP BY ALL)
+        JOIN holdings USING (companyid) JOIN recurring.members USING (ticker)
+        WHERE offered < lineage GROUP BY ticker
+    )
     SELECT ticker, lineage, ticker_count, company_count
     FROM members JOIN (
         SELECT lineage, count(DISTINCT ticker) AS ticker_count, count(DISTINCT companyid) AS company_count

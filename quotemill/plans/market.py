@@ -6,7 +6,8 @@ from quotemill.batch import bars
 from quotemill.plans import sql_parts as sql
 from quotemill.schemas import POSITION
 from quotemill.sources.tables import Tables
-from quotemill.streaming.candles import start_final_candles, start_hourly_candles
+from quotemill.streaming.candles import start_hourly_candles
+from quotemill.streaming.final_candles import start_final_candles
 from quotemill.streaming.summaries import start_daily_totals, start_price_board, start_revision_alerts
 from quotemill.workspace import new_folder
 

@@ -10,7 +10,7 @@ from urllib.request import urlopen
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.avro import READABLE_TYPES, Layout
+from quotemill.functions.avro import PRIMITIVES, READ_FROM, Layout, WrittenField
 from quotemill.workspace import collect_at_most
 
 MAX_SCHEMAS = 10_000
@@ -30,15 +30,16 @@ class WriterSchema:
         """The fields in writing order, checked against the ``declared`` names and Avro types."""
         layout = []
         for field in self.fields:
-            name, union = field["name"], field["type"]
-            branches = tuple(map(_type_name, union)) if isinstance(union, list) else ()
-            allowed = {"null", declared[name]} if name in declared else READABLE_TYPES
-            if not branches or not allowed.issuperset(branches):
+            name, written = field["name"], field["type"]
+            is_union = isinstance(written, list)
+            types = tuple(map(_type_name, written if is_union else [written]))
+            allowed = READ_FROM[declared[name]] if name in declared else PRIMITIVES
+            if not allowed.issuperset(types):
                 raise ValueError(
-                    f"Field {name} of writer schema {self.schema_id} is {union}, "
-                    f"but must be a union of {sorted(allowed)}"
+                    f"Field {name} of writer schema {self.schema_id} is {written}, "
+                    f"but can only be read from {', '.join(sorted(allowed))}"
                 )
-            layout.append((name, branches))
+            layout.append(WrittenField(name, types, is_union))
         return layout
 
 

@@ -1,149 +1,60 @@
-"""Hourly candles of each ticker's moving close, by record time."""
+"""Hourly candles of each ticker's moving close, by record time.
 
-from __future__ import annotations
+Candles are built in a *partial* form that can be merged: one quote is a candle, and so is any merge of candles.
+"""
 
-from dataclasses import dataclass
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import epoch_micros, hour_start
+from quotemill.functions.dates import hour_start
 from quotemill.functions.prices import is_positive
-from quotemill.operators.ordered import ordered_scan, running_max
 from quotemill.schemas import POSITION, TIME_ORDER
-from quotemill.sinks.versions import Version, Versions
-from quotemill.sources.logs import MAX_PARTITIONS, per_partition
-from quotemill.streaming.runtime import StreamJob, start_batches, start_keyed
-from quotemill.workspace import cached, collect_at_most
-
-WAIT = timedelta(hours=1)
-IDLE_AFTER = timedelta(days=7)
+from quotemill.streaming.runtime import StreamJob, start_keyed
 
 _KEY = ("ticker", "hour_start")
-_MICROSECOND = timedelta(microseconds=1)
 
 
 def start_hourly_candles(quotes: DataFrame, folder: str, *, every: str | None = None) -> StreamJob:
     """Keep a candle per ticker and hour. A late record revises its own hour, however old."""
-    candles = _presented(_merged(_as_candles(_usable(quotes))))
+    candles = finished(merged(as_partial_candles(timed_closes(quotes))))
     return start_keyed(candles, folder, _KEY, ["updates"], every, aggregated=True)
 
 
-def start_final_candles(
-    quotes: DataFrame,
-    folder: str,
-    *,
-    wait: timedelta = WAIT,
-    idle_after: timedelta = IDLE_AFTER,
-    every: str | None = None,
-) -> StreamJob:
-    """Emit each candle once and for good, and set aside the records that come too late for theirs.
-
-    Each partition has a clock: the greatest record time that it has delivered so far. A record is late if
-    its partition's clock is ``wait`` past the end of the record's hour, or if that hour is closed. An hour
-    closes when every clock is ``wait`` past it, not counting clocks more than ``idle_after`` behind the
-    newest. Only the clocks and the candles of open hours are kept as state.
-
-    Spark's watermark is not used. It drops late records without a trace, and it moves only between batches,
-    so that a replay of the backlog would give other candles than the live run gave.
-    """
-    spark, usable = quotes.sparkSession, _usable(quotes)
-    partial = _as_candles(usable)
-    output = Versions(spark, f"{folder}/output")
-    state = Versions(spark, f"{folder}/state", keep=3)
-    waiting = wait // _MICROSECOND
-
-    def advance(batch: DataFrame, number: int) -> None:
-        if state.has(number):
-            return
-        before = _Clocks.saved_in(state.latest())
-        after = before.advanced(batch, idle_after // _MICROSECOND)
-        with cached(before.mark_late(batch, waiting)) as marked:
-            arrived = _as_candles(marked.where(~F.col("late")))
-            is_closed = _closes_at(F.col("hour_start"), waiting) <= F.lit(after.slowest).cast("long")
-            with cached(_merged(state.read_latest(partial.schema).unionByName(arrived))) as candles:
-                if not output.has(number):
-                    with output.publishing(number) as path:
-                        _presented(candles.where(is_closed)).write.parquet(f"{path}/rows")
-                        marked.where("late").drop("late").write.parquet(f"{path}/late")
-                with state.publishing(number) as path:
-                    candles.where(~is_closed).write.parquet(f"{path}/rows")
-                    (path / "clocks.json").write_json([list(after.by_partition.items()), after.slowest])
-
-    return StreamJob(
-        start_batches(usable, advance, folder, every),
-        result=lambda: output.read_all(_presented(partial).schema),
-        set_aside=lambda: output.read_all(usable.schema, "late"),
-    )
-
-
-@dataclass(frozen=True)
-class _Clocks:
-    """In microseconds: each partition's clock, and the furthest that the slowest active one has come."""
-
-    by_partition: dict[int, int]
-    slowest: int | None
-
-    @classmethod
-    def saved_in(cls, version: Version | None) -> _Clocks:
-        by_partition, slowest = (version.path / "clocks.json").read_json() if version else ([], None)
-        return cls(dict(by_partition), slowest)
-
-    def advanced(self, batch: DataFrame, idle_after: int) -> _Clocks:
-        newest = batch.groupBy("msg_partition").agg(epoch_micros(F.max("event_time")))
-        clocks = dict(self.by_partition)
-        for partition, time in collect_at_most(newest, MAX_PARTITIONS, "partitions"):
-            clocks[partition] = max(time, clocks.get(partition, time))
-        if not clocks:
-            return self
-        active_from = max(clocks.values()) - idle_after
-        slowest = min(clock for clock in clocks.values() if clock >= active_from)
-        return _Clocks(clocks, slowest if self.slowest is None else max(slowest, self.slowest))
-
-    def mark_late(self, batch: DataFrame, waiting: int) -> DataFrame:
-        # Copies of a record share an offset, so their input partition is what can cut them apart.
-        records = batch.withColumn("_copy", F.spark_partition_id())
-        newest = {"_newest": running_max(F.col("event_time"))}
-        scanned = ordered_scan(records, ["msg_partition"], ["msg_offset", "_copy"], newest)
-        clock = F.greatest(
-            epoch_micros(F.col("_newest")), per_partition(self.by_partition), F.lit(self.slowest).cast("long")
-        )
-        is_late = _closes_at(hour_start(F.col("event_time")), waiting) <= clock
-        return scanned.select(*batch.columns, is_late.alias("late"))
-
-
-def _closes_at(hour: Column, waiting: int) -> Column:
-    return epoch_micros(hour) + timedelta(hours=1) // _MICROSECOND + waiting
-
-
-def _usable(quotes: DataFrame) -> DataFrame:
+def timed_closes(quotes: DataFrame) -> DataFrame:
+    """What candles are made from: the quotes that have a ticker and a close above zero."""
     priced = quotes.where(F.col("ticker").isNotNull() & is_positive("close"))
     return priced.select(*POSITION, "event_time", "ticker", "close")
 
 
-def _as_candles(quotes: DataFrame) -> DataFrame:
-    """Each quote as a candle of its own, in a form that can be merged with others."""
-    timed_close = F.struct(*TIME_ORDER, "close")
-    return quotes.select(
+def as_partial_candles(closes: DataFrame) -> DataFrame:
+    close_in_turn = F.struct(*TIME_ORDER, "close")
+    return closes.select(
         "ticker",
         hour_start(F.col("event_time")).alias("hour_start"),
         F.lit(1).cast("long").alias("updates"),
-        timed_close.alias("first"),
+        close_in_turn.alias("first"),
         F.col("close").alias("min_close"),
         F.col("close").alias("max_close"),
-        timed_close.alias("last"),
+        close_in_turn.alias("last"),
     )
 
 
-def _merged(candles: DataFrame) -> DataFrame:
-    return candles.groupBy(*_KEY).agg(
+def merged(partial_candles: DataFrame) -> DataFrame:
+    return partial_candles.groupBy(*_KEY).agg(
         F.sum("updates").alias("updates"),
-        *[F.min(name).alias(name) for name in ("first", "min_close")],
-        *[F.max(name).alias(name) for name in ("max_close", "last")],
+        F.min("first").alias("first"),
+        F.min("min_close").alias("min_close"),
+        F.max("max_close").alias("max_close"),
+        F.max("last").alias("last"),
     )
 
 
-def _presented(candles: DataFrame) -> DataFrame:
-    first_close, last_close = F.col("first.close").alias("first_close"), F.col("last.close").alias("last_close")
-    return candles.select(*_KEY, "updates", first_close, "min_close", "max_close", last_close)
+def finished(partial_candles: DataFrame) -> DataFrame:
+    return partial_candles.select(
+        *_KEY,
+        "updates",
+        F.col("first.close").alias("first_close"),
+        "min_close",
+        "max_close",
+        F.col("last.close").alias("last_close"),
+    )

@@ -1,5 +1,8 @@
 """Jobs that give each quote its ticker's current company, without multiplying rows."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from quotemill.sinks.keyed import DELETED, KeyedTable
 from quotemill.sinks.versions import Versions
 from quotemill.streaming.join import JOINED
 from quotemill.streaming.runtime import StreamJob, start_batches
-from quotemill.workspace import materialize
+from quotemill.workspace import cached, materialize
 
 _COMPANY_ORDER = ("company_offset", "company_partition")
 
@@ -35,7 +38,8 @@ def start_static_enrichment(
     output = Versions(quotes.sparkSession, f"{folder}/output")
 
     def enrich(batch: DataFrame, number: int) -> None:
-        output.write_once(number, directory.join(batch, "left").select(*JOINED))
+        with nullcontext(directory) if directory.fits_broadcast else _records_for(batch, directory.table) as needed:
+            output.write_once(number, needed.join(batch, "left").select(*JOINED))
 
     return StreamJob(start_batches(wanted, enrich, folder, every), lambda: output.read_all(schema))
 
@@ -70,7 +74,14 @@ def start_enriched_table(
                 stored = joined.read(with_deleted=True).select(*revisions.columns)
                 renamed = balanced_join(stored, new_records.select("ticker").distinct(), "ticker")
                 affected = affected.unionByName(renamed)
-        rows = balanced_join(affected, directory.read(), "ticker", how="left")
-        joined.upsert(rows.withColumn(DELETED, F.col("company_offset").isNull()))
+        with _records_for(batch, directory.read()) as needed:
+            joined.upsert(needed.join(affected, "left").withColumn(DELETED, F.col("company_offset").isNull()))
 
     return StreamJob(start_batches(both, apply, folder, every), lambda: joined.read().select(*JOINED))
+
+
+@contextmanager
+def _records_for(batch: DataFrame, directory: DataFrame) -> Iterator[Lookup]:
+    """The directory's records for a batch's tickers, so that a small batch never shuffles a large directory."""
+    with cached(directory.join(batch.select("ticker").distinct(), "ticker", "left_semi")) as records:
+        yield Lookup(records, ("ticker",))

@@ -27,9 +27,7 @@ def start_scoring(
 ) -> StreamJob:
     """Append a saved model's prediction for each matching quote, and set aside those it cannot score."""
     model = ClosePriceModel.load(quotes.sparkSession, model_path)
-    scored = quotes.where(date_matches(date_pattern)).withColumns(
-        {"prediction": model.prediction(), "reason": model.unscorable()}
-    )
+    scored = model.transform(quotes.where(date_matches(date_pattern))).withColumn("reason", model.unscorable())
     return start_screened(scored, folder, [*POSITION, "stockid", "close", "prediction"], quotes.columns, every)
 
 

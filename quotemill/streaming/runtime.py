@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_STARTING = threading.Lock()
 
 # Constant columns that a run adds to the rows it stores, so that they can be traced to that run.
 Stamp = Mapping[str, int | str]
@@ -60,7 +62,7 @@ def start_query(
     spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_settings(spark):
+    with _STARTING, _state_settings(spark):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from quotemill.session import session_builder
 from tests import markets
 
 # On a local disk, the default manager starts a subprocess for every rename.
@@ -14,10 +15,10 @@ PLAIN_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.Fil
 def spark(tmp_path_factory) -> SparkSession:
     """The session's zone has daylight saving time on purpose: no result may depend on it."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.streaming.checkpointFileManagerClass", PLAIN_FILE_MANAGER)
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

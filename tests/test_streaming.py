@@ -12,8 +12,8 @@ from quotemill.sinks.keyed import KeyedTable, quote_table
 from quotemill.sinks.versions import Versions
 from quotemill.sources.logs import LATEST, Start
 from quotemill.storage import SharedPath
-from quotemill.streaming.candles import start_final_candles
 from quotemill.streaming.enrichment import start_enriched_table
+from quotemill.streaming.final_candles import start_final_candles
 from quotemill.streaming.ingest import start_company_directory, start_ingest
 from quotemill.streaming.join import start_quote_company_join
 from quotemill.streaming.models import start_model_refresh
