@@ -48,16 +48,20 @@ def read_legacy_collection(spark: SparkSession, address: str) -> DataFrame:
     return parse_legacy(spark.read.schema(schemas.LEGACY_DOCS).parquet(address))
 
 
-def open_quote_sink(spark: SparkSession, address: str, initial: str | None = None) -> KeyedSink:
-    """The keyed collection to write to. A new keyed table starts as a copy of the ``initial`` collection."""
-    if _is_mongo(address):
-        if initial is not None:
-            raise ValueError("Only a keyed table can start as a copy of another collection")
-        return MongoSink(_mongo(spark, address, schemas.QUOTE_STORE))
-    table = KeyedTable.open(spark, address) if KeyedTable.is_at(spark, address) else quote_table(spark, address)
+def open_quote_table(spark: SparkSession, path: str, initial: str | None = None) -> KeyedTable:
+    """The keyed table at ``path``. A new one starts as a copy of the ``initial`` collection, if there is one."""
+    table = KeyedTable.open(spark, path) if KeyedTable.is_at(spark, path) else quote_table(spark, path)
     return table.start_from(read_keyed_collection(spark, initial)) if initial else table
 
 
+def open_quote_sink(spark: SparkSession, address: str, initial: str | None = None) -> KeyedSink:
+    if not _is_mongo(address):
+        return open_quote_table(spark, address, initial)
+    if initial is not None:
+        raise ValueError("Only a keyed table can start as a copy of another collection")
+    return MongoSink(_mongo(spark, address, schemas.QUOTE_STORE))
+
+
 def _is_mongo(address: str) -> bool:
     return urlsplit(address).scheme in ("mongodb", "mongodb+srv")
 

@@ -1,6 +1,9 @@
+import inspect
+
 import pytest
 
 from quotemill.cli import main
+from quotemill.cli.commands import STREAM_JOBS
 from quotemill.plans import companies, models, store, topics
 from quotemill.sinks.keyed import KeyedTable
 from tests.comparison import assert_matches_sql
@@ -54,6 +57,27 @@ def test_ingest_and_train_can_be_run_again(run, tmp_path):
     assert len(list(tmp_path.glob("job/training/*/model/model.json"))) == 2
 
 
+def test_backfill_and_migrate_share_a_table(spark, run, awkward_market, tmp_path):
+    run("backfill --quotes DATA/quote_feed.parquet --target OUT/table --output OUT/backfill")
+    run("migrate --documents DATA/legacy_docs.parquet --target OUT/table --output OUT/migration")
+    ids = f"SELECT stockid AS _id FROM quote_feed UNION SELECT id FROM ({store.LEGACY_COLLECTION_SCAN_SQL})"
+    stored = KeyedTable.open(spark, f"{tmp_path}/table").read().select("_id")
+    assert_matches_sql(stored, f"FROM ({ids}) WHERE _id IS NOT NULL", awkward_market)
+
+
+def test_a_further_streaming_job_on_the_raw_topics(run):
+    shown = run(f"stream enriched-table {RAW_QUOTES} --companies DATA/company_topic.parquet --output OUT --show 999")
+    assert "AAAA_2024-01-11" in shown
+    with pytest.raises(SystemExit, match="needs --model"):
+        run(f"stream scoring {RAW_QUOTES} --output OUT/scores")
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_every_streaming_job_is_given_the_inputs_that_it_takes(job):
+    start, *needs = STREAM_JOBS[job]
+    assert inspect.signature(start).bind(*needs, "the folder", every=None).arguments["folder"] == "the folder"
+
+
 def test_preview_prints_the_wanted_number_of_documents(run):
     assert run("preview --source DATA/legacy_docs.parquet --show 3").count("\n|") == 1 + 3
 

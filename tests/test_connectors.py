@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
-from quotemill import addresses, schemas
+from quotemill import schemas
+from quotemill.cli import addresses
 from quotemill.sources.logs import LATEST, KafkaLog, Start
 from tests import markets
 from tests.comparison import assert_same_rows
