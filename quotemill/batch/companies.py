@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.asof import as_of_join
 from quotemill.operators.components import connected_components
-from quotemill.operators.joins import balanced_join
+from quotemill.operators.joins import balanced_join, salted_join
 from quotemill.operators.latest import last_row
 from quotemill.operators.ordered import following, ordered_scan, previous, sum_before
-from quotemill.schemas import QUOTE, TIME_ORDER
+from quotemill.schemas import COMPANY_DETAILS, QUOTE, QUOTE_WITH_COMPANY, TIME_ORDER
 from quotemill.workspace import materialize
 
-_DETAILS = ("ticker", "name", "logo")
-
 
 def current_by_ticker(companies: DataFrame, *columns: str) -> DataFrame:
     """The named columns of the last record to arrive for each ticker, whatever its company id."""
@@ -21,10 +19,12 @@ def current_by_ticker(companies: DataFrame, *columns: str) -> DataFrame:
 
 
 def join_to_companies(quotes: DataFrame, companies: DataFrame, day: str | None = None) -> DataFrame:
-    """Every quote, or those of one ``day``, with the name and logo of every record that has its ticker."""
-    wanted = quotes if day is None else quotes.where(F.col("date") == day)
-    pairs = balanced_join(_with_ticker(wanted).select(*QUOTE), _with_ticker(companies).select(*_DETAILS), "ticker")
-    return pairs.select(*QUOTE, "name", "logo")
+    """Every quote, or those of one ``day``, with the name and logo of every record that has its ticker.
+
+    This join multiplies rows, so even a small company table is not broadcast: the work is shared out by its result.
+    """
+    wanted = _with_ticker(quotes if day is None else quotes.where(F.col("date") == day)).select(*QUOTE)
+    return salted_join(wanted, _with_ticker(companies).select(*COMPANY_DETAILS), "ticker").select(*QUOTE_WITH_COMPANY)
 
 
 def with_company_as_of(quotes: DataFrame, companies: DataFrame) -> DataFrame:
@@ -56,15 +56,15 @@ def join_coverage(quotes: DataFrame, companies: DataFrame) -> DataFrame:
 
 def company_versions(companies: DataFrame) -> DataFrame:
     """One version per real change of a company's ticker, name or logo, with the time span it held for."""
-    records = companies.where(F.col("companyid").isNotNull()).select("companyid", *TIME_ORDER, *_DETAILS)
-    details = F.struct(*_DETAILS)
+    records = companies.where(F.col("companyid").isNotNull()).select("companyid", *TIME_ORDER, *COMPANY_DETAILS)
+    details = F.struct(*COMPANY_DETAILS)
     compared = ordered_scan(records, ["companyid"], TIME_ORDER, {"before": previous(details)}, drop_copies=True)
     starts = materialize(compared.where(~details.eqNullSafe(F.col("before"))).drop("before"))
     scans = {"earlier": sum_before(F.lit(1)), "valid_to": following(F.col("event_time"))}
     return ordered_scan(starts, ["companyid"], TIME_ORDER, scans).select(
         "companyid",
         (F.col("earlier") + 1).cast("int").alias("version_no"),
-        *_DETAILS,
+        *COMPANY_DETAILS,
         F.col("event_time").alias("valid_from"),
         "valid_to",
     )

@@ -11,10 +11,12 @@ from quotemill.functions import framing
 from quotemill.functions.dates import utc_millis
 from quotemill.operators.ordered import ordered_scan, running_max
 from quotemill.schemas import POSITION
-from quotemill.sources.logs import per_partition
+from quotemill.sources.logs import is_unread, per_partition
 from quotemill.sources.registry import WriterSchema
 from quotemill.workspace import small_table
 
+_READER = "struct<consumer_group: string, next_offset: long>"
+
 
 def schema_usage(raw_topics: Mapping[str, DataFrame], registry: Sequence[WriterSchema]) -> DataFrame:
     """Per topic and schema id in a header: its distinct records and their time span. No body is decoded."""
@@ -43,19 +45,23 @@ def schema_usage(raw_topics: Mapping[str, DataFrame], registry: Sequence[WriterS
 def reader_lag(records: DataFrame, next_offsets: Mapping[str, Mapping[int, int]]) -> DataFrame:
     """Per consumer group and partition: the records at or after the group's saved offset, and the oldest.
 
-    Offsets have gaps, so unread records are counted. Those already read collapse before the shuffle.
+    Offsets have gaps, so unread records are counted. Their copies are merged once for all groups, and the records
+    that every group has read collapse to one row per partition before the shuffle.
     """
-    readers = [F.struct(F.lit(group), per_partition(offsets)) for group, offsets in next_offsets.items()]
-    reader_type = "struct<consumer_group: string, next_offset: long>"
-    reader_list = F.array(*[reader.cast(reader_type) for reader in readers]).cast(f"array<{reader_type}>")
-    is_unread = F.coalesce(F.col("msg_offset") >= F.col("next_offset"), F.lit(True))
+    groups = next_offsets.values()
+    known_to_all = [partition for partition in next(iter(groups), ()) if all(partition in saved for saved in groups)]
+    slowest = {partition: min(saved[partition] for saved in groups) for partition in known_to_all}
+    readers = [F.struct(F.lit(group), per_partition(saved)).cast(_READER) for group, saved in next_offsets.items()]
+    is_behind = F.coalesce(F.col("msg_offset") >= F.col("next_offset"), F.lit(True))
     return (
-        records.select(*POSITION, "event_time", F.inline(reader_list))
+        records.groupBy("msg_partition", F.when(is_unread(slowest), F.col("msg_offset")).alias("unread_offset"))
+        .agg(F.max("msg_offset").alias("msg_offset"), F.min("event_time").alias("event_time"))
+        .select(*POSITION, "event_time", F.inline(F.array(*readers).cast(f"array<{_READER}>")))
         .groupBy("consumer_group", "msg_partition", "next_offset")
         .agg(
             F.max("msg_offset").alias("last_offset"),
-            F.count_distinct(F.when(is_unread, F.col("msg_offset"))).alias("unread_records"),
-            F.min(F.when(is_unread, F.col("event_time"))).alias("oldest_unread"),
+            F.count_if(is_behind).alias("unread_records"),
+            F.min(F.when(is_behind, F.col("event_time"))).alias("oldest_unread"),
         )
     )
 

@@ -1,10 +1,11 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -12,6 +13,9 @@ from quotemill.workspace import task_count
 
 ROWS_PER_TASK = 100_000
 MAX_HOT_KEYS = 10_000
+MAX_CELLS = 16_384
+
+GRID_SCHEMA = "_key_hash BIGINT, _left_lanes INT, _right_lanes INT"
 
 _FIELD_BYTES = 16
 
@@ -45,59 +49,72 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join in which a key that gives more than ``rows_per_task`` rows is shared among tasks.
 
-    Such a key's work is laid out as a grid. Each left row goes to one line of the grid and each right row
-    to one column, so every pair meets in exactly one cell. Keys are weighed by the rows they give, which
-    adaptive execution cannot see. All other keys have one cell, and their rows are not copied.
+    Keys are weighed by the rows that they give, which adaptive execution cannot see.
+    """
+    return grid_join(left, right, key, _grids_of_heavy_keys(left, right, key, how, rows_per_task), how)
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], grids: DataFrame, how: str = "inner", min_left_lanes: int = 1
+) -> DataFrame:
+    """Join tables or streams, splitting the keys that the small table ``grids`` lists (see ``GRID_SCHEMA``).
+
+    A row takes one of its own side's lanes and is copied to every lane of the other side, so each pair meets in
+    exactly one cell of the grid. The rows of a key with a single cell are not copied.
     """
     if how not in ("inner", "left"):
-        raise ValueError(f"Only inner and left joins can be salted, not {how!r}")
-    grids = F.broadcast(_grids(left, right, key, how, rows_per_task))
-
-    def place(rows: DataFrame, pick_one: str, fill_all: str) -> DataFrame:
-        choices, copies = F.col(f"{pick_one}s"), F.coalesce(f"{fill_all}s", F.lit(1))
-        # Neither input to the hash depends on row order, so a task that runs again picks the same cells.
-        salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), choices).cast("int")
-        return rows.join(grids, F.xxhash64(*key) == F.col("_key_hash"), "left").select(
+        raise ValueError(f"Only inner and left joins can be split, not {how!r}")
+    cell = [*key, "_left_lane", "_right_lane"]
+    lanes = {
+        "left": F.greatest("_left_lanes", F.lit(max(min_left_lanes, 1))),
+        # With several right lanes, a left join would repeat its unmatched rows.
+        "right": F.coalesce("_right_lanes", F.lit(1)) if how == "inner" else F.lit(1),
+    }
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # Neither input to the hash depends on row order, so a task that runs again picks the same lanes.
+        salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), lanes[own]).cast("int")
+        return rows.join(F.broadcast(grids), F.xxhash64(*key) == F.col("_key_hash"), "left").select(
             *rows.columns,
-            F.when(choices > 1, salt).otherwise(0).alias(pick_one),
-            F.explode(F.sequence(F.lit(0), copies - 1)).alias(fill_all),
+            F.zeroifnull(F.when(lanes[own] > 1, salt)).alias(f"_{own}_lane"),
+            F.explode(F.sequence(F.lit(0), lanes[other] - 1)).alias(f"_{other}_lane"),
         )
 
-    cells = [*key, "_line", "_column"]
-    placed_right = place(right, "_column", "_line").hint("merge")
-    return place(left, "_line", "_column").join(placed_right, cells, how).drop("_line", "_column")
-
+    left, right = placed(left, "left", "right"), placed(right, "right", "left")
+    if not left.isStreaming:
+        # A stated number of tasks keeps adaptive execution from merging cells that are small only in their input.
+        tasks = task_count(left.sparkSession)
+        left, right = left.repartition(tasks, *cell), right.repartition(tasks, *cell).hint("merge")
+    return left.join(right, cell, how).drop("_left_lane", "_right_lane")
 
-def _grids(left: DataFrame, right: DataFrame, key: tuple[str, ...], how: str, rows_per_task: int) -> DataFrame:
-    """The grid sizes of the heaviest keys: at most ``MAX_HOT_KEYS`` rows of three numbers.
 
-    A key that misses this list gives under ``1 / MAX_HOT_KEYS`` of the rows, and is joined unsplit.
-    """
+def most_cells(spark: SparkSession) -> int:
+    """The most cells that are worth giving to one key."""
+    return min(4 * task_count(spark), MAX_CELLS)
 
-    def tally(rows: DataFrame, is_left: int) -> DataFrame:
-        return rows.select(F.xxhash64(*key).alias("_key_hash"), F.lit(float(is_left)).alias("is_left"))
 
-    lefts, rights = F.col("lefts"), F.col("rights")
-    counts = (
-        tally(left, 1)
-        .union(tally(right, 0))
-        .groupBy("_key_hash")
-        .agg(F.sum("is_left").alias("lefts"), F.sum(1 - F.col("is_left")).alias("rights"))
-        .withColumns({"lefts": F.greatest(lefts, F.lit(1.0)), "rights": F.greatest(rights, F.lit(1.0))})
+def _grids_of_heavy_keys(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, rows_per_task: int
+) -> DataFrame:
+    """At most ``MAX_HOT_KEYS`` rows. A key that misses the list gives under ``1 / MAX_HOT_KEYS`` of the result."""
+    key_hash = F.xxhash64(*key).alias("_key_hash")
+    sides = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
+    counts = sides.groupBy("_key_hash").agg(
+        F.greatest(F.count_if("is_left"), F.lit(1.0)).alias("lefts"),
+        F.greatest(F.count_if(~F.col("is_left")), F.lit(1.0)).alias("rights"),
     )
-    work = lefts * rights
-    cells = F.ceil(F.least(work / rows_per_task, F.lit(4.0 * task_count(left.sparkSession))))
-    # This shape copies the fewest rows. A left join has one column, or unmatched rows would be repeated.
-    best_columns = F.least(cells, F.greatest(F.round(F.sqrt(cells * rights / lefts)), F.lit(1)))
-    columns = best_columns if how == "inner" else F.lit(1)
+    work = F.col("lefts") * F.col("rights")
+    cells = F.ceil(F.least(work / rows_per_task, F.lit(most_cells(left.sparkSession))))
+    fewest_copies = F.round(F.sqrt(cells * F.col("rights") / F.col("lefts")))
+    right_lanes = F.least(cells, F.greatest(fewest_copies, F.lit(1))) if how == "inner" else F.lit(1)
     return (
         counts.where(work > rows_per_task)
         .orderBy(work.desc(), "_key_hash")
         .limit(MAX_HOT_KEYS)
         .select(
             "_key_hash",
-            F.ceil(cells / columns).cast("int").alias("_lines"),
-            columns.cast("int").alias("_columns"),
+            F.ceil(cells / right_lanes).cast("int").alias("_left_lanes"),
+            right_lanes.cast("int").alias("_right_lanes"),
         )
     )
 

@@ -22,6 +22,8 @@ TIME_ORDER = ("event_time", *ARRIVAL_ORDER)
 PRICES = ("open", "high", "low", "close")
 BAR = ("ticker", "date", *PRICES, "volume")
 QUOTE = ("stockid", *BAR)
+COMPANY_DETAILS = ("ticker", "name", "logo")
+QUOTE_WITH_COMPANY = (*QUOTE, "name", "logo")
 
 
 def schema_of(*parts: StructType, **fields: DataType) -> StructType:

@@ -10,10 +10,9 @@ from quotemill import defaults
 from quotemill.batch.companies import current_by_ticker
 from quotemill.functions.dates import date_matches
 from quotemill.operators.joins import Lookup, balanced_join
-from quotemill.schemas import ARRIVAL_ORDER, POSITION, QUOTE, schema_of
+from quotemill.schemas import ARRIVAL_ORDER, COMPANY_DETAILS, POSITION, QUOTE, QUOTE_WITH_COMPANY, schema_of
 from quotemill.sinks.keyed import DELETED, KeyedTable
 from quotemill.sinks.versions import Versions
-from quotemill.streaming.join import JOINED
 from quotemill.streaming.runtime import StreamJob, start_batches
 from quotemill.workspace import cached, materialize
 
@@ -39,7 +38,7 @@ def start_static_enrichment(
 
     def enrich(batch: DataFrame, number: int) -> None:
         with nullcontext(directory) if directory.fits_broadcast else _records_for(batch, directory.table) as needed:
-            output.write_once(number, needed.join(batch, "left").select(*JOINED))
+            output.write_once(number, needed.join(batch, "left").select(*QUOTE_WITH_COMPANY))
 
     return StreamJob(start_batches(wanted, enrich, folder, every), lambda: output.read_all(schema))
 
@@ -59,7 +58,7 @@ def start_enriched_table(
     records = (
         companies.where(F.col("ticker").isNotNull())
         .withColumnsRenamed(dict(zip(ARRIVAL_ORDER, _COMPANY_ORDER, strict=True)))
-        .select("ticker", "name", "logo", *_COMPANY_ORDER)
+        .select(*COMPANY_DETAILS, *_COMPANY_ORDER)
     )
     both = revisions.unionByName(records, allowMissingColumns=True)
     directory = KeyedTable(spark, f"{folder}/companies", records.schema, ["ticker"], _COMPANY_ORDER)
@@ -77,7 +76,7 @@ def start_enriched_table(
         with _records_for(batch, directory.read()) as needed:
             joined.upsert(needed.join(affected, "left").withColumn(DELETED, F.col("company_offset").isNull()))
 
-    return StreamJob(start_batches(both, apply, folder, every), lambda: joined.read().select(*JOINED))
+    return StreamJob(start_batches(both, apply, folder, every), lambda: joined.read().select(*QUOTE_WITH_COMPANY))
 
 
 @contextmanager

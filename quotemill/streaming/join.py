@@ -1,25 +1,20 @@
 """The stream-to-stream join of one trading day's quotes to company records."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill import defaults
 from quotemill.operators.frequent import frequent_values
-from quotemill.schemas import POSITION, QUOTE
+from quotemill.operators.joins import GRID_SCHEMA, grid_join, most_cells
+from quotemill.schemas import COMPANY_DETAILS, POSITION, QUOTE, QUOTE_WITH_COMPANY
 from quotemill.sources.logs import EARLIEST, Start
 from quotemill.sources.topics import Topic
 from quotemill.storage import SharedPath
 from quotemill.streaming.runtime import Stamp, StreamJob, stamped, start_screened
-from quotemill.workspace import small_table, task_count
+from quotemill.workspace import small_table
 
-JOINED = (*QUOTE, "name", "logo")
 MIN_LANES = 2
 
-_LANES_PER_TASK = 4
-_MAX_SLOTS = 16_384
-
 
 def start_quote_company_join(
     quotes: Topic,
@@ -34,13 +29,12 @@ def start_quote_company_join(
 ) -> StreamJob:
     """Emit each quote of ``day`` with each company record of its ticker, once both have arrived.
 
-    Either side may come first by any distance, so there is no watermark: the state holds every company
-    record and that one day's quotes. Undecodable records of both topics are quarantined.
+    Either side may come first by any distance, so there is no watermark: the state holds every company record and
+    that one day's quotes. Undecodable records of both topics are quarantined.
 
-    Spark keeps all state of a join key in one task, so a ticker is split into lanes. A quote takes one lane
-    and a company record is copied to all. Tickers that are busy in the backlog get lanes in proportion to
-    their share of it, and all others get ``min_lanes``. Saved state depends on that choice, so it is made
-    at the first start and kept in the folder.
+    Spark keeps all state of a join key in one task, so tickers are split into lanes (see ``grid_join``). One that
+    is busy in either backlog gets lanes on that side in proportion to its share, and every ticker's quotes get at
+    least ``min_lanes``. Saved state depends on this choice, so it is made at the first start and kept in the folder.
     """
     if start.next_offsets is not None:
         raise ValueError("Offsets belong to one topic, so the join takes only earliest or latest")
@@ -48,16 +42,17 @@ def start_quote_company_join(
     company_records = companies.log.stream(start, f"{folder}/companies")
     spark = quote_records.sparkSession
     lanes = (SharedPath(spark, folder) / "lanes.json").remembered(
-        lambda: {"least": min_lanes, "busy": _busy_ticker_lanes(quotes, day)}
+        lambda: {"least": min_lanes, "busy": _busy_tickers(quotes, companies, day)}
     )
 
-    lane = F.pmod(F.xxhash64(*POSITION, F.spark_partition_id()), F.col("lanes")).cast("int")
-    left = _with_lanes(_quotes_of(day, quotes, quote_records), **lanes).select(*QUOTE, lane.alias("lane"))
-    right = _with_lanes(companies.typed(company_records, ["ticker", "name", "logo"]), **lanes).select(
-        "ticker", "name", "logo", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    joined = grid_join(
+        _with_ticker(_quotes_of(day, quotes, quote_records)).select(*QUOTE, *POSITION),
+        _with_ticker(companies.typed(company_records, COMPANY_DETAILS)).select(*COMPANY_DETAILS, "event_time"),
+        ["ticker"],
+        small_table(spark, lanes["busy"], GRID_SCHEMA),
+        min_left_lanes=lanes["least"],
     )
-    pairs = stamped(left.join(right, ["ticker", "lane"]).select(*JOINED), stamp)
-
+    pairs = stamped(joined.select(*QUOTE_WITH_COMPANY), stamp)
     faults = quotes.undecodable(quote_records, "quotes").unionByName(
         companies.undecodable(company_records, "companies"), allowMissingColumns=True
     )
@@ -69,25 +64,28 @@ def _quotes_of(day: str, quotes: Topic, records: DataFrame, columns: tuple[str,
     return quotes.typed(records.where(quotes.may_hold("date", day)), columns).where(F.col("date") == day)
 
 
-def _busy_ticker_lanes(quotes: Topic, day: str) -> list[tuple[int, int]]:
-    """Ticker hashes and their lanes, from the day's quotes so far or, before the day, from all quotes."""
-    backlog = quotes.log.read()
-    slots = min(_LANES_PER_TASK * task_count(backlog.sparkSession), _MAX_SLOTS)
-
-    def lanes_for(known: DataFrame) -> list[tuple[int, int]]:
-        hashes = known.where(F.col("ticker").isNotNull()).select(F.xxhash64("ticker").alias("ticker_hash"))
-        busy = frequent_values(hashes, "ticker_hash", share=1 / slots)
-        return [(row.ticker_hash, math.ceil(slots * row.approx_share)) for row in busy.collect()]
+def _with_ticker(rows: DataFrame) -> DataFrame:
+    """The rows that have a ticker, in a column that is also declared not null.
 
-    if backlog.where(quotes.may_hold("date", day)).isEmpty():
-        return lanes_for(quotes.typed(backlog, ["ticker"]))
-    return lanes_for(_quotes_of(day, quotes, backlog, ("ticker", "date")))
+    Otherwise Spark works that out only in batches where a side is empty, and then refuses its own saved state.
+    """
+    return rows.where(F.col("ticker").isNotNull()).withColumn("ticker", F.coalesce("ticker", F.lit("")))
 
 
-def _with_lanes(rows: DataFrame, least: int, busy: list[tuple[int, int]]) -> DataFrame:
-    listed = F.broadcast(small_table(rows.sparkSession, busy, "ticker_hash BIGINT, lanes INT"))
-    return (
-        rows.where(F.col("ticker").isNotNull())
-        .join(listed, F.xxhash64("ticker") == F.col("ticker_hash"), "left")
-        .withColumn("lanes", F.greatest("lanes", F.lit(max(least, 1))))
-    )
+def _busy_tickers(quotes: Topic, companies: Topic, day: str) -> list[tuple[int, int, int]]:
+    """Rows of ``GRID_SCHEMA`` from the backlogs. Until the day has begun, the other days' quotes stand in for it."""
+    backlog = quotes.log.read()
+    if backlog.where(quotes.may_hold("date", day)).isEmpty():
+        known_quotes = quotes.typed(backlog, ["ticker"])
+    else:
+        known_quotes = _quotes_of(day, quotes, backlog, ("ticker", "date"))
+    known_companies = companies.typed(companies.log.read(), ["ticker"])
+    left, right = _lanes_by_hash(known_quotes), _lanes_by_hash(known_companies)
+    return [(key, left.get(key, 1), right.get(key, 1)) for key in sorted(left | right)]
+
+
+def _lanes_by_hash(rows: DataFrame) -> dict[int, int]:
+    cells = most_cells(rows.sparkSession)
+    hashes = _with_ticker(rows).select(F.xxhash64("ticker").alias("key_hash"))
+    busy = frequent_values(hashes, "key_hash", share=1 / cells)
+    return dict(busy.select("key_hash", F.ceil(cells * F.col("approx_share"))).collect())

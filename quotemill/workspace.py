@@ -56,7 +56,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = adaptive or spark.conf.get("spark.sql.shuffle.partitions")
+    return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

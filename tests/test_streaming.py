@@ -129,6 +129,14 @@ def test_the_join_spreads_a_busy_ticker_and_keeps_its_lanes(spark, quotes, compa
     assert SharedPath(spark, f"{folder}/lanes.json").read_json()["least"] == 3
 
 
+@pytest.mark.parametrize("turns", ["qcqc", "cqcq"])
+def test_the_join_resumes_whichever_side_is_silent(raw_quotes, companies, folder, turns):
+    for offset, side in enumerate(turns):
+        send(*{"q": (raw_quotes, raw(quote(offset))), "c": (companies, company(offset))}[side])
+        job = start_quote_company_join(raw_quotes, companies, folder).wait()
+    assert job.result().count() == 4
+
+
 def test_the_join_quarantines_both_topics(spark, raw_quotes, folder, tmp_path):
     raw_companies = raw_topic(spark, tmp_path / "raw-companies", schemas.COMPANY_FIELDS)
     send(raw_quotes, raw(quote(0)), raw(quote(1), msg_value=GARBAGE))
