@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# The steps that a pass tries, from Newton's (0) to that of reweighted least squares (1), which never does harm.
+DAMPINGS = (0.0, 0.001, 0.01, 0.03, 0.1, 0.3, 1.0)
+
 
 class NotConverged(RuntimeError):
     """An iterative fit ran out of passes before it reached its tolerance."""

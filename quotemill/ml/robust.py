@@ -15,12 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.ml.inputs import LABEL, PRICE_FEATURES
-from quotemill.ml.passes import NotConverged, sum_over_batches
+from quotemill.ml.passes import DAMPINGS, NotConverged, sum_over_batches
 from quotemill.ml.relations import spread
 from quotemill.workspace import cached, small_table
 
-# From Newton's step (0) to that of reweighted least squares (1), which never increases the loss.
-_DAMPINGS = (0.0, 0.001, 0.01, 0.03, 0.1, 0.3, 1.0)
 _SHRINK = 8.0
 _EXACT_FIT = 1e-7
 _COLLINEAR = 1e-14
@@ -46,7 +44,7 @@ def fit_least_absolute(rows: DataFrame, tolerance: float = 1e-4, max_passes: int
         rmse = np.sqrt(max(spreads[-1] ** 2 - least_squares @ least_squares, 0.0))
         trial = _best_of([np.append(0.0, least_squares)], max(rmse / _SHRINK, _EXACT_FIT), prices, means, basis)
         for _ in range(max_passes):
-            steps = [trial.step(damping) for damping in _DAMPINGS]
+            steps = [trial.step(damping) for damping in DAMPINGS]
             still_to_gain = steps[0] @ trial.descent
             if trial.mae < _EXACT_FIT or still_to_gain + trial.smoothing_cost < tolerance * trial.mae:
                 break

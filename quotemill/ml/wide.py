@@ -2,13 +2,14 @@
 
 A row has only one ticker. So once the *shared* weights are fixed (the intercept and those of the dates and
 prices), each ticker's best weight follows from that ticker's own sums by soft thresholding. What remains is a
-small, piecewise quadratic problem in the shared weights, solved by proximal Newton steps. The rows are reduced
-to one per ticker at the start, and each step is one pass over those.
+small, piecewise quadratic problem in the shared weights, solved by damped Newton steps. The rows are reduced to
+one per ticker at the start. Each step is one pass over those, which tries a range of dampings at once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +20,14 @@ from quotemill.ml.elastic_net import DEFAULT_NET, ElasticNet
 from quotemill.ml.encoding import as_ml_vector
 from quotemill.ml.features import FeatureSpace
 from quotemill.ml.inputs import LABEL, PRICE_FEATURES
-from quotemill.ml.passes import NotConverged, sum_over_batches
+from quotemill.ml.passes import DAMPINGS, NotConverged, sum_over_batches
 from quotemill.operators.joins import balanced_join
 from quotemill.workspace import materialize, small_table
 
 INTERCEPT_DIMENSION = -1
-MAX_SHARED_DATES = 512
+MAX_SHARED_DATES = 400
 
 _NUMERIC = ("one", *PRICE_FEATURES, LABEL)
-_STEP_SIZES = (1.0, 0.5, 0.2, 0.05)
 _ROUNDING = 1e-13
 _WEIGHTS = "dimension BIGINT, weight DOUBLE"
 
@@ -52,6 +52,17 @@ def fit_all_features(
     return weights.withColumn("objective", F.lit(float(objective)))
 
 
+class _Trial(NamedTuple):
+    """Shared weights, and the quadratic ``form`` that is left near them once every ticker takes its best weight.
+
+    With the curvature ``caution`` added, the form is an upper bound everywhere.
+    """
+
+    shared: np.ndarray
+    form: np.ndarray
+    caution: np.ndarray
+
+
 @dataclass(frozen=True)
 class _SharedProblem:
     """The *shared columns* are the date indicators and then ``_NUMERIC``, as ``_shared_columns`` gives them.
@@ -76,19 +87,15 @@ class _SharedProblem:
 
     def solve(self, tolerance: float, max_passes: int) -> tuple[np.ndarray, float]:
         """The best shared weights and their objective, starting from the best without ticker weights."""
-        shared = self._minimum(self.gram, np.zeros(len(self.l1)))
-        [form] = self._forms([shared])
-        reach = 1.0
+        no_weights = _Trial(np.zeros(len(self.l1)), self.gram, np.zeros_like(self.gram))
+        trial = self._best_of([self._step(no_weights, 0.0)])
         for _ in range(max_passes):
-            objective, target = self._objective(form, shared), self._minimum(form, shared)
-            if objective - self._objective(form, target) <= tolerance * objective + _ROUNDING * self.gram[-1, -1]:
-                return shared, max(objective, 0.0)
-            points = [shared + reach * size * (target - shared) for size in _STEP_SIZES]
-            best = min(zip(self._forms(points), points, strict=True), key=lambda trial: self._objective(*trial))
-            if self._objective(*best) < objective:
-                (form, shared), reach = best, 1.0
-            else:
-                reach *= _STEP_SIZES[-1] / 2
+            points = [self._step(trial, damping) for damping in DAMPINGS]
+            objective = self._objective(trial)
+            still_to_gain = objective - self._objective(trial._replace(shared=points[0]))
+            if still_to_gain <= tolerance * objective + _ROUNDING * self.gram[-1, -1]:
+                return trial.shared, max(objective, 0.0)
+            trial = self._best_of(points)
         raise NotConverged(f"The elastic net needs more than {max_passes} passes")
 
     def shared_weights(self, shared: np.ndarray) -> DataFrame:
@@ -112,36 +119,32 @@ class _SharedProblem:
         excess = F.col("pull") - F.greatest(-F.col("threshold"), F.least("threshold", "pull"))
         return pulled.select("dimension", (excess / F.col("stiffness")).alias("weight"))
 
-    def _forms(self, points: list[np.ndarray]) -> np.ndarray:
-        """Near each point: the quadratic form that is left once every ticker takes its best weight."""
+    def _best_of(self, points: list[np.ndarray]) -> _Trial:
+        """Try all ``points`` in one pass over the tickers, and return the one with the least objective."""
         residuals, size = [_residual_of(point) for point in points], len(self.gram)
 
-        def explained_by_tickers(batch: pa.RecordBatch) -> np.ndarray:
+        def summarize(batch: pa.RecordBatch) -> np.ndarray:
             sums = _dense_sums(batch, size)
             threshold, stiffness = batch["threshold"].to_numpy(), batch["stiffness"].to_numpy()
-            forms = []
-            for residual in residuals:
-                pull = sums @ residual
-                moves = np.abs(pull) >= threshold
-                shrunk = sums[moves]
-                shrunk[:, -1] -= (np.sign(pull) * threshold)[moves]
-                forms.append((shrunk.T / stiffness[moves]) @ shrunk)
-            return np.array(forms)
+            return np.array([_effect_of_tickers(sums, sums @ each, threshold, stiffness) for each in residuals])
 
-        return self.gram - sum_over_batches(self.tickers, explained_by_tickers, (len(points), size, size))
+        effects = sum_over_batches(self.tickers, summarize, (len(points), 2, size, size))
+        return min(map(_Trial, points, self.gram - effects[:, 0], effects[:, 1]), key=self._objective)
 
-    def _objective(self, form: np.ndarray, shared: np.ndarray) -> float:
-        residual = _residual_of(shared)
-        return (residual @ form @ residual + self.l2 @ shared**2) / 2 + self.l1 @ np.abs(shared)
+    def _objective(self, trial: _Trial) -> float:
+        residual = _residual_of(trial.shared)
+        return (residual @ trial.form @ residual + self.l2 @ trial.shared**2) / 2 + self.l1 @ np.abs(trial.shared)
 
-    def _minimum(self, form: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """The shared weights that minimize ``_objective`` under one form.
+    def _step(self, trial: _Trial, damping: float) -> np.ndarray:
+        """The shared weights that minimize the objective under the trial's form, with a share of its caution.
 
         A sweep of coordinate descent finds which weights are non-zero, and those are then solved for exactly.
         Sweeps alone would crawl, as the prices are nearly collinear.
         """
-        matrix, target = form[:-1, :-1] + np.diag(self.l2 + _ROUNDING), form[:-1, -1]
-        weights, signs_seen = start.copy(), set()
+        brake = damping * trial.caution[:-1, :-1] + _ROUNDING * np.eye(len(trial.shared))
+        matrix = trial.form[:-1, :-1] + np.diag(self.l2) + brake
+        target = trial.form[:-1, -1] + brake @ trial.shared
+        weights, signs_seen = trial.shared.copy(), set()
         while True:
             for place, row in enumerate(matrix):
                 pull = target[place] - row @ weights + row[place] * weights[place]
@@ -209,6 +212,17 @@ def _dense_sums(tickers: pa.RecordBatch, size: int) -> np.ndarray:
     return dense
 
 
+def _effect_of_tickers(
+    sums: np.ndarray, pull: np.ndarray, threshold: np.ndarray, stiffness: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """What the tickers with a non-zero weight take out of the form, and what they add to its caution."""
+    moves = (np.abs(pull) > threshold) | (threshold == 0)
+    sums, pull, threshold, stiffness = sums[moves], pull[moves], threshold[moves], stiffness[moves]
+    sums[:, -1] -= np.sign(pull) * threshold
+    nearness_to_zero = np.divide(threshold, np.abs(pull), out=np.zeros_like(pull), where=threshold > 0)
+    return (sums.T / stiffness) @ sums, (sums.T * nearness_to_zero / stiffness) @ sums
+
+
 def _residual_of(shared: np.ndarray) -> np.ndarray:
     """The combination of the shared columns that gives a row's residual before its ticker's weight."""
     return np.append(-shared, 1.0)

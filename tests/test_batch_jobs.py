@@ -75,7 +75,7 @@ def test_quarantined_records_are_stored_exactly_as_they_came(spark, awkward_mark
 
 
 def test_the_join_of_one_day_takes_the_date_as_exact_text(spark):
-    rows = [quote(1, "a"), quote(2, "b", date="on 2024-01-11"), quote(3, "c", ticker=None), quote(4, "d", ticker="aaaa")]
+    rows = [quote(1), quote(2, "b", date="on 2024-01-11"), quote(3, "c", ticker=None), quote(4, "d", ticker="aaaa")]
     records = [company(1), company(2, name="Alpha Group"), company(3, None)]
     pairs = join_to_companies(
         table(spark, rows, schemas.QUOTE_FEED), table(spark, records, schemas.COMPANY_FEED), day="2024-01-11"

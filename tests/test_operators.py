@@ -74,7 +74,9 @@ def test_scans_equal_a_walk_through_each_group(spark, request, sliced, key):
 
 
 @pytest.mark.parametrize("copies", [2, 2_000])
-@pytest.mark.parametrize(("scan", "expect"), [(previous, lambda n: n - 1 or None), (sum_before, lambda n: sum(range(n)))])
+@pytest.mark.parametrize(
+    ("scan", "expect"), [(previous, lambda turn: turn - 1 or None), (sum_before, lambda turn: sum(range(turn)))]
+)
 def test_scans_see_one_of_each_heap_of_copies(spark, as_if_large, copies, scan, expect):
     turns = range(1, 1_000)
     table = small_table(spark, [("k", turn) for turn in [*turns, *[500] * copies]], "key STRING, turn INT")

@@ -103,6 +103,23 @@ def test_the_wide_elastic_net_under_other_penalties(spark, net):
     assert_minimal_elastic_net(fit_all_features(fit_rows(spark, BARS), net), BARS, net)
 
 
+def test_the_wide_elastic_net_with_more_weights_than_rows_and_a_faint_penalty(spark):
+    bars = [bar | {"ticker": bar["_id"]} | {name: 1e5 * bar[name] for name in PRICES} for bar in BARS[:12]]
+    design, close = dense(bars)
+    intercept, *weights = [row.weight for row in fit_all_features(fit_rows(spark, bars)).orderBy("dimension").collect()]
+    net, signs, unit = ElasticNet(), np.sign(weights), (design - design.mean(axis=0)) / design.std(axis=0)
+
+    # The exact solution with these signs is the minimum if it keeps them and no other weight is pulled off zero.
+    matrix = unit.T @ unit / len(close) + net.l2 / close.std() * np.eye(len(signs))
+    target, exact, used = unit.T @ close / len(close), np.zeros(len(signs)), signs != 0
+    exact[used] = np.linalg.solve(matrix[np.ix_(used, used)], (target - net.l1 * signs)[used])
+    assert (np.sign(exact) == signs).all() and np.abs(target - matrix @ exact).max() <= net.l1 + 1e-6
+
+    exact /= design.std(axis=0)
+    least = objective(design, close, net, close.mean() - design.mean(axis=0) @ exact, exact)
+    assert objective(design, close, net, intercept, np.array(weights)) == pytest.approx(least, rel=1e-6)
+
+
 def test_the_wide_elastic_net_with_too_many_dates_to_share(spark, monkeypatch):
     monkeypatch.setattr("quotemill.ml.wide.MAX_SHARED_DATES", 2)
     assert_minimal_elastic_net(fit_all_features(fit_rows(spark, BARS)), BARS, ElasticNet())

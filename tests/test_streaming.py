@@ -178,8 +178,8 @@ def test_equal_prices_with_other_bits_are_repeats(quotes, folder):
 
 def test_a_model_is_published_only_when_the_training_rows_change(spark, quotes, folder):
     june = {"date": "2023-06-20"}
-    deliveries = [[quote(1, "a", **june), quote(2, "b", 11.0, **june)], [quote(3, "a", **june)], [quote(4, "b", None, **june)]]
-    for records in deliveries:
+    first = [quote(1, "a", **june), quote(2, "b", 11.0, **june)]
+    for records in (first, [quote(3, "a", **june)], [quote(4, "b", None, **june)]):
         send(quotes, *records)
         job = start_model_refresh(quotes.stream(), folder).wait()
     assert [version.number for version in Versions(spark, f"{folder}/models").all()] == [0, 2]
@@ -193,8 +193,9 @@ def test_final_candles_are_emitted_once_and_late_records_are_set_aside(spark, qu
     def after(*records):
         send(quotes, *records)
         job = start_final_candles(quotes.stream(), folder, idle_after=timedelta(hours=5)).wait()
-        candles = {row.hour_start.hour: (row.updates, row.first_close, row.last_close) for row in job.result().collect()}
-        assert len(candles) == job.result().count()
+        emitted = job.result().collect()
+        candles = {row.hour_start.hour: (row.updates, row.first_close, row.last_close) for row in emitted}
+        assert len(candles) == len(emitted)
         return candles, sorted(row.msg_offset for row in job.set_aside().collect())
 
     # The slow partition holds noon open, but a record that its own partition has passed is late already.
