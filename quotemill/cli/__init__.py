@@ -30,6 +30,7 @@ _A_TABLE = "a keyed table's folder"
 
 _REGISTRY = {"--registry": {"help": "registry URL or Parquet path; leave out if the topic files hold typed rows"}}
 _QUOTES = {"--quotes": _required(_A_TOPIC), **_REGISTRY}
+_ANY_TOPICS = {"--quotes": {"help": _A_TOPIC}, "--companies": {"help": _A_TOPIC}, **_REGISTRY}
 _SOURCE = {"--source": _required(_A_COLLECTION)}
 _INITIAL = {"--initial": {"help": "a collection that a new keyed table starts as a copy of"}}
 _SINK = {"--target": _required(_A_COLLECTION), **_INITIAL}
@@ -37,7 +38,7 @@ _TABLE = {"--target": _required(_A_TABLE), **_INITIAL}
 _FOLDER = {"--output": _required("the job's folder; a streaming job resumes from it")}
 _EVERY = {"--every": {"help": "keep running with this trigger interval, such as '10 seconds'"}}
 _START = {"--start": {"choices": ["earliest", "latest"], "default": "earliest"}, **_EVERY}
-_EXPORTS = {"--data": _required("folder of exported tables"), "--output": {"help": "new folder for the result"}}
+_RESULT = {"--output": {"help": "folder to store the result in"}}
 _MODEL = {
     "--features": _optional(defaults.FEATURE_COUNT, "number of features to keep"),
     "--penalty": _optional(defaults.PENALTY, "elastic-net penalty"),
@@ -64,9 +65,7 @@ _OPTIONS = {
     },
     commands.stream: {
         "job": {"choices": list(commands.STREAM_JOBS), "metavar": "JOB", "help": "%(choices)s"},
-        "--quotes": {"help": _A_TOPIC},
-        "--companies": {"help": _A_TOPIC},
-        **_REGISTRY,
+        **_ANY_TOPICS,
         "--model": {"help": "folder of a saved model"},
         **_FOLDER,
         **_EVERY,
@@ -92,11 +91,18 @@ _OPTIONS = {
     commands.compact: {"--table": _required(_A_TABLE)},
     commands.sql: {
         "statement": {},
-        **_EXPORTS,
+        **_ANY_TOPICS,
+        "--stored-quotes": {"help": _A_COLLECTION},
+        "--legacy-quotes": {"help": _A_COLLECTION},
+        **_RESULT,
         "--stream": {"action": "store_true", "help": "read the topics as streams"},
         **_EVERY,
     },
-    commands.query: {"name": {"choices": list(plans.catalog()), "metavar": "NAME", "help": "%(choices)s"}, **_EXPORTS},
+    commands.query: {
+        "name": {"choices": list(plans.catalog()), "metavar": "NAME", "help": "%(choices)s"},
+        "--data": _required("folder of exported tables"),
+        **_RESULT,
+    },
 }
 
 

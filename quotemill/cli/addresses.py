@@ -45,7 +45,7 @@ def read_keyed_collection(spark: SparkSession, address: str) -> DataFrame:
 def read_legacy_collection(spark: SparkSession, address: str) -> DataFrame:
     if _is_mongo(address):
         return _mongo(spark, address, schemas.LEGACY_FIELDS).read()
-    return parse_legacy(spark.read.schema(schemas.LEGACY_DOCS).parquet(address))
+    return parse_legacy(spark.read.schema(schemas.LEGACY_DOCS).parquet(address)).select(*schemas.LEGACY_FIELDS.names)
 
 
 def open_quote_table(spark: SparkSession, path: str, initial: str | None = None) -> KeyedTable:

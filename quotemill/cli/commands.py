@@ -14,7 +14,6 @@ from quotemill.sinks.files import write_table
 from quotemill.sinks.keyed import KeyedTable
 from quotemill.sources import collections
 from quotemill.sources.logs import Start
-from quotemill.sources.tables import Tables
 from quotemill.sources.topics import Topic
 from quotemill.sources.views import register_views
 from quotemill.streaming import candles, enrichment, final_candles, models, online, repeats, summaries
@@ -121,8 +120,14 @@ def compact(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame | None:
-    """Run SQL over the views quotes, companies, stored_quotes and legacy_quotes."""
-    register_views(Tables(spark, args.data), streaming=args.stream)
+    """Run SQL over views of the given sources: quotes, companies, stored_quotes and legacy_quotes."""
+    openers = {
+        "quotes": lambda: _quotes(spark, args),
+        "companies": lambda: _companies(spark, args),
+        "stored_quotes": lambda: addresses.read_keyed_collection(spark, args.stored_quotes),
+        "legacy_quotes": lambda: addresses.read_legacy_collection(spark, args.legacy_quotes),
+    }
+    register_views({name: opener() for name, opener in openers.items() if getattr(args, name)}, args.stream)
     rows = spark.sql(args.statement)
     if not rows.isStreaming:
         return write_table(rows, args.output) if args.output else rows

@@ -17,7 +17,10 @@ _CURRENT_COMPANIES = sql.last_to_arrive("company_feed", "ticker")
 
 
 def quote_company_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One trading day of the raw quote topic joined to the raw company topic, as both stream in."""
+    """Put company names and logos on the quotes of 11 January 2024, streaming both raw topics.
+
+    A quote pairs with every record of its ticker, whenever that arrives. Without any, it gives no row.
+    """
     tables = Tables(spark, data_dir)
     job = start_quote_company_join(tables.quote_topic, tables.company_topic, new_folder(spark, "join"))
     return job.wait().result()
@@ -30,7 +33,7 @@ QUOTE_COMPANY_STREAM_JOIN_SQL = f"""
 
 
 def quote_company_batch_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the join of the whole quote history to every company record of each quote's ticker."""
+    """Write the same pairs as the stream join gives, but for every date and in one batch."""
     tables = Tables(spark, data_dir)
     pairs = companies.join_to_companies(tables.quote_feed.read(), tables.company_feed.read())
     return write_table(pairs, new_folder(spark, "joined"))
@@ -40,7 +43,10 @@ QUOTE_COMPANY_BATCH_JOIN_SQL = f"SELECT {_JOINED} FROM quote_feed JOIN company_f
 
 
 def quotes_with_company_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each quote with the company that stood behind its ticker at the quote's own time."""
+    """Name each quote's company as it was known at the time, so that history shows no later renaming.
+
+    Every quote keeps exactly one row, with nulls if its ticker had no record yet.
+    """
     tables = Tables(spark, data_dir)
     quotes = tables.quote_feed.read().select(*POSITION, "event_time", "stockid", "ticker", "close")
     return companies.with_company_as_of(quotes, tables.company_feed.read())
@@ -57,7 +63,7 @@ QUOTES_WITH_COMPANY_AS_OF_SQL = f"""
 
 
 def join_coverage_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which tickers the join of quotes to companies drops, and which it multiplies."""
+    """Explain a surprising row count after the join: per ticker, its rows on each side and their product."""
     tables = Tables(spark, data_dir)
     return companies.join_coverage(tables.quote_feed.read(), tables.company_feed.read())
 
@@ -74,7 +80,10 @@ JOIN_COVERAGE_BY_TICKER_SQL = """
 
 
 def company_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a history table with one version per real change of a company's ticker, name or logo."""
+    """Write each company's versions with the span of record time in which they held.
+
+    A record that leaves ticker, name and logo as they were starts no version.
+    """
     versions = companies.company_versions(Tables(spark, data_dir).company_feed.read())
     return write_table(versions, new_folder(spark, "company-history"))
 
@@ -92,7 +101,10 @@ COMPANY_HISTORY_SQL = """
 
 
 def ticker_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tickers that belong together through changes of ticker and of company id."""
+    """Connect the tickers of one business across renamings, so that its prices can be followed as one series.
+
+    Tickers that ever shared a company id are linked, and a lineage is named after its smallest ticker.
+    """
     return companies.lineages(Tables(spark, data_dir).company_feed.read())
 
 
@@ -115,7 +127,7 @@ TICKER_LINEAGE_SQL = """
 
 
 def stream_company_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current record of every company, as kept up to date from the company stream."""
+    """Maintain a directory with the last record of every company id from the company stream."""
     job = start_company_directory(Tables(spark, data_dir).company_feed.stream(), new_folder(spark, "directory"))
     return job.wait().result().select(*COMPANY_FIELDS.names, "updated_at")
 
@@ -127,7 +139,10 @@ STREAM_COMPANY_DIRECTORY_SQL = f"""
 
 
 def stream_static_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each streamed quote of the monitored month, once, with its ticker's current company name and logo."""
+    """Label January 2024's streamed quotes from a fixed company table, without losing or multiplying any.
+
+    A ticker's company is its last record to arrive; name and logo are null where there is none.
+    """
     tables, folder = Tables(spark, data_dir), new_folder(spark, "enriched")
     return start_static_enrichment(tables.quote_feed.stream(), tables.company_feed.read(), folder).wait().result()
 
@@ -139,7 +154,11 @@ STREAM_STATIC_ENRICHMENT_SQL = f"""
 
 
 def stream_enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The join of current quotes to current companies, as maintained while both streams advance."""
+    """Maintain one labelled row per bar while both streams move.
+
+    A revision replaces its bar's row, and a renaming reaches all of a ticker's rows. Bars without a company are left
+    out.
+    """
     tables, folder = Tables(spark, data_dir), new_folder(spark, "enriched")
     return start_enriched_table(tables.quote_feed.stream(), tables.company_feed.stream(), folder).wait().result()
 

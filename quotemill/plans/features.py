@@ -1,4 +1,8 @@
-"""Queries that show each feature stage of the closing-price model, fitted on the training month."""
+"""Queries that show each feature stage of the closing-price model, fitted on the training month.
+
+The training rows are those of the keyed collection whose date contains ``2023-06``, and that have a ticker and four
+finite prices.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +27,7 @@ _INDEXED_BY_COLUMN = f"""
 
 
 def string_index_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alphabetical vocabularies of tickers and dates."""
+    """Number the training month's tickers, and its dates, from 0 in the order of their code points."""
     categories = Vocabulary.fit(_training(spark, data_dir)).categories
     return categories.select("input_column", "category", _int("category_index"))
 
@@ -32,7 +36,7 @@ STRING_INDEX_VOCABULARY_SQL = f"SELECT DISTINCT * EXCLUDE (_id) FROM ({_INDEXED_
 
 
 def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training row's positions in the vocabularies."""
+    """Look up each training row's ticker and date in those vocabularies."""
     rows = _training(spark, data_dir).select("_id", *CATEGORY_FEATURES)
     indexes = [F.col(f"{column}_index").cast("double") for column in CATEGORY_FEATURES]
     return Vocabulary.fit(rows).index(rows).select(*rows.columns, *indexes)
@@ -45,7 +49,7 @@ STRING_INDEX_SQL = f"""
 
 
 def vector_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category counts, and the widths of the one-hot and assembled vectors."""
+    """Tell how wide the feature vectors will be. A column's last category takes no place in them."""
     return measure_vectors(_training(spark, data_dir))
 
 
@@ -58,7 +62,10 @@ VECTOR_SIZES_SQL = f"""
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training row's one-hot vectors of ticker and date, as their size and the place of their 1."""
+    """Give each training row's two one-hot vectors, as their size and the place of their 1.
+
+    The last category's vector is all zero, so its place is null.
+    """
     rows = _training(spark, data_dir).select("_id", *CATEGORY_FEATURES)
     vocabulary = Vocabulary.fit(rows)
     vectors = [
@@ -80,7 +87,7 @@ ONE_HOT_ENCODE_SQL = f"""
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The non-zero entries of each training row's vector: ticker and date indicators, open, high and low."""
+    """List the non-zero entries of each training row's vector: ticker, date, open, high and low, in that order."""
     rows = _training(spark, data_dir).select("_id", *CATEGORY_FEATURES, *PRICE_FEATURES)
     vocabulary = Vocabulary.fit(rows)
     entries = vocabulary.index(rows).select("_id", F.inline(vocabulary.assemble()))
@@ -96,7 +103,7 @@ ASSEMBLE_FEATURES_SQL = f"""
 
 
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and sample standard deviation of every dimension, indicators included."""
+    """Show what the scaler learns: each dimension's mean and sample standard deviation, counting its zeros."""
     dimensions = FeatureSpace.fit(_training(spark, data_dir)).dimensions()
     return dimensions.select(_int("dimension"), "feature", F.col("mean").alias("mean_value"), "std_dev")
 
@@ -107,7 +114,10 @@ SCALER_STATISTICS_SQL = f"""
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The non-zero entries of each training row's vector, scaled to unit standard deviation."""
+    """List the non-zero entries of each training row's vector after dividing by the standard deviations.
+
+    Nothing is centred, and a constant dimension becomes zero.
+    """
     rows = _training(spark, data_dir)
     entries = FeatureSpace.fit(rows).scale(rows).select("_id", F.inline("features"))
     return entries.select("_id", _int("dimension"), F.col("value").alias("scaled_value"))
@@ -121,7 +131,10 @@ SCALE_FEATURES_SQL = f"""
 
 
 def feature_f_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dimension's correlation with the close, and its regression F statistic."""
+    """Show what the selector ranks by: each dimension's correlation with the close, and its F statistic.
+
+    Both are null for a constant, and F is infinite for a perfect fit.
+    """
     dimensions = FeatureSpace.fit(_training(spark, data_dir)).dimensions()
     return dimensions.select(_int("dimension"), "feature", "correlation", "f_score")
 
@@ -138,7 +151,7 @@ FEATURE_F_SCORES_SQL = f"""
 def select_top_features(
     spark: SparkSession, data_dir: str, feature_count: int = defaults.FEATURE_COUNT
 ) -> DataFrame:
-    """Each training row's scaled value in each of the dimensions that best explain the close."""
+    """Keep only the ``feature_count`` best dimensions of each training row's scaled vector, zeros included."""
     rows = _training(spark, data_dir)
     kept = FeatureSpace.fit(rows).select(rows, feature_count).select("_id", F.inline("selected"))
     return kept.select("_id", _int("dimension"), "feature", F.col("value").alias("scaled_value"))

@@ -1,4 +1,7 @@
-"""Queries on the market itself: live summaries of the quote stream, and histories from the daily bars."""
+"""Queries on the market itself: live summaries of the quote stream, and histories from the daily bars.
+
+A usable bar has a ticker, a date that is a real day, and a finite close above zero.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +23,7 @@ _HISTORY = "history AS (PARTITION BY ticker ORDER BY date)"
 
 
 def stream_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live board of each ticker's newest trading day and latest close."""
+    """Maintain the price to display for each ticker: the last usable close of its newest trading day."""
     job = start_price_board(Tables(spark, data_dir).quote_feed.stream(), new_folder(spark, "board"))
     return job.wait().result().drop(*POSITION)
 
@@ -32,7 +35,10 @@ STREAM_PRICE_BOARD_SQL = f"""
 
 
 def stream_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's candle for each hour of record time, with late records counted in their own hour."""
+    """Chart how closes moved: per ticker and hour of record time, the first, least, greatest and last.
+
+    A candle stays open to late records for ever.
+    """
     job = start_hourly_candles(Tables(spark, data_dir).quote_feed.stream(), new_folder(spark, "candles"))
     return job.wait().result()
 
@@ -43,7 +49,10 @@ STREAM_HOURLY_CANDLES_SQL = f"""
 
 
 def stream_candles_with_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly candles that became final an hour after their end. Later records are set aside."""
+    """Publish hourly candles that will never be revised, each an hour after its end.
+
+    Records that come later are set aside, and the newest hours stay open and are not yet in the result.
+    """
     job = start_final_candles(Tables(spark, data_dir).quote_feed.stream(), new_folder(spark, "candles"))
     return job.wait().result()
 
@@ -63,7 +72,7 @@ STREAM_CANDLES_WITH_LATE_CUTOFF_SQL = f"""
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Market totals per trading day, in which each revision replaces its bar's earlier share."""
+    """Maintain each date's market breadth and volume, counting every bar in its current revision only."""
     job = start_daily_totals(Tables(spark, data_dir).quote_feed.stream(), new_folder(spark, "totals"))
     return job.wait().result()
 
@@ -78,7 +87,10 @@ STREAM_DAILY_TOTALS_SQL = f"""
 
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for every bar whose revisions disagree on the close by more than a quarter."""
+    """Warn of bars that were probably mistyped: their greatest close exceeds 1.25 times their least.
+
+    A correction does not withdraw the alert.
+    """
     job = start_revision_alerts(Tables(spark, data_dir).quote_feed.stream(), new_folder(spark, "alerts"))
     return job.wait().result().drop("records_seen")
 
@@ -92,7 +104,7 @@ STREAM_REVISION_ALERTS_SQL = f"""
 
 
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily bars rolled up to one bar per ticker and month."""
+    """Summarize each ticker's month as one bar: first open, highest high, lowest low, last close and total volume."""
     return bars.roll_up_to_months(Tables(spark, data_dir).quote_store)
 
 
@@ -107,7 +119,10 @@ MONTHLY_BARS_SQL = f"""
 
 
 def daily_returns_and_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bar's return, 20-bar average close and volatility, as history features for price models."""
+    """Derive backward-looking features for each bar: its return, and the average and volatility of 20 bars.
+
+    Each is null until the ticker has enough bars. Days without a bar are skipped.
+    """
     return bars.returns_and_trend(Tables(spark, data_dir).quote_store)
 
 
@@ -125,7 +140,7 @@ DAILY_RETURNS_AND_TREND_SQL = f"""
 
 
 def top_movers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trading day's ten biggest gainers and losers, with their company names."""
+    """Rank each day's ten steepest rises and ten steepest falls from the previous bar, and name the companies."""
     tables = Tables(spark, data_dir)
     return bars.top_movers(tables.quote_store, tables.company_feed.read())
 
@@ -146,7 +161,7 @@ TOP_MOVERS_PER_DAY_SQL = f"""
 
 
 def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of trading days on which a ticker has no usable bar, as candidates for a backfill."""
+    """Show where a backfill is needed: runs of days on which the market traded but a ticker has no usable bar."""
     return bars.missing_stretches(Tables(spark, data_dir).quote_store)
 
 

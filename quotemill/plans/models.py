@@ -25,7 +25,10 @@ _MONTHLY_ROWS = f"SELECT *, {sql.YEAR_MONTH} AS month FROM quote_store WHERE {sq
 
 
 def close_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the model on the training month of the keyed collection, and report its prediction for each row."""
+    """Train the closing-price model on June 2023 of the keyed collection, and set its predictions beside the closes.
+
+    ``feature_value`` is the row's scaled value of the one feature that was kept.
+    """
     report = jobs.train_and_report(Tables(spark, data_dir).quote_store, new_folder(spark, "model")).report
     return report.select("_id", F.get("features", 0).alias("feature_value"), "expected", "prediction")
 
@@ -39,7 +42,7 @@ CLOSE_PRICE_MODEL_SQL = f"""
 
 
 def ingest_then_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole chain: ingest the raw topic into a copy of the collection, then fit and apply the model."""
+    """Go from raw bytes to predictions: run the ingest to its end, then train on the table that it left."""
     tables, folder = Tables(spark, data_dir), new_folder(spark, "ingest-and-model")
     target = quote_table(spark, f"{folder}/table").start_from(tables.quote_store)
     return jobs.ingest_and_train(tables.quote_topic, target, folder).report.drop("features")
@@ -54,7 +57,7 @@ INGEST_THEN_MODEL_SQL = f"""
 def elastic_net_coefficients(
     spark: SparkSession, data_dir: str, penalty: float = defaults.PENALTY, mix: float = defaults.L1_SHARE
 ) -> DataFrame:
-    """The fitted coefficient of the selected, scaled feature, with the intercept."""
+    """Show the fitted line itself: the kept feature, the weight of its scaled value, and the intercept."""
     model = ClosePriceModel.fit(_training(spark, data_dir), net=ElasticNet(penalty, mix))
     return model.describe().select("feature", "coefficient", "intercept", "training_rows")
 
@@ -66,7 +69,10 @@ ELASTIC_NET_COEFFICIENTS_SQL = f"""
 
 
 def score_new_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the training month's model, load it again, and score the monitored month with it."""
+    """Apply June's model to January 2024 by way of a saved copy, as a separate scoring job would.
+
+    Tickers and dates that the model never saw have all their indicators at zero.
+    """
     folder = new_folder(spark, "scores")
     ClosePriceModel.fit(_training(spark, data_dir)).save(f"{folder}/model")
     run = jobs.score_with_saved_model(Tables(spark, data_dir).quote_store, f"{folder}/model", folder)
@@ -82,7 +88,7 @@ SCORE_NEW_MONTH_SQL = f"""
 
 
 def stream_score_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the training month's model, and score the monitored month's quotes with it as they stream in."""
+    """Predict the close of each January 2024 quote on arrival, from a saved copy of June's model."""
     folder = new_folder(spark, "scores")
     ClosePriceModel.fit(_training(spark, data_dir)).save(f"{folder}/model")
     return start_scoring(Tables(spark, data_dir).quote_feed.stream(), f"{folder}/model", folder).wait().result()
@@ -97,7 +103,7 @@ STREAM_SCORE_QUOTES_SQL = f"""
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last model published while the training month's revisions streamed in."""
+    """Retrain on June 2023 whenever streamed revisions change its bars, and describe the final model."""
     job = start_model_refresh(Tables(spark, data_dir).quote_feed.stream(), new_folder(spark, "refresh"))
     return job.wait().result().select("feature", "slope", "intercept", "training_rows")
 
@@ -110,7 +116,10 @@ STREAM_MODEL_REFRESH_SQL = f"""
 
 
 def stream_online_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each streamed quote's close as predicted by a model that has learned from all quotes before it."""
+    """Predict each streamed quote's close from a model of all quotes before it, and only then learn from it.
+
+    The errors are therefore held-out errors. No past quote is kept.
+    """
     job = start_online_regression(Tables(spark, data_dir).quote_feed.stream(), new_folder(spark, "online"))
     return job.wait().result()
 
@@ -137,7 +146,7 @@ STREAM_ONLINE_REGRESSION_SQL = f"""
 
 
 def model_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training month's model's error in every month of the collection, which shows whether it drifts."""
+    """Check June's model for drift: its RMSE, MAE and R² on each month of the keyed collection."""
     model = ClosePriceModel.fit(_training(spark, data_dir))
     return evaluation.error_by_month(model, _training(spark, data_dir, date_pattern=None))
 
@@ -154,7 +163,7 @@ MODEL_ERROR_BY_MONTH_SQL = f"""
 
 
 def residual_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training quotes whose close lies far from the model's prediction, and is likely mistyped."""
+    """Flag June's closes that are probably typing errors: those that the model misses by over three RMSE."""
     rows = _training(spark, data_dir)
     found = evaluation.outliers(ClosePriceModel.fit(rows), rows)
     return found.select("_id", "ticker", "date", "close", "prediction", "residual")
@@ -169,7 +178,7 @@ RESIDUAL_OUTLIERS_SQL = f"""
 
 
 def per_ticker_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A one-feature model of the close for every ticker, over its whole history."""
+    """Give every ticker a line of its own, on whichever of open, high and low tracks its close best."""
     return fit_per_ticker(Tables(spark, data_dir).quote_store)
 
 
@@ -190,7 +199,7 @@ PER_TICKER_MODELS_SQL = f"""
 
 
 def monthly_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A backtest of monthly retraining: each month's model is tested on the following month."""
+    """Tell how monthly retraining would have done: each month's model is judged on the month after."""
     return evaluation.walk_forward(_training(spark, data_dir, date_pattern=None))
 
 
@@ -204,7 +213,7 @@ MONTHLY_WALK_FORWARD_SQL = f"""
 
 
 def elastic_net_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's error under each penalty and L1 share, by three-fold cross-validation over dates."""
+    """Help to choose the penalty: the held-out RMSE of twelve settings, with June's dates dealt into three folds."""
     return evaluation.cross_validate(_training(spark, data_dir))
 
 
@@ -226,7 +235,7 @@ ELASTIC_NET_CROSS_VALIDATION_SQL = f"""
 
 
 def next_close_forecast(spark: SparkSession, data_dir: str, from_day: str = "2024-01-01") -> DataFrame:
-    """Each later bar's next close, as forecast from its own close by a model of the earlier bars."""
+    """Forecast each ticker's next close for its bars from ``from_day`` on, having learned from earlier ones only."""
     return forecast_next_close(daily_bars(Tables(spark, data_dir).quote_store), from_day)
 
 
@@ -247,19 +256,19 @@ NEXT_CLOSE_FORECAST_SQL = f"""
 
 
 def elastic_net_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The elastic net's weights on the whole wide feature vector, without feature selection."""
+    """Let the penalty do the selecting: a weight for every dimension, and the intercept as dimension -1."""
     weights = fit_all_features(_training(spark, data_dir))
     return weights.withColumn("dimension", F.col("dimension").cast("int"))
 
 
 def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three features, each chosen by what it adds to those before it."""
+    """Pick three features that complement each other, where ranking them singly would pick three prices."""
     chosen = select_forward(_training(spark, data_dir))
     return chosen.select(F.col("step").alias("round_no"), F.col("dimension").cast("int"), "feature", "rmse")
 
 
 def robust_close_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The close fitted to open, high and low by least absolute error."""
+    """Weigh open, high and low so as to minimize the absolute error, which a few wild prices barely affect."""
     return fit_least_absolute(_training(spark, data_dir))
 
 

@@ -8,15 +8,15 @@ from quotemill.sources.tables import Tables
 
 
 def approx_distinct_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's distinct ids, tickers and dates, which size the keyed table and the feature vector."""
+    """Size a run before starting it: about how many ids, tickers and dates each month of quotes has."""
     return profiles.distinct_counts_by_month(Tables(spark, data_dir).quote_feed.read())
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly quantiles of the model's price features and label, which show their distributions drift."""
+    """Watch the model's inputs shift: five approximate percentiles of each price in each month."""
     return profiles.price_quantiles_by_month(Tables(spark, data_dir).quote_store)
 
 
 def approx_heavy_tickers(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """The tickers that hold at least ``share`` of the quote stream, and so would skew a join."""
+    """Warn of skew: the tickers that hold at least ``share`` of the quotes, with about how many they hold."""
     return frequent_values(Tables(spark, data_dir).quote_feed.read(), "ticker", share).drop("approx_share")

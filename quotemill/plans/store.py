@@ -15,7 +15,10 @@ from quotemill.workspace import new_folder
 
 
 def ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the raw topic's ingest days into a copy of the keyed collection, and read it back."""
+    """Bring a copy of the keyed collection up to date with 20 to 29 June 2023 from the raw topic.
+
+    Per id, the last record to arrive replaces the whole row or adds it. Other rows stay, and none is deleted.
+    """
     tables, folder = Tables(spark, data_dir), new_folder(spark, "ingest")
     target = quote_table(spark, f"{folder}/table").start_from(tables.quote_store)
     stored = start_ingest(tables.quote_topic, target, folder).wait().result()
@@ -26,7 +29,10 @@ INGEST_QUOTES_SQL = f"SELECT _id, ticker, date, close FROM ({sql.INGESTED_STORE}
 
 
 def ingest_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mirror the whole raw topic into a copy of the keyed collection, with tombstones deleting their key."""
+    """Treat the raw topic as the changelog of a copy of the keyed collection, whatever the dates.
+
+    A tombstone removes its key's row, and a later record brings it back.
+    """
     tables, folder = Tables(spark, data_dir), new_folder(spark, "mirror")
     target = quote_table(spark, f"{folder}/table").start_from(tables.quote_store)
     job = start_ingest(tables.quote_topic, target, folder, date_pattern=None, deletes=True)
@@ -45,7 +51,10 @@ INGEST_WITH_DELETES_SQL = f"""
 
 
 def ingest_replay_from_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the quote stream twice from its beginning, and count what each pass did to the table."""
+    """Prove that a replay is harmless: ingest the stream twice into one copy of the keyed collection.
+
+    One row per pass counts what it did, and the second pass must insert and change nothing.
+    """
     tables = Tables(spark, data_dir)
     return rehearse_replay(tables.quote_feed, tables.quote_store, new_folder(spark, "replay"))
 
@@ -67,7 +76,10 @@ INGEST_REPLAY_FROM_START_SQL = f"""
 
 
 def backfill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole quote history into a copy of the keyed collection, noting each row's outcome."""
+    """Catch a copy of the keyed collection up with the whole quote history in one batch.
+
+    ``outcome`` says whether a row was ``inserted``, ``replaced`` or ``kept``.
+    """
     tables, folder = Tables(spark, data_dir), new_folder(spark, "backfill")
     target = quote_table(spark, f"{folder}/table", loading.OUTCOME_NOTE)
     load = loading.backfill(tables.quote_feed.read(), target, f"{folder}/runs", tables.quote_store)
@@ -93,7 +105,10 @@ KEYED_COLLECTION_SCAN_SQL = f"SELECT _id, {sql.BAR_COLUMNS} FROM quote_store"
 
 
 def legacy_collection_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every JSON document of the unkeyed collection under its seven declared fields."""
+    """Parse the export of the unkeyed collection into typed columns, one row per document.
+
+    A price that is not a JSON number is null, and a body that is not a JSON object gives nulls only.
+    """
     return parse_legacy(Tables(spark, data_dir).legacy_docs).select("doc_key", *LEGACY_FIELDS.names)
 
 
@@ -110,12 +125,15 @@ LEGACY_COLLECTION_SCAN_SQL = f"""
 
 
 def preview_legacy_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Any five documents of the unkeyed collection under its declared fields."""
+    """Take a quick look at the unkeyed collection: any five documents, parsed."""
     return preview(parse_legacy(Tables(spark, data_dir).legacy_docs))
 
 
 def migrate_legacy_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the legacy ids that the keyed collection lacks to a copy of it, noting each row's origin."""
+    """Retire the unkeyed collection by adding its missing ids to a copy of the keyed one.
+
+    An id's newest document is taken, without a volume. ``origin`` tells those rows from the stored ones.
+    """
     tables, folder = Tables(spark, data_dir), new_folder(spark, "migration")
     target = quote_table(spark, f"{folder}/table", loading.ORIGIN_NOTE)
     load = loading.migrate_legacy(tables.legacy_docs, target, f"{folder}/runs", tables.quote_store)
@@ -133,7 +151,7 @@ MIGRATE_LEGACY_QUOTES_SQL = f"""
 
 
 def latest_quote_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of every bar, which is the last to arrive, with its number of revisions."""
+    """Reduce the revision history to where it stands: each id's last record, and how many it has had."""
     return revisions.current_quotes(Tables(spark, data_dir).quote_feed.read())
 
 
@@ -146,7 +164,10 @@ LATEST_QUOTE_PER_ID_SQL = f"""
 
 
 def quotes_as_of_time(spark: SparkSession, data_dir: str, time: str = "2024-01-11 06:00:00") -> DataFrame:
-    """Every bar as it stood at a past moment, with the closes that have been revised since marked."""
+    """Reproduce what a job saw at ``time``: each bar's last revision by record time up to then.
+
+    ``close_revised`` marks the bars whose final close turned out to be another.
+    """
     return revisions.quotes_as_of(Tables(spark, data_dir).quote_feed.read(), time)
 
 
@@ -163,7 +184,10 @@ QUOTES_AS_OF_TIME_SQL = f"""
 
 
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write an audit trail of what each quote record does to the keyed collection."""
+    """Write an audit trail that explains how each stored close came about.
+
+    A record is an ``insert``, an ``update`` or ``none``, judged against its id's previous record or stored row.
+    """
     tables = Tables(spark, data_dir)
     log = revisions.change_log(tables.quote_feed.read(), tables.quote_store)
     return write_table(log, new_folder(spark, "change-log"))
@@ -186,7 +210,10 @@ UPSERT_CHANGE_LOG_SQL = f"""
 
 
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the keyed collection that are missing, extra or stale against the quote stream."""
+    """Find where the keyed collection has drifted from the last records of the quote stream.
+
+    An id is ``missing``, ``extra`` or ``different``, and in the last case the differing columns are named.
+    """
     tables = Tables(spark, data_dir)
     return revisions.reconcile(tables.quote_feed.read(), tables.quote_store)
 

@@ -16,7 +16,10 @@ from quotemill.workspace import new_folder
 
 
 def monitor_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closing prices of the monitored month, as emitted from the raw quote topic."""
+    """Follow January 2024's closes on the raw quote topic.
+
+    Every matching record gives a row, revisions and repeats included, so the output shows how each close moved.
+    """
     job = start_monitor(Tables(spark, data_dir).quote_topic, new_folder(spark, "monitor"))
     return job.wait().result().select(*MONITORED)
 
@@ -27,7 +30,10 @@ MONITOR_CLOSES_SQL = f"""
 
 
 def monitor_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monitored closes that came after the partition ends which the monitor found when it started."""
+    """Follow January 2024's closes without working through the backlog.
+
+    Reading starts at the offsets saved for the consumer group ``monitor``; a partition without one is read whole.
+    """
     tables = Tables(spark, data_dir)
     start = Start("latest", saved_offsets(tables.group_offsets).get("monitor", {}))
     return start_monitor(tables.quote_feed, new_folder(spark, "monitor"), start=start).wait().result()
@@ -42,7 +48,10 @@ MONITOR_FROM_LATEST_SQL = """
 
 
 def decode_quote_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw quote topic as typed rows with their record time, whichever schema version wrote them."""
+    """Land the raw quote topic as a typed table, so that later jobs need not know about Avro.
+
+    Record times are cut to milliseconds. Tombstones give no row, and broken values are quarantined.
+    """
     return start_decoding(Tables(spark, data_dir).quote_topic, new_folder(spark, "quotes")).wait().result()
 
 
@@ -52,7 +61,7 @@ DECODE_QUOTE_TOPIC_SQL = f"""
 
 
 def decode_company_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw company topic as typed rows with their record time, whichever schema version wrote them."""
+    """Land the raw company topic as a typed table. Names and inline logos are kept whole and exact."""
     job = start_decoding(Tables(spark, data_dir).company_topic, new_folder(spark, "companies"))
     return job.wait().result()
 
@@ -63,7 +72,10 @@ DECODE_COMPANY_TOPIC_SQL = f"""
 
 
 def temp_view_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that the ingest would write, selected in SQL from a view of the filtered quote stream."""
+    """Mix DataFrame steps and SQL on a stream: filter the decoded quotes, then select from them as a view.
+
+    The rows are the documents that the ingest is about to store, before revisions are merged.
+    """
     wanted = Tables(spark, data_dir).quote_topic.stream().where(date_matches(defaults.INGEST_DATES))
     statement = "SELECT stockid AS _id, ticker, date, open, high, low, close, volume FROM {wanted}"
     return start_appending(spark.sql(statement, wanted=wanted), new_folder(spark, "statement")).wait().result()
@@ -75,7 +87,10 @@ TEMP_VIEW_QUERY_SQL = f"""
 
 
 def undecodable_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of both raw topics that cannot be decoded, and why. Their bytes go to a quarantine."""
+    """Gather the broken records of both raw topics for repair.
+
+    Each is listed once, as ``bad_header``, ``unknown_schema`` or ``bad_body``, and its bytes are quarantined.
+    """
     tables = Tables(spark, data_dir)
     topics = {"quote_topic": tables.quote_topic, "company_topic": tables.company_topic}
     quarantined = quality.quarantine_undecodable(topics, new_folder(spark, "quarantine"))
@@ -92,7 +107,10 @@ UNDECODABLE_RECORDS_SQL = f"""
 
 
 def writer_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which schema versions each topic carries and when, to check before one is retired."""
+    """Tell whether a schema version is still in use: its record count and time span on each topic.
+
+    An id that the registry lacks is listed too, without a subject.
+    """
     tables = Tables(spark, data_dir)
     raw = {"quote_topic": tables.quote_topic.log.read(), "company_topic": tables.company_topic.log.read()}
     return topic_health.schema_usage(raw, tables.registry)
@@ -114,7 +132,10 @@ WRITER_SCHEMA_USAGE_SQL = """
 
 
 def archive_quotes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the quote stream into one folder per trading month, and describe what each folder holds."""
+    """Archive the quote stream by trading month, and take stock of the folders that were written.
+
+    A quote whose date names no month goes to ``unknown``.
+    """
     job = start_archive(Tables(spark, data_dir).quote_feed.stream(), new_folder(spark, "archive"))
     archive = job.wait().result()
     return archive.groupBy("year_month").agg(
@@ -133,7 +154,10 @@ ARCHIVE_QUOTES_BY_MONTH_SQL = f"""
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quote stream without its redelivered and resent records. True revisions all stay."""
+    """Pass each quote on once, however often the broker or the sender repeated it.
+
+    Records are the same if their time and all their fields are; their log positions do not matter.
+    """
     job = start_dropping_repeats(Tables(spark, data_dir).quote_feed.stream(), new_folder(spark, "distinct"))
     return job.wait().result()
 
@@ -142,7 +166,10 @@ STREAM_DROP_REPEATS_SQL = f"SELECT DISTINCT event_time, stockid, {sql.BAR_COLUMN
 
 
 def validate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the quotes into a clean and a quarantine table, and list each faulty row with its reason."""
+    """Screen the quotes into a clean table and a quarantine, and return what was wrong with each rejected row.
+
+    The checks, in order, are those of ``quality.quote_fault``. Nothing is repaired.
+    """
     quotes = Tables(spark, data_dir).quote_feed.read()
     output = quality.split_sound_from_faulty(quotes, new_folder(spark, "validated"))
     return output.quarantined().select(*POSITION, "stockid", "reason")
@@ -162,7 +189,7 @@ VALIDATE_QUOTES_SQL = f"""
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each consumer group is behind on each partition of the quote stream."""
+    """Spot a reader that is falling behind: each group's unread records per partition, and the oldest's time."""
     tables = Tables(spark, data_dir)
     return topic_health.reader_lag(tables.quote_feed.read(), saved_offsets(tables.group_offsets))
 
@@ -183,7 +210,7 @@ CONSUMER_LAG_SQL = """
 
 
 def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far out of time order each partition delivers, which tells how long streaming jobs must wait."""
+    """Help to choose a waiting time: per partition, how many records trail the newest one before them."""
     return topic_health.lateness_by_partition(Tables(spark, data_dir).quote_feed.read())
 
 

@@ -1,23 +1,15 @@
-"""SQL over the topics and collections, through temporary views."""
+"""SQL over topics and collections, through temporary views."""
 
-from pyspark.sql import DataFrame
-
-from quotemill.schemas import LEGACY_FIELDS
-from quotemill.sources.collections import parse_legacy
-from quotemill.sources.tables import Tables
+from collections.abc import Mapping
 
+from pyspark.sql import DataFrame
 
-def declared_tables(tables: Tables, streaming: bool = False) -> dict[str, DataFrame]:
-    """The decoded topics and the parsed collections by name. With ``streaming`` the topics are streams."""
-    topics = {"quotes": tables.quote_topic, "companies": tables.company_topic}
-    return {
-        **{name: topic.stream() if streaming else topic.read() for name, topic in topics.items()},
-        "stored_quotes": tables.quote_store,
-        "legacy_quotes": parse_legacy(tables.legacy_docs).select(*LEGACY_FIELDS.names),
-    }
+from quotemill.sources.topics import Topic
 
 
-def register_views(tables: Tables, streaming: bool = False) -> None:
-    """Make the ``declared_tables`` available to ``spark.sql`` for the rest of the session."""
-    for name, rows in declared_tables(tables, streaming).items():
-        rows.createOrReplaceTempView(name)
+def register_views(sources: Mapping[str, Topic | DataFrame], streaming: bool = False) -> None:
+    """Name each source for ``spark.sql``. A topic's view has its typed rows: as a table or, if wanted, a stream."""
+    for name, source in sources.items():
+        if isinstance(source, Topic):
+            source = source.stream() if streaming else source.read()
+        source.createOrReplaceTempView(name)

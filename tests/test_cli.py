@@ -85,11 +85,27 @@ def test_preview_prints_the_wanted_number_of_documents(run):
 @pytest.mark.parametrize("mode", ["", "--stream"])
 def test_sql_over_the_views(spark, run, awkward_market, tmp_path, mode):
     statement = "SELECT `STOCKID`, `DATE`, q.`TICKER`, `CLOSE` FROM quotes q WHERE `DATE` LIKE '%2024-01%'"
-    run(f"sql --data DATA --output OUT/result {mode}", statement)
+    run(f"sql {RAW_QUOTES} --output OUT/result {mode}", statement)
     written = spark.read.parquet(f"{tmp_path}/result/{'output' if mode else ''}")
     assert_matches_sql(written.toDF(*map(str.lower, written.columns)), topics.MONITOR_CLOSES_SQL, awkward_market)
 
 
+def test_sql_joins_two_streams(spark, run, awkward_market, tmp_path):
+    statement = """
+        SELECT stockid, q.ticker, date, open, high, low, close, volume, name, logo
+        FROM quotes q JOIN companies c ON q.ticker = c.ticker WHERE date = '2024-01-11'
+    """
+    run(f"sql {RAW_QUOTES} --companies DATA/company_topic.parquet --stream --output OUT", statement)
+    written = spark.read.parquet(f"{tmp_path}/output")
+    assert_matches_sql(written, companies.QUOTE_COMPANY_STREAM_JOIN_SQL, awkward_market)
+
+
+def test_sql_over_the_collections(run):
+    statement = "SELECT _id FROM stored_quotes JOIN legacy_quotes ON _id = id WHERE id LIKE 'AAAA_2024-01-1%'"
+    sources = "--stored-quotes DATA/quote_store.parquet --legacy-quotes DATA/legacy_docs.parquet"
+    assert "AAAA_2024-01-11" in run(f"sql {sources} --show 99", statement)
+
+
 def test_a_ready_made_query_by_name(run):
     assert "AAAA" in run("query approx_heavy_tickers --data DATA")
 
