@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,8 @@ from tests import markets
 # On a local disk, the default manager starts a subprocess for every rename.
 PLAIN_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -64,3 +67,22 @@ def as_if_large(setting, monkeypatch):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr("quotemill.operators.ordered.MIN_SLICE_ROWS", 4)
+
+
+@pytest.fixture
+def each_case(request):
+    """Call a check with this case's parameters, and raise what it raises.
+
+    Checks mostly wait on small Spark jobs, so a test's first case runs those of all its cases, a few at a time.
+    """
+    this = request.node
+
+    def run(check) -> None:
+        if _OUTCOME not in this.stash:
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                for case in request.session.items:
+                    if case.parent is this.parent and case.originalname == this.originalname:
+                        case.stash[_OUTCOME] = pool.submit(check, **case.callspec.params)
+        this.stash[_OUTCOME].result()
+
+    return run

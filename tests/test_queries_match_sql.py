@@ -1,7 +1,5 @@
 """Every ready-made query against the DuckDB statement that stands beside it."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from quotemill import plans
@@ -57,25 +55,21 @@ def check(spark, name, folder):
     assert_matches_sql(query(spark, str(folder)), plans.equivalent_sql(query), folder)
 
 
-@pytest.fixture(scope="module", params=["exported tables", "awkward rows"])
-def checks(request, spark, data_root, awkward_market):
-    """The selected queries' checks on one market. They mostly wait on small jobs, so a few run at once."""
-    folder = awkward_market if request.param == "awkward rows" else data_root / "sf0.001"
-    selected = {item.callspec.params["name"] for item in request.session.items if "checks" in item.fixturenames}
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        return {name: pool.submit(check, spark, name, folder) for name in selected}
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_exported_tables(spark, data_root, each_case, name):
+    each_case(lambda name: check(spark, name, data_root / "sf0.001"))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_the_result_is_what_the_statement_says(checks, name):
-    checks[name].result()
+def test_on_awkward_rows(spark, awkward_market, each_case, name):
+    each_case(lambda name: check(spark, name, awkward_market))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_on_the_paths_that_large_tables_take(spark, awkward_market, as_if_large, name):
-    check(spark, name, awkward_market)
+def test_on_the_paths_that_large_tables_take(spark, awkward_market, as_if_large, each_case, name):
+    each_case(lambda name: check(spark, name, awkward_market))
 
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_EMPTINESS)
-def test_on_empty_tables(spark, tmp_path, name):
-    check(spark, name, markets.write_market(tmp_path))
+def test_on_empty_tables(spark, tmp_path, each_case, name):
+    each_case(lambda name: check(spark, name, markets.write_market(tmp_path / name)))

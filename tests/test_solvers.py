@@ -93,14 +93,14 @@ def assert_minimal_elastic_net(fitted, bars, net):
     assert reached == pytest.approx(least_objective(design, close, net), rel=1e-5, abs=1e-9)
 
 
-@pytest.mark.parametrize("market", MARKETS)
-def test_the_wide_elastic_net_reaches_the_minimum(spark, market):
-    assert_minimal_elastic_net(fit_all_features(fit_rows(spark, MARKETS[market])), MARKETS[market], ElasticNet())
+@pytest.mark.parametrize("bars", MARKETS.values(), ids=MARKETS)
+def test_the_wide_elastic_net_reaches_the_minimum(spark, each_case, bars):
+    each_case(lambda bars: assert_minimal_elastic_net(fit_all_features(fit_rows(spark, bars)), bars, ElasticNet()))
 
 
 @pytest.mark.parametrize("net", [ElasticNet(5, 1), ElasticNet(5, 0), ElasticNet(0, 0)], ids=str)
-def test_the_wide_elastic_net_under_other_penalties(spark, net):
-    assert_minimal_elastic_net(fit_all_features(fit_rows(spark, BARS), net), BARS, net)
+def test_the_wide_elastic_net_under_other_penalties(spark, each_case, net):
+    each_case(lambda net: assert_minimal_elastic_net(fit_all_features(fit_rows(spark, BARS), net), BARS, net))
 
 
 def test_the_wide_elastic_net_with_more_weights_than_rows_and_a_faint_penalty(spark):
@@ -151,9 +151,9 @@ def assert_greedy_choice(chosen, bars):
         assert (row.dimension, row.rmse) == (taken[-1], pytest.approx(math.sqrt(least), rel=1e-8, abs=1e-9))
 
 
-@pytest.mark.parametrize("market", MARKETS)
-def test_forward_selection_equals_trying_every_regression(spark, market):
-    assert_greedy_choice(select_forward(fit_rows(spark, MARKETS[market])).collect(), MARKETS[market])
+@pytest.mark.parametrize("bars", MARKETS.values(), ids=MARKETS)
+def test_forward_selection_equals_trying_every_regression(spark, each_case, bars):
+    each_case(lambda bars: assert_greedy_choice(select_forward(fit_rows(spark, bars)).collect(), bars))
 
 
 def reached_absolute_error(fit, bars) -> float:
@@ -171,13 +171,15 @@ def least_absolute_error(bars, through) -> float:
     return np.abs(close - weights @ columns.T).mean(axis=1).min()
 
 
-@pytest.mark.parametrize("market", MARKETS)
-def test_the_robust_fit_reaches_the_least_absolute_error(spark, market):
-    bars = MARKETS[market]
-    [fit] = fit_least_absolute(fit_rows(spark, bars)).collect()
-    assert fit.training_rows == len(bars)
-    assert fit.mae == pytest.approx(reached_absolute_error(fit, bars), abs=1e-9)
-    assert fit.mae == pytest.approx(least_absolute_error(bars, range(len(bars))), rel=2e-4, abs=1e-6)
+@pytest.mark.parametrize("bars", MARKETS.values(), ids=MARKETS)
+def test_the_robust_fit_reaches_the_least_absolute_error(spark, each_case, bars):
+    def check(bars):
+        [fit] = fit_least_absolute(fit_rows(spark, bars)).collect()
+        assert fit.training_rows == len(bars)
+        assert fit.mae == pytest.approx(reached_absolute_error(fit, bars), abs=1e-9)
+        assert fit.mae == pytest.approx(least_absolute_error(bars, range(len(bars))), rel=2e-4, abs=1e-6)
+
+    each_case(check)
 
 
 def test_an_unfinished_fit_is_an_error(spark):
