@@ -1,4 +1,4 @@
-"""Screening of quotes and raw records before they reach the collection or the model."""
+"""Screening of quotes, raw records and legacy documents before they reach the collection or the model."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import is_real_day
+from quotemill.functions.documents import field_types
 from quotemill.functions.prices import is_finite, is_positive
-from quotemill.schemas import PRICES
+from quotemill.schemas import LEGACY_FIELDS, PRICES
 from quotemill.sinks.files import write_table
 from quotemill.sinks.screened import ScreenedOutput
+from quotemill.sources.collections import parse_legacy
 from quotemill.sources.topics import AvroTopic
 
 
@@ -43,3 +45,17 @@ def quarantine_undecodable(topics: Mapping[str, AvroTopic], path: str) -> DataFr
     """Write each undecodable record of the named topics once, with its bytes, so that it can be sent again."""
     faults = [topic.undecodable(topic.log.read(), source) for source, topic in topics.items()]
     return write_table(reduce(DataFrame.unionByName, faults).distinct(), path)
+
+
+def field_inventory(documents: DataFrame) -> DataFrame:
+    """How often each field of the valid legacy documents has each JSON type, and whether parsing loses it."""
+    field, json_type = F.col("field"), F.col("json_type")
+    is_unreadable = ~field.isin(*LEGACY_FIELDS.names) | (field.isin(*PRICES) & (json_type != "number"))
+    return (
+        parse_legacy(documents)
+        .where("valid")
+        .select(F.explode(field_types(F.col("body"))).alias("field", "json_type"))
+        .groupBy("field", "json_type")
+        .agg(F.count("*").alias("occurrences"))
+        .withColumn("is_lost", is_unreadable & (json_type != "null"))
+    )

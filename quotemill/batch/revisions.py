@@ -32,6 +32,31 @@ def quotes_as_of(quotes: DataFrame, time: str) -> DataFrame:
     )
 
 
+def stale_winners(quotes: DataFrame) -> DataFrame:
+    """The ids whose last record to arrive is an older, different revision than their newest by record time.
+
+    The ``cause`` is a ``late_record`` if both are in one partition. Otherwise it is a ``partition_change``, across
+    which offsets say nothing about order.
+    """
+    revision = ["event_time", "msg_partition", "bar"]
+    same_partition = F.col("stored.msg_partition") == F.col("newest.msg_partition")
+    return (
+        _with_id(quotes)
+        .withColumn("bar", F.struct(*BAR))
+        .groupBy("stockid")
+        .agg(last_row(revision).alias("stored"), last_row(revision, TIME_ORDER).alias("newest"))
+        .where(_differs("stored.bar", "newest.bar"))
+        .select(
+            "stockid",
+            F.when(same_partition, "late_record").otherwise("partition_change").alias("cause"),
+            F.col("stored.event_time").alias("stored_time"),
+            F.col("stored.bar.close").alias("stored_close"),
+            F.col("newest.event_time").alias("newest_time"),
+            F.col("newest.bar.close").alias("newest_close"),
+        )
+    )
+
+
 def change_log(quotes: DataFrame, collection: DataFrame) -> DataFrame:
     """What each record does to the keyed collection (``insert``, ``update`` or ``none``), with both closes.
 

@@ -1,11 +1,11 @@
 """Turning the addresses that a user gives into sources and sinks.
 
-A topic is ``kafka://broker:9092,broker:9093/name`` or a Parquet path. A collection is
+A topic is ``kafka://broker:9092,broker:9093/name?option=value`` or a Parquet path. A collection is
 ``mongodb://host:27017/database.collection``, the folder of a keyed table, or a Parquet path. A registry is a
 URL or a Parquet path.
 """
 
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampNTZType
@@ -28,7 +28,7 @@ def open_topic(spark: SparkSession, address: str, fields: StructType, registry:
         return TypedTopic(FileLog(spark, address, schemas.schema_of(timed, fields)))
 
     name = parts.path.strip("/") if parts.scheme == "kafka" else None
-    log = KafkaLog(spark, parts.netloc, name) if name else FileLog(spark, address)
+    log = KafkaLog(spark, parts.netloc, name, options=dict(parse_qsl(parts.query))) if name else FileLog(spark, address)
     if urlsplit(registry).scheme in ("http", "https"):
         return AvroTopic(log, fields, registry_from_url(registry, [f"{name}-value"] if name else []))
     return AvroTopic(log, fields, registry_from_table(spark.read.schema(schemas.WRITER_SCHEMAS).parquet(registry)))

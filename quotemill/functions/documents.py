@@ -10,6 +10,7 @@ from quotemill.schemas import schema_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_document"
+_TYPE_BY_OPENING = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def parse_document(body: Column, fields: StructType) -> Column:
@@ -34,6 +35,16 @@ def parse_document(body: Column, fields: StructType) -> Column:
     return F.transform(F.array(parsed), document)[0]
 
 
+def field_types(body: Column) -> Column:
+    """Each top-level field of a valid JSON object, mapped to the JSON type of its value."""
+
+    def type_of(_: Column, value: Column) -> Column:
+        opening = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
+        return F.coalesce(*[F.when(opening == mark, name) for mark, name in _TYPE_BY_OPENING.items()], F.lit("number"))
+
+    return F.transform_values(F.from_json(body, "map<string, variant>", _STRICT), type_of)
+
+
 def _as_written(value: Column, field: StructField, body: Column) -> Column:
     """Spark respells a fraction that it finds in a text field (``1.50`` as ``1.5``). Take the body's spelling."""
     if field.dataType != StringType():

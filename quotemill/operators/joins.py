@@ -64,6 +64,8 @@ def grid_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Only inner and left joins can be split, not {how!r}")
+    if any(left.schema[name].dataType != right.schema[name].dataType for name in key):
+        raise ValueError("The key must have the same types on both sides, or its hashes would differ")
     cell = [*key, "_left_lane", "_right_lane"]
     lanes = {
         "left": F.greatest("_left_lanes", F.lit(max(min_left_lanes, 1))),

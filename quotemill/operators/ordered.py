@@ -8,7 +8,7 @@ one row per slice. The results are the plain window's wherever the cuts fall; cu
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -29,13 +29,14 @@ class Scan:
 
     ``within`` is the function over one slice. ``summary`` aggregates a slice, given its rows' order.
     ``carried`` runs over a group's summaries, and ``combined`` puts its result and ``within``'s together.
+    ``misled_by_copies`` says that copies must be gone before it runs, and cannot be dropped afterwards.
     """
 
     within: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
     carried: Callable[[Column, WindowSpec], Column]
     combined: Callable[[Column, Column], Column]
-    counts_copies: bool = False
+    misled_by_copies: bool = False
 
 
 def previous(value: Column) -> Scan:
@@ -45,7 +46,7 @@ def previous(value: Column) -> Scan:
 
 def following(value: Column) -> Scan:
     """``value`` in the row after, or null in the last row. Wrap a nullable value in a struct."""
-    return _neighbour(value, F.lead, F.min_by)
+    return replace(_neighbour(value, F.lead, F.min_by), misled_by_copies=True)
 
 
 def running_max(value: Column) -> Scan:
@@ -65,7 +66,7 @@ def sum_before(value: Column) -> Scan:
         summary=lambda _: F.sum(value),
         carried=lambda summary, window: F.sum(summary).over(_up_to(window, -1)),
         combined=lambda within, carried: within + F.zeroifnull(carried),
-        counts_copies=True,
+        misled_by_copies=True,
     )
 
 
@@ -82,16 +83,16 @@ def ordered_scan(
     key and order are copies, and only one of them is kept.
     """
     cuts = _Cuts.sampled_from(rows, key, order)
-    if drop_copies and cuts and (cuts.repeated or any(scan.counts_copies for scan in scans.values())):
+    if drop_copies and ((cuts and cuts.repeated) or any(scan.misled_by_copies for scan in scans.values())):
         # No cut can part copies, so a heap of them is merged before the shuffle. Otherwise the sort does it.
         rows, drop_copies = rows.distinct(), False
 
     place = F.struct(*order)
     sliced = cuts.with_slice(rows) if cuts else rows
     in_slice = Window.partitionBy(*(["_slice"] if cuts else []), *key).orderBy(*order)
-    if drop_copies:
-        sliced = sliced.withColumn("_is_copy", F.lag(place).over(in_slice).eqNullSafe(place)).where("NOT _is_copy")
     scanned = sliced.withColumns({name: scan.within(in_slice) for name, scan in scans.items()})
+    if drop_copies:
+        scanned = scanned.withColumn("_is_copy", F.lag(place).over(in_slice).eqNullSafe(place)).where("NOT _is_copy")
     if not cuts:
         return scanned.select(*rows.columns, *scans)
 

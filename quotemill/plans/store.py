@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.batch import loading, revisions
+from quotemill import defaults
+from quotemill.batch import loading, quality, revisions
 from quotemill.plans import sql_parts as sql
 from quotemill.schemas import LEGACY_FIELDS, QUOTE_STORE
 from quotemill.sinks.files import write_table
@@ -124,9 +125,32 @@ LEGACY_COLLECTION_SCAN_SQL = f"""
 """
 
 
-def preview_legacy_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take a quick look at the unkeyed collection: any five documents, parsed."""
-    return preview(parse_legacy(Tables(spark, data_dir).legacy_docs))
+def preview_legacy_quotes(spark: SparkSession, data_dir: str, limit: int = defaults.PREVIEW_ROWS) -> DataFrame:
+    """Take a quick look at the unkeyed collection: any ``limit`` documents, parsed."""
+    return preview(parse_legacy(Tables(spark, data_dir).legacy_docs), limit)
+
+
+def legacy_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what a migration would leave behind: the fields and JSON types that the legacy documents really have.
+
+    ``is_lost`` marks the values of undeclared fields, and prices that are not numbers.
+    """
+    return quality.field_inventory(Tables(spark, data_dir).legacy_docs)
+
+
+LEGACY_FIELD_INVENTORY_SQL = """
+    WITH fields AS (
+        SELECT unnest(json_keys(doc)) AS field, unnest(json_type(doc, '$.*')) AS kind
+        FROM (SELECT CASE WHEN json_valid(body) THEN body END AS doc FROM legacy_docs)
+    )
+    SELECT field,
+           CASE WHEN kind IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number'
+                WHEN kind = 'VARCHAR' THEN 'string' ELSE lower(kind) END AS json_type,
+           count(*) AS occurrences,
+           CASE WHEN json_type = 'null' OR field IN ('id', 'ticker', 'date') THEN false
+                WHEN field IN ('open', 'high', 'low', 'close') THEN json_type <> 'number' ELSE true END AS is_lost
+    FROM fields GROUP BY field, json_type
+"""
 
 
 def migrate_legacy_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +187,23 @@ LATEST_QUOTE_PER_ID_SQL = f"""
 """
 
 
+def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the bars that "the last to arrive wins" gets wrong, because an older revision came after a newer one."""
+    return revisions.stale_winners(Tables(spark, data_dir).quote_feed.read())
+
+
+STALE_OVERWRITES_SQL = f"""
+    WITH records AS (SELECT *, ({sql.BAR_COLUMNS}) AS bar FROM quote_feed), newest AS (
+        SELECT * FROM records
+        QUALIFY row_number() OVER (PARTITION BY stockid ORDER BY event_time DESC, {sql.NEWEST_FIRST}) = 1
+    )
+    SELECT stockid, if(s.msg_partition = n.msg_partition, 'late_record', 'partition_change') AS cause,
+           s.event_time AS stored_time, s.close AS stored_close, n.event_time AS newest_time, n.close AS newest_close
+    FROM ({sql.last_to_arrive("records", "stockid")}) s JOIN newest n USING (stockid)
+    WHERE s.event_time < n.event_time AND s.bar IS DISTINCT FROM n.bar
+"""
+
+
 def quotes_as_of_time(spark: SparkSession, data_dir: str, time: str = "2024-01-11 06:00:00") -> DataFrame:
     """Reproduce what a job saw at ``time``: each bar's last revision by record time up to then.
 

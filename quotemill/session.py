@@ -7,6 +7,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One micro-batch can need more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Outputs are split into a few folders, by status or by month. Writing them side by side spares a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every column expression triples the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

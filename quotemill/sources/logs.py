@@ -115,6 +115,8 @@ class KafkaLog:
             "subscribe": self.topic,
             "groupIdPrefix": self.group_prefix,
             "startingOffsets": starting_offsets,
+            # Without this, one task reads each partition, however few or uneven they are.
+            "minPartitions": task_count(self.spark),
             **self.options,
         }
         return (

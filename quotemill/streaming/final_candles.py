@@ -5,7 +5,8 @@ partition's clock is a waiting time past the end of the record's hour, or if tha
 when every active partition's clock is that far past it. Only the clocks and the open hours' candles are state.
 
 Spark's watermark is not used. It drops late records without a trace, and it moves only between batches, so a
-replay of the backlog would give other candles than the live run gave.
+replay of the backlog would give other candles than the live run gave. As with a watermark, record times are
+trusted: one from the far future closes every hour before it.
 """
 
 from __future__ import annotations
@@ -46,28 +47,24 @@ def start_final_candles(
     output = Versions(spark, f"{folder}/output")
     state = Versions(spark, f"{folder}/state", keep=3)
 
-    def has_passed(hour: Column, clock: Column) -> Column:
-        return epoch_micros(hour) + _micros(timedelta(hours=1) + wait) <= clock
-
     def advance(batch: DataFrame, number: int) -> None:
         if state.has(number):
             return
         saved = state.latest()
         before = _Clocks.load(saved.path) if saved else _Clocks()
-        after = before.advanced_by(batch, idle_after)
+        after = before.advanced_by(batch, wait, idle_after)
 
-        timed = before.with_clock(batch)
-        is_late = has_passed(hour_start(F.col("event_time")), F.col("clock"))
+        judged = before.mark_late(batch, wait)
         still_open = state.read_latest(partial_form.schema)
-        candles = merged(still_open.unionByName(as_partial_candles(timed.where(~is_late))))
-        is_closed = has_passed(F.col("hour_start"), after.slowest_clock())
+        candles = merged(still_open.unionByName(as_partial_candles(judged.where("NOT is_late"))))
+        is_closed = _hour_end(F.col("hour_start")) <= after.closing_time()
 
         # The state is saved last, so a batch that runs again starts from the same state as before.
-        with cached(timed), cached(candles):
+        with cached(judged), cached(candles):
             if not output.has(number):
                 with output.publishing(number) as path:
                     finished(candles.where(is_closed)).write.parquet(f"{path}/rows")
-                    timed.where(is_late).drop("clock").write.parquet(f"{path}/late")
+                    judged.where("is_late").drop("is_late").write.parquet(f"{path}/late")
             with state.publishing(number) as path:
                 candles.where(~is_closed).write.parquet(f"{path}/rows")
                 after.save(path)
@@ -81,23 +78,24 @@ def start_final_candles(
 
 @dataclass(frozen=True)
 class _Clocks:
-    """In microseconds: each partition's clock, and the furthest that the slowest active one has come."""
+    """In microseconds: each partition's clock, and the time up to which hours are closed."""
 
     by_partition: dict[int, int] = field(default_factory=dict)
-    slowest: int | None = None
+    closed_until: int | None = None
 
     @classmethod
     def load(cls, folder: SharedPath) -> _Clocks:
         saved = (folder / "clocks.json").read_json()
-        return cls(dict(saved["by_partition"]), saved["slowest"])
+        return cls(dict(saved["by_partition"]), saved["closed_until"])
 
     def save(self, folder: SharedPath) -> None:
-        (folder / "clocks.json").write_json({"by_partition": list(self.by_partition.items()), "slowest": self.slowest})
+        saved = {"by_partition": list(self.by_partition.items()), "closed_until": self.closed_until}
+        (folder / "clocks.json").write_json(saved)
 
-    def slowest_clock(self) -> Column:
-        return F.lit(self.slowest).cast("long")
+    def closing_time(self) -> Column:
+        return F.lit(self.closed_until).cast("long")
 
-    def advanced_by(self, batch: DataFrame, idle_after: timedelta) -> _Clocks:
+    def advanced_by(self, batch: DataFrame, wait: timedelta, idle_after: timedelta) -> _Clocks:
         newest = batch.groupBy("msg_partition").agg(epoch_micros(F.max("event_time")))
         clocks = dict(self.by_partition)
         for partition, time in collect_at_most(newest, MAX_PARTITIONS, "partitions"):
@@ -105,17 +103,22 @@ class _Clocks:
         if not clocks:
             return self
         active_from = max(clocks.values()) - _micros(idle_after)
-        slowest = min(clock for clock in clocks.values() if clock >= active_from)
-        return _Clocks(clocks, slowest if self.slowest is None else max(slowest, self.slowest))
+        due = min(clock for clock in clocks.values() if clock >= active_from) - _micros(wait)
+        return _Clocks(clocks, due if self.closed_until is None else max(due, self.closed_until))
 
-    def with_clock(self, batch: DataFrame) -> DataFrame:
-        """Add the ``clock`` that each record is judged by: its partition's, but never before the slowest."""
+    def mark_late(self, batch: DataFrame, wait: timedelta) -> DataFrame:
+        """Add ``is_late``, judging each record by its partition's clock at the moment of its own arrival."""
         # Copies of a record share an offset, so their input partition is what can cut them apart.
         records = batch.withColumn("_copy", F.spark_partition_id())
         newest = {"_newest": running_max(F.col("event_time"))}
         scanned = ordered_scan(records, ["msg_partition"], ["msg_offset", "_copy"], newest)
-        clock = F.greatest(epoch_micros(F.col("_newest")), per_partition(self.by_partition), self.slowest_clock())
-        return scanned.select(*batch.columns, clock.alias("clock"))
+        clock = F.greatest(epoch_micros(F.col("_newest")), per_partition(self.by_partition))
+        is_late = _hour_end(hour_start(F.col("event_time"))) <= F.greatest(clock - _micros(wait), self.closing_time())
+        return scanned.select(*batch.columns, is_late.alias("is_late"))
+
+
+def _hour_end(start: Column) -> Column:
+    return epoch_micros(start) + _micros(timedelta(hours=1))
 
 
 def _micros(span: timedelta) -> int:

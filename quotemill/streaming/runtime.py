@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from quotemill.sinks.keyed import KeyedSink, KeyedTable
 from quotemill.sinks.screened import ROW_COUNTS, ScreenedOutput
 from quotemill.sinks.versions import Versions
-from quotemill.workspace import cached
+from quotemill.workspace import SHUFFLE_PARTITIONS, cached, task_count
 
 logger = logging.getLogger(__name__)
 
@@ -112,11 +112,13 @@ def start_screened_upserts(rows: DataFrame, target: KeyedSink, folder: str, ever
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be put back straight after."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    added = unset if STATE_STORE in unset else []
+    """Fill in what the session leaves unset. A query copies the settings as it starts, so they are put back after."""
+    wanted = {SHUFFLE_PARTITIONS: str(task_count(spark))}
+    if spark.conf.get(STATE_STORE, None) is None:
+        wanted |= STATE_SETTINGS
+    added = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in added:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:

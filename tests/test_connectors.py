@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from quotemill import schemas
 from quotemill.cli import addresses
 from quotemill.sources.logs import LATEST, KafkaLog, Start
+from quotemill.workspace import task_count
 from tests import markets
 from tests.comparison import assert_same_rows
 
@@ -39,7 +40,8 @@ def broker_rows(spark):
 
 def test_a_kafka_address_gives_decoded_rows(spark, connector, broker_rows, awkward_market):
     registry = str(awkward_market / "writer_schemas.parquet")
-    topic = addresses.open_topic(spark, f"kafka://{BROKERS}/quotes", schemas.QUOTE_FIELDS, registry)
+    address = f"kafka://{BROKERS}/quotes?maxOffsetsPerTrigger=500"
+    topic = addresses.open_topic(spark, address, schemas.QUOTE_FIELDS, registry)
     asked = connector(DataStreamReader, "load", lambda _: broker_rows)
     assert [row.asDict() for row in topic.stream().collect()] == [markets.quote(4)]
     assert asked == {
@@ -48,6 +50,8 @@ def test_a_kafka_address_gives_decoded_rows(spark, connector, broker_rows, awkwa
         "subscribe": "quotes",
         "groupIdPrefix": "quotemill",
         "startingOffsets": "earliest",
+        "minPartitions": task_count(spark),
+        "maxOffsetsPerTrigger": "500",
     }
 
 

@@ -1,6 +1,7 @@
 import math
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotemill import schemas
@@ -8,6 +9,7 @@ from quotemill.functions import dates, prices
 from quotemill.plans.store import legacy_collection_scan, preview_legacy_quotes
 from quotemill.sources.collections import parse_legacy
 from quotemill.workspace import small_table
+from tests import markets
 
 
 def evaluate(spark, expression, column, values):
@@ -62,9 +64,11 @@ def test_documents_are_read_strictly_under_their_declared_fields(spark):
     assert {row.body: (row.id, row.close, row.valid) for row in parse_legacy(documents).collect()} == cases
 
 
-def test_a_preview_is_five_of_the_documents(spark, data_root):
-    folder = str(data_root / "sf0.001")
+@pytest.mark.parametrize("count", [0, 3, len(markets.ODD_BODIES)])
+def test_a_preview_is_five_different_documents_or_all_there_are(spark, tmp_path, count):
+    documents = [{"doc_key": str(number), "body": body} for number, body in enumerate(markets.ODD_BODIES[:count])]
+    folder = str(markets.write_market(tmp_path, legacy_docs=documents))
     shown = preview_legacy_quotes(spark, folder).collect()
     everything = legacy_collection_scan(spark, folder).drop("doc_key").collect()
-    assert len(shown) == 5
+    assert len(shown) == min(count, 5)
     assert all(shown.count(row) <= everything.count(row) for row in shown)

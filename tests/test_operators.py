@@ -45,6 +45,11 @@ def test_a_salted_join_shares_a_hot_key_among_tasks(spark, as_if_large, left_row
     assert busiest_task_share(salted_join(left, right, "key", rows_per_task=100)) < 0.3
 
 
+def test_keys_of_different_types_cannot_be_salted(spark):
+    with pytest.raises(ValueError, match="same types"):
+        salted_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), "id")
+
+
 def test_only_a_table_that_measures_small_is_broadcast(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "10kb")
     tables = [small_table(spark, [("a", "x" * size)], "key STRING, logo STRING") for size in (9_000, 11_000)]

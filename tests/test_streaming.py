@@ -209,6 +209,15 @@ def test_final_candles_are_emitted_once_and_late_records_are_set_aside(spark, qu
     assert [row.hour_start.hour for row in open_candles.collect()] == [22]
 
 
+def test_a_longer_wait_after_a_restart_does_not_reopen_an_hour(quotes, folder):
+    send(quotes, quote(1), quote(2, event_time=NOON + timedelta(hours=3)))
+    start_final_candles(quotes.stream(), folder).wait()
+    send(quotes, quote(3))
+    job = start_final_candles(quotes.stream(), folder, wait=timedelta(days=1)).wait()
+    assert_same_rows(job.result().select("hour_start", "updates"), [(NOON, 1)])
+    assert_same_rows(job.set_aside().select("msg_offset"), [(3,)])
+
+
 def test_online_predictions_never_see_their_own_close_and_improve(quotes, folder):
     rising = [quote(turn, close=2.0 * turn + 1, high=float(turn)) for turn in range(1, 200)]
     send(quotes, *rising, quote(200, close=1e6, high=200.0))
