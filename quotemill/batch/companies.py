@@ -37,9 +37,8 @@ def with_company_as_of(quotes: DataFrame, companies: DataFrame) -> DataFrame:
 
 def join_coverage(quotes: DataFrame, companies: DataFrame) -> DataFrame:
     """What joining on ticker would do to each ticker's rows, worked out from counts alone."""
-    sides = _with_ticker(quotes).select("ticker", F.lit(True).alias("is_quote")).union(
-        _with_ticker(companies).select("ticker", F.lit(False))
-    )
+    quote_side = quotes.select("ticker", F.lit(True).alias("is_quote"))
+    sides = _with_ticker(quote_side.union(companies.select("ticker", F.lit(False))))
     quote_rows, company_rows = F.col("quote_rows"), F.col("company_rows")
     status = (
         F.when(company_rows == 0, "no_company")
@@ -82,9 +81,11 @@ def lineages(companies: DataFrame) -> DataFrame:
     edges = balanced_join(identified, anchors, "companyid").select("ticker", "anchor").toDF("a", "b")
     linked = connected_components(edges).withColumnRenamed("node", "ticker")
 
-    # Each company is counted once, at its anchor.
-    mentions = holdings.select("ticker").unionByName(linked, allowMissingColumns=True).unionByName(
-        anchors.withColumnRenamed("anchor", "ticker"), allowMissingColumns=True
+    # One grouping gives each ticker its component and the companies anchored at it, so that each is counted once.
+    mentions = (
+        holdings.select("ticker")
+        .unionByName(linked, allowMissingColumns=True)
+        .unionByName(anchors.withColumnRenamed("anchor", "ticker"), allowMissingColumns=True)
     )
     tickers = materialize(
         mentions.groupBy("ticker").agg(

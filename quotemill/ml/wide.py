@@ -3,7 +3,8 @@
 A row has only one ticker. So once the *shared* weights are fixed (the intercept and those of the dates and
 prices), each ticker's best weight follows from that ticker's own sums by soft thresholding. What remains is a
 small, piecewise quadratic problem in the shared weights, solved by damped Newton steps. The rows are reduced to
-one per ticker at the start. Each step is one pass over those, which tries a range of dampings at once.
+one per ticker at the start. A step is one pass over those. If it gains much less than it promised, a second pass
+tries a whole range of dampings at once.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ _WEIGHTS = "dimension BIGINT, weight DOUBLE"
 
 
 def fit_all_features(
-    rows: DataFrame, net: ElasticNet = DEFAULT_NET, tolerance: float = 1e-8, max_passes: int = 200
+    rows: DataFrame, net: ElasticNet = DEFAULT_NET, tolerance: float = 1e-8, max_steps: int = 200
 ) -> DataFrame:
     """The unscaled ``weight`` of every ``dimension`` and of the intercept, and the ``objective`` they reach.
 
@@ -47,7 +48,7 @@ def fit_all_features(
         weights, objective = _fit_with_mllib(rows, space, net)
     else:
         problem = _SharedProblem.of(rows, space, net)
-        shared, objective = problem.solve(tolerance, max_passes)
+        shared, objective = problem.solve(tolerance, max_steps)
         weights = problem.shared_weights(shared).union(problem.ticker_weights(shared))
     return weights.withColumn("objective", F.lit(float(objective)))
 
@@ -85,18 +86,21 @@ class _SharedProblem:
         tickers = materialize(_ticker_sums(columns, space, net))
         return cls(space, tickers, gram, net.l1 * spreads, net.l2 / space.label_spread * spreads**2)
 
-    def solve(self, tolerance: float, max_passes: int) -> tuple[np.ndarray, float]:
+    def solve(self, tolerance: float, max_steps: int) -> tuple[np.ndarray, float]:
         """The best shared weights and their objective, starting from the best without ticker weights."""
         no_weights = _Trial(np.zeros(len(self.l1)), self.gram, np.zeros_like(self.gram))
         trial = self._best_of([self._step(no_weights, 0.0)])
-        for _ in range(max_passes):
-            points = [self._step(trial, damping) for damping in DAMPINGS]
-            objective = self._objective(trial)
-            still_to_gain = objective - self._objective(trial._replace(shared=points[0]))
+        for _ in range(max_steps):
+            objective, newton_point = self._objective(trial), self._step(trial, 0.0)
+            still_to_gain = objective - self._objective(trial._replace(shared=newton_point))
             if still_to_gain <= tolerance * objective + _ROUNDING * self.gram[-1, -1]:
                 return trial.shared, max(objective, 0.0)
-            trial = self._best_of(points)
-        raise NotConverged(f"The elastic net needs more than {max_passes} passes")
+            undamped = self._best_of([newton_point])
+            if objective - self._objective(undamped) >= still_to_gain / 2:
+                trial = undamped
+            else:
+                trial = self._best_of([self._step(trial, damping) for damping in DAMPINGS])
+        raise NotConverged(f"The elastic net needs more than {max_steps} steps")
 
     def shared_weights(self, shared: np.ndarray) -> DataFrame:
         """The shared weights by dimension, for unscaled prices."""

@@ -4,22 +4,29 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from quotemill.workspace import task_count
+from quotemill.workspace import small_table, task_count
 
-ROWS_PER_TASK = 100_000
+ROWS_PER_CELL = 100_000
 MAX_HOT_KEYS = 10_000
 MAX_CELLS = 16_384
 
-GRID_SCHEMA = "_key_hash BIGINT, _left_lanes INT, _right_lanes INT"
-
 _FIELD_BYTES = 16
 
 
+class Grid(NamedTuple):
+    """The number of ways in which each side's rows of one key are split. The key is named by its ``xxhash64``."""
+
+    key_hash: int
+    left_lanes: int
+    right_lanes: int
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table to join other rows to. It is measured once, however often it is joined."""
@@ -44,50 +51,56 @@ def balanced_join(left: DataFrame, right: DataFrame, *key: str, how: str = "inne
     return Lookup(right, key).join(left, how)
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, *key: str, how: str = "inner", rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
-    """A shuffle join in which a key that gives more than ``rows_per_task`` rows is shared among tasks.
+def salted_join(left: DataFrame, right: DataFrame, *key: str, how: str = "inner") -> DataFrame:
+    """A shuffle join in which a key that gives more than ``ROWS_PER_CELL`` rows is shared among tasks.
 
-    Keys are weighed by the rows that they give, which adaptive execution cannot see.
+    Keys are weighed by the rows that they give, which adaptive execution cannot see. Without any such key, this is a
+    plain join.
     """
-    return grid_join(left, right, key, _grids_of_heavy_keys(left, right, key, how, rows_per_task), how)
+    grids = _grids_of_heavy_keys(left, right, key, how)
+    if not grids:
+        return left.join(right.hint("merge"), list(key), how)
+    return grid_join(left, right, key, grids, how)
 
 
 def grid_join(
-    left: DataFrame, right: DataFrame, key: Sequence[str], grids: DataFrame, how: str = "inner", min_left_lanes: int = 1
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    grids: Sequence[Grid],
+    how: str = "inner",
+    min_left_lanes: int = 1,
 ) -> DataFrame:
-    """Join tables or streams, splitting the keys that the small table ``grids`` lists (see ``GRID_SCHEMA``).
+    """Join two tables or two streams, splitting the keys that have a grid.
 
     A row takes one of its own side's lanes and is copied to every lane of the other side, so each pair meets in
-    exactly one cell of the grid. The rows of a key with a single cell are not copied.
+    exactly one cell. A left join has no right lanes, as they would repeat its unmatched rows.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Only inner and left joins can be split, not {how!r}")
     if any(left.schema[name].dataType != right.schema[name].dataType for name in key):
         raise ValueError("The key must have the same types on both sides, or its hashes would differ")
-    cell = [*key, "_left_lane", "_right_lane"]
-    lanes = {
-        "left": F.greatest("_left_lanes", F.lit(max(min_left_lanes, 1))),
-        # With several right lanes, a left join would repeat its unmatched rows.
-        "right": F.coalesce("_right_lanes", F.lit(1)) if how == "inner" else F.lit(1),
-    }
-
-    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+    spark = left.sparkSession
+    grid_table = F.broadcast(small_table(spark, grids, "_key_hash BIGINT, _left_lanes INT, _right_lanes INT"))
+    lane_counts = {"_left_lane": F.greatest("_left_lanes", F.lit(max(min_left_lanes, 1)))}
+    if how == "inner":
+        lane_counts["_right_lane"] = F.coalesce("_right_lanes", F.lit(1))
+    cell = [*key, *lane_counts]
+
+    def placed(rows: DataFrame, own_lane: str) -> DataFrame:
         # Neither input to the hash depends on row order, so a task that runs again picks the same lanes.
-        salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), lanes[own]).cast("int")
-        return rows.join(F.broadcast(grids), F.xxhash64(*key) == F.col("_key_hash"), "left").select(
-            *rows.columns,
-            F.zeroifnull(F.when(lanes[own] > 1, salt)).alias(f"_{own}_lane"),
-            F.explode(F.sequence(F.lit(0), lanes[other] - 1)).alias(f"_{other}_lane"),
-        )
-
-    left, right = placed(left, "left", "right"), placed(right, "right", "left")
-    if not left.isStreaming:
+        salt = F.xxhash64(*rows.columns, F.spark_partition_id())
+        lanes = [
+            F.zeroifnull(F.when(count > 1, F.pmod(salt, count).cast("int"))).alias(lane)
+            if lane == own_lane
+            else F.explode(F.sequence(F.lit(0), count - 1)).alias(lane)
+            for lane, count in lane_counts.items()
+        ]
+        in_cells = rows.join(grid_table, F.xxhash64(*key) == F.col("_key_hash"), "left").select(*rows.columns, *lanes)
         # A stated number of tasks keeps adaptive execution from merging cells that are small only in their input.
-        tasks = task_count(left.sparkSession)
-        left, right = left.repartition(tasks, *cell), right.repartition(tasks, *cell).hint("merge")
-    return left.join(right, cell, how).drop("_left_lane", "_right_lane")
+        return in_cells if rows.isStreaming else in_cells.repartition(task_count(spark), *cell).hint("merge")
+
+    return placed(left, "_left_lane").join(placed(right, "_right_lane"), cell, how).drop(*lane_counts)
 
 
 def most_cells(spark: SparkSession) -> int:
@@ -95,10 +108,8 @@ def most_cells(spark: SparkSession) -> int:
     return min(4 * task_count(spark), MAX_CELLS)
 
 
-def _grids_of_heavy_keys(
-    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, rows_per_task: int
-) -> DataFrame:
-    """At most ``MAX_HOT_KEYS`` rows. A key that misses the list gives under ``1 / MAX_HOT_KEYS`` of the result."""
+def _grids_of_heavy_keys(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> list[Grid]:
+    """At most ``MAX_HOT_KEYS`` grids. A key that gets none is joined unsplit, and has a tiny share of the work."""
     key_hash = F.xxhash64(*key).alias("_key_hash")
     sides = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
     counts = sides.groupBy("_key_hash").agg(
@@ -106,19 +117,12 @@ def _grids_of_heavy_keys(
         F.greatest(F.count_if(~F.col("is_left")), F.lit(1.0)).alias("rights"),
     )
     work = F.col("lefts") * F.col("rights")
-    cells = F.ceil(F.least(work / rows_per_task, F.lit(most_cells(left.sparkSession))))
+    cells = F.ceil(F.least(work / ROWS_PER_CELL, F.lit(most_cells(left.sparkSession))))
     fewest_copies = F.round(F.sqrt(cells * F.col("rights") / F.col("lefts")))
     right_lanes = F.least(cells, F.greatest(fewest_copies, F.lit(1))) if how == "inner" else F.lit(1)
-    return (
-        counts.where(work > rows_per_task)
-        .orderBy(work.desc(), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .select(
-            "_key_hash",
-            F.ceil(cells / right_lanes).cast("int").alias("_left_lanes"),
-            right_lanes.cast("int").alias("_right_lanes"),
-        )
-    )
+    heaviest = counts.where(work > ROWS_PER_CELL).orderBy(work.desc()).limit(MAX_HOT_KEYS)
+    shapes = heaviest.select("_key_hash", F.ceil(cells / right_lanes), right_lanes.cast("int"))
+    return [Grid(*shape) for shape in shapes.collect()]
 
 
 def _field_bytes(field: StructField) -> Column:

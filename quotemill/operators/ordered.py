@@ -90,9 +90,9 @@ def ordered_scan(
     place = F.struct(*order)
     sliced = cuts.with_slice(rows) if cuts else rows
     in_slice = Window.partitionBy(*(["_slice"] if cuts else []), *key).orderBy(*order)
-    scanned = sliced.withColumns({name: scan.within(in_slice) for name, scan in scans.items()})
-    if drop_copies:
-        scanned = scanned.withColumn("_is_copy", F.lag(place).over(in_slice).eqNullSafe(place)).where("NOT _is_copy")
+    within = {name: scan.within(in_slice) for name, scan in scans.items()}
+    is_copy = F.lag(place).over(in_slice).eqNullSafe(place) if drop_copies else F.lit(False)
+    scanned = sliced.withColumns({**within, "_is_copy": is_copy}).where("NOT _is_copy")
     if not cuts:
         return scanned.select(*rows.columns, *scans)
 

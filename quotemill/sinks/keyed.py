@@ -143,9 +143,7 @@ def is_deleted() -> Column:
     return F.col(DELETED).eqNullSafe(True)
 
 
-def quote_table(
-    spark: SparkSession, path: str, notes: StructType | None = None, keep: int | None = 3
-) -> KeyedTable:
+def quote_table(spark: SparkSession, path: str, notes: StructType | None = None, keep: int | None = 3) -> KeyedTable:
     """The keyed quote collection: its eight columns, each row's log position and any further ``notes``."""
     schema = schema_of(QUOTE_STORE, POSITION_FIELDS, notes or StructType())
     return KeyedTable(spark, path, schema, ["_id"], ARRIVAL_ORDER, keep)
@@ -165,9 +163,7 @@ class MongoSink:
             raise ValueError("The MongoDB connector cannot delete documents; use a KeyedTable")
         documents = latest_per_key(rows, ["_id"]).select(*self.collection.schema.names)
         replace_by_id = {"operationType": "replace", "idFieldList": "_id", "upsertDocument": "true"}
-        documents.write.format("mongodb").options(**self.collection.connection(), **replace_by_id).save(
-            mode="append"
-        )
+        documents.write.format("mongodb").options(**self.collection.connection(), **replace_by_id).save(mode="append")
 
     def read(self) -> DataFrame:
         return self.collection.read()

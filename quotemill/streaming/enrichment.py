@@ -10,6 +10,7 @@ from quotemill import defaults
 from quotemill.batch.companies import current_by_ticker
 from quotemill.functions.dates import date_matches
 from quotemill.operators.joins import Lookup, balanced_join
+from quotemill.operators.latest import latest_per_key
 from quotemill.schemas import ARRIVAL_ORDER, COMPANY_DETAILS, POSITION, QUOTE, QUOTE_WITH_COMPANY, schema_of
 from quotemill.sinks.keyed import DELETED, KeyedTable
 from quotemill.sinks.versions import Versions
@@ -74,7 +75,8 @@ def start_enriched_table(
                 renamed = balanced_join(stored, new_records.select("ticker").distinct(), "ticker")
                 affected = affected.unionByName(renamed)
         with _records_for(batch, directory.read()) as needed:
-            joined.upsert(needed.join(affected, "left").withColumn(DELETED, F.col("company_offset").isNull()))
+            rows = needed.join(latest_per_key(affected, ["stockid"]), "left")
+            joined.upsert(rows.withColumn(DELETED, F.col("company_offset").isNull()), one_per_key=True)
 
     return StreamJob(start_batches(both, apply, folder, every), lambda: joined.read().select(*QUOTE_WITH_COMPANY))
 

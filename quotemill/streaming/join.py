@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from quotemill import defaults
 from quotemill.operators.frequent import frequent_values
-from quotemill.operators.joins import GRID_SCHEMA, grid_join, most_cells
+from quotemill.operators.joins import Grid, grid_join, most_cells
 from quotemill.schemas import COMPANY_DETAILS, POSITION, QUOTE, QUOTE_WITH_COMPANY
 from quotemill.sources.logs import EARLIEST, Start
 from quotemill.sources.topics import Topic
 from quotemill.storage import SharedPath
 from quotemill.streaming.runtime import Stamp, StreamJob, stamped, start_screened
-from quotemill.workspace import small_table
 
 MIN_LANES = 2
 
@@ -49,7 +48,7 @@ def start_quote_company_join(
         _with_ticker(_quotes_of(day, quotes, quote_records)).select(*QUOTE, *POSITION),
         _with_ticker(companies.typed(company_records, COMPANY_DETAILS)).select(*COMPANY_DETAILS, "event_time"),
         ["ticker"],
-        small_table(spark, lanes["busy"], GRID_SCHEMA),
+        [Grid(*grid) for grid in lanes["busy"]],
         min_left_lanes=lanes["least"],
     )
     pairs = stamped(joined.select(*QUOTE_WITH_COMPANY), stamp)
@@ -72,8 +71,8 @@ def _with_ticker(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("ticker").isNotNull()).withColumn("ticker", F.coalesce("ticker", F.lit("")))
 
 
-def _busy_tickers(quotes: Topic, companies: Topic, day: str) -> list[tuple[int, int, int]]:
-    """Rows of ``GRID_SCHEMA`` from the backlogs. Until the day has begun, the other days' quotes stand in for it."""
+def _busy_tickers(quotes: Topic, companies: Topic, day: str) -> list[Grid]:
+    """Measured in the backlogs. Until the day has begun, the other days' quotes stand in for it."""
     backlog = quotes.log.read()
     if backlog.where(quotes.may_hold("date", day)).isEmpty():
         known_quotes = quotes.typed(backlog, ["ticker"])
@@ -81,7 +80,7 @@ def _busy_tickers(quotes: Topic, companies: Topic, day: str) -> list[tuple[int,
         known_quotes = _quotes_of(day, quotes, backlog, ("ticker", "date"))
     known_companies = companies.typed(companies.log.read(), ["ticker"])
     left, right = _lanes_by_hash(known_quotes), _lanes_by_hash(known_companies)
-    return [(key, left.get(key, 1), right.get(key, 1)) for key in sorted(left | right)]
+    return [Grid(key, left.get(key, 1), right.get(key, 1)) for key in sorted(left | right)]
 
 
 def _lanes_by_hash(rows: DataFrame) -> dict[int, int]:

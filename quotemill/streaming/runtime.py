@@ -58,9 +58,8 @@ def stamped(rows: DataFrame, stamp: Stamp | None) -> DataFrame:
     return rows.withColumns({name: F.lit(value) for name, value in (stamp or {}).items()})
 
 
-def start_query(
-    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
-) -> StreamingQuery:
+def start_query(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
+    """Start from the checkpoint in ``folder``, and run at an interval or, without one, until caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _STARTING, _state_settings(spark):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()

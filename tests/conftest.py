@@ -63,10 +63,11 @@ def setting(spark):
 
 @pytest.fixture
 def as_if_large(setting, monkeypatch):
-    """Make small inputs take the paths that large ones do: no broadcasts, and groups cut into slices."""
+    """Make small inputs take the paths that large ones do: no broadcasts, keys salted and groups sliced."""
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr("quotemill.operators.ordered.MIN_SLICE_ROWS", 4)
+    monkeypatch.setattr("quotemill.operators.joins.ROWS_PER_CELL", 10)
 
 
 @pytest.fixture

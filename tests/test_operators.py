@@ -30,24 +30,24 @@ def test_the_last_row_wins_whole(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, as_if_large, how):
     lefts = ["left-hot"] * 200 + ["both-hot"] * 30 + ["right-hot", "cold"] + ["lonely", None] * 50
     rights = ["left-hot", "cold", "idle", None] * 2 + ["both-hot"] * 30 + ["right-hot"] * 200
     left = small_table(spark, [(key, number % 7) for number, key in enumerate(lefts)], "key STRING, l INT")
     right = small_table(spark, [(key, number % 5) for number, key in enumerate(rights)], "key STRING, r INT")
-    assert_same_rows(salted_join(left, right, "key", how=how, rows_per_task=10), left.join(right, "key", how))
+    assert_same_rows(salted_join(left, right, "key", how=how), left.join(right, "key", how))
 
 
 @pytest.mark.parametrize(("left_rows", "right_rows"), [(4_000, 2), (2, 4_000)])
 def test_a_salted_join_shares_a_hot_key_among_tasks(spark, as_if_large, left_rows, right_rows):
     left = spark.range(left_rows).select(F.lit("hot").alias("key"), F.col("id").alias("l"))
     right = spark.range(right_rows).select(F.lit("hot").alias("key"), F.col("id").alias("r"))
-    assert busiest_task_share(salted_join(left, right, "key", rows_per_task=100)) < 0.3
+    assert busiest_task_share(salted_join(left, right, "key")) < 0.3
 
 
-def test_keys_of_different_types_cannot_be_salted(spark):
+def test_keys_of_different_types_cannot_be_salted(spark, as_if_large):
     with pytest.raises(ValueError, match="same types"):
-        salted_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), "id")
+        salted_join(spark.range(99).select(F.lit(0).alias("id")), spark.range(1), "id")
 
 
 def test_only_a_table_that_measures_small_is_broadcast(spark, setting):
