@@ -71,18 +71,19 @@ class Versions:
             with self.publishing(number) as path:
                 rows.write.parquet(f"{path}/rows")
 
-    def read_all(self, schema: StructType, part: str = "rows") -> DataFrame:
-        """The rows of every version together."""
+    def read_all(self, schema: StructType | None = None, part: str = "rows") -> DataFrame:
+        """The rows of every version together. A ``schema`` gives the result its columns even before the first."""
         return self._read(self.all(), schema, part)
 
-    def read_latest(self, schema: StructType, part: str = "rows") -> DataFrame:
+    def read_latest(self, schema: StructType | None = None, part: str = "rows") -> DataFrame:
         latest = self.latest()
         return self._read([latest] if latest else [], schema, part)
 
-    def _read(self, versions: list[Version], schema: StructType, part: str) -> DataFrame:
+    def _read(self, versions: list[Version], schema: StructType | None, part: str) -> DataFrame:
         if not versions:
-            return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*[f"{version.path}/{part}" for version in versions])
+            return empty_table(self._spark, schema or StructType())
+        reader = self._spark.read.schema(schema) if schema else self._spark.read
+        return reader.parquet(*[f"{version.path}/{part}" for version in versions])
 
     def _newest_first(self, label: str = "[0-9]*") -> Iterator[Version]:
         for name in self._root.names_descending(f"{label}-*"):

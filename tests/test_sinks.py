@@ -30,13 +30,13 @@ def test_a_failed_attempt_is_invisible_and_a_number_is_written_once(spark, tmp_p
     with pytest.raises(ZeroDivisionError), versions.publishing(0) as path:
         spark.range(100).write.parquet(f"{path}/rows")
         raise ZeroDivisionError
-    assert versions.latest() is None
+    assert versions.latest() is None and versions.read_all().isEmpty()
 
     versions.write_once(0, rows)
     versions.write_once(0, spark.range(50))
     versions.write_once(10, spark.range(1))
     assert_same_rows(versions.read_all(rows.schema), [(0,), (1,), (2,), (0,)])
-    assert_same_rows(versions.read_latest(rows.schema), [(0,)])
+    assert_same_rows(Versions(spark, str(tmp_path)).read_latest(), [(0,)])
 
 
 def test_a_writer_removes_only_its_own_old_versions(spark, tmp_path):
