@@ -13,10 +13,6 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from quotemill.llm.frames import send_with_tasks
-
-send_with_tasks(__name__)
-
 END = ""
 ALPHABET = (END, *map(chr, range(0x21, 0x7F)))
 

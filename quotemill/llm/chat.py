@@ -15,11 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import map_rows, named, send_with_tasks
+from quotemill.llm.frames import map_rows, named
 from quotemill.llm.text import or_empty
 
-send_with_tasks(__name__)
-
 TURNS_PER_RANGE = 4_096
 
 _SEGMENT = """segment BIGINT, text STRING, rewrites_history BOOLEAN,

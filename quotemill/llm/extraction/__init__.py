@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 from quotemill.llm.extraction.article import Evidence, article_blocks
 from quotemill.llm.extraction.markup import tokenizer
 from quotemill.llm.extraction.wrappers import Pattern, infer_wrapper, match
-from quotemill.llm.frames import Store, map_rows, named, scratch_tables, send_with_tasks, stored
+from quotemill.llm.frames import Store, map_rows, named, scratch_tables, stored
 from quotemill.llm.text import or_empty
 from quotemill.operators.joins import balanced_join
 
-send_with_tasks(__name__)
-
 # A host's streams are merged in so many lanes, and then the lanes' wrappers in fewer.
 LANES = (1_024, 32, 1)
 # A text is part of the template if it is in its slot on so many distinct pages, and on this share of those with the slot.

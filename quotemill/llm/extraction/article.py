@@ -10,9 +10,6 @@ from typing import NamedTuple
 
 from quotemill.llm.extraction.markup import ARTICLE, FLOW, FURNITURE, HEADER, MAIN, Block
 from quotemill.llm.extraction.wrappers import Pattern
-from quotemill.llm.frames import send_with_tasks
-
-send_with_tasks(__name__)
 
 MIN_NOVELTY = 0.5
 MAX_LINK_SHARE = 0.7

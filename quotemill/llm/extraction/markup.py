@@ -12,10 +12,6 @@ from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-from quotemill.llm.frames import send_with_tasks
-
-send_with_tasks(__name__)
-
 TEXT, CLOSE = "#::", "/"
 ARTICLE, MAIN, HEADER, FURNITURE = "article", "main", "header", "furniture"
 MAX_DEPTH = 48

@@ -14,9 +14,6 @@ from functools import cached_property
 from itertools import accumulate, groupby
 
 from quotemill.llm.extraction.markup import CLOSE, FLOW, TEXT
-from quotemill.llm.frames import send_with_tasks
-
-send_with_tasks(__name__)
 
 MAX_GROUP = 4
 MAX_SIBLINGS = 32

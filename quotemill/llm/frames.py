@@ -1,12 +1,10 @@
 """What the operators share: working tables, row keys, and joins that leave most texts where they are."""
 
-import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count, islice
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -135,10 +133,5 @@ def map_rows(
     return rows.mapInArrow(run, schema)
 
 
-def send_with_tasks(module_name: str) -> None:
-    """Let a module's code travel with the tasks that use it, so that executors need no copy of this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -15,13 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import Sieve, Store, send_with_tasks
+from quotemill.llm.frames import Sieve, Store
 from quotemill.llm.jaccard.shingles import Similarity
 from quotemill.operators.joins import balanced_join
 from quotemill.workspace import task_count
 
-send_with_tasks(__name__)
-
 CHUNK_MEMBERS = 256
 CHUNK_SHINGLES = 100_000
 MIN_PASS_SHARE = 0.1

@@ -14,11 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
-from quotemill.llm.frames import send_with_tasks
 from quotemill.workspace import task_count
 
-send_with_tasks(__name__)
-
 SLICE_BYTES = 4 << 20
 TEXT_BYTES_PER_BUCKET = 16 << 20
 

@@ -12,12 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import Store, send_with_tasks
+from quotemill.llm.frames import Store
 from quotemill.llm.jaccard.shingles import Similarity
 from quotemill.operators.joins import balanced_join
 
-send_with_tasks(__name__)
-
 LANE_ENTRIES = 512
 PAIRS_AT_ONCE = 200_000
 

@@ -16,12 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm.automata import Automaton, infer_automaton
-from quotemill.llm.frames import named, send_with_tasks, stored
+from quotemill.llm.frames import named, stored
 from quotemill.llm.spans import Rule, add_spans, find_spans
 from quotemill.workspace import collect_at_most
 
-send_with_tasks(__name__)
-
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 LEARNED = "learned"
 

@@ -14,12 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.archive import Archive, address_of
-from quotemill.llm.frames import named, scratch_tables, send_with_tasks, stored
+from quotemill.llm.frames import named, scratch_tables, stored
 from quotemill.llm.text import let, or_empty
 from quotemill.operators.joins import balanced_join
 
-send_with_tasks(__name__)
-
 CRLF = "\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_TIME = datetime.fromtimestamp(0, UTC)
