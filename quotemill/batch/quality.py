@@ -54,7 +54,7 @@ def field_inventory(documents: DataFrame) -> DataFrame:
     return (
         parse_legacy(documents)
         .where("valid")
-        .select(F.explode(field_types(F.col("body"))).alias("field", "json_type"))
+        .select(F.inline(field_types(F.col("body"))))
         .groupBy("field", "json_type")
         .agg(F.count("*").alias("occurrences"))
         .withColumn("is_lost", is_unreadable & (json_type != "null"))

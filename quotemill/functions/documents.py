@@ -11,6 +11,8 @@ from quotemill.schemas import schema_of
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_document"
 _TYPE_BY_OPENING = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+_TOKEN = r'''"(?:[^"\\]++|\\.)*+"|[^"\[\]{},:]++|.'''
+_RESPELLED = r"[-0-9\[{]"
 
 
 def parse_document(body: Column, fields: StructType) -> Column:
@@ -25,30 +27,60 @@ def parse_document(body: Column, fields: StructType) -> Column:
     mark = F.xxhash64(body)
     wrapped = F.concat(F.lit("["), body, F.lit(f',{{"{_END}":'), mark.cast("string"), F.lit("}]"))
     parsed = F.from_json(wrapped, ArrayType(schema_of(fields, **{_END: LongType()})), _STRICT)
+    # Only a body in which a text field may have another kind of value, or an escaped name, is also taken apart.
+    names = "|".join(re.escape(field.name) for field in fields if field.dataType == StringType())
+    members = F.when(body.rlike(rf'"(?:{names})"\s*:\s*{_RESPELLED}|\\u00[2-7]'), _members(body))
 
-    def document(pair: Column) -> Column:
+    def document(pair: Column, written: Column) -> Column:
         first, second = F.get(pair, 0), F.get(pair, 1)
-        declared = F.struct(*[_as_written(first[field.name], field, body).alias(field.name) for field in fields])
+        declared = F.struct(*[_as_written(first[field.name], field, written).alias(field.name) for field in fields])
         return F.when(first.isNotNull() & (second[_END] == mark), declared)
 
-    # Handing the array to a lambda makes Spark parse it once, however many fields are read.
-    return F.transform(F.array(parsed), document)[0]
+    # Handing them to a lambda makes Spark compute both once, however many fields are read.
+    return F.zip_with(F.array(parsed), F.array(members), document)[0]
 
 
 def field_types(body: Column) -> Column:
-    """Each top-level field of a valid JSON object, mapped to the JSON type of its value."""
+    """The ``field`` and ``json_type`` of each top-level member of a valid JSON object."""
 
-    def type_of(_: Column, value: Column) -> Column:
-        opening = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
-        return F.coalesce(*[F.when(opening == mark, name) for mark, name in _TYPE_BY_OPENING.items()], F.lit("number"))
+    def describe(member: Column) -> Column:
+        opening = F.substring(member["text"], 1, 1)
+        known = [F.when(opening == mark, name) for mark, name in _TYPE_BY_OPENING.items()]
+        return F.struct(member["name"].alias("field"), F.coalesce(*known, F.lit("number")).alias("json_type"))
 
-    return F.transform_values(F.from_json(body, "map<string, variant>", _STRICT), type_of)
+    return F.transform(_members(body), describe)
 
 
-def _as_written(value: Column, field: StructField, body: Column) -> Column:
-    """Spark respells a fraction that it finds in a text field (``1.50`` as ``1.5``). Take the body's spelling."""
+def _as_written(value: Column, field: StructField, members: Column) -> Column:
+    """Spark respells a number, array or object that it finds in a text field. Take the body's own spelling."""
     if field.dataType != StringType():
         return value
-    numbers = F.regexp_extract_all(body, F.lit(rf'"{re.escape(field.name)}"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
-    same = F.filter(numbers, lambda number: number.try_cast("double").cast("string") == value)
-    return F.coalesce(F.when(value.contains("."), F.get(same, 0)), value)
+    last = F.try_element_at(F.filter(members, lambda member: member["name"] == field.name)["text"], F.lit(-1))
+    return F.coalesce(F.regexp_substr(last, F.lit(rf"(?s)\A{_RESPELLED}.*")), value)
+
+
+def _members(body: Column) -> Column:
+    """The ``name`` and exact ``text`` of each top-level member of a valid JSON object, in order."""
+
+    def step(state: Column, token: Column) -> Column:
+        depth = state["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        is_cut = (F.greatest(depth, state["depth"]) == 1) & token.isin("{", ":", ",", "}")
+        cuts = F.when(is_cut, F.array_append(state["cuts"], state["at"])).otherwise(state["cuts"])
+        return F.struct(depth.alias("depth"), (state["at"] + 1).alias("at"), cuts.alias("cuts"))
+
+    def split(tokens: Column, cuts: Column) -> Column:
+        def between(cut: Column) -> Column:
+            text = F.array_join(F.slice(tokens, cuts[cut] + 1, cuts[cut + 1] - cuts[cut] - 1), "")
+            return F.btrim(text, F.lit(" \t\r\n"))
+
+        def member(_: Column, number: Column) -> Column:
+            name = F.get_json_object(F.concat(F.lit("["), between(2 * number), F.lit("]")), "$[0]")
+            return F.struct(name.alias("name"), between(2 * number + 1).alias("text"))
+
+        return F.transform(F.slice(cuts, 1, F.floor((F.size(cuts) - 1) / 2).cast("int")), member)
+
+    def take_apart(tokens: Column) -> Column:
+        start = F.struct(F.lit(0).alias("depth"), F.lit(1).alias("at"), F.array().cast("array<int>").alias("cuts"))
+        return F.transform(F.array(F.aggregate(tokens, start, step)), lambda end: split(tokens, end["cuts"]))[0]
+
+    return F.transform(F.array(F.regexp_extract_all(body, F.lit(_TOKEN), 0)), take_apart)[0]

@@ -5,11 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill import schemas
+from quotemill.batch.quality import field_inventory
 from quotemill.functions import dates, prices
 from quotemill.plans.store import legacy_collection_scan, preview_legacy_quotes
 from quotemill.sources.collections import parse_legacy
 from quotemill.workspace import small_table
 from tests import markets
+from tests.comparison import assert_same_rows
 
 
 def evaluate(spark, expression, column, values):
@@ -64,6 +66,31 @@ def test_documents_are_read_strictly_under_their_declared_fields(spark):
     assert {row.body: (row.id, row.close, row.valid) for row in parse_legacy(documents).collect()} == cases
 
 
+def test_a_text_field_keeps_the_json_text_of_its_top_level_value(spark):
+    # Made-up bodies whose values a JSON parser would respell.
+    cases = {
+        '{"id":"1.5","n":{"id":1.50}}': "1.5",
+        '{"n":{"id":1.5},"id":1.50}': "1.50",
+        '{"id":1e999}': "1e999",
+        '{"id":-0}': "-0",
+        '{"id": {"a": 1.50}}': '{"a": 1.50}',
+        '{"id":"z","m":{"k":1,"k":2}}': "z",
+        '{"note": "\\"id\\": 2, }", "id" :\n[1.0, "],"] }': '[1.0, "],"]',
+        '{"\\u0069d": 2.50}': "2.50",
+        '{"n": {"id": 1}, "id": null}': None,
+        '{"id": true}': "true",
+    }
+    documents = small_table(spark, [("key", body) for body in cases], schemas.LEGACY_DOCS)
+    assert {row.body: row.id for row in parse_legacy(documents).collect()} == cases
+
+
+def test_the_inventory_counts_every_valid_document(spark):
+    bodies = ['{"id":"z","m":{"k":1,"k":2}}', '{"id":1e999,"open":"n/a"}', "{}", '{"id": "cut']
+    inventory = field_inventory(small_table(spark, [("key", body) for body in bodies], schemas.LEGACY_DOCS))
+    lost = [("m", "object", 1, True), ("open", "string", 1, True)]
+    assert_same_rows(inventory, [("id", "string", 1, False), ("id", "number", 1, False), *lost])
+
+
 @pytest.mark.parametrize("count", [0, 3, len(markets.ODD_BODIES)])
 def test_a_preview_is_five_different_documents_or_all_there_are(spark, tmp_path, count):
     documents = [{"doc_key": str(number), "body": body} for number, body in enumerate(markets.ODD_BODIES[:count])]
