@@ -1,14 +1,18 @@
-"""The elastic net on the whole feature vector, with one weight per ticker that never leaves the cluster.
+"""The elastic net on the whole feature vector, whose ticker and date weights are tables that never leave the cluster.
 
-A row has only one ticker. So once the *shared* weights are fixed (the intercept and those of the dates and
-prices), each ticker's best weight follows from that ticker's own sums by soft thresholding. What remains is a
-small, piecewise quadratic problem in the shared weights, solved by damped Newton steps. The rows are reduced to
+A row has only one ticker. So once the *shared* weights are fixed (the intercept and those of the prices and of a
+block of dates), each ticker's best weight follows from that ticker's own sums by soft thresholding. What remains is
+a small, piecewise quadratic problem in the shared weights, solved by damped Newton steps. The rows are reduced to
 one per ticker at the start. A step is one pass over those. If it gains much less than it promised, a second pass
 tries a whole range of dampings at once.
+
+A row has only one date too. So next, all dates take their best weights given the rest, and those that gain most
+make up the next block. The two kinds of step alternate until the dates have nothing left to gain.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.ml.elastic_net import DEFAULT_NET, ElasticNet
-from quotemill.ml.encoding import as_ml_vector
 from quotemill.ml.features import FeatureSpace
 from quotemill.ml.inputs import LABEL, PRICE_FEATURES
 from quotemill.ml.passes import DAMPINGS, NotConverged, sum_over_batches
@@ -26,11 +29,13 @@ from quotemill.operators.joins import balanced_join
 from quotemill.workspace import materialize, small_table
 
 INTERCEPT_DIMENSION = -1
-MAX_SHARED_DATES = 400
+BLOCK_DATES = 128
 
 _NUMERIC = ("one", *PRICE_FEATURES, LABEL)
 _ROUNDING = 1e-13
 _WEIGHTS = "dimension BIGINT, weight DOUBLE"
+# The moves of the intercept that a step of the dates tries, in spreads of the label.
+_SHIFTS = [0.0, *(sign * 2 ** (-step / 2) for step in range(64) for sign in (1, -1))]
 
 
 def fit_all_features(
@@ -38,19 +43,87 @@ def fit_all_features(
 ) -> DataFrame:
     """The unscaled ``weight`` of every ``dimension`` and of the intercept, and the ``objective`` they reach.
 
-    With more than ``MAX_SHARED_DATES`` distinct dates the shared problem is not small, and MLlib's general
-    solver takes over.
+    Raises ``NotConverged`` if ``max_steps`` leave more than ``tolerance`` of the objective to gain.
     """
     space = FeatureSpace.fit(rows)
     if not space.label_spread:
-        weights, objective = _only_an_intercept(space), 0.0
-    elif space.vocabulary.counts["date"] > MAX_SHARED_DATES:
-        weights, objective = _fit_with_mllib(rows, space, net)
-    else:
-        problem = _SharedProblem.of(rows, space, net)
+        return _only_an_intercept(space).withColumn("objective", F.lit(0.0))
+    columns, dates = materialize(_shared_columns(rows, space)), _Dates.unweighted(space, net)
+    for _ in range(max_steps):
+        block = dates.most_promising()
+        problem = _SharedProblem.of(dates.fixed_outside(block, columns), len(block), space, net)
         shared, objective = problem.solve(tolerance, max_steps)
-        weights = problem.shared_weights(shared).union(problem.ticker_weights(shared))
-    return weights.withColumn("objective", F.lit(float(objective)))
+        tickers = problem.ticker_weights(shared)
+        reached = dates.with_weights(block, shared[: len(block)])
+        objective += dates.penalty_outside(block)
+        dates, gain = reached.stepped(_residuals(columns, tickers, shared[len(block) :]))
+        if gain <= 2 * (tolerance * objective + _ROUNDING * space.label_spread**2):
+            weights = problem.price_weights(shared).union(tickers.drop("ticker")).union(reached.weights())
+            return weights.withColumn("objective", F.lit(float(objective)))
+    raise NotConverged(f"The date weights need more than {max_steps} steps")
+
+
+@dataclass(frozen=True)
+class _Dates:
+    """A row per date with an indicator: its index as ``day``, its ``weight``, and the ``gain`` of its last step.
+
+    ``share`` is its part of the rows, and ``l1`` and ``l2`` are its weight's penalties.
+    """
+
+    space: FeatureSpace
+    table: DataFrame
+
+    @classmethod
+    def unweighted(cls, space: FeatureSpace, net: ElasticNet) -> _Dates:
+        dates = space.vocabulary.dimensions().where(F.col("input_column") == "date")
+        penalties = {"l1": net.l1 * F.col("spread"), "l2": net.l2 / space.label_spread * F.col("spread") ** 2}
+        dates = dates.withColumns({**penalties, "weight": F.lit(0.0), "gain": F.lit(0.0)})
+        return cls(space, dates.selectExpr("category_index AS day", "mean AS share", *penalties, "weight", "gain"))
+
+    def most_promising(self) -> list[int]:
+        return [row.day for row in self.table.orderBy(F.desc("gain"), F.desc("share"), "day").take(BLOCK_DATES)]
+
+    def fixed_outside(self, block: list[int], columns: DataFrame) -> DataFrame:
+        """The rows with ``day`` as their date's place in the block. Any other date's weight is taken off the label."""
+        rows = balanced_join(columns, self._outside(block).select("day", "weight"), "day", how="left")
+        place = F.coalesce(_entry(block, range(len(block))), F.lit(len(block))).cast("long")
+        return rows.withColumns({LABEL: F.col(LABEL) - F.zeroifnull("weight"), "day": place})
+
+    def penalty_outside(self, block: list[int]) -> float:
+        return self._outside(block).agg(F.zeroifnull(F.sum(_penalty(F.col("weight"))))).first()[0]
+
+    def with_weights(self, block: list[int], weights: np.ndarray) -> _Dates:
+        weight = F.coalesce(_entry(block, weights.tolist()), "weight")
+        return _Dates(self.space, self.table.withColumn("weight", weight))
+
+    def weights(self) -> DataFrame:
+        return self.table.select((F.col("day") + self.space.vocabulary.offset("date")).alias("dimension"), "weight")
+
+    def stepped(self, residuals: DataFrame) -> tuple[_Dates, float]:
+        """The best weights for the rows' ``residual`` before any date's weight, and how much they gain.
+
+        The intercept moves with them. All dates together are nearly the same column as it, so apart they would crawl.
+        """
+        n = self.space.training_rows
+        sums = residuals.groupBy("day").agg((F.sum("residual") / n).alias("sum"), (F.count("*") / n).alias("share"))
+        dates = materialize(sums.join(self.table.drop("share"), "day", "left"))
+
+        def cost(shift: Column, weight: Column) -> Column:
+            level = shift + F.zeroifnull(weight)
+            return level * (F.col("share") * level / 2 - F.col("sum")) + F.zeroifnull(_penalty(weight))
+
+        def best_for(shift: Column) -> dict[str, Column]:
+            weight = _excess(F.col("sum") - F.col("share") * shift, F.col("l1")) / (F.col("share") + F.col("l2"))
+            return {"weight": weight, "gain": cost(F.lit(0.0), F.col("weight")) - cost(shift, weight)}
+
+        trials = dates.withColumn("shift", F.explode(F.lit([self.space.label_spread * shift for shift in _SHIFTS])))
+        totals = trials.withColumns(best_for(F.col("shift"))).groupBy("shift").agg(F.sum("gain").alias("gain"))
+        shift, gain = totals.orderBy(F.desc("gain")).first()
+        moved = dates.where(F.col("weight").isNotNull()).withColumns(best_for(F.lit(shift)))
+        return _Dates(self.space, moved.select(*self.table.columns)), gain
+
+    def _outside(self, block: list[int]) -> DataFrame:
+        return self.table.where(~F.col("day").isin(block))
 
 
 class _Trial(NamedTuple):
@@ -66,7 +139,7 @@ class _Trial(NamedTuple):
 
 @dataclass(frozen=True)
 class _SharedProblem:
-    """The *shared columns* are the date indicators and then ``_NUMERIC``, as ``_shared_columns`` gives them.
+    """The *shared columns* are the block's date indicators and then ``_NUMERIC``, as ``_shared_columns`` gives them.
 
     ``gram`` holds the means of their products. ``l1`` and ``l2`` are each shared weight's penalties.
     """
@@ -78,12 +151,11 @@ class _SharedProblem:
     l2: np.ndarray
 
     @classmethod
-    def of(cls, rows: DataFrame, space: FeatureSpace, net: ElasticNet) -> _SharedProblem:
-        columns = _shared_columns(rows, space)
-        gram = _gram_matrix(columns, space)
+    def of(cls, columns: DataFrame, days: int, space: FeatureSpace, net: ElasticNet) -> _SharedProblem:
+        gram = _gram_matrix(columns, days, space)
         day_shares = np.diag(gram)[: -len(_NUMERIC)]
         spreads = np.concatenate([np.sqrt(day_shares * (1 - day_shares)), [0.0], np.ones(len(PRICE_FEATURES))])
-        tickers = materialize(_ticker_sums(columns, space, net))
+        tickers = materialize(_ticker_sums(columns, days, space, net))
         return cls(space, tickers, gram, net.l1 * spreads, net.l2 / space.label_spread * spreads**2)
 
     def solve(self, tolerance: float, max_steps: int) -> tuple[np.ndarray, float]:
@@ -102,17 +174,17 @@ class _SharedProblem:
                 trial = self._best_of([self._step(trial, damping) for damping in DAMPINGS])
         raise NotConverged(f"The elastic net needs more than {max_steps} steps")
 
-    def shared_weights(self, shared: np.ndarray) -> DataFrame:
-        """The shared weights by dimension, for unscaled prices."""
-        days, (level, *standardized) = np.split(shared, [self.space.vocabulary.width("date")])
+    def price_weights(self, shared: np.ndarray) -> DataFrame:
+        """The intercept and the prices' weights by dimension, for unscaled prices."""
+        level, *standardized = shared[-1 - len(PRICE_FEATURES) :]
         prices = self.space.prices
         slopes = [b / price.spread if price.spread else 0.0 for b, price in zip(standardized, prices, strict=True)]
         intercept = self.space.label_mean + level - np.dot(slopes, [price.mean for price in prices])
-        weights = enumerate([*days, *slopes], self.space.vocabulary.offset("date"))
+        weights = enumerate(slopes, self.space.vocabulary.offset(PRICE_FEATURES[0]))
         return small_table(self.tickers.sparkSession, [(INTERCEPT_DIMENSION, intercept), *weights], _WEIGHTS)
 
     def ticker_weights(self, shared: np.ndarray) -> DataFrame:
-        by_day, by_sum = np.split(_residual_of(shared), [self.space.vocabulary.width("date")])
+        by_day, by_sum = np.split(_residual_of(shared), [-len(_NUMERIC)])
         day_weights = F.lit(by_day.tolist()).cast("array<double>")
 
         def add_day(total: Column, entry: Column) -> Column:
@@ -120,8 +192,8 @@ class _SharedProblem:
 
         numeric_part = sum(F.col("sums")[place] * weight for place, weight in enumerate(by_sum.tolist()))
         pulled = self.tickers.withColumn("pull", F.aggregate("days", numeric_part, add_day))
-        excess = F.col("pull") - F.greatest(-F.col("threshold"), F.least("threshold", "pull"))
-        return pulled.select("dimension", (excess / F.col("stiffness")).alias("weight"))
+        weight = _excess(F.col("pull"), F.col("threshold")) / F.col("stiffness")
+        return pulled.select("ticker", "dimension", weight.alias("weight"))
 
     def _best_of(self, points: list[np.ndarray]) -> _Trial:
         """Try all ``points`` in one pass over the tickers, and return the one with the least objective."""
@@ -171,8 +243,28 @@ def _shared_columns(rows: DataFrame, space: FeatureSpace) -> DataFrame:
     return balanced_join(numeric, space.vocabulary.indexes("date").toDF("date", "day"), "date")
 
 
-def _gram_matrix(columns: DataFrame, space: FeatureSpace) -> np.ndarray:
-    days = space.vocabulary.width("date")
+def _residuals(columns: DataFrame, tickers: DataFrame, numeric_weights: np.ndarray) -> DataFrame:
+    """Each row's ``day``, and the ``residual`` that all weights but its date's leave."""
+    parts = zip(_NUMERIC, _residual_of(numeric_weights).tolist(), strict=True)
+    residual = sum(F.col(name) * weight for name, weight in parts) - F.zeroifnull("weight")
+    return balanced_join(columns, tickers, "ticker", how="left").select("day", residual.alias("residual"))
+
+
+def _entry(days: list[int], values: Iterable[float]) -> Column:
+    """The value that stands beside a row's ``day``, or null."""
+    place = F.array_position(F.lit(days).cast("array<long>"), F.col("day")).cast("int")
+    return F.get(F.lit([*values]).cast("array<double>"), place - 1)
+
+
+def _excess(pull: Column, threshold: Column) -> Column:
+    return pull - F.greatest(-threshold, F.least(threshold, pull))
+
+
+def _penalty(weight: Column) -> Column:
+    return F.col("l1") * F.abs(weight) + F.col("l2") * weight**2 / 2
+
+
+def _gram_matrix(columns: DataFrame, days: int, space: FeatureSpace) -> np.ndarray:
     products = F.array(*[F.array(*[F.sum(F.col(a) * F.col(b)) for b in _NUMERIC]) for a in _NUMERIC])
     gram = np.zeros((days + len(_NUMERIC),) * 2)
     for day, sums in columns.groupBy("day").agg(products).collect():
@@ -183,14 +275,13 @@ def _gram_matrix(columns: DataFrame, space: FeatureSpace) -> np.ndarray:
     return gram / space.training_rows
 
 
-def _ticker_sums(columns: DataFrame, space: FeatureSpace, net: ElasticNet) -> DataFrame:
+def _ticker_sums(columns: DataFrame, days: int, space: FeatureSpace, net: ElasticNet) -> DataFrame:
     """Per ticker with a weight: its sums of the shared columns, divided by the number of all rows.
 
-    ``days`` lists those of the date indicators, so it has at most ``MAX_SHARED_DATES`` entries. The ticker's
+    ``days`` lists those of the date indicators, so it has at most ``BLOCK_DATES`` entries. The ticker's
     weight is the excess of its summed residual over ``threshold``, divided by ``stiffness``.
     """
-    has_indicator = F.col("day") < space.vocabulary.width("date")
-    day_share = F.when(has_indicator, F.struct("day", F.col("one").alias("share")))
+    day_share = F.when(F.col("day") < days, F.struct("day", F.col("one").alias("share")))
     return (
         columns.groupBy("ticker", "day")
         .agg(*[(F.sum(name) / space.training_rows).alias(name) for name in _NUMERIC])
@@ -198,6 +289,7 @@ def _ticker_sums(columns: DataFrame, space: FeatureSpace, net: ElasticNet) -> Da
         .agg(F.collect_list(day_share).alias("days"), F.array(*map(F.sum, _NUMERIC)).alias("sums"))
         .join(space.vocabulary.dimensions().where(F.col("input_column") == "ticker"), "category")
         .select(
+            F.col("category").alias("ticker"),
             "dimension",
             "days",
             "sums",
@@ -251,17 +343,3 @@ def _only_an_intercept(space: FeatureSpace) -> DataFrame:
     zeros = space.dimensions().select("dimension", F.lit(0.0).alias("weight"))
     intercept = [(INTERCEPT_DIMENSION, space.label_mean)] if space.training_rows else []
     return small_table(zeros.sparkSession, intercept, _WEIGHTS).union(zeros)
-
-
-def _fit_with_mllib(rows: DataFrame, space: FeatureSpace, net: ElasticNet) -> tuple[DataFrame, float]:
-    vector = as_ml_vector(F.col("features"), space.vocabulary.vector_size)
-    fitted = net.estimator().fit(materialize(space.scale(rows).select(vector.alias("features"), LABEL)))
-    coefficients = fitted.coefficients.toArray()
-    scaled = small_table(rows.sparkSession, list(enumerate(coefficients)), _WEIGHTS)
-    unscaled = F.zeroifnull(F.try_divide("weight", "std_dev"))
-    weights = scaled.join(space.dimensions(), "dimension").select("dimension", unscaled)
-    intercept = small_table(rows.sparkSession, [(INTERCEPT_DIMENSION, fitted.intercept)], _WEIGHTS)
-
-    b = coefficients / space.to_sample
-    penalty = net.l1 * np.abs(b).sum() + net.l2 * (b @ b) / (2 * space.label_spread)
-    return intercept.union(weights), fitted.summary.meanSquaredError / 2 + penalty

@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import date, timedelta
 from itertools import combinations
 
 import numpy as np
@@ -120,11 +121,23 @@ def test_the_wide_elastic_net_with_more_weights_than_rows_and_a_faint_penalty(sp
     assert objective(design, close, net, intercept, np.array(weights)) == pytest.approx(least, rel=1e-6)
 
 
-def test_the_wide_elastic_net_with_too_many_dates_to_share(spark, monkeypatch):
-    monkeypatch.setattr("quotemill.ml.wide.MAX_SHARED_DATES", 2)
+def test_the_wide_elastic_net_with_blocks_of_two_dates(spark, monkeypatch):
+    monkeypatch.setattr("quotemill.ml.wide.BLOCK_DATES", 2)
     assert_minimal_elastic_net(fit_all_features(fit_rows(spark, BARS)), BARS, ElasticNet())
 
 
+def test_the_wide_elastic_net_over_450_days(spark):
+    days = [date(2023, 1, 1) + timedelta(number % 450) for number in range(1_800)]
+    bars = [
+        bar | {"date": day.isoformat(), "close": bar["close"] + 40 * math.sin(day.toordinal())}
+        for bar, day in zip(noisy_bars(len(days)), days, strict=True)
+    ]
+    rows = markets.table(spark, bars, QUOTE_STORE).coalesce(2)
+    assert_minimal_elastic_net(fit_all_features(rows), bars, ElasticNet())
+    with pytest.raises(NotConverged):
+        fit_all_features(rows, max_steps=1)
+
+
 def test_several_selected_features_are_fitted_together(spark):
     model = ClosePriceModel.fit(fit_rows(spark, BARS), feature_count=4)
     design, close = dense(BARS)
