@@ -10,13 +10,13 @@ from quotemill.schemas import ARRIVAL_ORDER, BAR, POSITION, QUOTE, TIME_ORDER
 
 
 def current_quotes(quotes: DataFrame) -> DataFrame:
-    """The last revision of every id to arrive, and how many distinct records the id has had."""
-    return (
-        _with_id(quotes)
-        .groupBy("stockid")
-        .agg(last_row(BAR).alias("bar"), F.count_distinct(*POSITION).alias("revisions"))
-        .select("stockid", "bar.*", "revisions")
-    )
+    """The last revision of every id to arrive, and how many distinct records the id has had.
+
+    The two are aggregated apart. Together, every whole bar would be shuffled for the sake of the distinct count.
+    """
+    by_id = _with_id(quotes).groupBy("stockid")
+    counts = by_id.agg(F.count_distinct(*POSITION).alias("revisions"))
+    return by_id.agg(last_row(BAR).alias("bar")).join(counts, "stockid").select("stockid", "bar.*", "revisions")
 
 
 def quotes_as_of(quotes: DataFrame, time: str) -> DataFrame:
