@@ -18,12 +18,13 @@ from quotemill.workspace import materialize
 MAX_EDGES_IN_ONE_TASK = 50_000
 
 
-def connected_components(edges: DataFrame, finish_at: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, finish_at: int | None = None) -> DataFrame:
     """One row per ``node`` that an edge (``a``, ``b``) links to another, with its ``component``.
 
     A component is named by one of its nodes. Contraction stops when a count finds at most ``finish_at``
-    edges left; one task settles that remainder.
+    edges left, by default ``MAX_EDGES_IN_ONE_TASK``; one task settles that remainder.
     """
+    finish_at = MAX_EDGES_IN_ONE_TASK if finish_at is None else finish_at
     edges = _between_different_nodes(edges)
     steps = []
     while edges.count() > finish_at:

@@ -63,11 +63,12 @@ def setting(spark):
 
 @pytest.fixture
 def as_if_large(setting, monkeypatch):
-    """Make small inputs take the paths that large ones do: no broadcasts, keys salted and groups sliced."""
+    """Send small inputs the way of large ones: no broadcasts, keys salted, groups sliced, graphs shrunk."""
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr("quotemill.operators.ordered.MIN_SLICE_ROWS", 4)
     monkeypatch.setattr("quotemill.operators.joins.ROWS_PER_CELL", 10)
+    monkeypatch.setattr("quotemill.operators.components.MAX_EDGES_IN_ONE_TASK", 0)
 
 
 @pytest.fixture
