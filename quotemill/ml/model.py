@@ -54,7 +54,11 @@ class ClosePriceModel:
         cls, rows: DataFrame, feature_count: int = defaults.FEATURE_COUNT, net: ElasticNet = DEFAULT_NET
     ) -> ClosePriceModel:
         """Fit every stage on ``rows``, which must all be fit for training."""
-        space = FeatureSpace.fit(rows)
+        return cls.in_space(FeatureSpace.fit(rows), rows, feature_count, net)
+
+    @classmethod
+    def in_space(cls, space: FeatureSpace, rows: DataFrame, feature_count: int, net: ElasticNet) -> ClosePriceModel:
+        """Finish the fit on ``rows``, whose ``space`` is known. For one feature, the rows are not read."""
         features = space.top(feature_count)
         return cls(space, tuple(map(Term, features, _slopes(features, rows, net))), net)
 

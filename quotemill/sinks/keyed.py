@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from quotemill.operators.latest import latest_per_key
 from quotemill.schemas import ARRIVAL_ORDER, POSITION_FIELDS, QUOTE_STORE, schema_of
 from quotemill.sinks.versions import Versions
 from quotemill.sources.collections import MongoCollection
 from quotemill.storage import SharedPath
-from quotemill.workspace import empty_table
+from quotemill.workspace import empty_table, task_count
 
 DELETED = "_deleted"
+BUCKET = "_bucket"
+BUCKETS_PER_TASK = 4
 
 # Changes are folded in once they cost more to read than both the snapshot and this floor, in bytes.
 COMPACTION_FLOOR = 256 << 20
@@ -43,6 +45,9 @@ class KeyedTable:
     cut short and run again with the same outcome. A row whose ``order`` is null loses to any other. A row
     with ``DELETED`` set hides its key, and is retained so that a replay cannot bring the key back.
 
+    With ``bucket_by``, rows lie in folders by the hash of that column, so that a job can read just the folders that
+    its batch touches. Their number follows the session's tasks when the table is made.
+
     Keys must not be null. There is one writer at a time; ``keep`` is as in ``Versions``.
     """
 
@@ -54,13 +59,17 @@ class KeyedTable:
         key: Sequence[str],
         order: Sequence[str] = ARRIVAL_ORDER,
         keep: int | None = 3,
+        bucket_by: str | None = None,
     ):
         self.spark, self.key, self.order = spark, list(key), list(order)
         self.schema = schema_of(**{field.name: field.dataType for field in schema})
         self._stored_schema = schema_of(self.schema, **{DELETED: BooleanType()})
         self._snapshots = Versions(spark, path, keep)
         definition = {"key": self.key, "order": self.order, "schema": self.schema.jsonValue()}
-        if (SharedPath(spark, path) / _DEFINITION).remembered(lambda: definition) != definition:
+        layout = {"bucket_by": bucket_by, "buckets": BUCKETS_PER_TASK * task_count(spark)} if bucket_by else {}
+        saved = (SharedPath(spark, path) / _DEFINITION).remembered(lambda: definition | layout)
+        self._bucket_by, self._n_buckets = saved.pop("bucket_by", None), saved.pop("buckets", 1)
+        if saved != definition:
             raise ValueError(f"{path} holds a keyed table with other columns, key or order")
 
     @classmethod
@@ -86,7 +95,8 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole content. Readers see all of the old or all of the new."""
-        self._snapshots.write_once(self._snapshots.next_number(), rows.to(self._stored_schema))
+        with self._snapshots.publishing(self._snapshots.next_number()) as path:
+            self._append(rows.to(self._stored_schema), path / "rows")
 
     def upsert(self, rows: DataFrame, one_per_key: bool = False) -> None:
         """Columns are matched by name, and those that ``rows`` lack are stored as null.
@@ -101,25 +111,41 @@ class KeyedTable:
         elif _reading_cost(snapshot.path / "changes") > max(_reading_cost(snapshot.path / "rows"), COMPACTION_FLOOR):
             self.replace(self._winners(*self._parts(), winners))
         else:
-            winners.write.mode("append").parquet(f"{snapshot.path}/changes")
+            self._append(winners, snapshot.path / "changes")
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot now. Reading is then a plain scan."""
         self.replace(self._winners(*self._parts()))
 
-    def read(self, with_deleted: bool = False) -> DataFrame:
-        """The table as it is now. Later writes do not show in the returned DataFrame."""
-        snapshot, *changes = self._parts()
+    def bucket(self) -> Column:
+        """The bucket that a row belongs in."""
+        return F.pmod(F.xxhash64(self._bucket_by), F.lit(self._n_buckets)).cast("int")
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        return [row[0] for row in rows.select(self.bucket()).distinct().collect()]
+
+    def read(self, with_deleted: bool = False, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now, or as it would be with only some ``buckets``. Later writes do not show in it."""
+        snapshot, *changes = self._parts(buckets)
         current = self._overlay(snapshot, *changes) if changes else snapshot
         return current if with_deleted else current.where(~is_deleted()).drop(DELETED)
 
-    def _parts(self) -> list[DataFrame]:
+    def _append(self, rows: DataFrame, folder: SharedPath) -> None:
+        writer = rows.write
+        if self._bucket_by:
+            # Rebalancing gives each folder few files, and still shares a large one among tasks.
+            writer = rows.withColumn(BUCKET, self.bucket()).hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+        writer.parquet(str(folder), mode="append")
+
+    def _parts(self, buckets: Collection[int] | None = None) -> list[DataFrame]:
         """The snapshot, and then the changes if there are any."""
         latest = self._snapshots.latest()
         if latest is None:
             return [empty_table(self.spark, self._stored_schema)]
         paths = [latest.path / "rows", *filter(SharedPath.exists, [latest.path / "changes"])]
-        return [self.spark.read.schema(self._stored_schema).parquet(str(path)) for path in paths]
+        reader = self.spark.read.schema(schema_of(self._stored_schema, **{BUCKET: IntegerType()}))
+        wanted = F.lit(True) if buckets is None else F.col(BUCKET).isin(list(buckets))
+        return [reader.parquet(str(path)).where(wanted).drop(BUCKET) for path in paths]
 
     def _winners(self, *parts: DataFrame) -> DataFrame:
         return latest_per_key(reduce(DataFrame.unionByName, parts), self.key, self.order)
@@ -130,7 +156,7 @@ class KeyedTable:
         same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.key]
         old_rank, new_rank = (F.struct(*[f"{side}.{name}" for name in self.order]) for side in ("old", "new"))
         ranked_old = old.where(F.col(self.order[0]).isNotNull())
-        standing = old.join(new, [*same_key, new_rank >= old_rank], "left_anti")
+        standing = old.join(changes.alias("new"), [*same_key, new_rank >= old_rank], "left_anti")
         return standing.unionByName(new.join(ranked_old, [*same_key, old_rank > new_rank], "left_anti"))
 
 

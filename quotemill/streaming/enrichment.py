@@ -49,10 +49,10 @@ def start_enriched_table(
 ) -> StreamJob:
     """Maintain the join of each id's current quote to its ticker's current company, as both streams move.
 
-    A batch writes only the rows that it affects: its own quotes, and the stored quotes of the tickers
-    that it has company records for. Joined rows rank by the quote's position and then the company's, so a
-    stale one never wins and a batch can be applied twice. A quote without a company is stored as deleted,
-    which hides it until a company arrives.
+    A batch writes only the rows that it affects: its own quotes, and the stored quotes of the tickers whose name or
+    logo it changes. Both stored tables lie in buckets by ticker, and only the buckets concerned are read. Joined
+    rows rank by the quote's position and then the company's, so a stale one never wins and a batch can be applied
+    twice. A quote without a company is stored as deleted, which hides it until a company arrives.
     """
     spark = quotes.sparkSession
     revisions = quotes.where(F.col("stockid").isNotNull()).select(*QUOTE, *POSITION)
@@ -62,21 +62,27 @@ def start_enriched_table(
         .select(*COMPANY_DETAILS, *_COMPANY_ORDER)
     )
     both = revisions.unionByName(records, allowMissingColumns=True)
-    directory = KeyedTable(spark, f"{folder}/companies", records.schema, ["ticker"], _COMPANY_ORDER)
-    joined = KeyedTable(spark, f"{folder}/output", both.schema, ["stockid"], ARRIVAL_ORDER + _COMPANY_ORDER)
+    directory = KeyedTable(spark, f"{folder}/companies", records.schema, ["ticker"], _COMPANY_ORDER, bucket_by="ticker")
+    order = ARRIVAL_ORDER + _COMPANY_ORDER
+    joined = KeyedTable(spark, f"{folder}/output", both.schema, ["stockid"], order, bucket_by="ticker")
 
     def apply(batch: DataFrame, _: int) -> None:
         affected = batch.where(F.col("stockid").isNotNull()).select(*revisions.columns)
-        new_records = batch.where(F.col("stockid").isNull())
-        if not new_records.isEmpty():
-            directory.upsert(new_records)
-            if not joined.is_new():
-                stored = joined.read(with_deleted=True).select(*revisions.columns)
-                renamed = balanced_join(stored, new_records.select("ticker").distinct(), "ticker")
-                affected = affected.unionByName(renamed)
-        with _records_for(batch, directory.read()) as needed:
+        new_records = batch.where(F.col("stockid").isNull()).select(*records.columns)
+        known = directory.read(buckets=directory.buckets_of(batch))
+        current = latest_per_key(known.unionByName(new_records), ["ticker"], _COMPANY_ORDER)
+        has_records = not new_records.isEmpty()
+        with _records_for(batch, current) as needed:
+            if has_records and not joined.is_new():
+                changed = needed.table.select(*COMPANY_DETAILS).subtract(known.select(*COMPANY_DETAILS))
+                changed = materialize(changed.select("ticker"))
+                stored = joined.read(with_deleted=True, buckets=joined.buckets_of(changed))
+                affected = affected.unionByName(balanced_join(stored.select(*revisions.columns), changed, "ticker"))
             rows = needed.join(latest_per_key(affected, ["stockid"]), "left")
             joined.upsert(rows.withColumn(DELETED, F.col("company_offset").isNull()), one_per_key=True)
+        # The directory comes last, so that a batch that runs again still sees what it changes.
+        if has_records:
+            directory.upsert(new_records)
 
     return StreamJob(start_batches(both, apply, folder, every), lambda: joined.read().select(*QUOTE_WITH_COMPANY))
 

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from quotemill import defaults
 from quotemill.functions.dates import date_matches
 from quotemill.ml.elastic_net import DEFAULT_NET, ElasticNet
-from quotemill.ml.inputs import training_rows
+from quotemill.ml.inputs import unfit_for_training
 from quotemill.ml.model import TERMS_SCHEMA, ClosePriceModel
-from quotemill.schemas import POSITION, PRICES
-from quotemill.sinks.keyed import KeyedTable
+from quotemill.ml.moments import Moments
+from quotemill.operators.latest import latest_per_key
+from quotemill.schemas import ARRIVAL_ORDER, POSITION, PRICES
+from quotemill.sinks.keyed import DELETED, KeyedTable
 from quotemill.sinks.versions import Versions
 from quotemill.streaming.runtime import StreamJob, start_batches, start_screened
 from quotemill.workspace import cached, small_table
@@ -38,29 +40,42 @@ def start_model_refresh(
     date_pattern: str | None = defaults.TRAINING_DATES,
     feature_count: int = defaults.FEATURE_COUNT,
     net: ElasticNet = DEFAULT_NET,
+    keep: int | None = 10,
     every: str | None = None,
 ) -> StreamJob:
     """Publish a new model whenever a batch changes the current training rows. The result describes the last.
 
-    Each model is fitted afresh on the current revision of every bar. Taking replaced revisions out of running
-    sums would be cheaper, but one absurd price would then stay in their rounding errors after its correction.
+    A batch finds what it changes in the buckets of its own ids. The training rows lie in buckets by ticker, each
+    with its moments, and only the touched buckets are summed up again. Taking replaced revisions out of running sums
+    would be cheaper, but one absurd price would then stay in their rounding errors after its correction. A run keeps
+    its last ``keep`` models.
     """
     spark = quotes.sparkSession
     revisions = quotes.where(date_matches(date_pattern) & F.col("stockid").isNotNull()).select(*_MODEL_INPUT, *POSITION)
-    current = KeyedTable(spark, f"{folder}/quotes", revisions.schema, ["stockid"])
-    models = Versions(spark, f"{folder}/models")
+    current = KeyedTable(spark, f"{folder}/quotes", revisions.schema, ["stockid"], bucket_by="stockid")
+    training = KeyedTable(spark, f"{folder}/training", revisions.schema, ["ticker", "stockid"], bucket_by="ticker")
+    models = Versions(spark, f"{folder}/models", keep)
 
-    def refresh(batch: DataFrame, number: int) -> None:
-        if models.has(number) or batch.isEmpty():
+    def publish(changes: DataFrame, number: int) -> None:
+        if not (touched := training.buckets_of(changes)):
             return
-        current.upsert(batch)
-        with cached(training_rows(current.read(), None).select(*_MODEL_INPUT)) as rows:
-            fingerprint = list(rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*_MODEL_INPUT))).first())
-            last = models.latest()
-            if last is None or (last.path / "rows.json").read_json() != fingerprint:
-                with models.publishing(number) as path:
-                    ClosePriceModel.fit(rows, feature_count, net).save(str(path))
-                    (path / "rows.json").write_json(fingerprint)
+        training.upsert(changes, one_per_key=True)
+        moments = Moments.of(training.read(buckets=touched), training.bucket())
+        if last := models.latest():
+            moments = Moments.load(spark, str(last.path)).replacing(touched, moments)
+        with models.publishing(number) as path:
+            space = moments.save(str(path)).feature_space()
+            ClosePriceModel.in_space(space, training.read(), feature_count, net).save(str(path))
+
+    def refresh(batch: DataFrame, number: int) -> None:
+        with cached(latest_per_key(batch, ["stockid"])) as arrived:
+            if not (buckets := current.buckets_of(arrived)):
+                return
+            if not models.has(number):
+                with cached(_training_changes(arrived, current.read(buckets=buckets))) as changes:
+                    publish(changes, number)
+            # The revisions are stored last, so that a batch that runs again still sees what it changes.
+            current.upsert(arrived, one_per_key=True)
 
     def describe_latest() -> DataFrame:
         model = latest_model(spark, folder)
@@ -73,3 +88,19 @@ def latest_model(spark: SparkSession, folder: str) -> ClosePriceModel | None:
     """The model that the refresh job in ``folder`` published last, if any."""
     last = Versions(spark, f"{folder}/models").latest()
     return ClosePriceModel.load(spark, str(last.path)) if last else None
+
+
+def _training_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The training rows that newer revisions put in or alter, and as deleted those that they take from a ticker."""
+
+    def as_side(rows: DataFrame, side: str) -> DataFrame:
+        fit = F.when(unfit_for_training().isNull(), F.struct("ticker", "date", *PRICES))
+        return rows.select("stockid", fit.alias(side), F.struct(*ARRIVAL_ORDER).alias(f"{side}_position"))
+
+    new, old = F.col("new"), F.col("old")
+    is_newer = F.coalesce(F.col("new_position") > F.col("old_position"), F.lit(True))
+    pairs = as_side(arrived, "new").join(as_side(stored, "old"), "stockid", "left")
+    changed = pairs.where(is_newer & ~new.eqNullSafe(old))
+    left = F.when(~old["ticker"].eqNullSafe(new["ticker"]), old)
+    both = F.array(new.withField(DELETED, F.lit(False)), left.withField(DELETED, F.lit(True)))
+    return changed.select("stockid", "new_position.*", F.inline(F.array_compact(both)))

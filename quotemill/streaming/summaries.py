@@ -49,19 +49,19 @@ def start_daily_totals(quotes: DataFrame, folder: str, *, every: str | None = No
     """Keep market totals per trading day, in which only the current revision of each bar counts.
 
     Totals are adjusted, never recounted: a batch adds its winning revisions and takes back those that they
-    replace. Totals are published before the bars are stored, so a batch that runs again either finds its
-    totals done or still finds the bars as they were.
+    replace, which it looks for only in the buckets of its ids. Totals are published before the bars are stored, so
+    a batch that runs again either finds its totals done or still finds the bars as they were.
     """
     spark = quotes.sparkSession
     shares = quotes.where(F.col("stockid").isNotNull()).select("stockid", *POSITION, "date", *_share_of_totals())
-    bars = KeyedTable(spark, f"{folder}/bars", shares.schema, ["stockid"])
+    bars = KeyedTable(spark, f"{folder}/bars", shares.schema, ["stockid"], bucket_by="stockid")
     totals = Versions(spark, f"{folder}/output", keep=3)
 
     def apply(batch: DataFrame, number: int) -> None:
         with cached(latest_per_key(batch, ["stockid"])) as arrived:
             adjusted = (
                 totals.read_latest(_TOTALS)
-                .unionByName(_adjustments(arrived, bars.read()))
+                .unionByName(_adjustments(arrived, bars.read(buckets=bars.buckets_of(arrived))))
                 .groupBy("date")
                 .agg(*[F.sum(measure).alias(measure) for measure in _MEASURES])
             )
