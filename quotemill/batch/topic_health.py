@@ -35,7 +35,7 @@ def schema_usage(raw_topics: Mapping[str, DataFrame], registry: Sequence[WriterS
             utc_millis(F.max("msg_time")).alias("last_time"),
         )
     )
-    known = [(schema.schema_id, schema.subject, len(schema.fields)) for schema in registry]
+    known = [(schema.schema_id, schema.subject, schema.field_count) for schema in registry]
     described = small_table(usage.sparkSession, known, "schema_id BIGINT, subject STRING, field_count INT")
     return usage.join(described, "schema_id", "left").select(
         "source", "schema_id", "subject", "field_count", "record_count", "first_time", "last_time"

@@ -6,6 +6,10 @@ INGEST_DATES = "%2023-06-2%"
 TRAINING_DATES = "%2023-06%"
 JOIN_DAY = "2024-01-11"
 
+# The consumer groups under which the two readers of the quote topic save their progress.
+MONITOR_GROUP = "monitor"
+INGEST_GROUP = "ingest"
+
 # The closing-price model: features kept, elastic-net penalty and the penalty's L1 share.
 FEATURE_COUNT = 1
 PENALTY = 0.3

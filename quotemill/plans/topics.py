@@ -10,8 +10,13 @@ from quotemill.plans import sql_parts as sql
 from quotemill.schemas import POSITION
 from quotemill.sources.logs import Start, saved_offsets
 from quotemill.sources.tables import Tables
+from quotemill.sources.topics import Topic
+from quotemill.sources.views import register_views
+from quotemill.streaming.ingest import NO_ID
+from quotemill.streaming.landing import Feed, start_on_decoded
 from quotemill.streaming.monitor import MONITORED, start_appending, start_archive, start_decoding, start_monitor
 from quotemill.streaming.repeats import start_dropping_repeats
+from quotemill.streaming.runtime import StreamJob
 from quotemill.workspace import new_folder
 
 
@@ -74,15 +79,24 @@ DECODE_COMPANY_TOPIC_SQL = f"""
 def temp_view_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix DataFrame steps and SQL on a stream: filter the decoded quotes, then select from them as a view.
 
-    The rows are the documents that the ingest is about to store, before revisions are merged.
+    The rows are the documents that the ingest is about to store, before revisions are merged. As in the ingest,
+    undecodable records and those without an id are quarantined.
     """
-    wanted = Tables(spark, data_dir).quote_topic.stream().where(date_matches(defaults.INGEST_DATES))
-    statement = "SELECT stockid AS _id, ticker, date, open, high, low, close, volume FROM {wanted}"
-    return start_appending(spark.sql(statement, wanted=wanted), new_folder(spark, "statement")).wait().result()
+    folder = new_folder(spark, "statement")
+
+    def select_documents(quotes: Topic) -> StreamJob:
+        register_views({"wanted_quotes": quotes}, streaming=True)
+        statement = "SELECT stockid AS _id, ticker, date, open, high, low, close, volume FROM wanted_quotes"
+        return start_appending(spark.sql(statement), folder)
+
+    no_id = F.when(F.col("stockid").isNull(), NO_ID)
+    feed = Feed(Tables(spark, data_dir).quote_topic, wanted=date_matches(defaults.INGEST_DATES), fault=no_id)
+    return start_on_decoded({"quotes": feed}, select_documents, folder, group="statement").wait().result()
 
 
 TEMP_VIEW_QUERY_SQL = f"""
-    SELECT stockid AS _id, {sql.BAR_COLUMNS} FROM ({sql.TOPIC_QUOTES}) WHERE date LIKE '%2023-06-2%'
+    SELECT stockid AS _id, {sql.BAR_COLUMNS} FROM ({sql.TOPIC_QUOTES})
+    WHERE date LIKE '%2023-06-2%' AND stockid IS NOT NULL
 """
 
 

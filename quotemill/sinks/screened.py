@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quotemill.sources.logs import FileLog
+
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 ROW_COUNTS = "rows"
 
@@ -32,6 +34,11 @@ class ScreenedOutput:
             F.when(is_faulty, QUARANTINED).otherwise(ACCEPTED).alias("status"),
         )
 
+    @property
+    def log(self) -> FileLog:
+        """The folder as a log that another job can follow."""
+        return FileLog(self._rows.sparkSession, self._path, self._rows.schema)
+
     def write(self) -> dict[str, int]:
         """Write a table to a new folder, and return the number of rows of each status."""
         counts = Observation()
@@ -50,8 +57,7 @@ class ScreenedOutput:
         return self._read(QUARANTINED).select("fault.*")
 
     def _read(self, status: str) -> DataFrame:
-        stored = self._rows.sparkSession.read.schema(self._rows.schema).parquet(self._path)
-        return stored.where(F.col("status") == status)
+        return self.log.read().where(F.col("status") == status)
 
 
 def _row_counts() -> list[Column]:

@@ -73,13 +73,13 @@ class Versions:
 
     def read_all(self, schema: StructType | None = None, part: str = "rows") -> DataFrame:
         """The rows of every version together. A ``schema`` gives the result its columns even before the first."""
-        return self._read(self.all(), schema, part)
+        return self.read(self.all(), schema, part)
 
     def read_latest(self, schema: StructType | None = None, part: str = "rows") -> DataFrame:
         latest = self.latest()
-        return self._read([latest] if latest else [], schema, part)
+        return self.read([latest] if latest else [], schema, part)
 
-    def _read(self, versions: list[Version], schema: StructType | None, part: str) -> DataFrame:
+    def read(self, versions: list[Version], schema: StructType | None = None, part: str = "rows") -> DataFrame:
         if not versions:
             return empty_table(self._spark, schema or StructType())
         reader = self._spark.read.schema(schema) if schema else self._spark.read

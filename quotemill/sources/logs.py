@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.schemas import RAW_TOPIC
+from quotemill.schemas import GROUP_OFFSETS, RAW_TOPIC
 from quotemill.storage import SharedPath
-from quotemill.workspace import collect_at_most, task_count
+from quotemill.workspace import collect_at_most, small_table, task_count
 
 MAX_PARTITIONS = 100_000
 BATCH_BYTES_PER_TASK = 1 << 30
+BATCH_RECORDS_PER_TASK = 2_000_000
+
+_GROUP_FILE = "group.json"
 
 
 @dataclass(frozen=True)
@@ -42,13 +45,17 @@ LATEST = Start("latest")
 
 
 class Log(Protocol):
+    spark: SparkSession
     schema: StructType
 
     def read(self) -> DataFrame:
         """Every record that the log holds now."""
 
-    def stream(self, start: Start = EARLIEST, job_folder: str | None = None) -> DataFrame:
-        """The records from ``start`` on. The job's folder keeps the start the same across restarts."""
+    def stream(self, start: Start = EARLIEST, job_folder: str | None = None, group: str | None = None) -> DataFrame:
+        """The records from ``start`` on, for a consumer ``group``. The job's folder keeps both across restarts."""
+
+    def next_offsets(self, job_folder: str, batch: int) -> dict[int, int]:
+        """Per partition, one above the greatest offset that a job on this log alone has read by the end of a batch."""
 
 
 @dataclass(frozen=True)
@@ -63,7 +70,8 @@ class FileLog:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def stream(self, start: Start = EARLIEST, job_folder: str | None = None) -> DataFrame:
+    def stream(self, start: Start = EARLIEST, job_folder: str | None = None, group: str | None = None) -> DataFrame:
+        _claim(self.spark, job_folder, group)
         options = dict(self.options)
         if "maxFilesPerTrigger" not in options:
             # A long backlog is worked off in pieces, so that a failure repeats only one of them.
@@ -74,6 +82,24 @@ class FileLog:
         offsets = self._first_seen_ends(job_folder) if start.next_offsets is None else start.next_offsets
         return records.where(is_unread(offsets))
 
+    def next_offsets(self, job_folder: str, batch: int) -> dict[int, int]:
+        done = self.extents().join(self._files_read(job_folder, batch), "file", "semi")
+        return by_partition(done, F.max("last_offset") + 1)
+
+    def extents(self) -> DataFrame:
+        """The ``first_offset`` and ``last_offset`` of each partition in each ``file`` that the log holds now."""
+        pieces = self.read().groupBy(_without_scheme(F.col("_metadata.file_path")).alias("file"), "msg_partition")
+        return pieces.agg(F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset"))
+
+    def first_unread(self, extents: DataFrame, job_folder: str, batch: int) -> dict[int, int]:
+        """The least offset among ``extents`` that is still to come after a batch, for the partitions that have one."""
+        return by_partition(extents.join(self._files_read(job_folder, batch), "file", "anti"), F.min("first_offset"))
+
+    def _files_read(self, job_folder: str, batch: int) -> DataFrame:
+        listed = self.spark.read.schema("path STRING, batchId BIGINT").json(f"{job_folder}/checkpoint/sources/0")
+        read = listed.where(F.col("batchId") <= _end_of_batch(self.spark, job_folder, batch)["logOffset"])
+        return read.select(_without_scheme(F.col("path")).alias("file"))
+
     def _watched_path(self) -> str:
         """The stream reader takes a folder or a pattern, so a single file is named by a pattern."""
         if not SharedPath(self.spark, self.path).is_file():
@@ -84,9 +110,8 @@ class FileLog:
     def _first_seen_ends(self, job_folder: str | None) -> dict[int, int]:
         if job_folder is None:
             raise ValueError("Starting at the latest offsets needs a job folder to remember them in")
-        ends = self.read().groupBy("msg_partition").agg(F.max("msg_offset") + 1)
         saved = SharedPath(self.spark, job_folder) / "start.json"
-        return dict(saved.remembered(lambda: collect_at_most(ends, MAX_PARTITIONS, "partitions")))
+        return dict(saved.remembered(lambda: list(by_partition(self.read(), F.max("msg_offset") + 1).items())))
 
 
 @dataclass(frozen=True)
@@ -101,20 +126,29 @@ class KafkaLog:
     schema: ClassVar[StructType] = RAW_TOPIC
 
     def read(self) -> DataFrame:
-        return self._load(self.spark.read, "earliest")
+        return self._load(self.spark.read, self.group_prefix, startingOffsets="earliest")
 
-    def stream(self, start: Start = EARLIEST, job_folder: str | None = None) -> DataFrame:
+    def stream(self, start: Start = EARLIEST, job_folder: str | None = None, group: str | None = None) -> DataFrame:
         """The connector saves its own start. Offsets given to it must cover every partition."""
-        if start.next_offsets is None:
-            return self._load(self.spark.readStream, start.position)
-        return self._load(self.spark.readStream, json.dumps({self.topic: dict(start.next_offsets)}))
+        _claim(self.spark, job_folder, group)
+        offsets = start.position if start.next_offsets is None else json.dumps({self.topic: dict(start.next_offsets)})
+        return self._load(
+            self.spark.readStream,
+            f"{self.group_prefix}-{group}" if group else self.group_prefix,
+            startingOffsets=offsets,
+            maxOffsetsPerTrigger=BATCH_RECORDS_PER_TASK * task_count(self.spark),
+        )
 
-    def _load(self, reader, starting_offsets: str) -> DataFrame:
+    def next_offsets(self, job_folder: str, batch: int) -> dict[int, int]:
+        ends = _end_of_batch(self.spark, job_folder, batch).get(self.topic, {})
+        return {int(partition): offset for partition, offset in ends.items()}
+
+    def _load(self, reader, group: str, **reading: str | int) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
-            "groupIdPrefix": self.group_prefix,
-            "startingOffsets": starting_offsets,
+            "groupIdPrefix": group,
+            **reading,
             # Without this, one task reads each partition, however few or uneven they are.
             "minPartitions": task_count(self.spark),
             **self.options,
@@ -141,6 +175,20 @@ def saved_offsets(group_offsets: DataFrame) -> dict[str, dict[int, int]]:
     return groups
 
 
+def job_offsets(log: Log, job_folder: str) -> DataFrame:
+    """The positions that the job in a folder has committed, under its consumer group, as rows of ``GROUP_OFFSETS``."""
+    folder = SharedPath(log.spark, job_folder)
+    batches = [int(name) for name in (folder / "checkpoint/commits").names_descending("[0-9]*") if name.isdigit()]
+    offsets = log.next_offsets(str(job_folder), max(batches)) if batches else {}
+    group = (folder / _GROUP_FILE).read_json()
+    return small_table(log.spark, [(group, *position) for position in offsets.items()], GROUP_OFFSETS)
+
+
+def by_partition(records: DataFrame, aggregate: Column) -> dict:
+    """Fetch an aggregate of each partition's records."""
+    return dict(collect_at_most(records.groupBy("msg_partition").agg(aggregate), MAX_PARTITIONS, "partitions"))
+
+
 def per_partition(values: Mapping[int, int]) -> Column:
     """The entry of ``values`` for a record's partition, or null."""
     entries = [F.lit(number).cast("long") for entry in values.items() for number in entry]
@@ -157,3 +205,23 @@ def is_unread(next_offsets: Mapping[int, int]) -> Column:
     return (unlisted | (offset >= min(next_offsets.values()))) & F.coalesce(
         offset >= per_partition(next_offsets), F.lit(True)
     )
+
+
+def _claim(spark: SparkSession, job_folder: str | None, group: str | None) -> None:
+    """Saved progress belongs to one consumer group, so that no other can move it."""
+    if job_folder is not None and group is not None:
+        owner = (SharedPath(spark, job_folder) / _GROUP_FILE).remembered(lambda: group)
+        if owner != group:
+            raise ValueError(f"{job_folder} holds the progress of consumer group {owner!r}, not of {group!r}")
+
+
+def _end_of_batch(spark: SparkSession, job_folder: str, batch: int) -> dict:
+    """The checkpoint names each source's end in a line of JSON, after a version and the batch's settings."""
+    _, _, *sources = (SharedPath(spark, job_folder) / f"checkpoint/offsets/{batch}").read_text().splitlines()
+    if len(sources) != 1:
+        raise ValueError(f"The job in {job_folder} reads {len(sources)} sources, not one")
+    return json.loads(sources[0])
+
+
+def _without_scheme(path: Column) -> Column:
+    return F.regexp_replace(path, "^[a-z0-9]+:/+", "")

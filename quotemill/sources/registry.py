@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+import re
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from urllib.request import urlopen
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotemill.functions.avro import PRIMITIVES, READ_FROM, Layout, WrittenField
 from quotemill.workspace import collect_at_most
 
 MAX_SCHEMAS = 10_000
 
+# What a definition raises if it is not JSON, not a record, or not flat.
+_UNREADABLE = (ValueError, KeyError, TypeError)
+
 
 @dataclass(frozen=True)
 class WriterSchema:
@@ -26,6 +30,14 @@ class WriterSchema:
     def fields(self) -> list[dict]:
         return json.loads(self.definition)["fields"]
 
+    @property
+    def field_count(self) -> int | None:
+        """None if the definition is not that of a record."""
+        try:
+            return len(self.fields)
+        except _UNREADABLE:
+            return None
+
     def layout(self, declared: Mapping[str, str]) -> Layout:
         """The fields in writing order, checked against the ``declared`` names and Avro types."""
         layout = []
@@ -43,11 +55,26 @@ class WriterSchema:
         return layout
 
 
+def layouts_by_id(registry: Iterable[WriterSchema], declared: Mapping[str, str]) -> dict[int, Layout | None]:
+    """Each schema's layout, or None if it cannot be read. That only matters to the records that name it."""
+
+    def if_readable(schema: WriterSchema) -> Layout | None:
+        try:
+            return schema.layout(declared)
+        except _UNREADABLE:
+            return None
+
+    return {schema.schema_id: if_readable(schema) for schema in registry}
+
+
 def registry_from_table(writer_schemas: DataFrame) -> tuple[WriterSchema, ...]:
     """The schemas in an exported registry table that a header could name."""
-    numbered = writer_schemas.where(F.col("schema_id").rlike(r"\A[0-9]{1,10}\z"))
-    rows = collect_at_most(numbered, MAX_SCHEMAS, "writer schemas")
-    return tuple(WriterSchema(int(row.schema_id), row.subject, row.definition) for row in rows)
+    return _numbered(row.asDict() for row in collect_at_most(writer_schemas, MAX_SCHEMAS, "writer schemas"))
+
+
+def registry_from_parquet(path: str) -> tuple[WriterSchema, ...]:
+    """The same, read without a session, as a task has to."""
+    return _numbered(pq.read_table(path).to_pylist())
 
 
 def registry_from_url(url: str, subjects: Collection[str] = ()) -> tuple[WriterSchema, ...]:
@@ -62,5 +89,10 @@ def registry_from_url(url: str, subjects: Collection[str] = ()) -> tuple[WriterS
     return tuple(by_id.values())
 
 
+def _numbered(rows: Iterable[Mapping[str, str]]) -> tuple[WriterSchema, ...]:
+    named = (row for row in rows if re.fullmatch("[0-9]{1,10}", row["schema_id"] or ""))
+    return tuple(WriterSchema(int(row["schema_id"]), row["subject"], row["definition"]) for row in named)
+
+
 def _type_name(branch: str | dict) -> str:
     return branch["type"] if isinstance(branch, dict) else branch

@@ -1,14 +1,14 @@
 """A folder that holds an export of every topic and collection, each as ``<name>.parquet``."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotemill import schemas
 from quotemill.sources.logs import FileLog
-from quotemill.sources.registry import WriterSchema, registry_from_table
+from quotemill.sources.registry import WriterSchema, registry_from_parquet, registry_from_table
 from quotemill.sources.topics import AvroTopic, TypedTopic
 
 
@@ -19,12 +19,11 @@ class Tables:
 
     @property
     def quote_topic(self) -> AvroTopic:
-        return AvroTopic(self._files("quote_topic", schemas.RAW_TOPIC), schemas.QUOTE_FIELDS, self.registry)
+        return self._raw_topic("quote_topic", schemas.QUOTE_FIELDS)
 
     @property
     def company_topic(self) -> AvroTopic:
-        log = self._files("company_topic", schemas.RAW_TOPIC)
-        return AvroTopic(log, schemas.COMPANY_FIELDS, self.registry)
+        return self._raw_topic("company_topic", schemas.COMPANY_FIELDS)
 
     @property
     def quote_feed(self) -> TypedTopic:
@@ -56,5 +55,9 @@ class Tables:
     def _files(self, name: str, schema: StructType) -> FileLog:
         return FileLog(self.spark, self._path(name), schema)
 
+    def _raw_topic(self, name: str, fields: StructType) -> AvroTopic:
+        refresh = partial(registry_from_parquet, self._path("writer_schemas"))
+        return AvroTopic(self._files(name, schemas.RAW_TOPIC), fields, self.registry, refresh)
+
     def _table(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))

@@ -7,8 +7,9 @@ therefore filter, quarantine and delete in one pass, whichever form its topic ha
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.functions import framing
-from quotemill.functions.avro import WHOLE, decode_avro
+from quotemill.functions.avro import READABLE, WHOLE, decode_avro
 from quotemill.functions.dates import utc_millis
 from quotemill.sources.logs import Log
-from quotemill.sources.registry import WriterSchema
+from quotemill.sources.registry import WriterSchema, layouts_by_id
 
 
 def has_fields() -> Column:
@@ -35,10 +36,6 @@ class Topic(ABC):
     def decode(self, records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """Decode records of the log. Fields that are not among ``columns`` may be left out."""
 
-    @abstractmethod
-    def may_hold(self, column: str, text: str) -> Column:
-        """A cheap test on records of the log that is true wherever that field could equal ``text``."""
-
     def typed(self, records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """The typed rows of the records that have any."""
         decoded = self.decode(records, columns).where(has_fields())
@@ -65,24 +62,42 @@ class TypedTopic(Topic):
     def decode(self, records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         return records.withColumns({"tombstone": F.lit(False), "reason": F.lit(None).cast("string")})
 
-    def may_hold(self, column: str, text: str) -> Column:
-        return F.col(column) == text
+
+@dataclass(frozen=True)
+class LandedTopic(Topic):
+    """The output folder of a decoding job, in which quarantined records lie beside the typed ones."""
+
+    def decode(self, records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        return records.withColumns({"tombstone": F.lit(False), "reason": F.col("fault.reason")}).drop("fault", "status")
 
 
 @dataclass(frozen=True)
 class AvroTopic(Topic):
-    """A log of framed Avro values, whose writers name the declared ``fields`` in upper case."""
+    """A log of framed Avro values, whose writers name the declared ``fields`` in upper case.
+
+    ``registry`` holds the schemas known at the start. ``refresh`` fetches them anew inside a task that meets another
+    id, so a running job follows a producer's upgrade. If the registry is out of reach then, the records are
+    ``unknown_schema``, and can be recovered from the quarantine.
+    """
 
     fields: StructType
     registry: Sequence[WriterSchema]
+    refresh: Callable[[], Sequence[WriterSchema]] = tuple
 
     def decode(self, records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         columns = self.fields.names if columns is None else columns
         declared = {field.name.upper(): field.dataType.typeName() for field in self.fields}
-        layouts = {schema.schema_id: schema.layout(declared) for schema in self.registry}
+        layouts, refresh = layouts_by_id(self.registry, declared), self.refresh
         wanted = {name.upper(): declared[name.upper()] for name in columns}
         value, schema_id, record = F.col("msg_value"), F.col("_schema_id"), F.col("_record")
 
+        def look_up() -> dict:
+            try:
+                return layouts_by_id(refresh(), declared)
+            except (OSError, ValueError) as error:
+                logging.getLogger(__name__).warning("The registry cannot be read: %s", error)
+                return {}
+
         def field(name: str) -> Column:
             is_text = declared[name] == "string"
             return F.make_valid_utf8(record[name].cast("string")) if is_text else record[name]
@@ -90,12 +105,13 @@ class AvroTopic(Topic):
         reason = (
             F.when(value.isNull(), None)
             .when(schema_id.isNull(), "bad_header")
-            .when(~schema_id.isin(list(layouts)), "unknown_schema")
+            .when(record[READABLE].isNull(), "unknown_schema")
+            .when(~record[READABLE], "unreadable_schema")
             .when(~record[WHOLE], "bad_body")
         )
         return (
             records.withColumn("_schema_id", framing.schema_id(value))
-            .withColumn("_record", decode_avro(schema_id, framing.body(value), layouts, wanted))
+            .withColumn("_record", decode_avro(schema_id, framing.body(value), layouts, wanted, look_up))
             .select(
                 *records.columns,
                 utc_millis(F.col("msg_time")).alias("event_time"),
@@ -104,6 +120,3 @@ class AvroTopic(Topic):
                 reason.alias("reason"),
             )
         )
-
-    def may_hold(self, column: str, text: str) -> Column:
-        return F.contains("msg_value", F.lit(text.encode()))

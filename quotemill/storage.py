@@ -73,13 +73,16 @@ class SharedPath:
         if not self._fs.rename(draft._path, self._path):
             raise OSError(f"Could not create {self}")
 
-    def read_json(self) -> Any:
+    def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        return json.loads(self.read_text())
+
     def remembered(self, decide: Callable[[], Any]) -> Any:
         """The JSON value in this file, which ``decide`` supplies the first time only.
 

@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from quotemill import defaults
 from quotemill.functions.dates import date_matches
-from quotemill.schemas import POSITION, QUOTE, QUOTE_STORE
+from quotemill.schemas import POSITION, QUOTE, QUOTE_STORE, schema_of
 from quotemill.sinks.keyed import DELETED, KeyedSink, KeyedTable
+from quotemill.sinks.quarantine import Quarantine
 from quotemill.sources.logs import EARLIEST, Start
 from quotemill.sources.topics import Topic
 from quotemill.streaming.runtime import Stamp, StreamJob, stamped, start_screened_upserts
+from quotemill.workspace import materialize
 
 NO_ID = "no_id"
 
@@ -21,6 +24,7 @@ def start_ingest(
     *,
     date_pattern: str | None = defaults.INGEST_DATES,
     start: Start = EARLIEST,
+    group: str = defaults.INGEST_GROUP,
     deletes: bool = False,
     stamp: Stamp | None = None,
     every: str | None = None,
@@ -30,27 +34,60 @@ def start_ingest(
     With ``deletes``, a tombstone removes the id that its key spells; it has no date, so the pattern does
     not apply to it. Undecodable records, and wanted ones without an id, are quarantined as they came.
     """
+    changes = _changes(quotes, quotes.log.stream(start, folder, group), date_pattern, deletes)
+    return start_screened_upserts(stamped(changes, stamp), target, folder, every)
+
+
+def ingest_quarantine(quotes: Topic, folder: str) -> Quarantine:
+    """What the ingest with this ``folder`` has set aside."""
+    return Quarantine(quotes.log.spark, f"{folder}/quarantine", schema_of(quotes.log.schema, reason=StringType()))
+
+
+def recover_quarantined(
+    quarantine: Quarantine,
+    quotes: Topic,
+    target: KeyedTable,
+    *,
+    date_pattern: str | None = defaults.INGEST_DATES,
+    stamp: Stamp | None = None,
+) -> DataFrame:
+    """Feed the ingest's undecodable records back, as ``quotes`` decodes them now, and return the released ones.
+
+    The topic's log is not read. A record keeps its original position, so it never displaces a later revision. One
+    that decodes is released, whether or not its date matches, unless it matches and has no id. The ingest must be
+    stopped meanwhile. A recovery that was cut short can be run again, and one too many changes nothing.
+    """
+    with quarantine.review() as review:
+        undecodable = review.records.where(F.col("reason") != NO_ID).drop("reason")
+        changes = materialize(stamped(_changes(quotes, undecodable, date_pattern, deletes=False), stamp))
+        target.upsert(changes.where(F.col("fault").isNull()).drop("fault"))
+        faults = changes.where(F.col("fault").isNotNull()).select("fault.*")
+        review.keep(faults.unionByName(review.records.where(F.col("reason") == NO_ID)))
+        return review.release(undecodable.join(faults, list(POSITION), "anti").distinct())
+
+
+def start_company_directory(companies: DataFrame, folder: str, *, every: str | None = None) -> StreamJob:
+    """Keep the current record of every company id. Records without an id are quarantined."""
+    fault = F.when(F.col("companyid").isNull(), F.struct(*companies.columns, F.lit(NO_ID).alias("reason")))
+    rows = companies.withColumn("fault", fault).withColumnRenamed("event_time", "updated_at")
+    table = KeyedTable(rows.sparkSession, f"{folder}/output", rows.drop("fault").schema, ["companyid"])
+    return start_screened_upserts(rows, table, folder, every)
+
+
+def _changes(quotes: Topic, records: DataFrame, date_pattern: str | None, deletes: bool) -> DataFrame:
+    """What the wanted records do to the collection. Those that cannot be stored have a ``fault``."""
     evidence = quotes.log.schema.names
     tombstone, undecodable = F.col("tombstone"), F.col("reason").isNotNull()
     wanted = F.when(tombstone, deletes).otherwise(undecodable | date_matches(date_pattern))
-    records = quotes.decode(quotes.log.stream(start, folder)).where(wanted)
+    decoded = quotes.decode(records).where(wanted)
     if deletes and "msg_key" in evidence:
         deleted_id = F.try_validate_utf8(F.col("msg_key").cast("string"))
-        records = records.withColumn("stockid", F.when(tombstone, deleted_id).otherwise(F.col("stockid")))
+        decoded = decoded.withColumn("stockid", F.when(tombstone, deleted_id).otherwise(F.col("stockid")))
 
     reason = F.coalesce("reason", F.when(F.col("stockid").isNull(), NO_ID))
-    rows = records.select(
+    return decoded.select(
         *[F.col(field).alias(column) for field, column in zip(QUOTE, QUOTE_STORE.names, strict=True)],
         *POSITION,
         *([tombstone.alias(DELETED)] if deletes else []),
         F.when(reason.isNotNull(), F.struct(*evidence, reason.alias("reason"))).alias("fault"),
     )
-    return start_screened_upserts(stamped(rows, stamp), target, folder, every)
-
-
-def start_company_directory(companies: DataFrame, folder: str, *, every: str | None = None) -> StreamJob:
-    """Keep the current record of every company id. Records without an id are quarantined."""
-    fault = F.when(F.col("companyid").isNull(), F.struct(*companies.columns, F.lit(NO_ID).alias("reason")))
-    rows = companies.withColumn("fault", fault).withColumnRenamed("event_time", "updated_at")
-    table = KeyedTable(rows.sparkSession, f"{folder}/output", rows.drop("fault").schema, ["companyid"])
-    return start_screened_upserts(rows, table, folder, every)

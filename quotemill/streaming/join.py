@@ -1,5 +1,8 @@
 """The stream-to-stream join of one trading day's quotes to company records."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,11 +11,12 @@ from quotemill.operators.frequent import frequent_values
 from quotemill.operators.joins import Grid, grid_join, most_cells
 from quotemill.schemas import COMPANY_DETAILS, POSITION, QUOTE, QUOTE_WITH_COMPANY
 from quotemill.sources.logs import EARLIEST, Start
-from quotemill.sources.topics import Topic
+from quotemill.sources.topics import LandedTopic, Topic
 from quotemill.storage import SharedPath
-from quotemill.streaming.runtime import Stamp, StreamJob, stamped, start_screened
-
-MIN_LANES = 2
+from quotemill.streaming.landing import Feed, start_on_decoded
+from quotemill.streaming.monitor import start_appending
+from quotemill.streaming.runtime import Stamp, StreamJob, stamped
+from quotemill.workspace import small_table, task_count
 
 
 def start_quote_company_join(
@@ -22,45 +26,48 @@ def start_quote_company_join(
     *,
     day: str = defaults.JOIN_DAY,
     start: Start = EARLIEST,
-    min_lanes: int = MIN_LANES,
+    group: str = "join",
+    min_lanes: int | None = None,
+    hot_tickers: Sequence[str] = (),
     stamp: Stamp | None = None,
     every: str | None = None,
 ) -> StreamJob:
     """Emit each quote of ``day`` with each company record of its ticker, once both have arrived.
 
     Either side may come first by any distance, so there is no watermark: the state holds every company record and
-    that one day's quotes. Undecodable records of both topics are quarantined.
+    that one day's quotes. Raw topics are decoded once, and their undecodable records are quarantined.
 
     Spark keeps all state of a join key in one task, so tickers are split into lanes (see ``grid_join``). One that
-    is busy in either backlog gets lanes on that side in proportion to its share, and every ticker's quotes get at
-    least ``min_lanes``. Saved state depends on this choice, so it is made at the first start and kept in the folder.
+    is busy in either backlog gets lanes on that side in proportion to its share, and the quotes of ``hot_tickers``
+    reach every task. Any other ticker may turn busy later, so its quotes get ``min_lanes``. Each lane costs a copy
+    of the company records, so by default their number grows with the square root of the tasks. Saved state depends
+    on these choices, so they are made at the first start and kept in the folder.
     """
     if start.next_offsets is not None:
         raise ValueError("Offsets belong to one topic, so the join takes only earliest or latest")
-    quote_records = quotes.log.stream(start, f"{folder}/quotes")
-    company_records = companies.log.stream(start, f"{folder}/companies")
-    spark = quote_records.sparkSession
-    lanes = (SharedPath(spark, folder) / "lanes.json").remembered(
-        lambda: {"least": min_lanes, "busy": _busy_tickers(quotes, companies, day)}
-    )
-
-    joined = grid_join(
-        _with_ticker(_quotes_of(day, quotes, quote_records)).select(*QUOTE, *POSITION),
-        _with_ticker(companies.typed(company_records, COMPANY_DETAILS)).select(*COMPANY_DETAILS, "event_time"),
-        ["ticker"],
-        [Grid(*grid) for grid in lanes["busy"]],
-        min_left_lanes=lanes["least"],
-    )
-    pairs = stamped(joined.select(*QUOTE_WITH_COMPANY), stamp)
-    faults = quotes.undecodable(quote_records, "quotes").unionByName(
-        companies.undecodable(company_records, "companies"), allowMissingColumns=True
-    )
-    rows = pairs.unionByName(faults, allowMissingColumns=True)
-    return start_screened(rows, folder, pairs.columns, faults.drop("reason").columns, every)
-
-
-def _quotes_of(day: str, quotes: Topic, records: DataFrame, columns: tuple[str, ...] = QUOTE) -> DataFrame:
-    return quotes.typed(records.where(quotes.may_hold("date", day)), columns).where(F.col("date") == day)
+    spark, of_day = quotes.log.spark, F.col("date") == day
+    least = min_lanes or math.ceil(math.sqrt(2 * task_count(spark)))
+
+    def rows_of(topic: Topic, name: str) -> DataFrame:
+        # Decoding has applied the start already.
+        records = topic.log.stream(EARLIEST if isinstance(topic, LandedTopic) else start, f"{folder}/{name}")
+        return _with_ticker(topic.typed(records))
+
+    def start_join(quotes: Topic, companies: Topic) -> StreamJob:
+        lanes = (SharedPath(spark, folder) / "lanes.json").remembered(
+            lambda: {"least": least, "busy": _busy_tickers(quotes.read().where(of_day), companies.read(), hot_tickers)}
+        )
+        joined = grid_join(
+            rows_of(quotes, "quotes").where(of_day).select(*QUOTE, *POSITION),
+            rows_of(companies, "companies").select(*COMPANY_DETAILS, "event_time"),
+            ["ticker"],
+            [Grid(*grid) for grid in lanes["busy"]],
+            min_left_lanes=lanes["least"],
+        )
+        return start_appending(stamped(joined.select(*QUOTE_WITH_COMPANY), stamp), folder, every=every)
+
+    feeds = {"quotes": Feed(quotes, wanted=of_day), "companies": Feed(companies)}
+    return start_on_decoded(feeds, start_join, folder, start=start, group=group, every=every)
 
 
 def _with_ticker(rows: DataFrame) -> DataFrame:
@@ -71,15 +78,11 @@ def _with_ticker(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("ticker").isNotNull()).withColumn("ticker", F.coalesce("ticker", F.lit("")))
 
 
-def _busy_tickers(quotes: Topic, companies: Topic, day: str) -> list[Grid]:
-    """Measured in the backlogs. Until the day has begun, the other days' quotes stand in for it."""
-    backlog = quotes.log.read()
-    if backlog.where(quotes.may_hold("date", day)).isEmpty():
-        known_quotes = quotes.typed(backlog, ["ticker"])
-    else:
-        known_quotes = _quotes_of(day, quotes, backlog, ("ticker", "date"))
-    known_companies = companies.typed(companies.log.read(), ["ticker"])
-    left, right = _lanes_by_hash(known_quotes), _lanes_by_hash(known_companies)
+def _busy_tickers(quotes: DataFrame, companies: DataFrame, hot_tickers: Sequence[str]) -> list[Grid]:
+    spark, left, right = quotes.sparkSession, _lanes_by_hash(quotes), _lanes_by_hash(companies)
+    if hot_tickers:
+        named = small_table(spark, [(ticker,) for ticker in hot_tickers], "ticker STRING")
+        left |= dict(named.select(F.xxhash64("ticker"), F.lit(most_cells(spark))).collect())
     return [Grid(key, left.get(key, 1), right.get(key, 1)) for key in sorted(left | right)]
 
 

@@ -21,6 +21,7 @@ def start_monitor(
     *,
     date_pattern: str | None = defaults.MONITOR_DATES,
     start: Start = EARLIEST,
+    group: str = defaults.MONITOR_GROUP,
     stamp: Stamp | None = None,
     every: str | None = None,
 ) -> StreamJob:
@@ -28,17 +29,17 @@ def start_monitor(
 
     Revisions and repeats are all emitted. Undecodable records are quarantined with their bytes.
     """
-    records = quotes.decode(quotes.log.stream(start, folder), MONITORED).where(~F.col("tombstone"))
+    records = quotes.decode(quotes.log.stream(start, folder, group), MONITORED).where(~F.col("tombstone"))
     wanted = records.where(date_matches(date_pattern) | F.col("reason").isNotNull())
     columns = [*POSITION, *MONITORED, *(stamp or {})]
     return start_screened(stamped(wanted, stamp), folder, columns, quotes.log.schema.names, every)
 
 
 def start_decoding(
-    topic: AvroTopic, folder: str, *, start: Start = EARLIEST, every: str | None = None
+    topic: AvroTopic, folder: str, *, start: Start = EARLIEST, group: str = "decoding", every: str | None = None
 ) -> StreamJob:
     """Store every record of a raw topic as a typed row with its record time. Tombstones give no row."""
-    records = topic.decode(topic.log.stream(start, folder)).where(~F.col("tombstone"))
+    records = topic.decode(topic.log.stream(start, folder, group)).where(~F.col("tombstone"))
     columns = [*POSITION, "event_time", *topic.fields.names]
     return start_screened(records, folder, columns, topic.log.schema.names, every)
 

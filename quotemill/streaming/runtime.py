@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quotemill.sinks.keyed import KeyedSink, KeyedTable
+from quotemill.sinks.quarantine import Quarantine
 from quotemill.sinks.screened import ROW_COUNTS, ScreenedOutput
-from quotemill.sinks.versions import Versions
 from quotemill.workspace import SHUFFLE_PARTITIONS, cached, task_count
 
 logger = logging.getLogger(__name__)
@@ -28,6 +28,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _STARTING = threading.Lock()
+_WATCH_SECONDS = 5
 
 # Constant columns that a run adds to the rows it stores, so that they can be traced to that run.
 Stamp = Mapping[str, int | str]
@@ -35,18 +36,28 @@ Stamp = Mapping[str, int | str]
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A started query. ``result`` and ``set_aside`` read what it has committed so far."""
+    """A started query. ``result`` and ``set_aside`` read what it has committed so far.
+
+    ``feeders`` are running queries that it gets its input from.
+    """
 
     query: StreamingQuery
     result: Callable[[], DataFrame]
     set_aside: Callable[[], DataFrame] | None = None
+    feeders: Sequence[StreamingQuery] = ()
+
+    def stop(self) -> None:
+        for query in (*self.feeders, self.query):
+            query.stop()
 
     def wait(self) -> StreamJob:
-        """Block until the query ends, and raise its error if it failed."""
+        """Block until the query ends, and raise its error or a feeder's if one failed."""
         try:
-            self.query.awaitTermination()
+            while not self.query.awaitTermination(_WATCH_SECONDS):
+                for error in filter(None, (feeder.exception() for feeder in self.feeders)):
+                    raise error
         finally:
-            self.query.stop()
+            self.stop()
         if logger.isEnabledFor(logging.INFO):
             for progress in self.query.recentProgress:
                 counts = progress.observedMetrics.get(ROW_COUNTS, "")
@@ -96,17 +107,15 @@ def start_keyed(
 
 def start_screened_upserts(rows: DataFrame, target: KeyedSink, folder: str, every: str | None) -> StreamJob:
     """Upsert the ``rows`` whose struct ``fault`` is null, and append the faults to ``folder/quarantine``."""
-    quarantine = Versions(rows.sparkSession, f"{folder}/quarantine")
+    quarantine = Quarantine(rows.sparkSession, f"{folder}/quarantine", rows.schema["fault"].dataType)
 
     def store(batch: DataFrame, number: int) -> None:
         with cached(batch):
             target.upsert(batch.where(F.col("fault").isNull()).drop("fault"))
-            faults = batch.where(F.col("fault").isNotNull()).select("fault.*")
-            if not faults.isEmpty():
-                quarantine.write_once(number, faults)
+            quarantine.add(number, batch.where(F.col("fault").isNotNull()).select("fault.*"))
 
     query = start_batches(rows, store, folder, every)
-    return StreamJob(query, target.read, lambda: quarantine.read_all(rows.schema["fault"].dataType))
+    return StreamJob(query, target.read, quarantine.read)
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quotemill import schemas
@@ -25,6 +26,12 @@ def send(topic: Topic, *records: dict) -> None:
     markets.deliver(Path(topic.log.path), list(records), topic.log.schema)
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait twice, as the first wait may end with a trigger that began before the last records were sent."""
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def lose_last_commit(job_folder: Path) -> None:
     """Leave the checkpoint as a crash would that came after a batch's output and before its commit."""
     commits = job_folder / "checkpoint" / "commits"

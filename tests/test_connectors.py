@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from quotemill import schemas
 from quotemill.cli import addresses
-from quotemill.sources.logs import LATEST, KafkaLog, Start
+from quotemill.sources.logs import BATCH_RECORDS_PER_TASK, LATEST, KafkaLog, Start, job_offsets
 from quotemill.workspace import task_count
 from tests import markets
 from tests.comparison import assert_same_rows
@@ -63,6 +63,23 @@ def test_start_positions_are_passed_to_kafka(spark, connector, broker_rows):
     assert json.loads(asked["startingOffsets"]) == {"quotes": {"0": 7}}
 
 
+def test_kafka_batches_are_bounded_and_each_job_has_its_own_group(spark, connector, broker_rows, tmp_path):
+    asked = connector(DataStreamReader, "load", lambda _: broker_rows)
+    KafkaLog(spark, BROKERS, "quotes").stream(job_folder=str(tmp_path), group="monitor")
+    assert asked["groupIdPrefix"] == "quotemill-monitor"
+    assert asked["maxOffsetsPerTrigger"] == BATCH_RECORDS_PER_TASK * task_count(spark)
+
+
+def test_a_kafka_job_stands_where_its_last_committed_batch_ended(spark, tmp_path):
+    # A made-up checkpoint, in which batch 11 is planned and not yet committed.
+    files = {f"checkpoint/offsets/{batch}": f'v1\n{{}}\n{{"quotes":{{"3":{100 * batch}}}}}' for batch in (9, 10, 11)}
+    files |= {"checkpoint/commits/9": "", "checkpoint/commits/10": "", "group.json": '"ingest"'}
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    assert_same_rows(job_offsets(KafkaLog(spark, BROKERS, "quotes"), str(tmp_path)), [("ingest", 3, 1000)])
+
+
 def test_a_mongo_address_names_database_and_collection(spark, connector):
     asked = connector(DataFrameReader, "load", lambda _: None)
     addresses.read_legacy_collection(spark, MONGO)
