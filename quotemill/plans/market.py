@@ -53,21 +53,28 @@ def stream_candles_with_late_cutoff(spark: SparkSession, data_dir: str) -> DataF
 
     Records that come later are set aside, and the newest hours stay open and are not yet in the result.
     """
-    job = start_final_candles(Tables(spark, data_dir).quote_feed.stream(), new_folder(spark, "candles"))
+    job = start_final_candles(Tables(spark, data_dir).quote_feed, new_folder(spark, "candles"))
     return job.wait().result()
 
 
 STREAM_CANDLES_WITH_LATE_CUTOFF_SQL = f"""
-    WITH timed AS (
-        SELECT *, date_trunc('hour', event_time) + INTERVAL 2 HOURS AS closes_at,
-               max(event_time) OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS clock
+    WITH priced AS (
+        SELECT *, date_trunc('hour', event_time) + INTERVAL 2 HOURS AS closes_at
         FROM quote_feed WHERE ticker IS NOT NULL AND {sql.HAS_CLOSE}
-    ), active AS (
-        SELECT max(clock) AS final FROM timed GROUP BY msg_partition
-        QUALIFY final >= max(final) OVER () - INTERVAL 7 DAYS
+    ), steps AS (
+        SELECT *, nullif(lag(event_time) OVER (PARTITION BY msg_partition ORDER BY msg_offset), event_time) AS before
+        FROM (SELECT DISTINCT msg_partition, msg_offset, event_time FROM priced)
+    ), clocks AS (
+        SELECT *, max(event_time) FILTER (event_time <= before + INTERVAL 30 DAYS)
+                  OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS clock
+        FROM steps
+    ), ends AS (
+        SELECT max(clock) AS final, arg_max(event_time, msg_offset) AS last FROM clocks GROUP BY msg_partition
     )
-    SELECT {_CANDLE} FROM timed
-    WHERE clock < closes_at AND closes_at <= (SELECT min(final) FROM active) GROUP BY ALL
+    SELECT {_CANDLE} FROM priced JOIN clocks USING (msg_partition, msg_offset, event_time)
+    WHERE (clock >= closes_at OR event_time > greatest(clock, before) + INTERVAL 30 DAYS) IS NOT TRUE
+      AND closes_at <= (SELECT min(coalesce(final, last)) FROM ends HAVING count(final) > 0)
+    GROUP BY ALL
 """
 
 

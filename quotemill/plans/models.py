@@ -120,7 +120,7 @@ def stream_online_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The errors are therefore held-out errors. No past quote is kept.
     """
-    job = start_online_regression(Tables(spark, data_dir).quote_feed.stream(), new_folder(spark, "online"))
+    job = start_online_regression(Tables(spark, data_dir).quote_feed, new_folder(spark, "online"))
     return job.wait().result()
 
 

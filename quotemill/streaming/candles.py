@@ -26,12 +26,13 @@ def timed_closes(quotes: DataFrame) -> DataFrame:
     return priced.select(*POSITION, "event_time", "ticker", "close")
 
 
-def as_partial_candles(closes: DataFrame) -> DataFrame:
+def as_partial_candles(closes: DataFrame, copies: str | None = None) -> DataFrame:
+    """A candle per row. ``copies`` names a column that says how many equal records the row stands for."""
     close_in_turn = F.struct(*TIME_ORDER, "close")
     return closes.select(
         "ticker",
         hour_start(F.col("event_time")).alias("hour_start"),
-        F.lit(1).cast("long").alias("updates"),
+        (F.col(copies) if copies else F.lit(1)).cast("long").alias("updates"),
         close_in_turn.alias("first"),
         F.col("close").alias("min_close"),
         F.col("close").alias("max_close"),

@@ -1,120 +1,160 @@
 """Hourly candles that are emitted once and for good, with bounded state.
 
-Each partition has a clock: the greatest record time that it has delivered so far. A record is late if its
+Each partition has a clock: the greatest record time that it has delivered so far. A record moves the clock only if
+the one before it makes its time plausible, so a single wrong time moves nothing. A record is late if its
 partition's clock is a waiting time past the end of the record's hour, or if that hour is closed. An hour closes
-when every active partition's clock is that far past it. Only the clocks and the open hours' candles are state.
+when every partition that is not silent is that far past it. Only the clocks and the open hours' candles are state.
 
-Spark's watermark is not used. It drops late records without a trace, and it moves only between batches, so a
-replay of the backlog would give other candles than the live run gave. As with a watermark, record times are
-trusted: one from the far future closes every hour before it.
+Spark's watermark is not used. It drops late records without a trace, and it moves only between batches, so the
+candles would depend on how a backlog is cut.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from quotemill.functions.dates import epoch_micros, hour_start
-from quotemill.operators.ordered import ordered_scan, running_max
+from quotemill.operators.ordered import ordered_scan, previous, running_max
+from quotemill.schemas import schema_of
 from quotemill.sinks.versions import Versions
-from quotemill.sources.logs import MAX_PARTITIONS, per_partition
+from quotemill.sources.logs import by_partition, per_partition
+from quotemill.sources.topics import Topic
 from quotemill.storage import SharedPath
+from quotemill.streaming.backlog import Turn, start_in_order
 from quotemill.streaming.candles import as_partial_candles, finished, merged, timed_closes
-from quotemill.streaming.runtime import StreamJob, start_batches
-from quotemill.workspace import cached, collect_at_most
+from quotemill.streaming.landing import Feed, start_on_decoded
+from quotemill.streaming.runtime import StreamJob
+from quotemill.workspace import cached
 
 WAIT = timedelta(hours=1)
-IDLE_AFTER = timedelta(days=7)
+IDLE_AFTER = timedelta(days=1)
+MAX_LEAP = timedelta(days=30)
+LATE, TOO_FAR_AHEAD = "late", "too_far_ahead"
+
+_SEQUENCE = ("msg_partition", "is_behind")
 
 
 def start_final_candles(
-    quotes: DataFrame,
+    quotes: Topic,
     folder: str,
     *,
     wait: timedelta = WAIT,
     idle_after: timedelta = IDLE_AFTER,
+    max_leap: timedelta = MAX_LEAP,
+    now: Callable[[], float] = time.time,
     every: str | None = None,
 ) -> StreamJob:
     """Append each candle ``wait`` after its hour has ended, and set aside the records that come later.
 
-    A partition whose clock is more than ``idle_after`` behind the newest no longer holds hours open.
+    A record more than ``max_leap`` ahead of both its partition's clock and the record before it is set aside too. A
+    partition with unread backlog holds hours open; one that has sent nothing for ``idle_after`` of real time does not.
     """
-    spark, closes = quotes.sparkSession, timed_closes(quotes)
+    spark, closes = quotes.log.spark, timed_closes(quotes.stream())
     partial_form = as_partial_candles(closes)
     output = Versions(spark, f"{folder}/output")
     state = Versions(spark, f"{folder}/state", keep=3)
 
-    def advance(batch: DataFrame, number: int) -> None:
-        if state.has(number):
+    def advance(turn: Turn) -> None:
+        if state.has(turn.number):
             return
         saved = state.latest()
         before = _Clocks.load(saved.path) if saved else _Clocks()
-        after = before.advanced_by(batch, wait, idle_after)
-
-        judged = before.mark_late(batch, wait)
-        still_open = state.read_latest(partial_form.schema)
-        candles = merged(still_open.unionByName(as_partial_candles(judged.where("NOT is_late"))))
-        is_closed = _hour_end(F.col("hour_start")) <= after.closing_time()
-
+        with (
+            cached(turn.records.groupBy(*turn.records.columns).agg(F.count("*").alias("copies"))) as distinct,
+            cached(before.with_time_before(distinct)) as stepped,
+            cached(before.judge(stepped, wait, max_leap)) as judged,
+        ):
+            after = before.advanced_by(judged, now()).closing(turn.unfinished, wait, now() - idle_after.total_seconds())
+            store(turn.number, judged, after)
+
+    def store(number: int, judged: DataFrame, clocks: _Clocks) -> None:
+        arrived = as_partial_candles(judged.where("reason IS NULL"), "copies")
+        rejected = judged.where("reason IS NOT NULL").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        is_closed = F.coalesce(_hour_end(F.col("hour_start")) <= clocks.closing_time(), F.lit(False))
         # The state is saved last, so a batch that runs again starts from the same state as before.
-        with cached(judged), cached(candles):
+        with cached(merged(state.read_latest(partial_form.schema).unionByName(arrived))) as candles:
             if not output.has(number):
                 with output.publishing(number) as path:
                     finished(candles.where(is_closed)).write.parquet(f"{path}/rows")
-                    judged.where("is_late").drop("is_late").write.parquet(f"{path}/late")
+                    rejected.select(*closes.columns, "reason").write.parquet(f"{path}/late")
             with state.publishing(number) as path:
                 candles.where(~is_closed).write.parquet(f"{path}/rows")
-                after.save(path)
+                clocks.save(path)
+
+    def start(quotes: Topic) -> StreamJob:
+        return StreamJob(
+            start_in_order(quotes, timed_closes, advance, folder, every),
+            result=lambda: output.read_all(finished(partial_form).schema),
+            set_aside=lambda: output.read_all(schema_of(closes.schema, reason=StringType()), "late"),
+        )
+
+    return start_on_decoded({"quotes": Feed(quotes)}, start, folder, group="final-candles", every=every)
 
-    return StreamJob(
-        start_batches(closes, advance, folder, every),
-        result=lambda: output.read_all(finished(partial_form).schema),
-        set_aside=lambda: output.read_all(closes.schema, "late"),
-    )
+
+class _Clock(NamedTuple):
+    """A partition's ``time``, if any is plausible yet, that of its ``last`` record, and when it was ``heard``."""
+
+    time: int | None
+    last: int
+    heard: float
 
 
 @dataclass(frozen=True)
 class _Clocks:
-    """In microseconds: each partition's clock, and the time up to which hours are closed."""
+    """Each partition's clock, and the time up to which hours are closed. Record times are in microseconds."""
 
-    by_partition: dict[int, int] = field(default_factory=dict)
+    clocks: dict[int, _Clock] = field(default_factory=dict)
     closed_until: int | None = None
 
     @classmethod
     def load(cls, folder: SharedPath) -> _Clocks:
         saved = (folder / "clocks.json").read_json()
-        return cls(dict(saved["by_partition"]), saved["closed_until"])
+        return cls({partition: _Clock(*clock) for partition, clock in saved["clocks"]}, saved["closed_until"])
 
     def save(self, folder: SharedPath) -> None:
-        saved = {"by_partition": list(self.by_partition.items()), "closed_until": self.closed_until}
-        (folder / "clocks.json").write_json(saved)
+        (folder / "clocks.json").write_json({"clocks": list(self.clocks.items()), "closed_until": self.closed_until})
 
     def closing_time(self) -> Column:
         return F.lit(self.closed_until).cast("long")
 
-    def advanced_by(self, batch: DataFrame, wait: timedelta, idle_after: timedelta) -> _Clocks:
-        newest = batch.groupBy("msg_partition").agg(epoch_micros(F.max("event_time")))
-        clocks = dict(self.by_partition)
-        for partition, time in collect_at_most(newest, MAX_PARTITIONS, "partitions"):
-            clocks[partition] = max(time, clocks.get(partition, time))
-        if not clocks:
-            return self
-        active_from = max(clocks.values()) - _micros(idle_after)
-        due = min(clock for clock in clocks.values() if clock >= active_from) - _micros(wait)
-        return _Clocks(clocks, due if self.closed_until is None else max(due, self.closed_until))
-
-    def mark_late(self, batch: DataFrame, wait: timedelta) -> DataFrame:
-        """Add ``is_late``, judging each record by its partition's clock at the moment of its own arrival."""
-        # Copies of a record share an offset, so their input partition is what can cut them apart.
-        records = batch.withColumn("_copy", F.spark_partition_id())
-        newest = {"_newest": running_max(F.col("event_time"))}
-        scanned = ordered_scan(records, ["msg_partition"], ["msg_offset", "_copy"], newest)
-        clock = F.greatest(epoch_micros(F.col("_newest")), per_partition(self.by_partition))
+    def with_time_before(self, records: DataFrame) -> DataFrame:
+        """Add each record's ``time``, and that of the one ``before``, unless it is the same: a repeat is no proof."""
+        timed = records.withColumn("time", epoch_micros(F.col("event_time")))
+        scanned = ordered_scan(timed, _SEQUENCE, ["msg_offset"], {"before": previous(F.col("time"))})
+        last = per_partition({partition: clock.last for partition, clock in self.clocks.items()})
+        return scanned.withColumn("before", F.nullif(F.coalesce("before", last), F.col("time")))
+
+    def judge(self, records: DataFrame, wait: timedelta, max_leap: timedelta) -> DataFrame:
+        """Add the partition's ``clock`` at each record's own arrival, and any ``reason`` to set the record aside."""
+        own, before, clock, leap = F.col("time"), F.col("before"), F.col("clock"), _micros(max_leap)
+        plausible = F.when(~F.col("is_behind") & (own <= before + leap), own)
+        scanned = ordered_scan(records, _SEQUENCE, ["msg_offset"], {"clock": running_max(plausible)})
+        saved = per_partition({partition: known.time for partition, known in self.clocks.items()})
         is_late = _hour_end(hour_start(F.col("event_time"))) <= F.greatest(clock - _micros(wait), self.closing_time())
-        return scanned.select(*batch.columns, is_late.alias("is_late"))
+        reason = F.when(own > F.greatest(clock, before) + leap, TOO_FAR_AHEAD).when(is_late, LATE)
+        return scanned.withColumn("clock", F.greatest(clock, saved)).withColumn("reason", reason)
+
+    def advanced_by(self, judged: DataFrame, heard: float) -> _Clocks:
+        ends = by_partition(judged.where("NOT is_behind"), F.struct(F.max("clock"), F.max_by("time", "msg_offset")))
+        moved = {partition: _Clock(*end, heard) for partition, end in ends.items()}
+        return _Clocks(self.clocks | moved, self.closed_until)
+
+    def closing(self, unfinished: Collection[int], wait: timedelta, silent_before: float) -> _Clocks:
+        """Close what is due. A time that is not known to be plausible can hold an hour open, but cannot close one."""
+        active = {p: clock for p, clock in self.clocks.items() if p in unfinished or clock.heard >= silent_before}
+        trusted = {partition for partition, clock in active.items() if clock.time is not None}
+        if not trusted or not trusted.issuperset(unfinished):
+            return self
+        due = min(clock.last if clock.time is None else clock.time for clock in active.values()) - _micros(wait)
+        return _Clocks(self.clocks, due if self.closed_until is None else max(due, self.closed_until))
 
 
 def _hour_end(start: Column) -> Column:

@@ -2,7 +2,8 @@
 
 The model is the one-feature elastic net on the best of open, high and low. It depends on past quotes only
 through twelve sums, which are the job's whole state. Running sums in arrival order give every quote the
-exact model of all quotes before it, so the work is parallel and does not depend on where batches are cut.
+exact model of all quotes before it, so the work is parallel. A record waits until no unread one of the backlog
+can come before it, so predictions do not depend on how the backlog is cut into batches.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from quotemill.functions.prices import is_finite
 from quotemill.ml.elastic_net import DEFAULT_NET, ElasticNet
@@ -19,40 +20,55 @@ from quotemill.ml.grouped import PRICE_TIE
 from quotemill.ml.inputs import LABEL, PRICE_FEATURES
 from quotemill.ml.relations import relation_of, strongest
 from quotemill.operators.ordered import ordered_scan, sum_before
-from quotemill.schemas import ARRIVAL_ORDER, POSITION, PRICES
+from quotemill.schemas import ARRIVAL_ORDER, POSITION, PRICES, schema_of
 from quotemill.sinks.versions import Versions
-from quotemill.streaming.runtime import StreamJob, start_batches
+from quotemill.sources.topics import Topic
+from quotemill.streaming.backlog import Turn, start_in_order
+from quotemill.streaming.landing import Feed, start_on_decoded
+from quotemill.streaming.runtime import StreamJob
 from quotemill.workspace import cached
 
 _PREDICTIONS = (
     "msg_partition BIGINT, msg_offset BIGINT, stockid STRING, close DOUBLE, "
     "prediction DOUBLE, feature STRING, learned_rows BIGINT"
 )
+ALREADY_PASSED = "already_passed"
 
 
 def start_online_regression(
-    quotes: DataFrame, folder: str, *, net: ElasticNet = DEFAULT_NET, every: str | None = None
+    quotes: Topic, folder: str, *, net: ElasticNet = DEFAULT_NET, every: str | None = None
 ) -> StreamJob:
-    """Append a prediction for each record with a finite open, high and low. Copies in a batch count once.
+    """Append a prediction for each record with a finite open, high and low. Copies count once.
 
     A record is learned from if its close is finite too. ``learned_rows`` says how many records the
-    prediction rests on; with none, it is null.
+    prediction rests on; with none, it is null. A record that comes after its partition has passed its offset, as
+    one delivered again does, is set aside: the model may have learned its close.
     """
-    records = quotes.where(is_finite(*PRICE_FEATURES)).select(*POSITION, "stockid", *PRICES)
-    output = Versions(quotes.sparkSession, f"{folder}/output")
+    output = Versions(quotes.log.spark, f"{folder}/output")
 
-    def learn(batch: DataFrame, number: int) -> None:
-        if output.has(number):
+    def usable(rows: DataFrame) -> DataFrame:
+        return rows.where(is_finite(*PRICE_FEATURES)).select(*POSITION, "stockid", *PRICES)
+
+    def learn(turn: Turn) -> None:
+        if output.has(turn.number):
             return
         last = output.latest()
         known = _Knowledge(**(last.path / "sums.json").read_json()) if last else _Knowledge()
-        with cached(batch.distinct()) as arrived, output.publishing(number) as path:
+        passed = turn.records.where("is_behind").drop("is_behind").withColumn("reason", F.lit(ALREADY_PASSED))
+        with cached(turn.records.where("NOT is_behind").distinct()) as arrived, output.publishing(turn.number) as path:
             known = known.anchored_in(arrived)
             known.predict_in_turn(arrived, net).write.parquet(f"{path}/rows")
+            passed.write.parquet(f"{path}/passed")
             (path / "sums.json").write_json(asdict(known.including(arrived)))
 
-    query = start_batches(records, learn, folder, every)
-    return StreamJob(query, lambda: output.read_all(StructType.fromDDL(_PREDICTIONS)))
+    def start(quotes: Topic) -> StreamJob:
+        return StreamJob(
+            start_in_order(quotes, usable, learn, folder, every, across_partitions=True),
+            result=lambda: output.read_all(StructType.fromDDL(_PREDICTIONS)),
+            set_aside=lambda: output.read_all(schema_of(usable(quotes.read()).schema, reason=StringType()), "passed"),
+        )
+
+    return start_on_decoded({"quotes": Feed(quotes)}, start, folder, group="online-regression", every=every)
 
 
 @dataclass(frozen=True)

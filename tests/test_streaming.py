@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StringType
 
 from quotemill import schemas
 from quotemill.sinks.keyed import KeyedTable, quote_table
@@ -24,7 +25,7 @@ from quotemill.streaming.runtime import STATE_SETTINGS
 from quotemill.streaming.summaries import start_daily_totals
 from tests.comparison import assert_same_rows
 from tests.markets import COMPANY, NOON, company, quote, raw
-from tests.streams import lose_last_commit, raw_topic, send, typed_topic
+from tests.streams import catch_up, lose_last_commit, raw_topic, send, typed_topic
 
 # A made-up value that is not a framed record.
 GARBAGE = b"\x07garbage"
@@ -77,8 +78,7 @@ def test_a_job_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(s
     try:
         for count in (1, 2):
             send(quotes, quote(count))
-            job.query.processAllAvailable()
-            job.query.processAllAvailable()
+            catch_up(job.query)
             assert job.result().count() == count
     finally:
         job.query.stop()
@@ -129,6 +129,45 @@ def test_the_join_spreads_a_busy_ticker_and_keeps_its_lanes(spark, quotes, compa
     assert SharedPath(spark, f"{folder}/lanes.json").read_json()["least"] == 3
 
 
+@pytest.mark.parametrize(("tasks", "hot_tickers", "least_spread"), [(8, (), 3), (40, (), 7), (8, ("AAAA",), 7)])
+def test_a_ticker_that_turns_busy_later_spreads_with_the_tasks(
+    quotes, companies, folder, setting, tasks, hot_tickers, least_spread
+):
+    setting("spark.sql.shuffle.partitions", str(tasks))
+    send(companies, company(0))
+    start_quote_company_join(quotes, companies, folder, hot_tickers=hot_tickers).wait()
+    send(quotes, *[quote(offset) for offset in range(600)])
+    pairs = start_quote_company_join(quotes, companies, folder).wait().result()
+    sizes = [row["count"] for row in pairs.groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 600 and len(sizes) >= least_spread
+
+
+def test_a_stamp_tells_which_run_stored_a_row(spark, quotes, companies, tmp_path):
+    target = quote_table(spark, str(tmp_path / "table"), schemas.schema_of(run=StringType()))
+    send(companies, company(0))
+    for run, records in {"first": [quote(1, "a"), quote(2, "b")], "second": [quote(3, "b")]}.items():
+        send(quotes, *records)
+        stored = start_ingest(quotes, target, tmp_path / "ingest", date_pattern=None, stamp={"run": run}).wait()
+        pairs = start_quote_company_join(quotes, companies, tmp_path / "join", stamp={"run": run}).wait()
+    assert_same_rows(stored.result().select("_id", "run"), [("a", "first"), ("b", "second")])
+    assert_same_rows(pairs.result().select("stockid", "run"), [("a", "first"), ("b", "first"), ("b", "second")])
+
+
+def test_a_running_join_follows_raw_topics_and_decodes_each_once(spark, raw_quotes, folder, tmp_path, capsys):
+    raw_companies = raw_topic(spark, tmp_path / "raw-companies", schemas.COMPANY_FIELDS)
+    job = start_quote_company_join(raw_quotes, raw_companies, folder, every="100 milliseconds")
+    try:
+        send(raw_quotes, raw(quote(0)))
+        send(raw_companies, raw(company(0), COMPANY))
+        for query in (*job.feeders, job.query):
+            catch_up(query)
+            query.explain()
+        assert_same_rows(job.result().select("stockid", "name"), [("a", "Alpha")])
+        assert capsys.readouterr().out.count("ArrowEvalPython") == 2
+    finally:
+        job.stop()
+
+
 @pytest.mark.parametrize("turns", ["qcqc", "cqcq"])
 def test_the_join_resumes_whichever_side_is_silent(raw_quotes, companies, folder, turns):
     for offset, side in enumerate(turns):
@@ -190,9 +229,9 @@ def test_final_candles_are_emitted_once_and_late_records_are_set_aside(spark, qu
     def at(offset, minutes, close, partition=0):
         return quote(offset, close=close, event_time=NOON + timedelta(minutes=minutes), msg_partition=partition)
 
-    def after(*records):
+    def after(*records, real_hour=0):
         send(quotes, *records)
-        job = start_final_candles(quotes.stream(), folder, idle_after=timedelta(hours=5)).wait()
+        job = start_final_candles(quotes, folder, idle_after=timedelta(hours=5), now=lambda: 3600 * real_hour).wait()
         emitted = job.result().collect()
         candles = {row.hour_start.hour: (row.updates, row.first_close, row.last_close) for row in emitted}
         assert len(candles) == len(emitted)
@@ -202,18 +241,18 @@ def test_final_candles_are_emitted_once_and_late_records_are_set_aside(spark, qu
     assert after(at(1, 10, 1.0), at(2, 130, 2.0), at(3, 20, 3.0), at(1, 30, 4.0, partition=1)) == ({}, [3])
     assert after(at(4, 5, 5.0, partition=1), at(5, 120, 6.0, partition=1)) == ({12: (3, 5.0, 4.0)}, [3])
     lose_last_commit(folder)
-    # A new partition cannot reopen noon, and partitions that fall idle stop holding hours open.
-    closed = {12: (3, 5.0, 4.0), 14: (2, 6.0, 2.0)}
-    assert after(at(6, 15, 7.0, partition=2), at(7, 600, 8.0)) == (closed, [3, 6])
+    # A new partition cannot reopen noon, and partitions that fall silent stop holding hours open.
+    assert after(at(6, 15, 7.0, partition=2), at(7, 600, 8.0)) == ({12: (3, 5.0, 4.0)}, [3, 6])
+    assert after(at(8, 610, 9.0), real_hour=6) == ({12: (3, 5.0, 4.0), 14: (2, 6.0, 2.0)}, [3, 6])
     open_candles = spark.read.parquet(f"{Versions(spark, f'{folder}/state').latest().path}/rows")
     assert [row.hour_start.hour for row in open_candles.collect()] == [22]
 
 
 def test_a_longer_wait_after_a_restart_does_not_reopen_an_hour(quotes, folder):
     send(quotes, quote(1), quote(2, event_time=NOON + timedelta(hours=3)))
-    start_final_candles(quotes.stream(), folder).wait()
+    start_final_candles(quotes, folder).wait()
     send(quotes, quote(3))
-    job = start_final_candles(quotes.stream(), folder, wait=timedelta(days=1)).wait()
+    job = start_final_candles(quotes, folder, wait=timedelta(days=1)).wait()
     assert_same_rows(job.result().select("hour_start", "updates"), [(NOON, 1)])
     assert_same_rows(job.set_aside().select("msg_offset"), [(3,)])
 
@@ -221,7 +260,7 @@ def test_a_longer_wait_after_a_restart_does_not_reopen_an_hour(quotes, folder):
 def test_online_predictions_never_see_their_own_close_and_improve(quotes, folder):
     rising = [quote(turn, close=2.0 * turn + 1, high=float(turn)) for turn in range(1, 200)]
     send(quotes, *rising, quote(200, close=1e6, high=200.0))
-    predicted = start_online_regression(quotes.stream(), folder).wait().result().orderBy("msg_offset").collect()
+    predicted = start_online_regression(quotes, folder).wait().result().orderBy("msg_offset").collect()
     assert [(row.learned_rows, row.prediction) for row in predicted[:2]] == [(0, None), (1, 3.0)]
     assert predicted[-1].feature == "high"
     assert predicted[-1].prediction == pytest.approx(401, rel=0.01)
