@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from quotemill import defaults, plans
 from quotemill.cli import commands
 from quotemill.session import session_builder
-from quotemill.streaming.join import MIN_LANES
 
 
 def _required(text: str) -> dict:
@@ -24,6 +23,11 @@ def _dates(default: str, what: str = "quotes") -> dict:
     return option | {"type": lambda pattern: None if pattern == "all" else pattern}
 
 
+def _reading(group: str) -> dict:
+    start = {"choices": ["earliest", "latest"], "default": "earliest"}
+    return {"--start": start, "--group": _optional(group, "the job's consumer group"), **_EVERY}
+
+
 _A_TOPIC = "kafka://BROKERS/TOPIC or a Parquet path"
 _A_COLLECTION = "mongodb://HOST/DATABASE.COLLECTION or a path"
 _A_TABLE = "a keyed table's folder"
@@ -37,7 +41,6 @@ _SINK = {"--target": _required(_A_COLLECTION), **_INITIAL}
 _TABLE = {"--target": _required(_A_TABLE), **_INITIAL}
 _FOLDER = {"--output": _required("the job's folder; a streaming job resumes from it")}
 _EVERY = {"--every": {"help": "keep running with this trigger interval, such as '10 seconds'"}}
-_START = {"--start": {"choices": ["earliest", "latest"], "default": "earliest"}, **_EVERY}
 _RESULT = {"--output": {"help": "folder to store the result in"}}
 _MODEL = {
     "--features": _optional(defaults.FEATURE_COUNT, "number of features to keep"),
@@ -46,22 +49,35 @@ _MODEL = {
 }
 
 _OPTIONS = {
-    commands.monitor: {**_QUOTES, **_FOLDER, "--dates": _dates(defaults.MONITOR_DATES), **_START},
+    commands.monitor: {
+        **_QUOTES,
+        **_FOLDER,
+        "--dates": _dates(defaults.MONITOR_DATES),
+        **_reading(defaults.MONITOR_GROUP),
+    },
     commands.ingest: {
         **_QUOTES,
         **_SINK,
         **_FOLDER,
         "--dates": _dates(defaults.INGEST_DATES),
         "--deletes": {"action": "store_true", "help": "let tombstones delete their key"},
-        **_START,
+        **_reading(defaults.INGEST_GROUP),
+    },
+    commands.recover: {
+        **_QUOTES,
+        "--target": _required(_A_TABLE),
+        "--output": _required("the ingest's folder"),
+        "--dates": _dates(defaults.INGEST_DATES),
     },
+    commands.lag: {**_QUOTES, "--jobs": {"nargs": "+", **_required("the jobs' folders")}},
     commands.join: {
         **_QUOTES,
         "--companies": _required(_A_TOPIC),
         **_FOLDER,
         "--day": _optional(defaults.JOIN_DAY, "the trading day to join"),
-        "--min-lanes": _optional(MIN_LANES, "ways to split a ticker that is not busy in the backlog"),
-        **_START,
+        "--min-lanes": {"type": int, "help": "ways to split every ticker (default: by the number of tasks)"},
+        "--hot-tickers": {"nargs": "+", "default": (), "help": "tickers to split among all tasks"},
+        **_reading("join"),
     },
     commands.stream: {
         "job": {"choices": list(commands.STREAM_JOBS), "metavar": "JOB", "help": "%(choices)s"},

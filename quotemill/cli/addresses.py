@@ -5,6 +5,7 @@ A topic is ``kafka://broker:9092,broker:9093/name?option=value`` or a Parquet pa
 URL or a Parquet path.
 """
 
+from functools import partial
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from quotemill import schemas
 from quotemill.sinks.keyed import KeyedSink, KeyedTable, MongoSink, quote_table
 from quotemill.sources.collections import MongoCollection, parse_legacy
 from quotemill.sources.logs import FileLog, KafkaLog
-from quotemill.sources.registry import registry_from_table, registry_from_url
+from quotemill.sources.registry import registry_from_parquet, registry_from_table, registry_from_url
 from quotemill.sources.topics import AvroTopic, Topic, TypedTopic
 
 
@@ -30,8 +31,10 @@ def open_topic(spark: SparkSession, address: str, fields: StructType, registry:
     name = parts.path.strip("/") if parts.scheme == "kafka" else None
     log = KafkaLog(spark, parts.netloc, name, options=dict(parse_qsl(parts.query))) if name else FileLog(spark, address)
     if urlsplit(registry).scheme in ("http", "https"):
-        return AvroTopic(log, fields, registry_from_url(registry, [f"{name}-value"] if name else []))
-    return AvroTopic(log, fields, registry_from_table(spark.read.schema(schemas.WRITER_SCHEMAS).parquet(registry)))
+        fetch = partial(registry_from_url, registry, [f"{name}-value"] if name else [])
+        return AvroTopic(log, fields, fetch(), fetch)
+    exported = registry_from_table(spark.read.schema(schemas.WRITER_SCHEMAS).parquet(registry))
+    return AvroTopic(log, fields, exported, partial(registry_from_parquet, registry))
 
 
 def read_keyed_collection(spark: SparkSession, address: str) -> DataFrame:

@@ -2,23 +2,29 @@
 
 import logging
 from argparse import Namespace
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import plans
 from quotemill.batch import loading
+from quotemill.batch.quality import quarantine_undecodable
+from quotemill.batch.topic_health import reader_lag
 from quotemill.cli import addresses
 from quotemill.ml import jobs
 from quotemill.schemas import COMPANY_FIELDS, LEGACY_DOCS, QUOTE_FIELDS
 from quotemill.sinks.files import write_table
 from quotemill.sinks.keyed import KeyedTable
+from quotemill.sinks.versions import Versions
 from quotemill.sources import collections
-from quotemill.sources.logs import Start
-from quotemill.sources.topics import Topic
+from quotemill.sources.logs import Start, job_offsets, saved_offsets
+from quotemill.sources.topics import AvroTopic, Topic
 from quotemill.sources.views import register_views
 from quotemill.streaming import candles, enrichment, final_candles, models, online, repeats, summaries
-from quotemill.streaming.ingest import start_company_directory, start_ingest
+from quotemill.streaming.ingest import ingest_quarantine, recover_quarantined, start_company_directory, start_ingest
 from quotemill.streaming.join import start_quote_company_join
+from quotemill.streaming.landing import Feed, start_on_decoded
 from quotemill.streaming.monitor import start_appending, start_archive, start_monitor
 from quotemill.streaming.runtime import StreamJob, start_query
 from quotemill.workspace import new_folder
@@ -33,13 +39,13 @@ STREAM_JOBS = {
     "daily-totals": (summaries.start_daily_totals, "quotes"),
     "revision-alerts": (summaries.start_revision_alerts, "quotes"),
     "hourly-candles": (candles.start_hourly_candles, "quotes"),
-    "final-candles": (final_candles.start_final_candles, "quotes"),
+    "final-candles": (final_candles.start_final_candles, "quote topic"),
     "company-directory": (start_company_directory, "companies"),
     "enriched-table": (enrichment.start_enriched_table, "quotes", "companies"),
     "static-enrichment": (enrichment.start_static_enrichment, "quotes", "company table"),
     "scoring": (models.start_scoring, "quotes", "model"),
     "model-refresh": (models.start_model_refresh, "quotes"),
-    "online-regression": (online.start_online_regression, "quotes"),
+    "online-regression": (online.start_online_regression, "quote topic"),
 }
 
 
@@ -57,23 +63,46 @@ def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return _finished(job).select("_id", "ticker", "date", "close")
 
 
+def recover(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Feed a stopped ingest's quarantined records back into its keyed table, now that their schema is registered."""
+    quotes, target = _quotes(spark, args), KeyedTable.open(spark, args.target)
+    return recover_quarantined(ingest_quarantine(quotes, args.output), quotes, target, date_pattern=args.dates)
+
+
+def lag(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show how far monitors and ingests are behind on each partition, from the progress saved in their folders."""
+    quotes = _quotes(spark, args)
+    positions = reduce(DataFrame.union, [job_offsets(quotes.log, folder) for folder in args.jobs])
+    return reader_lag(quotes.decode(quotes.log.read(), columns=()), saved_offsets(positions))
+
+
 def join(spark: SparkSession, args: Namespace) -> DataFrame:
     """Join one day's quotes to company records as both stream in."""
     topics = _quotes(spark, args), _companies(spark, args)
-    options = {"day": args.day, "min_lanes": args.min_lanes, **_run_options(args)}
+    options = {"day": args.day, "min_lanes": args.min_lanes, "hot_tickers": args.hot_tickers, **_run_options(args)}
     return _finished(start_quote_company_join(*topics, args.output, **options))
 
 
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run one of the other streaming jobs on the decodable records of the topics."""
-    inputs = {
-        "quotes": lambda: _quotes(spark, args).stream(),
-        "companies": lambda: _companies(spark, args).stream(),
-        "company table": lambda: _companies(spark, args).read(),
-        "model": lambda: _given(args, "model"),
-    }
+    """Run one of the other streaming jobs. Undecodable records of its topics are quarantined."""
     start, *needs = STREAM_JOBS[args.job]
-    return _finished(start(*[inputs[need]() for need in needs], args.output, every=args.every))
+    feeds = {}
+    if {"quotes", "quote topic"} & set(needs):
+        feeds["quotes"] = Feed(_quotes(spark, args))
+    if {"companies", "company table"} & set(needs):
+        feeds["companies"] = Feed(_companies(spark, args))
+
+    def start_job(quotes: Topic | None = None, companies: Topic | None = None) -> StreamJob:
+        inputs = {
+            "quotes": lambda: quotes.stream(),
+            "quote topic": lambda: quotes,
+            "companies": lambda: companies.stream(),
+            "company table": lambda: companies.read(),
+            "model": lambda: _given(args, "model"),
+        }
+        return start(*[inputs[need]() for need in needs], args.output, every=args.every)
+
+    return _finished(start_on_decoded(feeds, start_job, args.output, group=args.job, every=args.every))
 
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -103,7 +132,9 @@ def preview(spark: SparkSession, args: Namespace) -> DataFrame:
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the quote topic's whole history into a keyed table in one batch."""
     target = addresses.open_quote_table(spark, args.target, args.initial)
-    return _loaded(loading.backfill(_quotes(spark, args).read(), target, args.output))
+    quotes = _quotes(spark, args)
+    _set_undecodable_aside({"quotes": quotes}, Versions(spark, f"{args.output}/undecodable"))
+    return _loaded(loading.backfill(quotes.read(), target, args.output))
 
 
 def migrate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -127,15 +158,25 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame | None:
         "stored_quotes": lambda: addresses.read_keyed_collection(spark, args.stored_quotes),
         "legacy_quotes": lambda: addresses.read_legacy_collection(spark, args.legacy_quotes),
     }
-    register_views({name: opener() for name, opener in openers.items() if getattr(args, name)}, args.stream)
-    rows = spark.sql(args.statement)
-    if not rows.isStreaming:
-        return write_table(rows, args.output) if args.output else rows
-    if args.output:
-        return _finished(start_appending(rows, args.output, every=args.every))
-    console = rows.writeStream.format("console").options(numRows=args.show, truncate=False)
-    start_query(spark, console, new_folder(spark, "console"), args.every).awaitTermination()
-    return None
+    sources = {name: opener() for name, opener in openers.items() if getattr(args, name)}
+    topics = {name: source for name, source in sources.items() if isinstance(source, Topic)}
+    folder = args.output or new_folder(spark, "statement")
+    if not (args.stream and topics):
+        register_views(sources)
+        rows = write_table(spark.sql(args.statement), folder) if args.output else spark.sql(args.statement)
+        _set_undecodable_aside(topics, Versions(spark, f"{folder}/_undecodable"))
+        return rows
+
+    def start_statement(**decoded: Topic) -> StreamJob:
+        register_views(sources | decoded, streaming=True)
+        rows = spark.sql(args.statement)
+        if args.output:
+            return start_appending(rows, folder, every=args.every)
+        console = rows.writeStream.format("console").options(numRows=args.show, truncate=False)
+        return StreamJob(start_query(spark, console, folder, args.every), lambda: None)
+
+    feeds = {name: Feed(topic) for name, topic in topics.items()}
+    return _finished(start_on_decoded(feeds, start_statement, folder, group="statement", every=args.every))
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -159,7 +200,7 @@ def _companies(spark: SparkSession, args: Namespace) -> Topic:
 
 
 def _run_options(args: Namespace) -> dict:
-    return {"start": Start(args.start), "every": args.every}
+    return {"start": Start(args.start), "group": args.group, "every": args.every}
 
 
 def _model_options(args: Namespace) -> dict:
@@ -173,6 +214,12 @@ def _finished(job: StreamJob) -> DataFrame:
     return job.result()
 
 
+def _set_undecodable_aside(topics: Mapping[str, Topic], runs: Versions) -> None:
+    if raw := {name: topic for name, topic in topics.items() if isinstance(topic, AvroTopic)}:
+        with runs.publishing(runs.next_number()) as path:
+            logger.info("%d undecodable records are in %s", quarantine_undecodable(raw, f"{path}/rows").count(), path)
+
+
 def _loaded(load: loading.Load) -> DataFrame:
     logger.info("%d records are set aside", load.quarantined.count())
     return load.table

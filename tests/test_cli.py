@@ -5,6 +5,7 @@ import pytest
 from quotemill.cli import main
 from quotemill.cli.commands import STREAM_JOBS
 from quotemill.plans import companies, models, store, topics
+from quotemill.plans import sql_parts as sql
 from quotemill.sinks.keyed import KeyedTable
 from tests.comparison import assert_matches_sql
 
@@ -36,7 +37,8 @@ def test_monitor_reads_typed_files_with_another_pattern(spark, run, awkward_mark
 
 def test_join(spark, run, awkward_market, tmp_path):
     run(f"join {RAW_QUOTES} --companies DATA/company_topic.parquet --output OUT")
-    assert_matches_sql(accepted(spark, tmp_path / "output"), companies.QUOTE_COMPANY_STREAM_JOIN_SQL, awkward_market)
+    pairs = spark.read.parquet(f"{tmp_path}/output")
+    assert_matches_sql(pairs, companies.QUOTE_COMPANY_STREAM_JOIN_SQL, awkward_market)
 
 
 def test_ingest_compact_train_and_score_in_turn(spark, run, awkward_market, tmp_path):
@@ -114,3 +116,26 @@ def test_a_ready_made_query_by_name(run):
 def test_help(run, command):
     with pytest.raises(SystemExit, match="0"):
         run(f"{command} --help")
+
+
+@pytest.mark.parametrize(
+    ("command", "quarantine", "record"),
+    [
+        ("stream price-board", "quotes/output", "fault.*"),
+        ("sql --stream", "quotes/output", "fault.*"),
+        ("sql", "_undecodable/*/rows", "*"),
+        ("backfill --target OUT/table", "undecodable/*/rows", "*"),
+    ],
+)
+def test_commands_set_undecodable_records_aside(spark, run, awkward_market, tmp_path, command, quarantine, record):
+    statement = ["SELECT stockid FROM quotes"] if command.startswith("sql") else []
+    run(f"{command} {RAW_QUOTES} --output OUT/job", *statement)
+    held = spark.read.parquet(f"{tmp_path}/job/{quarantine}").select(record).where("reason IS NOT NULL")
+    expected = f"SELECT DISTINCT msg_partition, msg_offset, reason FROM ({sql.QUOTE_RECORDS}) WHERE reason IS NOT NULL"
+    assert_matches_sql(held.select("msg_partition", "msg_offset", "reason").distinct(), expected, awkward_market)
+
+
+def test_lag_and_recover_work_on_the_folders_of_jobs(run):
+    run(f"ingest {RAW_QUOTES} --target OUT/table --output OUT/ingest --group nightly")
+    assert "nightly" in run(f"lag {RAW_QUOTES} --jobs OUT/ingest")
+    assert "msg_value" in run(f"recover {RAW_QUOTES} --target OUT/table --output OUT/ingest")
