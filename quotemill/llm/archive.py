@@ -57,7 +57,8 @@ class Archive:
             versions = store(versions.agg(F.bool_and("is_new").alias("is_new")))
             if clash := _repeated_digests(versions).first():
                 raise DigestCollision(f"Different payloads have the digest {clash.digest.hex()}")
-            self._append("payloads", repeated.impossible(offered, "digest").union(versions.where("is_new").drop("is_new")))
+            compared = versions.where("is_new").drop("is_new")
+            self._append("payloads", repeated.impossible(offered, "digest").union(compared))
         self._append("heads", heads.select(*HEADS.names))
 
     def records(self) -> DataFrame:

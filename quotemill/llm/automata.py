@@ -16,7 +16,9 @@ from dataclasses import dataclass, field
 END = ""
 ALPHABET = (END, *map(chr, range(0x21, 0x7F)))
 
-_CLASSES = {char: group[0] for group in (string.digits, string.ascii_lowercase, string.ascii_uppercase) for char in group}
+_CLASSES = {
+    char: group[0] for group in (string.digits, string.ascii_lowercase, string.ascii_uppercase) for char in group
+}
 _FOREIGN_BITS = 24.0
 
 

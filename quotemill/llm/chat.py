@@ -125,7 +125,7 @@ def format_conversations(
             ]
             yield row | {"text": text, "turns": located, "rewrites_history": rewrites}
 
-    return map_rows(segments.selectExpr("conversation.id AS conv_id", "segment", "messages"), format_each, _SEGMENT, ["conv_id"])
+    return map_rows(segments.withColumn("conv_id", F.col("conversation.id")), format_each, _SEGMENT, ["conv_id"])
 
 
 def audit_tagged(segments: DataFrame) -> DataFrame:
@@ -150,9 +150,11 @@ def audit_tagged(segments: DataFrame) -> DataFrame:
                 totals["loss_chars"] += len(learned)
                 totals["formatted_chars"] += len(output)
                 totals["rewrites_history"] |= part["rewrites_history"]
-            yield {"conv_id": conv_id, "turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest(), **totals}
+            digests = {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
+            yield {"conv_id": conv_id, **digests, **totals}
 
-    return map_rows(segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment"), summarise, _SUMMARY, ["conv_id"])
+    in_order = segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    return map_rows(in_order, summarise, _SUMMARY, ["conv_id"])
 
 
 def _numbered(turns: DataFrame, id_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:

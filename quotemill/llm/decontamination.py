@@ -75,7 +75,8 @@ def decontaminate(
     """The rows that ``measure_contamination`` clears, unchanged."""
     with scratch_folder(docs.sparkSession, "postings") as folder:
         found = _hits(index_documents(docs, f"{folder}/index", id_col, text_col), items, overlap)
-    rows = with_notes(packed(docs, row_key(id_col, text_col)), found.where("contaminated").select("key", "contaminated"))
+    contaminated = found.where("contaminated").select("key", "contaminated")
+    rows = with_notes(packed(docs, row_key(id_col, text_col)), contaminated)
     return unpacked(rows.where(F.col("contaminated").isNull()))
 
 

@@ -23,7 +23,7 @@ from quotemill.operators.joins import balanced_join
 
 # A host's streams are merged in so many lanes, and then the lanes' wrappers in fewer.
 LANES = (1_024, 32, 1)
-# A text is part of the template if it is in its slot on so many distinct pages, and on this share of those with the slot.
+# A text is part of the template if its slot holds it on so many distinct pages, and on this share of the slot's pages.
 MIN_FIXED_PAGES = 5
 MIN_FIXED_SHARE = 0.8
 
@@ -92,7 +92,9 @@ def _profile(pages: Iterator[dict]) -> Iterator[dict]:
 
 def _merge_lanes(rows: Iterator[dict]) -> Iterator[dict]:
     for (host, lane), members in groupby(rows, lambda row: (row["host"], row["lane"])):
-        patterns = (Pattern.of_stream(m["stream"]) if "stream" in m else Pattern.from_json(m["wrapper"]) for m in members)
+        patterns = (
+            Pattern.of_stream(m["stream"]) if "stream" in m else Pattern.from_json(m["wrapper"]) for m in members
+        )
         yield {"host": host, "lane": lane, "wrapper": infer_wrapper(patterns).to_json()}
 
 

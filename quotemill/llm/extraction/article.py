@@ -125,7 +125,8 @@ def _kind(element: Pattern) -> tuple:
 def _inside(element: Pattern, texts: range, repeats: bool, outer: _Setting, blocks: Sequence[Block]) -> _Setting:
     """Repeated elements add to their parent's running text. They are records if each has fields of its own."""
     role = element.role
-    if role in (FURNITURE, HEADER) and element.tag in ("div", "form", "section") and _wraps_page(element, texts, blocks):
+    may_mislead = role in (FURNITURE, HEADER) and element.tag in ("div", "form", "section", "article")
+    if may_mislead and _wraps_page(element, texts, blocks):
         role = ""
     has_fields = any(child.tag not in FLOW for child in element.children) and len(element.children) > 1
     is_cell = element.tag in ("table", "td") and not _holds(element, ("p", "div", "h1")) and outer.container.start > 0

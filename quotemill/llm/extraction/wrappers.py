@@ -132,7 +132,8 @@ def _best_path(known: Sequence[Pattern], new: Sequence[Pattern], loops: bool) ->
         before = dict(best)
         for at, candidate in enumerate(known):
             if likeness := _likeness(candidate, item):
-                score, trail = max((way for last, way in before.items() if may_follow(last, at)), key=lambda way: way[0])
+                ways = (way for last, way in before.items() if may_follow(last, at))
+                score, trail = max(ways, key=lambda way: way[0])
                 if score + likeness > best.get(at, (0.0,))[0]:
                     best[at] = score + likeness, (number, at, trail)
     places, trail = [None] * len(new), max(best.values(), key=lambda way: way[0])[1]
@@ -143,7 +144,8 @@ def _best_path(known: Sequence[Pattern], new: Sequence[Pattern], loops: bool) ->
 
 def _merge(a: Pattern, b: Pattern) -> Pattern:
     children = a.children if a.children == b.children else _align(a.children, b.children)
-    return replace(a, name=a.name if a.name == b.name else ANY_NAME, children=children, optional=a.optional or b.optional)
+    name = a.name if a.name == b.name else ANY_NAME
+    return replace(a, name=name, children=children, optional=a.optional or b.optional)
 
 
 def _align(ours: Sequence[Pattern], theirs: Sequence[Pattern]) -> tuple[Pattern, ...]:

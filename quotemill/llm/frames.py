@@ -115,7 +115,10 @@ def with_notes(rows: DataFrame, notes: DataFrame) -> DataFrame:
 
 
 def map_rows(
-    rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict]], new_columns: str, same_columns: Sequence[str] = ()
+    rows: DataFrame,
+    convert: Callable[[Iterator[dict]], Iterator[dict]],
+    new_columns: str,
+    same_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Stream each partition through ``convert`` in small Arrow batches.
 

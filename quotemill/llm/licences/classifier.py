@@ -28,9 +28,9 @@ TEMPERATURES = (0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 2.8, 4.0)
 class Fitting:
     """At most ``max_examples`` are used, and one in ``folds`` of them is held out.
 
-    Features are the ``max_features`` commonest n-grams of notices, less those so common in prose that it gives
-    ``max_prose_share`` of all examples. ``penalty`` and ``l1_share`` are the elastic net's. At most ``false_accepts`` of the held-out notices
-    outside the families may pass for one.
+    Features are the ``max_features`` commonest n-grams of notices. One is left out if the prose that has it makes up
+    more than ``max_prose_share`` of the examples. ``penalty`` and ``l1_share`` are the elastic net's. At most
+    ``false_accepts`` of the held-out notices outside the families may pass for one.
     """
 
     max_examples: int = 20_000
@@ -51,7 +51,8 @@ def ngrams(text: Column) -> Column:
 
 def literal_table(spark: SparkSession, rows: Sequence[dict], columns: str) -> DataFrame:
     """A few local rows as a table that needs no Python on the executors."""
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"ARRAY<STRUCT<{columns}>>")))
+    parsed = F.from_json(F.lit(json.dumps(rows)), f"ARRAY<STRUCT<{columns}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 @dataclass(frozen=True)
@@ -71,12 +72,14 @@ class Classifier:
         sample = examples.dropna().select(number.alias("example"), "family", "text").orderBy("example")
         with scratch_tables(spark, "licence-examples") as store:
             sample = store(sample.limit(fitting.max_examples).withColumn("grams", ngrams(F.col("text"))))
-            classes = sorted(row[0] for row in collect_at_most(sample.select("family").distinct(), MAX_CLASSES, "families"))
+            families = collect_at_most(sample.select("family").distinct(), MAX_CLASSES, "families")
+            classes = sorted(row.family for row in families)
             held_out = F.pmod("example", F.lit(fitting.folds)) == 0
             vocabulary = _vocabulary(sample, fitting)
 
             encoder = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
-            labelled = sample.where(~held_out).withColumn("label", F.array_position(F.lit(classes), F.col("family")) - 1)
+            label = F.array_position(F.lit(classes), F.col("family")) - 1
+            labelled = sample.where(~held_out).withColumn("label", label)
             model = LogisticRegression(
                 family="multinomial",
                 regParam=fitting.penalty,
@@ -114,7 +117,8 @@ class Classifier:
         truth = F.array_position(F.lit(list(self.classes)), F.col("family")).cast("int")
         is_family = F.lit([name not in (NO_LICENCE, UNKNOWN) for name in self.classes])
         best_family = F.array_max(F.filter("p", lambda _, at: is_family[at]))
-        trials = self._logits(held_out, ["example", "family"]).withColumn("temperature", F.explode(F.lit(list(TEMPERATURES))))
+        trials = self._logits(held_out, ["example", "family"])
+        trials = trials.withColumn("temperature", F.explode(F.lit(list(TEMPERATURES))))
         trials = trials.withColumn("p", _softmax(F.col("logits"), F.col("temperature")))
         outcomes = trials.groupBy("temperature").agg(
             F.avg(-F.log(F.greatest(F.try_element_at("p", truth), F.lit(1e-12)))).alias("loss"),
@@ -128,7 +132,7 @@ class Classifier:
 
 def _softmax(logits: Column, temperature: Column) -> Column:
     def normalise(powers: Column) -> Column:
-        return let(F.aggregate(powers, F.lit(0.0), lambda a, b: a + b), lambda total: F.transform(powers, lambda p: p / total))
+        return F.aggregate(powers, F.lit(0.0), lambda a, b: a + b, lambda sum_: F.transform(powers, lambda p: p / sum_))
 
     return let(F.transform(logits, lambda logit: F.exp((logit - F.array_max(logits)) / temperature)), normalise)
 

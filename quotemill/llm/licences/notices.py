@@ -25,7 +25,9 @@ NAMES = {
     "MPL": ("the Mozilla Public License, v. 2.0", "the Mozilla Public License", "MPL-2.0"),
     "CC-BY": ("CC BY 3.0", "CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA": ("CC BY-SA 3.0", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-ND": ("CC BY-ND 3.0", "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    "CC-BY-ND": (
+        "CC BY-ND 3.0", "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"
+    ),
     "CC-BY-NC": (
         "CC BY-NC 3.0",
         "CC BY-NC 4.0",

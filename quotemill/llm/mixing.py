@@ -94,7 +94,8 @@ def _plan(
         F.struct(named(source_col).alias("name")).alias("source"),
         recipe.size(named(text_col)).cast("long").alias("size"),
     )
-    weights = weights.groupBy(F.struct(F.col("source").alias("name")).alias("source")).agg(F.sum("weight").alias("weight"))
+    weights = weights.withColumn("source", F.struct(F.col("source").alias("name")))
+    weights = weights.groupBy("source").agg(F.sum("weight").alias("weight"))
     mass, preference = F.col("size") * F.col("n_rows"), recipe.preference(F.col("size")).cast("double")
 
     with scratch_tables(docs.sparkSession, "sizes") as store:
@@ -135,7 +136,7 @@ def _odds(probability: Column) -> Column:
 
 
 def _ranked(units: DataFrame, seed: int) -> DataFrame:
-    """Add the ``whole`` copies, the ``sample_size`` that remains, ``inclusion``, the Pareto ``rank`` and its ``band``."""
+    """Add ``whole`` copies, the remaining ``sample_size``, ``inclusion``, the Pareto ``rank`` and its ``band``."""
     rate = F.zeroifnull(F.try_divide("target", "source_size"))
     fraction, mean = rate - F.floor(rate), F.col("mean_preference")
     # Probabilities are proportional to preference, or just so much flatter that none passes 1.

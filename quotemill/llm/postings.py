@@ -73,7 +73,8 @@ class PositionalIndex:
         terms = phrases.select("phrase", F.posexplode("terms").alias("offset", "term"))
         counts = store(self._lists_of(terms.select("term")).groupBy("term").count())
         rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "offset")
-        ranked = terms.join(counts, "term", "left").groupBy("phrase").agg(F.sort_array(F.collect_list(rarity)).alias("by"))
+        ranked = terms.join(counts, "term", "left").groupBy("phrase")
+        ranked = ranked.agg(F.sort_array(F.collect_list(rarity)).alias("by"))
         first, second = F.col("by")[0], F.coalesce(F.get("by", 1), F.col("by")[0])
         return ranked.where(first["count"] > 0).select("phrase", first.alias("first"), second.alias("second"))
 

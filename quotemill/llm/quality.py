@@ -122,7 +122,8 @@ def _repeated_words(all_words: Column) -> Column:
 
     def count(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return (window["hash"] == F.get(ordered, at - 1)["hash"]) | (window["hash"] == F.get(ordered, at + 1)["hash"])
+            before, after = (F.get(ordered, at + step)["hash"] for step in (-1, 1))
+            return (window["hash"] == before) | (window["hash"] == after)
 
         starts = F.filter(ordered, has_twin)["start"]
         return covered(F.transform(starts, lambda at: F.struct(at.alias("start"), (at + REPEAT_WIDTH).alias("end"))))
@@ -139,7 +140,8 @@ def _boilerplate(profiles: DataFrame, limits: Limits, store: Store) -> DataFrame
     lines = profiles.select("key", "host", "text_hash", F.inline("lines"))
     n_texts = F.count_distinct("text_hash")
     repeated = lines.groupBy("host", "line").agg(n_texts.alias("n_texts")).where(F.col("n_texts") > limits.line_floor)
-    hosts = profiles.groupBy("host").agg(F.least(n_texts * limits.line_share, F.lit(limits.line_ceiling)).alias("limit"))
+    limit = F.least(n_texts * limits.line_share, F.lit(limits.line_ceiling))
+    hosts = profiles.groupBy("host").agg(limit.alias("limit"))
     frequent = balanced_join(store(repeated), store(hosts), "host").where(F.col("n_texts") > F.col("limit"))
 
     removed = balanced_join(lines, store(frequent.select("host", "line")), "host", "line")

@@ -47,8 +47,8 @@ WITH RECURSIVE split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
     FROM split WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -88,7 +88,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has personal data or terms that reveal it, and the sanitised text of those that do."""
     found = find_personal_data(read_table(spark, data_dir, "documents"))
     sanitised = F.when(F.size("spans") > 0, F.col("text")).alias("sanitised_text")
-    return found.select("doc_id", *_span_report(PERSONAL_DATA), _count_of("generalised"), _count_of("removed"), sanitised)
+    return found.select("doc_id", *_span_report(PERSONAL_DATA), *map(_count_of, ("generalised", "removed")), sanitised)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

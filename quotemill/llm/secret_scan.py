@@ -140,4 +140,5 @@ def scan_secrets(
 
 def _credential(span: Column) -> Column:
     """A span's secret part, without the name that it is assigned to or a full stop after it."""
-    return F.when(span["kind"] == "assign", F.rtrim(_assigned_value(span["value"]), F.lit("."))).otherwise(span["value"])
+    assigned = F.rtrim(_assigned_value(span["value"]), F.lit("."))
+    return F.when(span["kind"] == "assign", assigned).otherwise(span["value"])

@@ -39,7 +39,7 @@ def of_kinds(spans: Column, *kinds: str) -> Column:
 
 def listed(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
 
 
 def add_spans(base: Column, extra: Column, n_rules: int) -> Column:
@@ -80,7 +80,9 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
 
 
 def make_span(start: Column, end: Column, kind: Column, value: Column, rank: Column) -> Column:
-    return F.struct(start.alias("start"), rank.alias("rank"), end.alias("end"), kind.alias("kind"), value.alias("value"))
+    return F.struct(
+        start.alias("start"), rank.alias("rank"), end.alias("end"), kind.alias("kind"), value.alias("value")
+    )
 
 
 def _ends_before(spans: Column) -> Column:

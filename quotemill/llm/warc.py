@@ -147,7 +147,8 @@ def _head(is_revisit: Column, date: str) -> Column:
         return F.concat_ws(CRLF, F.lit(first_line), *lines, F.lit(CRLF))
 
     page, first = F.col("page"), F.col("first")
-    http = section("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("n_bytes")})
+    content = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("n_bytes")}
+    http = section("HTTP/1.1 200 OK", content)
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id(page, date),
