@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -18,19 +19,21 @@ from quotemill.ml.relations import categories_of
 from quotemill.operators.joins import balanced_join
 from quotemill.operators.numbering import number_rows
 from quotemill.schemas import schema_of
+from quotemill.workspace import materialize
 
 INPUT_COLUMNS = (*CATEGORY_FEATURES, *PRICE_FEATURES)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A row for each ``input_column`` and ``category``, with its ``category_index``, and their counts.
+    """The ``distinct`` values of ``input_column`` and ``category``, their ``counts`` and each column's ``last``.
 
-    Indexes run from 0 in ascending order of code points. A column's last category has no dimension.
+    Categories are ordered by code points, and a column's last has no dimension.
     """
 
-    categories: DataFrame
+    distinct: DataFrame
     counts: Mapping[str, int]
+    last: Mapping[str, str | None]
 
     @classmethod
     def fit(cls, rows: DataFrame) -> Vocabulary:
@@ -38,14 +41,34 @@ class Vocabulary:
 
     @classmethod
     def of(cls, categories: DataFrame) -> Vocabulary:
-        """Number distinct categories, keeping any further columns that describe them."""
-        numbered = number_rows(categories, ["input_column", "category"], "_number")
-        ranges = numbered.groupBy("input_column").agg(F.min("_number"), F.count("*")).collect()
-        index, counts = F.col("_number"), dict.fromkeys(CATEGORY_FEATURES, 0)
-        for column, first, count in ranges:
-            index = F.when(F.col("input_column") == column, F.col("_number") - first).otherwise(index)
-            counts[column] = count
-        return cls(numbered.withColumn("category_index", index).drop("_number"), counts)
+        """Of distinct categories, keeping any further columns that describe them."""
+        return cls.of_stored(materialize(categories))
+
+    @classmethod
+    def of_stored(cls, categories: DataFrame) -> Vocabulary:
+        counts, last = dict.fromkeys(CATEGORY_FEATURES, 0), dict.fromkeys(CATEGORY_FEATURES)
+        for column, *summary in categories.groupBy("input_column").agg(F.count("*"), F.max("category")).collect():
+            counts[column], last[column] = summary
+        return cls(categories, counts, last)
+
+    @cached_property
+    def categories(self) -> DataFrame:
+        """The categories with their ``category_index``, from 0 in each column. They are sorted when first asked for."""
+        if "category_index" in self.distinct.columns:
+            return self.distinct
+        before = sum(F.when(F.col("input_column") > column, n).otherwise(0) for column, n in self.counts.items())
+        numbered = number_rows(self.distinct, ["input_column", "category"], "category_index")
+        return numbered.withColumn("category_index", F.col("category_index") - before)
+
+    def with_indicator(self) -> DataFrame:
+        """The categories that have a dimension, without sorting them."""
+        last = F.coalesce(*[F.when(F.col("input_column") == column, name) for column, name in self.last.items()])
+        return self.distinct.where(F.col("category") != last)
+
+    def dimension_of(self, column: str, category: str | None) -> int:
+        """The dimension of one category, or of a price."""
+        earlier = self.distinct.where((F.col("input_column") == column) & (F.col("category") < category))
+        return self.offset(column) + (0 if category is None else earlier.count())
 
     def width(self, column: str) -> int:
         return max(self.counts[column] - 1, 0) if column in self.counts else 1

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.ml.encoding import Vocabulary
+from quotemill.ml.encoding import INPUT_COLUMNS, Vocabulary
 from quotemill.ml.inputs import CATEGORY_FEATURES, PRICE_FEATURES
 from quotemill.ml.relations import (
     RELATION_SCHEMA,
@@ -101,9 +101,13 @@ class FeatureSpace:
         """The ``count`` dimensions with the greatest F statistic, best first; ties go to the lowest."""
         if count < 1:
             raise ValueError("At least one feature must be kept")
-        best = self.dimensions().orderBy(strength(F.col("correlation")).desc(), "dimension").limit(count)
-        found = best.select("dimension", F.struct(*Relation._fields), "std_dev").collect()
-        return [Feature(dimension, Relation(*relation), std_dev) for dimension, relation, std_dev in found]
+        indicators = self.vocabulary.with_indicator().select(*Relation._fields)
+        candidates = indicators.union(small_table(indicators.sparkSession, self.prices, RELATION_SCHEMA))
+        column_order = F.array_position(F.lit(list(INPUT_COLUMNS)), F.col("input_column"))
+        best = candidates.orderBy(strength(F.col("correlation")).desc(), column_order, "category").take(count)
+        return [
+            Feature(self.vocabulary.dimension_of(*row[:2]), Relation(*row), row.spread * self.to_sample) for row in best
+        ]
 
     def select(self, rows: DataFrame, count: int) -> DataFrame:
         """Add ``selected``: the row's scaled value in each ``top`` dimension, zeros included."""

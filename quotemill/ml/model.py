@@ -88,7 +88,7 @@ class ClosePriceModel:
             (term.feature.dimension, term.feature.relation.name, term.slope, term.coefficient, *shared)
             for term in self.terms
         ]
-        return small_table(self.space.vocabulary.categories.sparkSession, rows, TERMS_SCHEMA)
+        return small_table(self.space.vocabulary.distinct.sparkSession, rows, TERMS_SCHEMA)
 
     def save(self, path: str) -> None:
         """Write every fitted stage to a new folder: the categories as a table, and the rest as JSON."""
@@ -112,7 +112,7 @@ class ClosePriceModel:
     def load(cls, spark: SparkSession, path: str) -> ClosePriceModel:
         saved = SharedPath(spark, f"{path}/model.json").read_json()
         reader = spark.read.schema(f"{RELATION_SCHEMA}, category_index BIGINT")
-        vocabulary = Vocabulary(reader.parquet(f"{path}/categories"), saved["category_counts"])
+        vocabulary = Vocabulary.of_stored(reader.parquet(f"{path}/categories"))
         prices = tuple(Relation(**price) for price in saved["prices"])
         terms = tuple(
             Term(Feature(term["dimension"], Relation(**term["relation"]), term["std_dev"]), term["slope"])
