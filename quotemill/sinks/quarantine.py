@@ -1,6 +1,6 @@
-"""Records that a job has set aside, and the reviews that release some of them.
+"""Records that a job has set aside, and the recoveries that release some of them.
 
-A job adds one numbered part per batch. A review looks at all that is held, and publishes what stays together with
+A job adds one numbered part per batch. A recovery looks at all that is held, and publishes what stays together with
 what it releases. That takes the place of the parts that it has seen, so no record is released twice.
 """
 
@@ -19,7 +19,7 @@ _LAST_PART = "last_part.json"
 
 
 @dataclass(frozen=True)
-class Review:
+class Recovery:
     """Each of the held ``records`` must be given to either ``keep`` or ``release``."""
 
     records: DataFrame
@@ -37,7 +37,7 @@ class Quarantine:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._parts = Versions(spark, path)
-        self._reviews = Versions(spark, f"{path}/reviews")
+        self._recoveries = Versions(spark, f"{path}/recoveries")
         self._schema = schema
 
     def add(self, batch_number: int, records: DataFrame) -> None:
@@ -49,16 +49,16 @@ class Quarantine:
         return self._held()[0]
 
     @contextmanager
-    def review(self) -> Iterator[Review]:
-        """A review takes effect only if its block ends without an error."""
+    def recovering(self) -> Iterator[Recovery]:
+        """A recovery takes effect only if its block ends without an error."""
         records, last_part = self._held()
-        with self._reviews.publishing(self._reviews.next_number()) as folder:
-            yield Review(records, folder)
+        with self._recoveries.publishing(self._recoveries.next_number()) as folder:
+            yield Recovery(records, folder)
             (folder / _LAST_PART).write_json(last_part)
 
     def _held(self) -> tuple[DataFrame, int]:
-        review = self._reviews.latest()
-        seen = (review.path / _LAST_PART).read_json() if review else -1
+        recovery = self._recoveries.latest()
+        seen = (recovery.path / _LAST_PART).read_json() if recovery else -1
         parts = [part for part in self._parts.all() if part.number > seen]
-        records = self._parts.read([review, *parts] if review else parts, self._schema)
+        records = self._parts.read([recovery, *parts] if recovery else parts, self._schema)
         return records, parts[-1].number if parts else seen

@@ -43,7 +43,9 @@ class Versions:
         return self.get(number) is not None
 
     def latest(self) -> Version | None:
-        return next(self._newest_first(), None)
+        """Only the newest folders are looked into."""
+        numbers = {int(name.partition("-")[0]) for name in self._root.matches("[0-9]*-*")}
+        return next(filter(None, map(self.get, sorted(numbers, reverse=True))), None)
 
     def all(self) -> list[Version]:
         """The published versions, oldest first."""
@@ -86,9 +88,8 @@ class Versions:
         return reader.parquet(*[f"{version.path}/{part}" for version in versions])
 
     def _newest_first(self, label: str = "[0-9]*") -> Iterator[Version]:
-        for name in self._root.names_descending(f"{label}-*"):
-            if (self._root / f"{name}/{_MARKER}").exists():
-                yield Version(int(name.partition("-")[0]), self._root / name)
+        for marker in reversed(self._root.matches(f"{label}-*/{_MARKER}")):
+            yield Version(int(marker.partition("-")[0]), self._root / marker.partition("/")[0])
 
 
 def _label(number: int) -> str:

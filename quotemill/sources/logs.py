@@ -178,7 +178,7 @@ def saved_offsets(group_offsets: DataFrame) -> dict[str, dict[int, int]]:
 def job_offsets(log: Log, job_folder: str) -> DataFrame:
     """The positions that the job in a folder has committed, under its consumer group, as rows of ``GROUP_OFFSETS``."""
     folder = SharedPath(log.spark, job_folder)
-    batches = [int(name) for name in (folder / "checkpoint/commits").names_descending("[0-9]*") if name.isdigit()]
+    batches = [int(name) for name in (folder / "checkpoint/commits").matches("[0-9]*") if name.isdigit()]
     offsets = log.next_offsets(str(job_folder), max(batches)) if batches else {}
     group = (folder / _GROUP_FILE).read_json()
     return small_table(log.spark, [(group, *position) for position in offsets.items()], GROUP_OFFSETS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import cached_property
 from typing import Any, NamedTuple
 
@@ -44,11 +44,15 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def names_descending(self, pattern: str) -> Iterator[str]:
-        """The names in this folder that match a glob pattern. Each is fetched only when it is asked for."""
-        matches = self._fs.globStatus((self / pattern)._path) or []
-        for place in reversed(range(len(matches))):
-            yield matches[place].getPath().getName()
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted paths below this folder that match a glob pattern. All are fetched in one call."""
+        found = self._fs.globStatus((self / pattern)._path)
+        if not found:
+            return []
+        jvm, depth = self._spark._jvm, pattern.count("/") + 1
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return ["/".join(path.split("/")[-depth:]) for path in listing.split("\0")]
 
     def usage(self) -> Usage:
         if not self.exists():

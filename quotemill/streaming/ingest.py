@@ -57,13 +57,13 @@ def recover_quarantined(
     that decodes is released, whether or not its date matches, unless it matches and has no id. The ingest must be
     stopped meanwhile. A recovery that was cut short can be run again, and one too many changes nothing.
     """
-    with quarantine.review() as review:
-        undecodable = review.records.where(F.col("reason") != NO_ID).drop("reason")
+    with quarantine.recovering() as recovery:
+        undecodable = recovery.records.where(F.col("reason") != NO_ID).drop("reason")
         changes = materialize(stamped(_changes(quotes, undecodable, date_pattern, deletes=False), stamp))
         target.upsert(changes.where(F.col("fault").isNull()).drop("fault"))
         faults = changes.where(F.col("fault").isNotNull()).select("fault.*")
-        review.keep(faults.unionByName(review.records.where(F.col("reason") == NO_ID)))
-        return review.release(undecodable.join(faults, list(POSITION), "anti").distinct())
+        recovery.keep(faults.unionByName(recovery.records.where(F.col("reason") == NO_ID)))
+        return recovery.release(undecodable.join(faults, list(POSITION), "anti").distinct())
 
 
 def start_company_directory(companies: DataFrame, folder: str, *, every: str | None = None) -> StreamJob:

@@ -7,7 +7,7 @@ import pytest
 
 from quotemill import schemas
 from quotemill.sinks.keyed import quote_table
-from quotemill.sinks.quarantine import Review
+from quotemill.sinks.quarantine import Recovery
 from quotemill.sources.logs import job_offsets
 from quotemill.sources.registry import WriterSchema
 from quotemill.sources.tables import Tables
@@ -78,7 +78,7 @@ def test_recovery_releases_each_record_once_and_never_displaces_a_later_one(spar
         return recover_quarantined(ingest_quarantine(quotes, tmp_path / "job"), upgraded, target).select("msg_offset")
 
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
-        broken.setattr(Review, "release", lambda *_: 1 / 0)
+        broken.setattr(Recovery, "release", lambda *_: 1 / 0)
         recover()
     for released in ([(1,), (4,), (6,)], []):
         assert_same_rows(recover(), released)
