@@ -104,8 +104,7 @@ def _matcher():
 
     @lru_cache(_CACHED)
     def place(wrapper: str | None, stream: str) -> tuple[Pattern, list[int | None]]:
-        page = Pattern.of_stream(stream)
-        return page, match(parse(wrapper) if wrapper else Pattern(), page)
+        return match(parse(wrapper) if wrapper else Pattern(), Pattern.of_stream(stream))
 
     return place
 

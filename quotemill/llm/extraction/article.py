@@ -8,14 +8,17 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from quotemill.llm.extraction.markup import ARTICLE, FLOW, FURNITURE, HEADER, MAIN, Block
+from quotemill.llm.extraction.markup import ARTICLE, FLOW, FURNITURE, HEADER, HEADINGS, MAIN, Block
 from quotemill.llm.extraction.wrappers import Pattern
 
 MIN_NOVELTY = 0.5
+MAX_TEMPLATE_NOVELTY = 0.2
 MAX_LINK_SHARE = 0.7
+MIN_PARAGRAPH_CHARS = 80
 
 # What a container's new text counts for, by where it is.
-_IN_ARTICLE, _IN_MAIN, _AFTER_HEADLINE, _IN_RECORDS, _NOT_NEW = 8.0, 3.0, 4.0, 0.3, 0.02
+_IN_ARTICLE, _IN_MAIN, _AFTER_HEADLINE = 8.0, 3.0, 4.0
+_IN_LIST, _IN_RECORDS, _NOT_NEW = 0.5, 0.25, 0.02
 
 
 class Evidence(NamedTuple):
@@ -46,11 +49,17 @@ class _Setting(NamedTuple):
     container: range
     article: range | None = None
     tag: str = ""
+    name: str = ""
     in_main: bool = False
     in_header: bool = False
     in_furniture: bool = False
+    in_list: bool = False
     in_record: bool = False
 
+    @property
+    def kind(self) -> tuple[str, str]:
+        return self.tag, self.name
+
 
 def article_blocks(page: Pattern, blocks: Sequence[Block], evidence: Sequence[Evidence]) -> list[str]:
     settings = list(_settings(page, 0, _Setting(range(len(blocks))), blocks))
@@ -63,8 +72,7 @@ def article_blocks(page: Pattern, blocks: Sequence[Block], evidence: Sequence[Ev
     running = [at for at in usable if settings[at].container == body]
     article = settings[running[0]].article
     title = max((at for at in headlines if at <= running[0]), default=None)
-    fresh = [at for at in running if not evidence[at].is_fixed] or running
-    kept = {at for at in fresh if settings[at].tag != "li" or evidence[at].link_share <= MAX_LINK_SHARE}
+    kept = _without_inserts(running, settings, evidence)
 
     def belongs(at: int) -> bool:
         where = settings[at]
@@ -79,6 +87,21 @@ def article_blocks(page: Pattern, blocks: Sequence[Block], evidence: Sequence[Ev
     return [blocks[at].text for at in sorted(kept | {title} - {None})]
 
 
+def _without_inserts(running: Sequence[int], settings: Sequence[_Setting], evidence: Sequence[Evidence]) -> set[int]:
+    """The running text less the template's: fixed texts, and unusual elements that hold links or nothing new."""
+    fresh, lengths = [at for at in running if not evidence[at].is_fixed] or running, Counter()
+    for at in fresh:
+        lengths[settings[at].kind] += evidence[at].chars * (1 - evidence[at].link_share)
+    usual, any_varies = max(lengths, key=lengths.get), any(evidence[at].varies for at in fresh)
+
+    def is_insert(at: int) -> bool:
+        is_stale = any_varies and evidence[at].novelty < MAX_TEMPLATE_NOVELTY
+        is_link = evidence[at].link_share > MAX_LINK_SHARE and settings[at].tag not in HEADINGS
+        return settings[at].kind != usual and (is_stale or is_link)
+
+    return {at for at in fresh if not is_insert(at)}
+
+
 def _is_headline(where: _Setting, evidence: Evidence) -> bool:
     """A site's name is in ``h1`` too, but outside the article and the same on every page."""
     if where.tag != "h1" or where.in_furniture:
@@ -98,10 +121,11 @@ def _body(
             continue
         weight = known.chars * max(known.novelty, _NOT_NEW) * max(1 - known.link_share, _NOT_NEW * bool(where.article))
         weight *= _IN_ARTICLE if where.article else _IN_MAIN if where.in_main else 1
-        scores[where.container] += weight * (_IN_RECORDS if where.in_record else 1)
-    if headlines:
-        paragraphs = (at for at in usable if at > headlines[0] and settings[at].tag == "p" and evidence[at].varies)
-        scores[settings[next(paragraphs, headlines[0])].container] *= _AFTER_HEADLINE
+        scores[where.container] += weight * (_IN_RECORDS if where.in_record else _IN_LIST if where.in_list else 1)
+    varying = [at for at in usable if evidence[at].varies and evidence[at].link_share <= MAX_LINK_SHARE]
+    if titles := headlines or [at for at in varying if settings[at].tag == "h2"]:
+        prose = (at for at in varying if at > titles[0] and evidence[at].chars >= MIN_PARAGRAPH_CHARS)
+        scores[settings[next(prose, titles[0])].container] *= _AFTER_HEADLINE
     return max(+scores, key=scores.get, default=None)
 
 
@@ -113,7 +137,8 @@ def _settings(element: Pattern, first: int, outer: _Setting, blocks: Sequence[Bl
         if child.is_slot:
             yield outer
         else:
-            yield from _settings(child, first, _inside(child, texts, siblings[_kind(child)] > 1, outer, blocks), blocks)
+            repeats = bool(child.group) or siblings[_kind(child)] > 1
+            yield from _settings(child, first, _inside(child, texts, repeats, outer, blocks), blocks)
         first = texts.stop
 
 
@@ -126,19 +151,23 @@ def _inside(element: Pattern, texts: range, repeats: bool, outer: _Setting, bloc
     """Repeated elements add to their parent's running text. They are records if each has fields of its own."""
     role = element.role
     may_mislead = role in (FURNITURE, HEADER) and element.tag in ("div", "form", "section", "article")
-    if may_mislead and _wraps_page(element, texts, blocks):
+    is_teaser = role == ARTICLE and repeats and not _holds(element, ("h1",))
+    if is_teaser or (may_mislead and _wraps_page(element, texts, blocks)):
         role = ""
     has_fields = any(child.tag not in FLOW for child in element.children) and len(element.children) > 1
+    is_item = repeats and element.tag in ("div", "li", "article")
     is_cell = element.tag in ("table", "td") and not _holds(element, ("p", "div", "h1")) and outer.container.start > 0
     flows = element.tag in FLOW or (role != ARTICLE and (repeats or is_cell))
     return _Setting(
         container=outer.container if flows else texts,
         article=texts if role == ARTICLE else outer.article,
         tag=element.tag,
+        name=element.name,
         in_main=outer.in_main or role == MAIN,
         in_header=outer.in_header or role == HEADER,
         in_furniture=outer.in_furniture or role == FURNITURE,
-        in_record=outer.in_record or (repeats and has_fields and element.tag in ("div", "li", "article")),
+        in_list=outer.in_list or is_item,
+        in_record=outer.in_record or (is_item and has_fields),
     )
 
 

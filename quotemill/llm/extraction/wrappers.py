@@ -8,6 +8,7 @@ See Crescenzi, Mecca and Merialdo, "RoadRunner: towards automatic data extractio
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -93,15 +94,24 @@ def infer_wrapper(patterns: Iterable[Pattern]) -> Pattern:
     return wrapper or Pattern()
 
 
-def match(wrapper: Pattern, page: Pattern, first_slot: int = 0) -> list[int | None]:
-    """The wrapper's slot for each text of ``page``. Slots are numbered in order from 0."""
+def match(wrapper: Pattern, page: Pattern, first_slot: int = 0) -> tuple[Pattern, list[int | None]]:
+    """The page, and the wrapper's slot for each of its texts. Slots are numbered in order from 0.
+
+    An element that the wrapper repeats on its own is given its ``group``, even if this page has it only once.
+    """
     if page.is_slot:
-        return [first_slot]
+        return page, [first_slot]
     firsts = list(accumulate((child.n_slots for child in wrapper.children), initial=first_slot))
-    slots = []
+    group_sizes, children, slots = Counter(child.group for child in wrapper.children), [], []
     for child, at in zip(page.children, _best_path(wrapper.children, page.children, loops=True), strict=True):
-        slots += [None] * child.n_slots if at is None else match(wrapper.children[at], child, firsts[at])
-    return slots
+        found = [None] * child.n_slots
+        if at is not None:
+            known = wrapper.children[at]
+            child, found = match(known, child, firsts[at])
+            child = replace(child, group=known.group) if group_sizes[known.group] == 1 else child
+        children.append(child)
+        slots += found
+    return replace(page, children=tuple(children)), slots
 
 
 def _likeness(a: Pattern, b: Pattern) -> float:

@@ -43,6 +43,19 @@ SITES = {
         f"<td>{{advert}}<tr><td>{LEGAL}</table></form>",
         "",
     ),
+    "inserts": (
+        "<div class=a><h2>{title}</h2>{body}<p class=b>Please subscribe</p><p class=c><a href=/d>{advert}</a></p></div>"
+        "<div class=e>{comments}{comments}</div>",
+        "<div><p>{}</p></div>",
+    ),
+    "inside": (
+        "<article><h1>{title}</h1><div class=b>{body}</div><div class=z>{comments}</div></article>",
+        "<div class=k><div class=u>A reader</div><p>{}</p></div>",
+    ),
+    "teasers": (
+        "<div class=m><h1>{title}</h1>{body}</div><div class=z>{comments}</div>",
+        "<article><h3><a href=/x>Another story</a></h3><p>{}</p></article>",
+    ),
     "flat": (f"<div>{MENU}</div><h1>{{title}}</h1>{{body}}<div>{{advert}}</div>", ""),
 }
 
@@ -83,8 +96,8 @@ def test_any_markup_gives_a_wrapper_that_can_be_stored_and_matched(pages):
     patterns = list(map(pattern_of, pages))
     wrapper = infer_wrapper(patterns)
     assert Pattern.from_json(wrapper.to_json()) == wrapper
-    assert all(len(match(wrapper, pattern)) == pattern.n_slots for pattern in patterns)
-    assert match(infer_wrapper(patterns[:1]), patterns[0]).count(None) == 0
+    assert all(len(match(wrapper, pattern)[1]) == pattern.n_slots for pattern in patterns)
+    assert None not in match(infer_wrapper(patterns[:1]), patterns[0])[1]
 
 
 def test_articles_are_found_on_every_site_and_on_pages_not_seen_before(spark):
