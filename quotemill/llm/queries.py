@@ -181,6 +181,19 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
+REPORTS = (
+    secret_spans,
+    similar_documents,
+    document_licences,
+    source_mix,
+    personal_data_spans,
+    benchmark_contamination,
+    archived_pages,
+    document_quality,
+    page_articles,
+)
+
+
 def _count_of(kind: str) -> Column:
     return F.size(of_kinds(F.col("spans"), kind)).cast("long").alias(f"n_{kind}")
 

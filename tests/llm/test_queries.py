@@ -9,20 +9,12 @@ import pytest
 
 import corpus_pipeline
 from quotemill.llm import queries
+from quotemill.llm.__main__ import main
 from quotemill.plans import equivalent_sql
 from tests.comparison import assert_matches_sql, assert_same_rows, duckdb_over
 from tests.llm.corpora import prose
 
-WITH_SQL = [
-    queries.similar_documents, queries.benchmark_contamination, queries.archived_pages, queries.document_quality
-]
-OTHERS = [
-    queries.secret_spans,
-    queries.document_licences,
-    queries.source_mix,
-    queries.personal_data_spans,
-    queries.page_articles,
-]
+WITH_SQL = list(filter(equivalent_sql, queries.REPORTS))
 
 
 def write_tables(folder, like, **tables):
@@ -45,7 +37,7 @@ def test_reports_match_their_statements(spark, data_root, each_case, query):
     each_case(check)
 
 
-@pytest.mark.parametrize("query", [corpus_pipeline.run, *WITH_SQL, *OTHERS], ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [corpus_pipeline.run, *queries.REPORTS], ids=lambda query: query.__name__)
 def test_empty_tables_give_empty_results(spark, data_root, tmp_path, each_case, query):
     def check(query):
         assert query(spark, write_tables(tmp_path / query.__name__, data_root / "sf0.001")).collect() == []
@@ -53,14 +45,15 @@ def test_empty_tables_give_empty_results(spark, data_root, tmp_path, each_case,
     each_case(check)
 
 
-def test_the_exported_pages_give_what_lies_in_their_article_elements(spark, data_root):
+def test_the_exported_pages_give_what_lies_in_their_article_elements(spark, data_root, tmp_path):
     def article(page):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     pages = pq.read_table(data_root / "sf0.01/pages.parquet").to_pylist()
     expected = [(page["page_id"], page["url"], article(page["html"]), len(article(page["html"]))) for page in pages]
-    assert_same_rows(queries.page_articles(spark, str(data_root / "sf0.01")), expected)
+    main(["page_articles", "--data", str(data_root / "sf0.01"), "--output", str(tmp_path / "articles")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "articles")), expected)
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, data_root, tmp_path):
