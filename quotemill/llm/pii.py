@@ -135,12 +135,11 @@ def _witness(text: Column) -> Column:
     return F.coalesce(F.array_min(windows(words(text), 3, F.xxhash64)), F.xxhash64(text))
 
 
-def _forms(terms: Column, policy: Policy) -> Column:
-    """The distinct lower-case terms and their broader forms, which are measured in the same way."""
-    return let(
-        F.transform(F.array_distinct(terms), lambda term: F.lower(term)),
-        lambda lowered: F.array_union(lowered, F.array_compact(F.transform(lowered, policy.broaden))),
-    )
+def _each_form(rows: DataFrame, terms: Column, policy: Policy, *keep: str) -> DataFrame:
+    """A row per lower-case ``term`` and one for its broader form, which is measured in the same way."""
+    lowered = rows.select(*keep, F.explode(F.array_distinct(terms)).alias("term")).withColumn("term", F.lower("term"))
+    forms = lowered.select(*keep, F.explode(F.array("term", policy.broaden(F.col("term")))).alias("term"))
+    return forms.where(F.col("term").isNotNull())
 
 
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
@@ -152,7 +151,7 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
         pieces = F.split(cut(span["start"], span["end"] + 2 * (policy.reach + 1)), r"[^\p{L}\p{M}\p{N}]+")
         whole = let(pieces, lambda terms: F.slice(terms, 2, F.greatest(F.size(terms) - 2, F.lit(0))))
         entity = F.xxhash64(span["kind"], F.regexp_replace(F.lower(span["value"]), r"[\x20()-]", ""))
-        return F.struct(entity.alias("entity"), _forms(whole, policy).alias("terms"))
+        return F.struct(entity.alias("entity"), whole.alias("terms"))
 
     margin = F.lit(" " * (policy.reach + 1))
     contexts = with_slices(
@@ -175,14 +174,16 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy, stor
 
     # A term is at least as frequent in the corpus as it is near entities. That alone clears all common terms.
     contexts = mentions.select("witness", F.inline("contexts"))
-    near = contexts.select("witness", "entity", F.explode("terms").alias("term"))
+    near = _each_form(contexts, F.col("terms"), policy, "witness", "entity")
     pairs = witnesses(near, "n_both", "entity", "term").join(witnesses(contexts, "n_entity", "entity"), "entity")
     suspects = store(pairs.join(witnesses(near, "n_term", "term"), "term").where(reveals).drop("n_term"))
 
-    terms = texts.withColumn("witness", _witness(F.col("text")))
-    terms = terms.select("key", "witness", F.explode(_forms(words(F.col("text"), TERM), policy)).alias("term"))
-    occurrences = store(Sieve(suspects.select("term")).possible(terms, "term"))
-    measured = suspects.join(witnesses(occurrences, "n_term", "term"), "term")
+    terms = _each_form(texts, words(F.col("text"), TERM), policy, "key")
+    occurrences = store(Sieve(suspects.select("term")).possible(terms, "term").distinct())
+    holders = Sieve(occurrences.select("key")).possible(texts, "key").select(
+        "key", _witness(F.col("text")).alias("witness")
+    )
+    measured = suspects.join(witnesses(occurrences.join(holders, "key"), "n_term", "term"), "term")
     revealing = store(measured.where(reveals).select("term").distinct())
 
     unsafe = revealing.select(F.col("term").alias("broader"), F.lit(True).alias("unsafe"))
