@@ -15,7 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import map_rows, named
+from quotemill.llm.frames import named
+from quotemill.llm.rowwise import map_rows
 from quotemill.llm.text import or_empty
 
 TURNS_PER_RANGE = 4_096

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from quotemill.llm.extraction.article import Evidence, article_blocks
 from quotemill.llm.extraction.markup import tokenizer
 from quotemill.llm.extraction.wrappers import Pattern, infer_wrapper, match
-from quotemill.llm.frames import Store, map_rows, named, scratch_tables, stored
+from quotemill.llm.frames import Store, named, scratch_tables, stored
+from quotemill.llm.rowwise import map_rows
 from quotemill.llm.text import or_empty
 from quotemill.operators.joins import balanced_join
 

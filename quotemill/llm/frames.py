@@ -1,20 +1,16 @@
 """What the operators share: working tables, row keys, and joins that leave most texts where they are."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import count, islice
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from quotemill.storage import OwnFolder, SharedPath
 from quotemill.workspace import new_folder, shared_folder
 
 SIEVE_ROWS = 1 << 20
-ROWS_AT_ONCE = 256
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -114,27 +110,5 @@ def with_notes(rows: DataFrame, notes: DataFrame) -> DataFrame:
     return noted.unionByName(sieve.impossible(rows, "key"), allowMissingColumns=True)
 
 
-def map_rows(
-    rows: DataFrame,
-    convert: Callable[[Iterator[dict]], Iterator[dict]],
-    new_columns: str,
-    same_columns: Sequence[str] = (),
-) -> DataFrame:
-    """Stream each partition through ``convert`` in small Arrow batches.
-
-    Its rows have ``same_columns``, typed as in the input, and then ``new_columns``, which are given as DDL.
-    """
-    schema = StructType([*(rows.schema[name] for name in same_columns), *StructType.fromDDL(new_columns)]).toNullable()
-    layout = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE))
-        results = convert(row for piece in pieces for row in piece.to_pylist())
-        while converted := list(islice(results, ROWS_AT_ONCE)):
-            yield pa.RecordBatch.from_pylist(converted, layout)
-
-    return rows.mapInArrow(run, schema)
-
-
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
