@@ -39,20 +39,21 @@ def start_on_decoded(
     start: Start = EARLIEST,
     every: str | None = None,
 ) -> StreamJob:
-    """Decode each raw feed's backlog into ``folder/<name>``, then call ``start_job`` with a topic under each name.
+    """Decode each raw feed's backlog into ``folder/decoded``, then call ``start_job`` with a topic under each name.
 
     A topic that is typed already is passed on as it is. With ``every``, decoding goes on beside the job. What it
     quarantines is added to what the job sets aside, with the feed's name as ``source``.
     """
     raw = {name: feed for name, feed in feeds.items() if isinstance(feed.topic, AvroTopic)}
-    outputs = {name: _decoded(feed, f"{folder}/{name}", start, group) for name, feed in raw.items()}
+    folders = {name: f"{folder}/decoded/{name}" for name in raw}
+    outputs = {name: _decoded(feed, folders[name], start, group) for name, feed in raw.items()}
 
     with ExitStack() as on_failure:
 
         def start_decoders(interval: str | None) -> list[StreamingQuery]:
             queries = []
             for name, output in outputs.items():
-                queries.append(start_query(output.log.spark, output.stream_writer(), f"{folder}/{name}", interval))
+                queries.append(start_query(output.log.spark, output.stream_writer(), folders[name], interval))
                 on_failure.callback(queries[-1].stop)
             return queries
 

@@ -121,8 +121,8 @@ def test_help(run, command):
 @pytest.mark.parametrize(
     ("command", "quarantine", "record"),
     [
-        ("stream price-board", "quotes/output", "fault.*"),
-        ("sql --stream", "quotes/output", "fault.*"),
+        ("stream price-board", "decoded/quotes/output", "fault.*"),
+        ("sql --stream", "decoded/quotes/output", "fault.*"),
         ("sql", "_undecodable/*/rows", "*"),
         ("backfill --target OUT/table", "undecodable/*/rows", "*"),
     ],
