@@ -1,7 +1,8 @@
 """An exact Jaccard self-join on word shingles, which uses the relations between sets to skip work.
 
-1. ``shingles`` rules out the documents with too many shingles that no other has. Equal sets become one.
-2. ``families`` orders each set from its rarest shingle, and writes it as a difference from a highly similar pivot.
+1. ``rarity`` rules out the documents with too many shingles that no other has, and orders the distinct sets of the
+   others from their rarest shingles.
+2. ``families`` writes each set as a difference from a highly similar pivot.
 3. ``skipping`` probes an index of the sets' prefixes, whose lists are skipped block by block on position.
 4. ``families`` intersects only pivots, and derives each member's answers from its pivot's.
 
@@ -13,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.frames import Sieve, named, packed, row_key, scratch_tables, stored, unpacked, with_notes
-from quotemill.llm.jaccard.families import Families, order_by_rarity
-from quotemill.llm.jaccard.shingles import Similarity, isolated_texts, shingle_sets
+from quotemill.llm.jaccard.families import Families
+from quotemill.llm.jaccard.rarity import isolated_texts, order_by_rarity
+from quotemill.llm.jaccard.shingles import Similarity, shingle_sets
 from quotemill.llm.jaccard.skipping import candidate_families
 from quotemill.llm.text import or_empty
 from quotemill.operators.components import connected_components
@@ -52,19 +54,20 @@ def _components(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
     with scratch_tables(docs.sparkSession, "jaccard") as store:
         screened = store(texts.select("key").join(isolated_texts(texts, similarity), "key", "left"))
         open_keys = screened.where(F.col("n_shingles").isNull()).select("key")
-        shingled = store(shingle_sets(Sieve(open_keys).possible(texts, "key").join(open_keys, "key", "semi"), similarity))
-        sets = store(shingled.where(F.col("shingles").isNotNull()).drop("key").dropDuplicates(["set_id"]))
+        open_texts = Sieve(open_keys).possible(texts, "key").join(open_keys, "key", "semi")
+        shingled = store(shingle_sets(open_texts, similarity))
+        sets = store(order_by_rarity(shingled.where(F.col("shingles").isNotNull()), similarity))
 
-        ordered = order_by_rarity(sets, similarity, store)
-        families = Families.gather(sets, ordered, similarity, store)
-        candidates = candidate_families(ordered.join(families.assignment, "set_id"), similarity, store)
+        families = Families.gather(sets, similarity, store)
+        candidates = candidate_families(sets.join(families.assignment, "set_id"), similarity, store)
         merged = connected_components(store(families.links(candidates, store))).withColumnRenamed("node", "family")
 
         placed = store(balanced_join(families.assignment, merged, "family", how="left"))
         grouped = balanced_join(shingled.drop("shingles"), placed, "set_id", how="left")
         grouped = store(grouped.select("key", "size", F.coalesce("component", "family", "set_id").alias("component")))
         leaders = grouped.groupBy("component").agg(
-            F.min(F.struct(F.col("key.id").isNull(), "key"))["key"].alias("leader"), F.count("*").alias("component_size")
+            F.min(F.struct(F.col("key.id").isNull(), "key"))["key"].alias("leader"),
+            F.count("*").alias("component_size"),
         )
         linked = balanced_join(grouped, store(leaders), "component")
         linked = linked.select("key", F.col("size").alias("n_shingles"), "leader", "component_size")

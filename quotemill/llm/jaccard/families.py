@@ -28,51 +28,21 @@ MIN_PASS_SETS = 256
 _COLUMNS_AT_ONCE = 4_096
 
 
-def order_by_rarity(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """The ``set_id`` and ``size`` of each set that may have a link, with what its order by frequency gives.
-
-    Two linked sets have a shingle in common among their rarest, the prefix. ``prefix`` holds those of it that
-    another set has too, which come after ``n_lonely`` that none has. ``anchors`` are three shingles that near copies
-    are likely to agree on, and ``centrality`` is greatest for the copy that deviates least from the others.
-    """
-    postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
-    shared = store(postings.groupBy("shingle").agg(F.count("*").alias("n_sets")).where(F.col("n_sets") > 1))
-    ranked = balanced_join(postings, shared, "shingle").groupBy("set_id", "size")
-    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("n_sets", "shingle"))).alias("ranked"))
-
-    size, shingles = F.col("size"), F.col("ranked.shingle")
-    n_lonely, full_prefix = size - F.size("ranked"), F.floor(size * (100 - similarity.percent) / 100) + 1
-    length = (full_prefix - n_lonely).cast("int")
-    after_prefix = F.slice(shingles, length + 1, full_prefix.cast("int"))
-    anchors = F.array(F.array_min(shingles), F.array_max(shingles), F.array_min(after_prefix))
-    centrality = F.aggregate("ranked.n_sets", F.lit(0.0), lambda total, n_sets: total + F.log(n_sets)) / size
-    return store(
-        ranked.where(length > 0).select(
-            "set_id",
-            "size",
-            n_lonely.alias("n_lonely"),
-            F.slice(shingles, 1, length).alias("prefix"),
-            F.array_distinct(F.array_compact(anchors)).alias("anchors"),
-            centrality.alias("centrality"),
-        )
-    )
-
-
 @dataclass(frozen=True)
 class Families:
-    """``members`` has each set's ``family`` (a pivot that it links to, or itself) and what it ``added`` and ``removed``."""
+    """``members`` has each set's ``family`` (a linked pivot, or itself) and what it ``added`` and ``removed``."""
 
     sets: DataFrame
     members: DataFrame
     similarity: Similarity
 
     @classmethod
-    def gather(cls, sets: DataFrame, ordered: DataFrame, similarity: Similarity, store: Store) -> Families:
+    def gather(cls, sets: DataFrame, similarity: Similarity, store: Store) -> Families:
         """Try each set against the most central one of each of its anchors, then the rest among themselves.
 
         Passes end when they stop paying. That costs time only: a set without a pivot is a family of its own.
         """
-        passes, waiting, n_waiting = [], ordered.select("set_id", "anchors", "centrality"), ordered.count()
+        passes, waiting, n_waiting = [], sets.select("set_id", "anchors", "centrality"), sets.count()
         while True:
             offers = waiting.select(F.struct("centrality", "set_id").alias("own"), F.explode("anchors").alias("anchor"))
             pivots = store(offers.groupBy("anchor").agg(F.max("own").alias("pivot")))
@@ -86,9 +56,10 @@ class Families:
             if n_waiting < MIN_PASS_SETS or passes[-1].count() < MIN_PASS_SHARE * n_before:
                 break
 
-        members = ordered.select("set_id", "size").join(reduce(DataFrame.union, passes), "set_id", "left")
+        members = sets.select("set_id", "size").join(reduce(DataFrame.union, passes), "set_id", "left")
         unchanged = {name: F.coalesce(name, F.array()) for name in ("added", "removed")}
-        return cls(sets, store(members.withColumns({"family": F.coalesce("family", "set_id"), **unchanged})), similarity)
+        members = members.withColumns({"family": F.coalesce("family", "set_id"), **unchanged})
+        return cls(sets, store(members), similarity)
 
     @property
     def assignment(self) -> DataFrame:
@@ -124,7 +95,7 @@ class Families:
 
     def _pivots(self, pairs: DataFrame) -> DataFrame:
         wanted = Sieve(pairs.select(F.explode(F.array("a", "b"))))
-        return wanted.possible(self.sets.withColumnRenamed("set_id", "family"), "family")
+        return wanted.possible(self.sets.selectExpr("set_id AS family", "size", "shingles"), "family")
 
     def _member_links(self, undecided: DataFrame, bounds: DataFrame) -> DataFrame:
         """Families are compared in chunks of bounded size, so that two large ones are shared among tasks."""
@@ -137,7 +108,8 @@ class Families:
         def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = zip(batch["x"], batch["y"], batch["overlap"].to_pylist(), strict=True)
-                yield batch.select(["a", "b"]).filter(pa.array([_any_link(*row, similarity) for row in rows], pa.bool_()))
+                linked = pa.array([_any_link(*row, similarity) for row in rows], pa.bool_())
+                yield batch.select(["a", "b"]).filter(linked)
 
         cells = _both_sides(undecided, chunks.join(self._pivots(undecided), "family"))
         cells = cells.repartition(task_count(cells.sparkSession), "a", "b", "x.chunk", "y.chunk")
@@ -146,7 +118,7 @@ class Families:
 
 def _differences(trials: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set that links to a pivot it was tried with, as its difference from the most central such pivot."""
-    own = Sieve(trials.select("set_id")).possible(sets, "set_id")
+    own = Sieve(trials.select("set_id")).possible(sets.select("set_id", "size", "shingles"), "set_id")
     pivots = sets.selectExpr("set_id AS family", "size AS pivot_size", "shingles AS pivot")
     tried = trials.join(own, "set_id").join(Sieve(trials.select("family")).possible(pivots, "family"), "family")
     tried = tried.withColumn("added", F.array_except("shingles", "pivot"))

@@ -1,6 +1,5 @@
-"""Shingle sets, and an exact screen that rules out most documents before any set is stored or shuffled."""
+"""Texts as sets of hashed word shingles."""
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -8,18 +7,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
+from pyspark.sql.types import ArrayType, LongType
 
-from quotemill.workspace import task_count
-
-SLICE_BYTES = 4 << 20
-TEXT_BYTES_PER_BUCKET = 16 << 20
-
-_PLACE = np.uint16
+SLICE_BYTES = 2 << 20
+SLICE_ROWS = 65_535
 
 
 @dataclass(frozen=True)
@@ -47,8 +39,8 @@ def shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     schema = schema.add("set_id", LongType()).add("size", LongType()).add("shingles", ArrayType(LongType()))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _slices(batches):
-            sets = _sets(rows["text"], similarity.width)
+        for rows in slices_of(batches):
+            sets = sets_of(rows["text"], similarity.width)
             ids = pd.Series([shingles.sum() for shingles in sets], dtype=np.int64)
             firsts = [None if is_copy else shingles for shingles, is_copy in zip(sets, ids.duplicated(), strict=True)]
             columns = rows["key"], pa.array(ids), pa.array(map(len, sets)), pa.array(firsts, pa.list_(pa.int64()))
@@ -57,66 +49,20 @@ def shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(shingle, schema)
 
 
-def isolated_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``key`` and ``n_shingles`` of texts that certainly have no link.
-
-    A linked set shares at least the threshold's part of its shingles, so it is enough to find more than the rest
-    *lonely*: held by no other row. One range of hashes, the same for all rows, is counted exactly to find them. Each
-    slice of rows sends six bytes per such shingle, packed by bucket, and gets back the places of the lonely ones. A
-    clash of the shortened hashes can only hide a lonely shingle, which leaves its text to the full join.
-    """
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(4 * task_count(texts.sparkSession), total_bytes // TEXT_BYTES_PER_BUCKET)
-    counted_percent = min(100, 3 * (100 - similarity.percent) + 1)
-    key_type = texts.schema["key"].dataType.toNullable()
-    replies = StructType().add("slice", LongType()).add("places", BinaryType())
-    replies = replies.add("keys", ArrayType(key_type)).add("sizes", ArrayType(LongType()))
-    parcels = StructType([*replies]).add("bucket", LongType()).add("probes", BinaryType()).add("shared", BinaryType())
-    verdicts = StructType().add("key", key_type).add("n_shingles", LongType())
-    reply_layout, parcel_layout = to_arrow_schema(replies), to_arrow_schema(parcels)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, rows in enumerate(_slices(batches)):
-            # A task that runs again may slice its rows otherwise. Naming a slice by its content keeps them apart.
-            origin = f"{TaskContext.get().partitionId()}:{number}:".encode()
-            content = rows["key"].field("content").to_numpy().tobytes()
-            name = int.from_bytes(hashlib.blake2b(origin + content, digest_size=8).digest(), signed=True)
-            sets = _sets(rows["text"], similarity.width)
-            roster = {"bucket": name % n_buckets, "keys": rows["key"].to_pylist(), "sizes": list(map(len, sets))}
-            sent = [roster, *_pack(sets, counted_percent, n_buckets)]
-            yield pa.RecordBatch.from_pylist([{"slice": name, **parcel} for parcel in sent], parcel_layout)
-
-    def reply(bucket: pa.Table) -> pa.Table:
-        rosters = bucket.filter(bucket["keys"].is_valid()).select(replies.names).cast(reply_layout)
-        lonely = _lonely_places(bucket.filter(bucket["keys"].is_null()))
-        return pa.concat_tables([rosters, pa.Table.from_pylist(list(lonely), reply_layout)])
-
-    def judge(answers: pa.Table) -> pa.Table:
-        keys, sizes = pc.list_flatten(answers["keys"]), pc.list_flatten(answers["sizes"]).to_numpy()
-        lonely = np.bincount(_unpack(answers["places"], _PLACE), minlength=len(sizes))[: len(sizes)]
-        isolated = (sizes == 0) | (100 * (sizes - lonely) < similarity.percent * sizes)
-        return pa.table({"key": keys, "n_shingles": sizes}).filter(isolated)
-
-    answered = texts.mapInArrow(send, parcels).groupBy("bucket").applyInArrow(reply, replies)
-    return answered.groupBy("slice").applyInArrow(judge, verdicts).distinct()
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of rows with about ``SLICE_BYTES`` of text, and few enough to be numbered in two bytes."""
-    least_bytes = SLICE_BYTES // np.iinfo(_PLACE).max + 1
+def slices_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about ``SLICE_BYTES`` of text, and at most ``SLICE_ROWS`` rows."""
+    least_bytes = SLICE_BYTES // SLICE_ROWS + 1
     for batch in batches:
         weights = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + least_bytes
         _, starts, lengths = np.unique(np.cumsum(weights) // SLICE_BYTES, return_index=True, return_counts=True)
         yield from map(batch.slice, starts, lengths)
 
 
-def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+def sets_of(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text."""
     trimmed = pc.ascii_trim_whitespace(texts)
     split = pc.ascii_split_whitespace(pc.ascii_lower(trimmed))
-    coded = split.flatten().dictionary_encode()
-    vocabulary = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
-    words = vocabulary[coded.indices.to_numpy()]
+    words = _hash_words(split.flatten())
     shingles, bounds = _roll(words, min(width, len(words))), split.offsets.to_pylist()
 
     def of_text(start: int, end: int, n_bytes: int) -> np.ndarray:
@@ -125,65 +71,50 @@ def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
         if end - start < width:
             return _roll(words[start:end], end - start)
         ordered = np.sort(shingles[start : end - width + 1])
-        return ordered[_run_starts(ordered)]
+        return ordered[run_starts(ordered)]
 
     return list(map(of_text, bounds, bounds[1:], pc.binary_length(trimmed).to_pylist()))
 
 
+def _hash_words(words: pa.Array) -> np.ndarray:
+    """The sum, over each word's pieces of eight bytes, of a hash of the piece and of how many bytes are left."""
+    words = words.cast(pa.large_string())
+    _, offsets, content = words.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(words) + 1, 8 * words.offset)
+    data = np.concatenate([np.frombuffer(content or b"", np.uint8), np.zeros(8, np.uint8)])
+    at_every_byte = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    def hash_pieces(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        left = (ends - starts).view(np.uint64)
+        own_bytes = at_every_byte[starts] << (np.uint64(64) - 8 * np.minimum(left, np.uint64(8)))
+        return _mix(own_bytes ^ _mix(left))
+
+    hashes, long = hash_pieces(bounds[:-1], bounds[1:]), np.flatnonzero(np.diff(bounds) > 8)
+    n_more = (bounds[long + 1] - bounds[long] - 1) // 8
+    word = np.repeat(long, n_more)
+    piece = np.arange(1, len(word) + 1) - np.repeat(np.cumsum(n_more) - n_more, n_more)
+    np.add.at(hashes, word, hash_pieces(bounds[word] + 8 * piece, bounds[word + 1]))
+    return hashes
+
+
 def _roll(words: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` consecutive word hashes. The shifts and factors are SplitMix64's."""
+    """A hash of every ``width`` consecutive word hashes."""
     hashes = np.zeros(len(words) - width + 1, np.uint64)
     for offset in range(width):
-        hashes ^= words[offset : offset + len(hashes)]
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-            hashes ^= hashes >> np.uint64(shift)
-            hashes *= np.uint64(factor)
+        hashes = _mix(hashes ^ words[offset : offset + len(hashes)])
     return hashes.view(np.int64)
 
 
-def _run_starts(ordered: np.ndarray) -> np.ndarray:
+def _mix(values: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64, in place."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> np.uint64(shift)
+        values *= np.uint64(factor)
+    values ^= values >> np.uint64(31)
+    return values
+
+
+def run_starts(ordered: np.ndarray) -> np.ndarray:
     starts = np.ones(len(ordered), bool)
     starts[1:] = ordered[1:] != ordered[:-1]
     return starts
-
-
-def _occurs_once(values: np.ndarray) -> np.ndarray:
-    order = np.argsort(values)
-    starts = _run_starts(values[order])
-    once = np.empty(len(values), bool)
-    once[order] = starts & np.roll(starts, -1)
-    return once
-
-
-def _pack(sets: list[np.ndarray], counted_percent: int, n_buckets: int) -> Iterator[dict]:
-    """One parcel per bucket. A shingle that several of the sets hold is sent once, so none can flood its bucket."""
-    hashes = np.concatenate(sets).view(np.uint64)
-    places = np.repeat(np.arange(len(sets), dtype=_PLACE), list(map(len, sets)))
-    counted = hashes <= np.uint64(np.iinfo(np.uint64).max * counted_percent // 100)
-    hashes, places = hashes[counted], places[counted]
-    once = _occurs_once(hashes)
-    shared = np.unique(hashes[~once])
-    hashes, places = np.concatenate([hashes[once], shared]), places[once]
-
-    buckets = ((hashes >> np.uint64(32)) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-    order, short = np.argsort(buckets, kind="stable"), hashes.astype(np.uint32)
-    for members in np.split(order, np.flatnonzero(_run_starts(buckets[order])))[1:]:
-        single, common = np.split(members, [members.searchsorted(len(places))])
-        yield {
-            "bucket": int(buckets[members[0]]),
-            "probes": short[single].tobytes(),
-            "places": places[single].tobytes(),
-            "shared": short[common].tobytes(),
-        }
-
-
-def _unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.drop_null().to_pylist()), dtype)
-
-
-def _lonely_places(parcels: pa.Table) -> Iterator[dict]:
-    places = _unpack(parcels["places"], _PLACE)
-    lonely = _occurs_once(np.concatenate([_unpack(parcels[name], np.uint32) for name in ("probes", "shared")]))
-    ends = np.cumsum(pc.binary_length(parcels["places"]).to_numpy() // places.itemsize).tolist()
-    for name, start, end in zip(parcels["slice"].to_pylist(), [0, *ends], ends, strict=False):
-        yield {"slice": name, "places": places[start:end][lonely[start:end]].tobytes()}
