@@ -18,23 +18,30 @@ from quotemill.llm.jaccard.families import Families
 from quotemill.llm.jaccard.rarity import isolated_texts, order_by_rarity
 from quotemill.llm.jaccard.shingles import Similarity, shingle_sets
 from quotemill.llm.jaccard.skipping import candidate_families
-from quotemill.llm.text import or_empty
+from quotemill.llm.text import WORD, or_empty
 from quotemill.operators.components import connected_components
 from quotemill.operators.joins import balanced_join
 
 
 def group_similar(
-    docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    count_links: bool = False,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
     A component holds the rows that links connect, and is named by their smallest id. A null text, or one without
     words, has no shingles and no links. Rows with null or repeated ids are linked by their texts like any other;
     a null id names a component only if it has no other.
+
+    ``count_links`` adds ``n_links``, the number of other rows that each links to. No pair is shuffled for that, but
+    the arithmetic grows with the square of a group's distinct texts.
     """
-    return _components(docs, similarity, id_col, text_col).selectExpr(
-        "key.id AS doc_id", "n_shingles", "leader.id AS component_id", "component_size"
-    )
+    found = _components(docs, similarity, id_col, text_col, count_links)
+    columns = ["key.id AS doc_id", "n_shingles", "leader.id AS component_id", "component_size"]
+    return found.selectExpr(*columns, *(["n_links"] if count_links else []))
 
 
 def drop_near_duplicates(
@@ -48,11 +55,15 @@ def drop_near_duplicates(
     return unpacked(rows.where(F.col("leads").isNull()).unionByName(leaders))
 
 
-def _components(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
+def _components(
+    docs: DataFrame, similarity: Similarity, id_col: str, text_col: str, count_links: bool = False
+) -> DataFrame:
     """Each row's ``key``, ``n_shingles``, ``leader`` (the first key of its component) and ``component_size``."""
     texts = docs.select(row_key(id_col, text_col).alias("key"), or_empty(named(text_col)).alias("text"))
     with scratch_tables(docs.sparkSession, "jaccard") as store:
-        screened = store(texts.select("key").join(isolated_texts(texts, similarity), "key", "left"))
+        screened = texts.select("key", F.col("text").rlike(WORD).alias("has_words"))
+        screened = screened.join(isolated_texts(texts, similarity), "key", "left")
+        screened = store(screened.selectExpr("key", "if(has_words, n_shingles, 0) AS n_shingles"))
         open_keys = screened.where(F.col("n_shingles").isNull()).select("key")
         open_texts = Sieve(open_keys).possible(texts, "key").join(open_keys, "key", "semi")
         shingled = store(shingle_sets(open_texts, similarity))
@@ -64,12 +75,19 @@ def _components(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
 
         placed = store(balanced_join(families.assignment, merged, "family", how="left"))
         grouped = balanced_join(shingled.drop("shingles"), placed, "set_id", how="left")
-        grouped = store(grouped.select("key", "size", F.coalesce("component", "family", "set_id").alias("component")))
+        grouped = grouped.withColumn("component", F.coalesce("component", "family", "set_id"))
+        if count_links:
+            copies = store(shingled.groupBy("set_id").agg(F.count("*").alias("copies")))
+            counts = copies.join(families.link_counts(candidates, copies, store), "set_id", "left")
+            grouped = balanced_join(
+                grouped, store(counts.selectExpr("set_id", "nvl(n_linked, copies) - 1 AS n_links")), "set_id"
+            )
+        grouped = store(grouped.withColumnRenamed("size", "n_shingles").drop("family", "set_id"))
         leaders = grouped.groupBy("component").agg(
             F.min(F.struct(F.col("key.id").isNull(), "key"))["key"].alias("leader"),
             F.count("*").alias("component_size"),
         )
-        linked = balanced_join(grouped, store(leaders), "component")
-        linked = linked.select("key", F.col("size").alias("n_shingles"), "leader", "component_size")
-        alone = screened.where(F.col("n_shingles").isNotNull()).select("key", "n_shingles", "key", F.lit(1))
-        return stored(linked.union(alone), "components")
+        linked = balanced_join(grouped, store(leaders), "component").drop("component")
+        alone = screened.where(F.col("n_shingles").isNotNull())
+        alone = alone.withColumns({"leader": F.col("key"), "component_size": F.lit(1), "n_links": F.lit(0)})
+        return stored(linked.union(alone.select(*linked.columns)), "components")

@@ -67,14 +67,7 @@ class Families:
 
     def links(self, candidates: DataFrame, store: Store) -> DataFrame:
         """The candidate families (``a``, ``b``) with a link between them, and the pivots that are in another family."""
-        n_changes = F.sum(F.size("added") + F.size("removed"))
-        bounds = store(
-            self.members.groupBy("family").agg(
-                F.min("size").alias("least_size"),
-                F.max(F.size("added")).alias("most_added"),
-                F.ceil(F.greatest(F.count("*") / CHUNK_MEMBERS, n_changes / CHUNK_SHINGLES)).alias("n_chunks"),
-            )
-        )
+        bounds = store(self._bounds())
         pivots = self._pivots(candidates).join(bounds, "family")
         x, y, links = F.col("x"), F.col("y"), self.similarity.links
         compared = _both_sides(candidates, pivots)
@@ -84,7 +77,6 @@ class Families:
             compared.select(
                 "a",
                 "b",
-                "overlap",
                 links(F.col("overlap"), x["size"], y["size"]).alias("linked"),
                 links(at_best, x["least_size"], y["least_size"]).alias("possible"),
             )
@@ -93,27 +85,56 @@ class Families:
         derived = self._member_links(answers.where("possible AND NOT linked"), bounds)
         return answers.where("linked").select("a", "b").union(derived).union(nested)
 
+    def link_counts(self, candidates: DataFrame, copies: DataFrame, store: Store) -> DataFrame:
+        """For each ``set_id``, ``n_linked``: the sum of ``copies`` over the sets that it links to, itself included."""
+        similarity, bounds = self.similarity, store(self._bounds())
+        pairs = candidates.union(candidates.select("b", "a")).union(bounds.select("family", "family"))
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                cells = zip(batch["x"], batch["y"], strict=True)
+                sums = [_linked(x, y, similarity) @ y["members"].values.field("copies").to_numpy() for x, y in cells]
+                ids = batch["x"].field("members").flatten().field("set_id")
+                yield pa.record_batch({"set_id": ids, "n": np.concatenate(sums)})
+
+        counts = self._cells(pairs, self.members.join(copies, "set_id"), bounds).mapInArrow(
+            count, "set_id BIGINT, n BIGINT"
+        )
+        return counts.groupBy("set_id").agg(F.sum("n").alias("n_linked"))
+
+    def _bounds(self) -> DataFrame:
+        n_changes = F.sum(F.size("added") + F.size("removed"))
+        return self.members.groupBy("family").agg(
+            F.min("size").alias("least_size"),
+            F.max(F.size("added")).alias("most_added"),
+            F.ceil(F.greatest(F.count("*") / CHUNK_MEMBERS, n_changes / CHUNK_SHINGLES)).alias("n_chunks"),
+        )
+
     def _pivots(self, pairs: DataFrame) -> DataFrame:
-        wanted = Sieve(pairs.select(F.explode(F.array("a", "b"))))
-        return wanted.possible(self.sets.selectExpr("set_id AS family", "size", "shingles"), "family")
+        return _ends_of(pairs).possible(self.sets.selectExpr("set_id AS family", "size", "shingles"), "family")
 
-    def _member_links(self, undecided: DataFrame, bounds: DataFrame) -> DataFrame:
+    def _cells(self, pairs: DataFrame, members: DataFrame, bounds: DataFrame) -> DataFrame:
         """Families are compared in chunks of bounded size, so that two large ones are shared among tasks."""
+        wanted = _ends_of(pairs)
+        dealt = balanced_join(wanted.possible(members, "family"), wanted.possible(bounds, "family"), "family")
+        chunks = dealt.groupBy("family", F.pmod("set_id", "n_chunks").alias("chunk"))
+        chunks = chunks.agg(F.collect_list(F.struct(*members.columns)).alias("members"))
+        cells = _both_sides(pairs, chunks.join(self._pivots(pairs), "family"))
+        return cells.repartition(task_count(cells.sparkSession), "a", "b", "x.chunk", "y.chunk")
+
+    def _member_links(self, undecided: DataFrame, bounds: DataFrame) -> DataFrame:
         similarity = self.similarity
-        wanted = Sieve(undecided.select(F.explode(F.array("a", "b"))))
-        members = balanced_join(wanted.possible(self.members, "family"), wanted.possible(bounds, "family"), "family")
-        chunks = members.groupBy("family", F.pmod("set_id", "n_chunks").alias("chunk"))
-        chunks = chunks.agg(F.collect_list(F.struct("size", "added", "removed")).alias("members"))
 
         def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = zip(batch["x"], batch["y"], batch["overlap"].to_pylist(), strict=True)
-                linked = pa.array([_any_link(*row, similarity) for row in rows], pa.bool_())
-                yield batch.select(["a", "b"]).filter(linked)
+            for batch in filter(len, batches):
+                linked = [_linked(x, y, similarity).any() for x, y in zip(batch["x"], batch["y"], strict=True)]
+                yield batch.select(["a", "b"]).filter(pa.array(linked))
+
+        return self._cells(undecided, self.members, bounds).mapInArrow(decide, "a BIGINT, b BIGINT")
+
 
-        cells = _both_sides(undecided, chunks.join(self._pivots(undecided), "family"))
-        cells = cells.repartition(task_count(cells.sparkSession), "a", "b", "x.chunk", "y.chunk")
-        return cells.mapInArrow(decide, "a BIGINT, b BIGINT")
+def _ends_of(pairs: DataFrame) -> Sieve:
+    return Sieve(pairs.select(F.explode(F.array("a", "b"))))
 
 
 def _differences(trials: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -135,15 +156,16 @@ def _both_sides(pairs: DataFrame, families: DataFrame) -> DataFrame:
     return pairs
 
 
-def _any_link(x: pa.StructScalar, y: pa.StructScalar, overlap: int, similarity: Similarity) -> bool:
-    """Whether any member of chunk ``x`` links to one of chunk ``y``, given the overlap of their pivots."""
+def _linked(x: pa.StructScalar, y: pa.StructScalar, similarity: Similarity) -> np.ndarray:
+    """Which members of chunk ``x`` link to which of chunk ``y``. Only their pivots are intersected."""
+    overlap = pc.is_in(x["shingles"].values, y["shingles"].values).true_count
     ours, theirs = _Changes.of(x["members"].values), _Changes.of(y["members"].values)
     overlaps = overlap + np.add.outer(ours.gains(y["shingles"].values), theirs.gains(x["shingles"].values))
     changed_by_both = np.intersect1d(ours.shingles, theirs.shingles)
     for start in range(0, len(changed_by_both), _COLUMNS_AT_ONCE):
         columns = changed_by_both[start : start + _COLUMNS_AT_ONCE]
         overlaps += ours.matrix(columns) @ theirs.matrix(columns).T
-    return bool(similarity.links(overlaps, ours.sizes[:, None], theirs.sizes).any())
+    return similarity.links(overlaps, ours.sizes[:, None], theirs.sizes)
 
 
 @dataclass(frozen=True)

@@ -29,7 +29,7 @@ _ORDERED = """set_id BIGINT, size BIGINT, shingles ARRAY<BIGINT>, n_lonely BIGIN
 
 
 def isolated_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``key`` and ``n_shingles`` of texts that certainly have no link.
+    """``key`` and ``n_shingles`` of texts that have words and certainly no link.
 
     A linked set shares at least the threshold's part of its shingles, so it is enough to find more than the rest
     *lonely*: held by no other row. One range of hashes, the same for all rows, is counted exactly to find them. No
@@ -64,7 +64,7 @@ def isolated_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def judge(answers: pa.Table) -> pa.Table:
         keys, sizes = pc.list_flatten(answers["keys"]), pc.list_flatten(answers["sizes"]).to_numpy()
         lonely = np.bincount(_unpack(answers["places"], _PLACE), minlength=len(sizes))[: len(sizes)]
-        isolated = (sizes == 0) | (100 * (sizes - lonely) < similarity.percent * sizes)
+        isolated = 100 * (sizes - lonely) < similarity.percent * sizes
         return pa.table({"key": keys, "n_shingles": sizes}).filter(isolated)
 
     answered = texts.mapInArrow(send, parcels).groupBy("bucket").applyInArrow(reply, replies)
