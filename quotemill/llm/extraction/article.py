@@ -14,7 +14,7 @@ from quotemill.llm.extraction.wrappers import Pattern
 MIN_NOVELTY = 0.5
 MAX_TEMPLATE_NOVELTY = 0.2
 MAX_LINK_SHARE = 0.7
-MIN_PARAGRAPH_CHARS = 80
+MIN_BODY_CHARS = 150
 
 # What a container's new text counts for, by where it is.
 _IN_ARTICLE, _IN_MAIN, _AFTER_HEADLINE = 8.0, 3.0, 4.0
@@ -124,8 +124,9 @@ def _body(
         scores[where.container] += weight * (_IN_RECORDS if where.in_record else _IN_LIST if where.in_list else 1)
     varying = [at for at in usable if evidence[at].varies and evidence[at].link_share <= MAX_LINK_SHARE]
     if titles := headlines or [at for at in varying if settings[at].tag == "h2"]:
-        prose = (at for at in varying if at > titles[0] and evidence[at].chars >= MIN_PARAGRAPH_CHARS)
-        scores[settings[next(prose, titles[0])].container] *= _AFTER_HEADLINE
+        later = (settings[at].container for at in varying if at > titles[0])
+        sizeable = (container for container in later if scores[container] >= MIN_BODY_CHARS)
+        scores[next(sizeable, settings[titles[0]].container)] *= _AFTER_HEADLINE
     return max(+scores, key=scores.get, default=None)
 
 

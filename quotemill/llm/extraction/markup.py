@@ -69,7 +69,7 @@ class _Tag(NamedTuple):
 def tokenizer() -> Callable[[str], tuple[str, list[Block]]]:
     """A function from any string to its tokens, joined by blanks, and the block of each text token."""
     describe = lru_cache(maxsize=4_096)(_describe)
-    return lambda html: _read(html, _Reader(describe))
+    return lambda html: _read(html.removeprefix("\N{BYTE ORDER MARK}"), _Reader(describe))
 
 
 def _read(html: str, reader: "_Reader") -> tuple[str, list[Block]]:
@@ -94,7 +94,8 @@ def _describe(tag: str, attributes: str) -> _Tag:
     said = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", own_names)}
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     if tag not in FLOW and tag not in LAYOUT:
-        return _Tag("", False, hidden or tag in _CONTROLS or bool(said & _ADVERT_WORDS))
+        is_muted = hidden or tag in _CONTROLS or bool(said & _ADVERT_WORDS)
+        return _Tag("", False, is_muted and tag not in ("html", "body"))
 
     role = _ROLE_OF_TAG.get(tag, "")
     if said & _FURNITURE_WORDS and tag != "main" and (tag not in HEADINGS or "class" in values):
@@ -148,7 +149,9 @@ class _Reader:
             self.end_block()
             while self._stack[-1].tag == "p" or self._stack[-1].tag in _ENDED_BY.get(tag, ()):
                 self._pop()
-        if tag in _VOID or not (token or is_muted and not attributes.endswith("/")):
+        # An inline element matters only if it mutes its text, or if its end could be taken for that of one that does.
+        matters = token or ((is_muted or self._n_open[tag]) and not attributes.endswith("/"))
+        if tag in _VOID or not matters:
             return
         parent = self._stack[-1]
         if parent.depth >= MAX_DEPTH + is_furniture:

@@ -124,11 +124,12 @@ def test_odd_pages(spark):
         "<p>x &amp;&#x41;\n <b>y</b>z<br>w<!-- <p>no -->": "x &A yz w",
         "<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table>": "a\nb\nc\nd\ne",
         "<article><p>a<p hidden>no</p><button>no</button>": "a",
+        "<body class=promo-week><p>a <span class=ad><span>no</span> no</span>b": "a b",
         "<div>" * 5_000 + "deep<nav>menu": "deep",
         "<p>&#" + "9" * 5_000 + ";": "\ufffd",
         "<article>" + "<p>long</p><h2>page</h2>" * 5_000: "\n".join(["long\npage"] * 5_000),
     }
-    rows = [(number, f"http://host{number}.example" if number % 2 else None, html) for number, html in enumerate(cases)]
+    rows = [(number, f"http://host{number}.example" if number > 3 else None, html) for number, html in enumerate(cases)]
     html, article = page_of("nameless", 1)
     copies = [(None, "http://copies.example/", html)] * 6
     found = extract_main_text(table(spark, rows + copies, PAGE)).select("page_id", "text")
