@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import named, packed, row_key, scratch_tables, stored, unpacked
+from quotemill.llm.frames import field, named, packed, row_key, scratch_tables, stored, unpacked
 from quotemill.llm.text import words
 from quotemill.operators.joins import balanced_join
 from quotemill.operators.numbering import number_rows
@@ -64,7 +64,8 @@ def plan_mix(
     Null is a source like any other. A null text has size 0, and documents of size 0 are never taken. Rows that are
     equal in id, text and source are taken or left together; ties in rank go by id.
     """
-    plan = _plan(docs, weights, recipe, id_col, text_col, source_col)
+    units = _units(docs, recipe, id_col, text_col, source_col)
+    plan = _with_copies(units, _cuts(units, weights, recipe), recipe.seed)
     each_row = plan.withColumn("row_no", F.explode(F.sequence(F.lit(1), "n_rows")))
     columns = "source.name AS source", "size", "source_size", "target", "inclusion", "copies"
     return each_row.selectExpr("key.id AS doc_id", *columns)
@@ -79,37 +80,51 @@ def mix(
     source_col: str = "source",
     copy_col: str = "copy_no",
 ) -> DataFrame:
-    """Each row as often as ``plan_mix`` says. ``copy_col`` counts its copies from 1, and replaces any such column."""
-    taken = _plan(docs, weights, recipe, id_col, text_col, source_col).where("copies > 0").select("key", "copies")
-    rows = packed(docs, row_key(id_col, text_col, source_col)).join(taken, "key")
-    return unpacked(rows.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies"))), {copy_col: F.col("copy_no")})
+    """Each row as often as ``plan_mix`` says. ``copy_col`` counts its copies from 1, and replaces any such column.
 
+    A row's rank follows from the row and its source's figures, so texts need not be shuffled to meet the plan.
+    """
+    cuts = _cuts(_units(docs, recipe, id_col, text_col, source_col), weights, recipe)
+    rows = _with_copies(_sized(docs, recipe, id_col, text_col, source_col), cuts, recipe.seed)
+    repeated = rows.select("row", F.posexplode(F.array_repeat(F.lit(1), "copies")).alias("before", "one"))
+    return unpacked(repeated, {copy_col: F.col("before") + 1})
 
-def _plan(
-    docs: DataFrame, weights: DataFrame, recipe: Recipe, id_col: str, text_col: str, source_col: str
-) -> DataFrame:
+
+def _sized(docs: DataFrame, recipe: Recipe, id_col: str, text_col: str, source_col: str) -> DataFrame:
     # Inside a struct, a null source equals itself in joins.
-    sized = docs.select(
-        row_key(id_col, text_col, source_col).alias("key"),
-        F.struct(named(source_col).alias("name")).alias("source"),
-        recipe.size(named(text_col)).cast("long").alias("size"),
-    )
+    measures = {"source": F.struct(field(source_col).alias("name")), "size": recipe.size(field(text_col)).cast("long")}
+    rows = packed(docs, row_key(id_col, text_col, source_col)).withColumns(measures)
+    return rows.withColumn("preference", recipe.preference(F.col("size")).cast("double"))
+
+
+def _units(docs: DataFrame, recipe: Recipe, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """What is sampled: each distinct row, with its ``n_rows`` and their ``mass``."""
+    rows = _sized(docs, recipe, id_col, text_col, source_col)
+    units = rows.groupBy("key", "source", "size", "preference").agg(F.count("*").alias("n_rows"))
+    return stored(units.withColumn("mass", F.col("size") * F.col("n_rows")), "sizes")
+
+
+def _cuts(units: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each source's figures, its ``target``, and the rank and key of the ``last`` unit in its sample."""
     weights = weights.withColumn("source", F.struct(F.col("source").alias("name")))
     weights = weights.groupBy("source").agg(F.sum("weight").alias("weight"))
-    mass, preference = F.col("size") * F.col("n_rows"), recipe.preference(F.col("size")).cast("double")
-
-    with scratch_tables(docs.sparkSession, "sizes") as store:
-        units = sized.groupBy("key", "source", "size").agg(F.count("*").alias("n_rows"))
-        units = store(units.withColumns({"mass": mass, "preference": preference}))
-        sources = units.groupBy("source").agg(
-            F.sum("mass").alias("source_size"),
-            F.try_divide(F.sum(F.col("mass") * F.col("preference")), F.sum("mass")).alias("mean_preference"),
-            F.max("preference").alias("max_preference"),
-            F.ceil(F.sqrt(F.count("*"))).alias("n_bands"),
-        )
+    sources = units.groupBy("source").agg(
+        F.sum("mass").alias("source_size"),
+        F.try_divide(F.sum(F.col("mass") * F.col("preference")), F.sum("mass")).alias("mean_preference"),
+        F.max("preference").alias("max_preference"),
+        F.ceil(F.sqrt(F.count("*"))).alias("n_bands"),
+    )
+    with scratch_tables(units.sparkSession, "ranks") as store:
         sources = store(sources.join(weights, "source", "left").withColumn("weight", F.greatest("weight", F.lit(0.0))))
-        ranked = store(_ranked(balanced_join(units, _with_targets(sources, recipe), "source"), recipe.seed))
-        return stored(_selected(ranked), "mix")
+        sources = _with_targets(sources, recipe)
+        ranked = store(_ranked(balanced_join(units, sources, "source"), recipe.seed))
+        return stored(sources.join(_last_sampled(ranked), "source", "left"), "mix")
+
+
+def _with_copies(rows: DataFrame, cuts: DataFrame, seed: int) -> DataFrame:
+    is_sampled = F.coalesce(F.struct("rank", "key") <= F.col("last"), F.lit(False))
+    copies = F.when(F.col("size") > 0, F.col("whole") + is_sampled.cast("int")).otherwise(0)
+    return _ranked(balanced_join(rows, cuts, "source"), seed).withColumn("copies", copies.cast("int"))
 
 
 def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -151,8 +166,8 @@ def _ranked(units: DataFrame, seed: int) -> DataFrame:
     return ranked.withColumns({"band": F.floor(quantile * F.col("n_bands")), "sample_size": sample_size})
 
 
-def _selected(ranked: DataFrame) -> DataFrame:
-    """Take the lowest ranks whose size comes nearest to the sample's.
+def _last_sampled(ranked: DataFrame) -> DataFrame:
+    """Per source, the ``last`` of the lowest ranks whose size comes nearest to the sample's.
 
     The running size is added up within bands of rank and then across them, so no window spans more than about the
     square root of a source's documents.
@@ -165,8 +180,5 @@ def _selected(ranked: DataFrame) -> DataFrame:
     bands = ranked.groupBy("source", "band").agg(F.sum("mass").alias("mass"))
     offsets = bands.select("source", "band", mass_before("source", order=["band"]).alias("offset"))
     before = F.col("offset") + mass_before("source", "band", order=["rank", "key"])
-    sampled = before + F.col("mass") / 2 <= F.col("sample_size")
-    copies = F.when(F.col("size") > 0, F.col("whole") + sampled.cast("int")).otherwise(0)
-    return ranked.join(offsets, ["source", "band"]).select(
-        "key", "n_rows", "source", "size", "source_size", "target", "inclusion", copies.cast("int").alias("copies")
-    )
+    placed = ranked.join(offsets, ["source", "band"]).withColumn("middle", before + F.col("mass") / 2)
+    return placed.where("middle <= sample_size").groupBy("source").agg(F.max(F.struct("rank", "key")).alias("last"))

@@ -42,6 +42,16 @@ def test_the_sample_has_exactly_its_size(spark):
     assert mix(docs, table(spark, [("web", 1.0)], WEIGHT), recipe).count() == 137
 
 
+def test_the_mix_follows_the_plan_without_shuffling_texts(spark, capsys):
+    docs, weights = documents(spark, ["w " * (number % 50) for number in range(300)]), table(
+        spark, [("web", 1.0)], WEIGHT
+    )
+    mixed, plan = (job(docs, weights, Recipe(total_share=1.3)) for job in (mix, plan_mix))
+    assert_same_rows(mixed.groupBy("doc_id").count(), plan.where("copies > 0").select("doc_id", "copies"))
+    mixed.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_the_mix_repeats_whole_rows(spark):
     docs = table(
         spark, [(1, "a b", None), (1, "a b", None), (None, "c d", None), (2, "", None), (3, "e " * 6, "unweighted")]
