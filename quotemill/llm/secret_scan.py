@@ -23,6 +23,8 @@ from quotemill.workspace import collect_at_most
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 LEARNED = "learned"
 
+_DRAWS = 1 << 52
+
 
 def _assigned_value(match: Column) -> Column:
     return F.regexp_extract(match, ASSIGNMENT, 2)
@@ -65,11 +67,8 @@ class FormatModel:
     @classmethod
     def fit(cls, examples: DataFrame, training: Training = Training()) -> FormatModel:
         """Learn from ``label`` and ``value``. A null label marks a token that is not known to be a credential."""
-        usable = examples.where(F.length("value").between(1, training.max_example_chars)).select("label", "value")
-        rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("value"), "value"))
-        sample = usable.distinct().withColumn("rank", rank).where(F.col("rank") <= training.max_examples)
         values = defaultdict(list)
-        for row in collect_at_most(sample, (training.max_labels + 1) * training.max_examples, "labelled examples"):
+        for row in _sample(examples, training).collect():
             values[row.label].append(row.value)
         return cls.from_examples(values, values.pop(None, []), training)
 
@@ -138,6 +137,17 @@ def scan_secrets(
     return scored.select("doc_id", kept["spans"].alias("spans"), kept["format"].alias("formats"))
 
 
+def _sample(examples: DataFrame, training: Training) -> DataFrame:
+    """Each label's distinct values with the lowest hashes. Only about twice as many as are wanted get shuffled."""
+    usable = examples.where(F.length("value").between(1, training.max_example_chars)).select("label", "value")
+    counted = usable.groupBy("label").agg(F.approx_count_distinct("value"))
+    draw, is_low = F.pmod(F.xxhash64("value"), F.lit(_DRAWS)) / _DRAWS, F.lit(False)
+    for label, n_values in collect_at_most(counted, training.max_labels + 1, "labels"):
+        is_low |= F.col("label").eqNullSafe(label) & (draw * n_values < 2 * training.max_examples)
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(draw, "value"))
+    return usable.where(is_low).distinct().withColumn("rank", rank).where(F.col("rank") <= training.max_examples)
+
+
 def _credential(span: Column) -> Column:
     """A span's secret part, without the name that it is assigned to or a full stop after it."""
     assigned = F.rtrim(_assigned_value(span["value"]), F.lit("."))
