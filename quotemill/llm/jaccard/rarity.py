@@ -83,7 +83,7 @@ def order_by_rarity(sets: DataFrame, similarity: Similarity) -> DataFrame:
     layout = to_arrow_schema(StructType.fromDDL(_ORDERED))
 
     def send(rows: pa.Table) -> pa.Table:
-        distinct, counts = np.unique(np.concatenate([*_distinct_sets(rows).values()]), return_counts=True)
+        distinct, counts = np.unique(np.concatenate([*_sets_by_id(rows).values()]), return_counts=True)
         short, counts, name = distinct.astype(np.uint32), counts.astype(np.uint32), rows["slice"][0].as_py()
         parcels = [
             {"slice": name, "bucket": bucket, "probes": short[members].tobytes(), "counts": counts[members].tobytes()}
@@ -99,7 +99,7 @@ def order_by_rarity(sets: DataFrame, similarity: Similarity) -> DataFrame:
         return parcels.select(["slice", "bucket"]).append_column("totals", answers)
 
     def order(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        own = _distinct_sets(rows)
+        own = _sets_by_id(rows)
         distinct, shingle = np.unique(np.concatenate([*own.values()]), return_inverse=True)
         asked = np.concatenate([members for _, members in _by_bucket(distinct, n_slices)])
         totals = np.empty(len(distinct))
@@ -108,13 +108,14 @@ def order_by_rarity(sets: DataFrame, similarity: Similarity) -> DataFrame:
         described = (_described(*each, similarity) for each in zip(own, own.values(), frequencies, strict=False))
         return pa.Table.from_pylist(list(filter(None, described)), layout)
 
-    sliced = sets.select(F.pmod("set_id", F.lit(n_slices)).alias("slice"), "set_id", "shingles").groupBy("slice")
+    distinct_sets = sets.select("set_id", "shingles").dropDuplicates(["set_id"])
+    sliced = distinct_sets.withColumn("slice", F.pmod("set_id", F.lit(n_slices))).groupBy("slice")
     parcels = sliced.applyInArrow(send, "slice BIGINT, bucket BIGINT, probes BINARY, counts BINARY")
     answers = parcels.groupBy("bucket").applyInArrow(reply, "slice BIGINT, bucket BIGINT, totals BINARY")
     return sliced.cogroup(answers.groupBy("slice")).applyInArrow(order, _ORDERED)
 
 
-def _distinct_sets(rows: pa.Table) -> dict[int, np.ndarray]:
+def _sets_by_id(rows: pa.Table) -> dict[int, np.ndarray]:
     sets = (shingles.values.to_numpy() for shingles in rows["shingles"])
     return dict(zip(rows["set_id"].to_pylist(), sets, strict=True))
 
