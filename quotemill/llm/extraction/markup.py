@@ -73,16 +73,15 @@ def tokenizer() -> Callable[[str], tuple[str, list[Block]]]:
 
 
 def _read(html: str, reader: "_Reader") -> tuple[str, list[Block]]:
-    done = 0
-    for found in _MARKUP.finditer(html):
-        reader.text(html[done : found.start()])
-        done = found.end()
-        _, closing, tag, attributes = found.groups()
+    parts = iter(_MARKUP.split(html))
+    reader.text(next(parts))
+    for _, closing, tag, attributes, text_after in zip(*[parts] * (_MARKUP.groups + 1), strict=True):
         if closing:
             reader.end(tag.lower())
         elif tag:
             reader.start(tag.lower(), attributes)
-    reader.text(html[done:])
+        if text_after:
+            reader.text(text_after)
     reader.end_block()
     return " ".join(reader.tokens), reader.blocks
 
@@ -135,7 +134,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if raw and not self._stack[-1].is_muted:
-            self._pieces.append(unescape(_LONG_NUMBER.sub(r"&#\1", raw)))
+            self._pieces.append(unescape(_LONG_NUMBER.sub(r"&#\1", raw) if "&#" in raw else raw))
             self._link_chars += len(self._pieces[-1].strip()) if self._in_link else 0
             self._after_break &= raw.isspace()
 
@@ -169,6 +168,8 @@ class _Reader:
             pass
 
     def end_block(self) -> None:
+        if not self._pieces:
+            return
         if text := " ".join("".join(self._pieces).split()):
             self.tokens += [element.token for element in self._stack[self._n_written :] if element.token]
             self.tokens.append(TEXT)

@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import accumulate, groupby
+from operator import itemgetter
 
 from quotemill.llm.extraction.markup import CLOSE, FLOW, TEXT
 
@@ -35,12 +36,15 @@ class Pattern:
 
     @classmethod
     def of_stream(cls, stream: str) -> Pattern:
-        """The expression that matches just this token stream."""
+        """The expression that matches just this token stream. Equal siblings in a row are one object."""
         tokens, slot = iter(stream.split()), cls(*TEXT.split(":"))
 
         def sequence() -> Iterator[Pattern]:
+            last_parts = element = None
             while (token := next(tokens, CLOSE)) != CLOSE:
-                yield slot if token == TEXT else cls(*token.split(":"), tuple(sequence()))
+                if token != TEXT and (parts := (*token.split(":"), tuple(sequence()))) != last_parts:
+                    last_parts, element = parts, cls(*parts)
+                yield slot if token == TEXT else element
 
         return cls(children=tuple(sequence()))
 
@@ -99,18 +103,19 @@ def match(wrapper: Pattern, page: Pattern, first_slot: int = 0) -> tuple[Pattern
 
     An element that the wrapper repeats on its own is given its ``group``, even if this page has it only once.
     """
-    if page.is_slot:
-        return page, [first_slot]
+    if page.is_slot or page.children == wrapper.children:
+        return page, list(range(first_slot, first_slot + page.n_slots))
     firsts = list(accumulate((child.n_slots for child in wrapper.children), initial=first_slot))
     group_sizes, children, slots = Counter(child.group for child in wrapper.children), [], []
-    for child, at in zip(page.children, _best_path(wrapper.children, page.children, loops=True), strict=True):
-        found = [None] * child.n_slots
+    places = _best_path(wrapper.children, page.children, loops=True)
+    for (child, at), run in groupby(zip(page.children, places, strict=True)):
+        found, times = [None] * child.n_slots, len(list(run))
         if at is not None:
             known = wrapper.children[at]
             child, found = match(known, child, firsts[at])
-            child = replace(child, group=known.group) if group_sizes[known.group] == 1 else child
-        children.append(child)
-        slots += found
+            child = replace(child, group=known.group) if known.group and group_sizes[known.group] == 1 else child
+        children += [child] * times
+        slots += found * times
     return replace(page, children=tuple(children)), slots
 
 
@@ -137,16 +142,16 @@ def _best_path(known: Sequence[Pattern], new: Sequence[Pattern], loops: bool) ->
     def may_follow(last: int, at: int) -> bool:
         return at > last or (loops and known[at].group == known[last].group != 0)
 
-    best = {-1: (0.0, None)}
+    best, options = {-1: (0.0, None)}, []
     for number, item in enumerate(new):
+        if not number or item is not new[number - 1]:
+            options = [(at, likeness) for at, other in enumerate(known) if (likeness := _likeness(other, item))]
         before = dict(best)
-        for at, candidate in enumerate(known):
-            if likeness := _likeness(candidate, item):
-                ways = (way for last, way in before.items() if may_follow(last, at))
-                score, trail = max(ways, key=lambda way: way[0])
-                if score + likeness > best.get(at, (0.0,))[0]:
-                    best[at] = score + likeness, (number, at, trail)
-    places, trail = [None] * len(new), max(best.values(), key=lambda way: way[0])[1]
+        for at, likeness in options:
+            score, trail = max([way for last, way in before.items() if may_follow(last, at)], key=itemgetter(0))
+            if score + likeness > best.get(at, (0.0,))[0]:
+                best[at] = score + likeness, (number, at, trail)
+    places, trail = [None] * len(new), max(best.values(), key=itemgetter(0))[1]
     while trail:
         number, places[number], trail = trail
     return places
