@@ -8,6 +8,7 @@ import io
 import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 UNKNOWN_TIME = datetime.fromtimestamp(0, UTC)
 RECORDS_PER_FILE = 10_000
 
+_OPENING = b"WARC/"
+_GZIP_MAGIC = b"\x1f\x8b"
 _BLANK_LINE = b"\r\n\r\n"
 _BATCH_BYTES = 8 << 20
 _LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
@@ -79,15 +82,18 @@ def write_warc(records: DataFrame, folder: str, records_per_file: int = RECORDS_
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """``head`` and ``payload`` of every record of plain or gzipped WARC files. A broken file fails the read."""
+    """``head`` and ``payload`` of every record of plain or gzipped WARC files. A broken file fails the read.
+
+    A file named ``*.gz`` streams through one task, and may have any size. Any other is fetched whole, up to 2 GB.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"], batch["content"], strict=True):
-                yield from _in_batches(_split_records(content.as_py(), name.as_py()))
+        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["piece"], strict=True))
+        for name, of_file in groupby(rows, lambda row: row[0]):
+            file = io.BufferedReader(_Rejoined(piece.as_py() for _, piece in of_file))
+            yield from _in_batches(_split_records(file, name))
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(parse, "head BINARY, payload BINARY")
+    return _pieces(spark, path).mapInArrow(parse, "head BINARY, payload BINARY")
 
 
 def describe_pages(records: DataFrame) -> DataFrame:
@@ -166,12 +172,40 @@ def _head(is_revisit: Column, date: str) -> Column:
     return F.concat(section("WARC/1.1", fields), http)
 
 
-def _split_records(content: bytes, name: str) -> Iterator[tuple[bytes, bytes]]:
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's bytes as consecutive rows of ``path`` and ``piece``.
+
+    The text reader unpacks a gzipped file and cuts it wherever a record might open. It would deal a plain file out to
+    several tasks, which could not tell a record from a payload that quotes one, so such a file is a single piece.
+    """
+    name, is_gzipped = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").endswith(".gz")
+    streamed = spark.read.text(path, lineSep=_OPENING.decode()).where(is_gzipped)
+    whole = spark.read.format("binaryFile").load(path).where(~is_gzipped)
+    return streamed.select(name, F.col("value").cast("binary").alias("piece")).union(whole.select(name, "content"))
+
+
+class _Rejoined(io.RawIOBase):
+    """A file made of its pieces, with the openings at which it was cut put back."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._parts = filter(None, (_OPENING + piece if number else piece for number, piece in enumerate(pieces)))
+        self._part = io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if n_bytes := self._part.readinto(buffer):
+            return n_bytes
+        self._part = io.BytesIO(next(self._parts, b""))
+        return self._part.readinto(buffer)
+
+
+def _split_records(stream: io.BufferedReader, name: str) -> Iterator[tuple[bytes, bytes]]:
+    if stream.peek().startswith(_GZIP_MAGIC):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 20)
     while header := stream.readline():
-        if not header.startswith(b"WARC/"):
+        if not header.startswith(_OPENING):
             raise ValueError(f"{name} has something other than a WARC record: {header[:40]!r}")
         while not header.endswith(_BLANK_LINE) and (line := stream.readline()):
             header += line

@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,46 @@ def test_foreign_records_are_rebuilt_byte_for_byte_from_payloads_stored_once(spa
     assert archive.payloads.count() == 3
 
 
+def test_gzipped_files_are_streamed_and_never_fetched_whole(spark, setting, tmp_path):
+    draw = random.Random(0)
+    quoting = [b"WARC/", b"WWARC/WARC/WARC", TRICKY.encode(), record(b"text/plain", b"inner"), b""]
+    payloads = [draw.randbytes(draw.randrange(20_000)) + draw.choice(quoting) for _ in range(200)] + quoting
+    records = [record(b"image/png", payload) for payload in payloads]
+    (tmp_path / "by-record.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "at-once.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+
+    setting("spark.sql.sources.binaryFile.maxLength", "1000")
+    setting("spark.sql.files.maxPartitionBytes", "100000")
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    found = warc.read_warc(spark, str(tmp_path)).collect()
+    assert sorted(row["head"] + row["payload"] + b"\r\n\r\n" for row in found) == sorted(2 * records)
+
+
+def test_files_under_other_names_are_not_shared_among_tasks(spark, setting, tmp_path):
+    payload = 50 * record(b"text/plain", b"inner")
+    (tmp_path / "plain.warc").write_bytes(3 * record(b"application/warc", payload))
+    (tmp_path / "packed.warc").write_bytes(gzip.compress(record(b"application/warc", payload)))
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    assert [row["payload"] for row in warc.read_warc(spark, str(tmp_path)).collect()] == 4 * [payload]
+
+
+@pytest.mark.parametrize(
+    ("damage", "complaint"),
+    [
+        (lambda whole: gzip.compress(whole[:-2]), "cut short"),
+        (lambda whole: gzip.compress(b"notes " + whole), "other than a WARC record"),
+        (lambda whole: gzip.compress(whole)[:-20], "broken.warc.gz"),
+    ],
+    ids=["cut record", "stray text", "cut download"],
+)
+def test_a_broken_gzipped_file_fails_the_read(spark, tmp_path, damage, complaint):
+    # The damage is made up for the test.
+    (tmp_path / "broken.warc.gz").write_bytes(damage(record(b"text/plain", b"whole")))
+    with pytest.raises(Exception, match=complaint):
+        warc.read_warc(spark, str(tmp_path)).collect()
+
+
 def test_different_payloads_under_one_digest_are_refused(spark, archive, monkeypatch):
     monkeypatch.setattr("quotemill.llm.archive.address_of", lambda payload: F.substring(payload, 1, 1))
     with pytest.raises(DigestCollision):
