@@ -13,9 +13,10 @@ def current_quotes(quotes: DataFrame) -> DataFrame:
     """The last revision of every id to arrive, and how many distinct records the id has had.
 
     The two are aggregated apart. Together, every whole bar would be shuffled for the sake of the distinct count.
+    Both results are partitioned by id, so they are merged where they are and neither is broadcast.
     """
     by_id = _with_id(quotes).groupBy("stockid")
-    counts = by_id.agg(F.count_distinct(*POSITION).alias("revisions"))
+    counts = by_id.agg(F.count_distinct(*POSITION).alias("revisions")).hint("merge")
     return by_id.agg(last_row(BAR).alias("bar")).join(counts, "stockid").select("stockid", "bar.*", "revisions")
 
 
