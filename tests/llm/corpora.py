@@ -1,8 +1,11 @@
 """Small corpora. Every text, address and credential in these tests is made up."""
 
+import hashlib
 import random
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,3 +33,19 @@ def table(spark: SparkSession, rows: list[tuple], columns: str = DOCUMENT) -> Da
 def assert_keeps_other_columns(result: DataFrame, given: DataFrame) -> None:
     assert result.dtypes[: len(given.columns)] == given.dtypes
     assert all(row[name] == name for row in result.collect() for name in CLASHING)
+
+
+def texts_by_id(folder: Path) -> dict[int, str]:
+    return {row["doc_id"]: row["text"] or "" for row in pq.read_table(folder / "documents.parquet").to_pylist()}
+
+
+def assert_reports_spans(report: DataFrame, folder: Path, kinds: Collection[str], find: Callable[[str], str]) -> None:
+    """Each document's counts, digest and spans of ``kinds`` are those that ``find`` lists for its text."""
+    expected, rows = {doc_id: find(text) for doc_id, text in texts_by_id(folder).items()}, report.collect()
+    assert any(expected.values())
+    assert sorted(row.doc_id for row in rows) == sorted(expected)
+    for row in rows:
+        spans = expected[row.doc_id]
+        assert ",".join(span for span in row.spans.split(",") if span.split(":")[0] in kinds) == spans
+        assert [row[f"n_{kind}"] for kind in kinds] == [spans.count(f"{kind}:") for kind in kinds]
+        assert row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()

@@ -1,8 +1,9 @@
 import pytest
 
 from quotemill.llm.licences import scan_licences, train_on_notices
+from quotemill.llm.queries import document_licences
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import documents, prose, table
+from tests.llm.corpora import documents, prose, table, texts_by_id
 
 # Made-up notices, worded unlike any that the classifier is trained on.
 HELD_OUT = {
@@ -56,3 +57,18 @@ def test_odd_rows(spark, classifier):
     ]
     expected = [(1, ["MIT", "proprietary"])] * 2 + [(1, []), (None, []), (2, ["proprietary"])]
     assert_same_rows(scan_licences(table(spark, rows), classifier).select("doc_id", "families"), expected)
+
+
+def test_a_whole_table_gets_the_families_that_its_texts_name(spark, data_root):
+    names = {
+        "Apache": "Apache License",
+        "CC-BY-NC": "CC BY-NC",
+        "GPL": "GNU General Public License",
+        "MIT": "MIT License",
+        "proprietary": "All rights reserved",
+    }
+    texts, report = texts_by_id(data_root / "sf0.1"), document_licences(spark, str(data_root / "sf0.1")).collect()
+    named = {(doc_id, family) for doc_id, text in texts.items() for family, name in names.items() if name in text}
+    found = {(row.doc_id, family) for row in report for family in row.families.split(",") if family}
+    assert len(report) == len(texts)
+    assert len(found & named) >= 0.98 * len(found | named) > 0, (found - named, named - found)

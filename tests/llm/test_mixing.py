@@ -1,11 +1,13 @@
 from collections import defaultdict
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
 
 from quotemill.llm.mixing import Recipe, cycling_weights, mix, plan_mix
+from quotemill.llm.queries import source_mix
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import assert_keeps_other_columns, documents, table
+from tests.llm.corpora import assert_keeps_other_columns, documents, table, texts_by_id
 
 WEIGHT = "source STRING, weight DOUBLE"
 
@@ -59,3 +61,21 @@ def test_the_mix_repeats_whole_rows(spark):
     mixed = mix(docs, table(spark, [(None, 1.0)], WEIGHT))
     assert_same_rows(mixed.select("doc_id", "copy_no"), [(doc_id, copy) for doc_id in (1, 1, None) for copy in (1, 2)])
     assert_keeps_other_columns(mixed, docs)
+
+
+def test_the_mix_of_a_whole_table_meets_targets_worked_out_source_by_source(spark, data_root):
+    plan, by_source = source_mix(spark, str(data_root / "sf0.1")).collect(), defaultdict(list)
+    sizes = {doc_id: len(text.encode().split()) for doc_id, text in texts_by_id(data_root / "sf0.1").items()}
+    assert sorted((row.doc_id, row.size) for row in plan) == sorted(sizes.items())
+    for row in plan:
+        by_source[row.source].append(row)
+
+    weights = dict(zip(sorted(by_source, key=lambda source: (source is None, source)), cycle((5, 2, 1))))
+    totals, left = {source: sum(row.size for row in own) for source, own in by_source.items()}, sum(sizes.values())
+    for source in sorted(weights, key=lambda source: totals[source] / weights[source]):
+        target, own = min(3 * totals[source], left * weights[source] / sum(weights.values())), by_source[source]
+        assert all((row.source_size, row.target) == pytest.approx((totals[source], target)) for row in own)
+        assert all(row.taken <= 3 * row.size for row in own)
+        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
+        left -= target
+        del weights[source]

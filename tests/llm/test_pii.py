@@ -4,9 +4,10 @@ import re
 from pyspark.sql import functions as F
 
 from quotemill.llm.pii import PERSONAL_DATA, find_personal_data, sanitise
+from quotemill.llm.queries import personal_data_spans
 from quotemill.llm.spans import find_spans, listed
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import assert_keeps_other_columns, documents, prose, table
+from tests.llm.corpora import assert_keeps_other_columns, assert_reports_spans, documents, prose, table
 
 # Made-up personal data. The card number is the customary one for tests.
 EMAIL, CARD = "q.marlowe@mail.example", "4111 1111 1111 1111"
@@ -82,3 +83,8 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
     assert all(row.text.endswith(". Write to ma* of [REMOVED] at [EMAIL] today") for row in rows[1:7])
     assert all(row.text.startswith("Only Hapaxton knows [IP].") for row in rows[7:27])
     assert [row.text for row in rows[27:]] == others
+
+
+def test_the_report_on_a_whole_table_equals_brute_force(spark, data_root):
+    folder = data_root / "sf0.1"
+    assert_reports_spans(personal_data_spans(spark, str(folder)), folder, PLAIN_RULES, brute_force)

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.llm.automata import infer_automaton
+from quotemill.llm.queries import secret_spans
 from quotemill.llm.secret_scan import SECRET_RULES, FormatModel, scan_secrets
 from quotemill.llm.spans import find_spans, listed
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import documents, prose, table
+from tests.llm.corpora import assert_reports_spans, documents, prose, table
 
 SHAPES = {
     "access": ("AKIA", string.ascii_uppercase + string.digits, 16),
@@ -35,16 +36,17 @@ def long_words(count, seed=0):
     return [prose(f"{seed}-{number}", 5).replace(" ", joiners[number % 4]) + "x" for number in range(count)]
 
 
-def test_the_rules_equal_plain_regular_expressions(spark):
-    def brute_force(text):
-        found = [
-            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
-            for rank, (kind, (pattern, group, length)) in enumerate(PLAIN_RULES.items())
-            for match in re.finditer(pattern, text)
-            if len(match[group]) >= length
-        ]
-        return ",".join(span for *_, span in sorted(found))
+def brute_force(text):
+    found = [
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+        for rank, (kind, (pattern, group, length)) in enumerate(PLAIN_RULES.items())
+        for match in re.finditer(pattern, text)
+        if len(match[group]) >= length
+    ]
+    return ",".join(span for *_, span in sorted(found))
+
 
+def test_the_rules_equal_plain_regular_expressions(spark):
     pieces = [
         "Token", "API_KEY=", "passwd: ", "ſecret=", "AKIA", "0123456", "abcdef", "XYZ0987", "\U0001f600", *"\"' =:\n"
     ]
@@ -81,3 +83,8 @@ def test_a_format_learned_from_assignments_is_found_bare(spark):
     found = scan_secrets(table(spark, rows + odd)).select("doc_id", listed(F.col("spans")), "formats")
     learned, assigned = (1, "learned:2:36", ["assign"]), [(100 + n, "assign:0:43", ["assign"]) for n in range(60)]
     assert_same_rows(found, [learned, learned, (None, "", []), (2, "", []), (3, "", []), *assigned])
+
+
+def test_the_report_on_a_whole_table_equals_brute_force(spark, data_root):
+    folder = data_root / "sf0.1"
+    assert_reports_spans(secret_spans(spark, str(folder)), folder, PLAIN_RULES, brute_force)
