@@ -27,8 +27,9 @@ from quotemill.llm.frames import (
     unpacked,
     with_notes,
 )
-from quotemill.llm.spans import Rule, add_spans, find_spans, make_span, replace_spans, with_slices
+from quotemill.llm.spans import Rule, add_spans, find_spans, make_span, replace_spans
 from quotemill.llm.text import let, windows, words
+from quotemill.operators.joins import balanced_join
 
 REMOVED_MARK = "[REMOVED]"
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -69,7 +70,7 @@ def initials(term: Column) -> Column:
 
 @dataclass(frozen=True)
 class Policy:
-    """``rules`` find the entities, and a term co-occurs with one if it lies within ``reach`` characters of it.
+    """``rules`` find the entities, and a term co-occurs with one if it is anywhere in a document that holds it.
 
     A term reveals an entity if at least ``min_witnesses`` show them together and it discloses more than
     ``max_disclosure``. ``broaden`` gives a lower-case term's broader form, or null; that must not itself be a term.
@@ -78,7 +79,6 @@ class Policy:
     rules: Sequence[Rule] = PERSONAL_DATA
     max_disclosure: float = 0.95
     min_witnesses: int = 3
-    reach: int = 60
     broaden: Callable[[Column], Column] = initials
 
 
@@ -142,41 +142,43 @@ def _each_form(rows: DataFrame, terms: Column, policy: Policy, *keep: str) -> Da
     return forms.where(F.col("term").isNotNull())
 
 
+def _entity(span: Column) -> Column:
+    return F.xxhash64(span["kind"], F.regexp_replace(F.lower(span["value"]), r"[\x20()-]", ""))
+
+
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Each text's ``entities`` as spans and, if it has any, its ``witness`` and the terms near each."""
-    text = F.col("text")
-
-    def context(cut: Callable[[Column, Column], Column], span: Column) -> Column:
-        # The text is padded with blanks, so a term at the very edge of a cut is one that may be incomplete.
-        pieces = F.split(cut(span["start"], span["end"] + 2 * (policy.reach + 1)), r"[^\p{L}\p{M}\p{N}]+")
-        whole = let(pieces, lambda terms: F.slice(terms, 2, F.greatest(F.size(terms) - 2, F.lit(0))))
-        entity = F.xxhash64(span["kind"], F.regexp_replace(F.lower(span["value"]), r"[\x20()-]", ""))
-        return F.struct(entity.alias("entity"), whole.alias("terms"))
-
-    margin = F.lit(" " * (policy.reach + 1))
-    contexts = with_slices(
-        F.concat(margin, text, margin), lambda cut: F.transform("entities", lambda span: context(cut, span))
-    )
-    has_any = F.size("entities") > 0
+    """Each text's ``entities`` as spans and, if it has any, its ``witness`` and all its ``terms``."""
+    text, has_any = F.col("text"), F.size("entities") > 0
     return texts.withColumn("entities", find_spans(text, policy.rules)).select(
-        "key", "entities", F.when(has_any, _witness(text)).alias("witness"), F.when(has_any, contexts).alias("contexts")
+        "key",
+        "entities",
+        F.when(has_any, _witness(text)).alias("witness"),
+        F.when(has_any, F.array_distinct(words(text, TERM))).alias("terms"),
     )
 
 
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy, store: Store) -> DataFrame:
     """For each ``key`` whose text has revealing terms, ``actions``: a map from them to what becomes of them."""
     information = F.log(F.lit(mentions.count() + 1) / F.col("n_entity"))
-    reveals = information + F.log(F.col("n_both") / F.col("n_term")) > policy.max_disclosure * information
+
+    def reveals(n_both: Column) -> Column:
+        return information + F.log(n_both / F.col("n_term")) > policy.max_disclosure * information
 
     def witnesses(rows: DataFrame, name: str, *by: str) -> DataFrame:
         counts = rows.groupBy(*by).agg(F.count_distinct("witness").alias(name))
         return store(counts.where(F.col(name) >= policy.min_witnesses))
 
-    # A term is at least as frequent in the corpus as it is near entities. That alone clears all common terms.
-    contexts = mentions.select("witness", F.inline("contexts"))
-    near = _each_form(contexts, F.col("terms"), policy, "witness", "entity")
-    pairs = witnesses(near, "n_both", "entity", "term").join(witnesses(contexts, "n_entity", "entity"), "entity")
-    suspects = store(pairs.join(witnesses(near, "n_term", "term"), "term").where(reveals).drop("n_term"))
+    held = mentions.select("key", "witness", F.explode(F.transform("entities", _entity)).alias("entity")).distinct()
+    attested = store(balanced_join(held.drop("witness"), witnesses(held, "n_entity", "entity"), "entity"))
+
+    # A term is at least as frequent in the corpus as in the documents with entities, and a pair is no more frequent
+    # than either of its parts. What stays below the threshold even at these bounds needs no further counting.
+    beside = _each_form(mentions, F.col("terms"), policy, "key", "witness")
+    at_least = witnesses(beside, "n_term", "term")
+    counted = balanced_join(Sieve(attested.select("key")).possible(beside, "key"), at_least, "term")
+    together = balanced_join(counted, attested, "key").where(reveals(F.least("n_entity", "n_term")))
+    pairs = witnesses(together, "n_both", "entity", "n_entity", "term", "n_term")
+    suspects = store(pairs.where(reveals(F.col("n_both"))).drop("n_term"))
 
     terms = _each_form(texts, words(F.col("text"), TERM), policy, "key")
     occurrences = store(Sieve(suspects.select("term")).possible(terms, "term").distinct())
@@ -184,7 +186,7 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy, stor
         "key", _witness(F.col("text")).alias("witness")
     )
     measured = suspects.join(witnesses(occurrences.join(holders, "key"), "n_term", "term"), "term")
-    revealing = store(measured.where(reveals).select("term").distinct())
+    revealing = store(measured.where(reveals(F.col("n_both"))).select("term").distinct())
 
     unsafe = revealing.select(F.col("term").alias("broader"), F.lit(True).alias("unsafe"))
     choices = revealing.withColumn("broader", policy.broaden(F.col("term"))).join(unsafe, "broader", "left")

@@ -1,9 +1,11 @@
+import math
 import random
 import re
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from quotemill.llm.pii import PERSONAL_DATA, find_personal_data, sanitise
+from quotemill.llm.pii import PERSONAL_DATA, Policy, find_personal_data, sanitise
 from quotemill.llm.queries import personal_data_spans
 from quotemill.llm.spans import find_spans, listed
 from tests.comparison import assert_same_rows
@@ -85,6 +87,38 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
     assert [row.text for row in rows[27:]] == others
 
 
+def test_a_name_reveals_an_entity_from_anywhere_in_the_document(spark):
+    # The names are made up. One is always far from the address, and the other in half of the documents.
+    far = [f"By Zyxwell and Qoppard. {prose(n, 300)}. Write to {EMAIL}" for n in range(3)]
+    mixed = [f"By Zyxwell and {prose(n, 300)}. Write to Qoppard {EMAIL}" for n in range(3, 6)]
+    others = [f"By us and {prose(n)}. Write to us" for n in range(100, 300)]
+    rows = find_personal_data(documents(spark, [*far, *mixed, *others])).orderBy("doc_id").collect()
+    assert all(row.text.startswith("By [REMOVED] and ") and "Qoppard" not in row.text for row in rows[:6])
+    assert [row.text for row in rows[6:]] == others
+
+
+def test_the_revealing_terms_are_those_that_counting_every_pair_gives(spark, as_if_large):
+    draw, texts, holders = random.Random(0), [], defaultdict(set)
+    for number in range(150):
+        # Made-up addresses, each with names that tend to go with it.
+        people = draw.sample(range(12), draw.choice([0, 0, 1, 2]))
+        names = [f"name{person}x{draw.randrange(3)}" for person in [*people, *people, draw.randrange(30)]]
+        addresses = [f"p{person}@mail.example" for person in people]
+        texts.append(f" own{number} ".join([*names, *["filler"] * 20, *addresses]))
+        for part in [*addresses, *re.findall(r"\w+", texts[-1])]:
+            holders[part].add(number)
+
+    def reveals(term, entity):
+        n_both, information = len(holders[term] & holders[entity]), math.log(151 / len(holders[entity]))
+        return n_both >= 3 and information + math.log(n_both / len(holders[term])) > 0.95 * information
+
+    names, entities = [part for part in holders if part.startswith("name")], [part for part in holders if "@" in part]
+    expected = {name for name in names if any(reveals(name, entity) for entity in entities)}
+    rows = find_personal_data(documents(spark, texts), Policy(broaden=lambda _: F.lit(None).cast("string"))).collect()
+    assert 0 < len(expected) < len(names)
+    assert {span.value for row in rows for span in row.spans if span.kind == "removed"} == expected
+
+
 def test_the_report_on_a_whole_table_equals_brute_force(spark, data_root):
     folder = data_root / "sf0.1"
     assert_reports_spans(personal_data_spans(spark, str(folder)), folder, PLAIN_RULES, brute_force)
