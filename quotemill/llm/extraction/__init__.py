@@ -1,28 +1,29 @@
 """Main-text extraction by wrappers that are inferred from all pages of each host.
 
 Pages are read twice. The first reading keeps only each page's token stream and the hashes and lengths of its
-texts. From these come a wrapper per host and the statistics of its slots. The second reading matches each page
-against its host's wrapper and takes the text of the article's slots.
+texts. From these come each host's wrappers, as many as its layouts need, and the statistics of their slots. A slot is
+named by the way to it, so what a host's wrappers have in common is counted together. The second reading matches each
+page against the wrapper that knows most of it and takes the text of the article's slots.
 """
 
 import hashlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.extraction.article import Evidence, article_blocks
 from quotemill.llm.extraction.markup import tokenizer
-from quotemill.llm.extraction.wrappers import Pattern, infer_wrapper, match
-from quotemill.llm.frames import Store, named, scratch_tables, stored
+from quotemill.llm.extraction.wrappers import ANY_NAME, MAX_SIBLINGS, Pattern, infer_bounded_wrappers, match
+from quotemill.llm.frames import Sieve, Store, named, scratch_tables, stored, with_notes
 from quotemill.llm.rowwise import map_rows
 from quotemill.llm.text import or_empty
 from quotemill.operators.joins import balanced_join
 
-# A host's streams are merged in so many lanes, and then the lanes' wrappers in fewer.
+# A layout's streams, and after them a host's layouts, are merged in so many lanes, and then the lanes' wrappers in fewer.
 LANES = (1_024, 32, 1)
 # A text is part of the template if its slot holds it on so many distinct pages, and on this share of the slot's pages.
 MIN_FIXED_PAGES = 5
@@ -33,18 +34,20 @@ _CACHED = 256
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One row per ``host``, with its ``wrapper`` (see ``Pattern.from_json``) and the statistics of its ``slots``."""
+    """One row per ``wrapper`` (see ``Pattern.from_json``), with its ``parts`` and the statistics of its ``slots``.
+
+    The wrappers of a ``host`` have a ``number`` each, from 0.
+    """
     rows = pages.select(_host(named(url_col)).alias("host"), or_empty(named(html_col)).alias("html"))
     columns = "stream STRING, page BIGINT, blocks ARRAY<STRUCT<digest BIGINT, chars INT, link_chars INT>>"
     with scratch_tables(pages.sparkSession, "token-streams") as store:
         profiles = store(map_rows(rows, _profile, columns, ["host"]))
-        wrappers = profiles.select("host", "stream").distinct().withColumn("lane", F.xxhash64("stream"))
-        for n_lanes in LANES:
-            dealt = wrappers.withColumns({"rank": F.col("lane"), "lane": F.pmod("lane", F.lit(n_lanes))})
-            in_order = dealt.repartition("host", "lane").sortWithinPartitions("host", "lane", "rank")
-            wrappers = map_rows(in_order, _merge_lanes, "wrapper STRING", ["host", "lane"])
-        wrappers = store(wrappers.drop("lane"))
-        return stored(wrappers.join(_slot_statistics(profiles, wrappers, store), "host", "left"), "wrappers")
+        profiles = profiles.withColumn("shape", F.xxhash64("host", "stream"))
+        ends = F.min("page").alias("first"), F.max("page").alias("last")
+        shapes = store(profiles.groupBy("shape", "host", "stream").agg(*ends))
+        wrappers = store(_merged(_token_lists(shapes, store)))
+        statistics = _slot_statistics(profiles, shapes, wrappers, store)
+        return stored(wrappers.drop("addresses").join(statistics, ["host", "number"], "left"), "wrappers")
 
 
 def extract_main_text(
@@ -70,7 +73,7 @@ def extract_main_text(
         _host(named(url_col)).alias("host"),
         or_empty(named(html_col)).alias("html"),
     )
-    return map_rows(balanced_join(rows, wrappers, "host", how="left"), _extract, "text STRING", ["page_id", "url"])
+    return map_rows(_with_wrappers(rows, wrappers, "html"), _extract, "text STRING", ["page_id", "url"])
 
 
 def _host(url: Column) -> Column:
@@ -91,35 +94,139 @@ def _profile(pages: Iterator[dict]) -> Iterator[dict]:
             yield {"host": page["host"], "stream": stream, "page": _digest(repr(own or measures)), "blocks": measures}
 
 
+def _token_lists(shapes: DataFrame, store: Store) -> DataFrame:
+    """Each shape's ``host`` and ``tokens``, with ``ANY_NAME`` for the names that are made up per page or per item.
+
+    Those are names that no second page has, in a place where the host has very many such. Any that recurs is kept.
+    """
+
+    def elements(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            yield row | {"parts": [part for part in Pattern.of_stream(row["stream"]).parts() if part[-1] != ":"]}
+
+    parts = map_rows(shapes, elements, "parts ARRAY<STRING>", ["shape", "host", "first", "last"])
+    parts = parts.withColumn("part", F.explode("parts")).groupBy("host", "part")
+    lone = parts.agg((F.min("first") == F.max("last")).alias("is_lone"), F.min("shape").alias("shape")).where("is_lone")
+    lone = store(lone.withColumn("place", _any_name(F.col("part"))))
+    crowded = lone.groupBy("host", "place").count().where(F.col("count") > MAX_SIBLINGS)
+    made_up = lone.join(crowded, ["host", "place"], "semi").groupBy("shape")
+    made_up = made_up.agg(F.collect_set(F.substring_index("part", " ", -1)).alias("made_up"))
+
+    def generalised(token: Column) -> Column:
+        return F.when(F.array_contains("made_up", token), _any_name(token)).otherwise(token)
+
+    tokens = F.transform(F.split("stream", " "), generalised)
+    return shapes.join(made_up, "shape", "left").select("host", tokens.alias("tokens"))
+
+
+def _any_name(token: Column) -> Column:
+    return F.regexp_replace(token, "[a-z]+$", ANY_NAME)
+
+
+def _merged(shapes: DataFrame) -> DataFrame:
+    """The wrappers of each host. Streams that are made of the same tokens are of one layout, and meet first."""
+    layout = F.xxhash64(F.sort_array(F.array_distinct("tokens")))
+    rows = shapes.select("host", layout.alias("layout"), F.array_join("tokens", " ").alias("stream"))
+    steps = [(F.xxhash64("stream"), LANES[0], "stream"), *((F.col("layout"), n_lanes, "wrapper") for n_lanes in LANES)]
+    columns = "number INT, wrapper STRING, parts ARRAY<STRING>, addresses ARRAY<BIGINT>"
+    for draw, n_lanes, source in steps:
+        dealt = rows.select("host", "layout", source, F.pmod(draw, F.lit(n_lanes)).alias("lane"))
+        if source == "stream":
+            dealt = dealt.withColumn("lane", F.xxhash64("layout", "lane"))
+        in_order = dealt.repartition("host", "lane").sortWithinPartitions("host", "lane", "layout", F.xxhash64(source))
+        rows = map_rows(in_order, _merge_lanes, columns, ["host", "layout"])
+    return rows.drop("layout")
+
+
 def _merge_lanes(rows: Iterator[dict]) -> Iterator[dict]:
-    for (host, lane), members in groupby(rows, lambda row: (row["host"], row["lane"])):
+    for (host, _), members in groupby(rows, lambda row: (row["host"], row["lane"])):
+        first = next(members)
         patterns = (
-            Pattern.of_stream(m["stream"]) if "stream" in m else Pattern.from_json(m["wrapper"]) for m in members
+            Pattern.of_stream(m["stream"]) if "stream" in m else Pattern.from_json(m["wrapper"])
+            for m in chain([first], members)
         )
-        yield {"host": host, "lane": lane, "wrapper": infer_wrapper(patterns).to_json()}
+        for number, wrapper in enumerate(infer_bounded_wrappers(patterns)):
+            yield {
+                "host": host,
+                "layout": first["layout"],
+                "number": number,
+                "wrapper": wrapper.to_json(),
+                "parts": sorted(wrapper.parts()),
+                "addresses": list(map(_digest, wrapper.addresses())),
+            }
+
+
+def _with_wrappers(rows: DataFrame, wrappers: DataFrame, source: str) -> DataFrame:
+    """Each row with the wrapper of its host for its ``source`` column, which is ``html`` or ``stream``."""
+    several = wrappers.where(F.col("number") == 1).select("host")
+    if several.isEmpty():
+        numbered = rows.withColumn("number", F.lit(0))
+    else:
+        keyed, sieve = rows.withColumn("key", F.xxhash64("host", source)), Sieve(several)
+        choosing = sieve.possible(keyed.select("key", "host", source), "host")
+        numbered = with_notes(keyed, _best_wrappers(choosing, sieve.possible(wrappers, "host"))).fillna({"number": 0})
+    return balanced_join(numbered, wrappers.drop("parts", "addresses"), "host", "number", how="left")
+
+
+def _best_wrappers(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """For each ``key``, the ``number`` of the wrapper that has most of its parts, among those with its rarest.
+
+    A wrapper that a page went into has all its parts, by their own names or as ``ANY_NAME``, so it is among them.
+    """
+
+    def find_parts(pages: Iterator[dict]) -> Iterator[dict]:
+        tokenize, parts = tokenizer(), lru_cache(_CACHED)(lambda stream: sorted(Pattern.of_stream(stream).parts()))
+        return (row | {"own": parts(row["stream"] if "stream" in row else tokenize(row["html"])[0])} for row in pages)
+
+    with scratch_tables(rows.sparkSession, "layouts") as store:
+        pages = store(map_rows(rows, find_parts, "own ARRAY<STRING>", ["key", "host"]))
+        pages = pages.withColumn("layout", F.xxhash64("host", "own"))
+        layouts = store(pages.drop("key").distinct())
+        holders = wrappers.select("host", "number", F.explode("parts").alias("part"))
+        sought = layouts.withColumn("part", F.explode(F.array_union("own", F.transform("own", _any_name))))
+        counted = sought.drop("own").join(holders.groupBy("host", "part").count(), ["host", "part"])
+        rarest = counted.groupBy("layout", "host", F.col("part").endswith(ANY_NAME).alias("is_any"))
+        rarest = rarest.agg(F.min(F.struct("count", "part"))["part"].alias("part"))
+        options = rarest.join(holders, ["host", "part"]).join(layouts.drop("host"), "layout")
+        options = options.join(wrappers.select("host", "number", "parts"), ["host", "number"])
+        unnamed = F.array_except("own", "parts")
+        unknown = F.array_except(F.transform(unnamed, _any_name), "parts")
+        best = F.min(F.struct(F.size(unknown), F.size(unnamed), "number"))["number"].alias("number")
+        chosen = store(options.groupBy("layout").agg(best))
+        keys = pages.select("key", "layout").distinct()
+        return stored(balanced_join(keys, chosen, "layout").drop("layout"), "wrapper-choices")
 
 
 def _matcher():
-    """A function from a wrapper and a stream to the page's tree and slots, which remembers its last answers."""
-    parse = lru_cache(_CACHED)(Pattern.from_json)
+    """A function from a wrapper and a stream to the page's tree and slots, which remembers its last answers.
+
+    A text that the wrapper has no slot for gets one that is named by the way to it in its page.
+    """
+
+    @lru_cache(_CACHED)
+    def parse(wrapper: str | None) -> tuple[Pattern, list[int]]:
+        pattern = Pattern.from_json(wrapper) if wrapper else Pattern()
+        return pattern, list(map(_digest, pattern.addresses()))
 
     @lru_cache(_CACHED)
-    def place(wrapper: str | None, stream: str) -> tuple[Pattern, list[int | None]]:
-        return match(parse(wrapper) if wrapper else Pattern(), Pattern.of_stream(stream))
+    def place(wrapper: str | None, stream: str) -> tuple[Pattern, list[int]]:
+        pattern, addresses = parse(wrapper)
+        page, slots = match(pattern, Pattern.of_stream(stream))
+        own = list(page.addresses(numbered=False)) if None in slots else []
+        return page, [_digest(own[at]) if slot is None else addresses[slot] for at, slot in enumerate(slots)]
 
     return place
 
 
-def _slot_statistics(profiles: DataFrame, wrappers: DataFrame, store: Store) -> DataFrame:
+def _slot_statistics(profiles: DataFrame, shapes: DataFrame, wrappers: DataFrame, store: Store) -> DataFrame:
     def find_slots(rows: Iterator[dict]) -> Iterator[dict]:
         place = _matcher()
         return (row | {"slot": place(row["wrapper"], row["stream"])[1]} for row in rows)
 
-    shaped = profiles.withColumn("shape", F.xxhash64("host", "stream"))
-    shapes = balanced_join(shaped.select("shape", "host", "stream").distinct(), wrappers, "host")
-    slots = store(map_rows(shapes, find_slots, "slot ARRAY<INT>", ["shape"]))
-    placed = balanced_join(shaped.drop("stream"), slots, "shape")
-    placed = placed.select("host", "page", F.inline(F.arrays_zip("slot", "blocks"))).where(F.col("slot").isNotNull())
+    matched = _with_wrappers(shapes, wrappers, "stream")
+    slots = store(map_rows(matched, find_slots, "slot ARRAY<BIGINT>", ["shape", "host", "number"]))
+    placed = balanced_join(profiles.drop("stream"), slots.select("shape", "slot"), "shape")
+    placed = placed.select("host", "page", F.inline(F.arrays_zip("slot", "blocks")))
 
     n_pages, on_pages = F.col("n_pages"), F.col("on_pages")
     texts = placed.groupBy("host", "slot", "blocks.digest", "blocks.chars").agg(
@@ -134,7 +241,10 @@ def _slot_statistics(profiles: DataFrame, wrappers: DataFrame, store: Store) ->
         (F.sum("link_chars") / F.sum("chars")).alias("link_share"),
         F.collect_list(F.when(is_fixed, F.col("digest"))).alias("fixed"),
     )
-    return statistics.groupBy("host").agg(F.collect_list(F.struct(*statistics.drop("host").columns)).alias("slots"))
+    used = slots.select("host", "number", F.explode("slot").alias("slot"))
+    used = used.union(wrappers.select("host", "number", F.explode("addresses"))).distinct()
+    known = F.collect_list(F.struct(*statistics.drop("host").columns)).alias("slots")
+    return statistics.join(used, ["host", "slot"]).groupBy("host", "number").agg(known)
 
 
 def _extract(pages: Iterator[dict]) -> Iterator[dict]:

@@ -11,13 +11,14 @@ import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import accumulate, groupby
 from operator import itemgetter
 
 from quotemill.llm.extraction.markup import CLOSE, FLOW, TEXT
 
 MAX_GROUP = 4
+# A merge that would take a wrapper past either of these opens a new wrapper instead.
 MAX_SIBLINGS = 32
 MAX_SLOTS = 1_000
 ANY_NAME = "*"
@@ -74,6 +75,15 @@ class Pattern:
     def is_slot(self) -> bool:
         return self.tag == "#"
 
+    @property
+    def token(self) -> str:
+        return f"{self.tag}:{self.role}:{self.name}"
+
+    @cached_property
+    def width(self) -> int:
+        """The length of the longest sequence of siblings."""
+        return max([len(self.children), *(child.width for child in self.children)])
+
     @cached_property
     def n_slots(self) -> int:
         return self.is_slot + sum(child.n_slots for child in self.children)
@@ -84,30 +94,60 @@ class Pattern:
         below = {(child.tag, child.name, inner.tag) for child in self.children for inner in child.children}
         return frozenset({(child.tag, child.name) for child in self.children} | below)
 
+    def addresses(self, above: str = "", numbered: bool = True) -> Iterator[str]:
+        """The way to each slot, in order. Siblings of one token are told apart only if ``numbered``."""
+        seen = Counter()
+        for child in self.children:
+            seen[child.token] += numbered
+            address = f"{above} {child.token}{seen[child.token]}"
+            yield from [address] if child.is_slot else child.addresses(address, numbered)
+
+    def parts(self, above: str = "") -> set[str]:
+        """Each kind of element, as the tags above it, a blank and its token."""
+        found = set()
+        for child in self.children:
+            found |= {f"{above} {child.token}", *child.parts(f"{above}/{child.tag}")}
+        return found
+
 
 def infer_wrapper(patterns: Iterable[Pattern]) -> Pattern:
-    """One expression for all ``patterns``, which may be pages or wrappers.
+    """One expression, of any size, for all ``patterns``, which may be pages or wrappers."""
+    shortened = map(_shortened, patterns)
+    return reduce(_merge, shortened, next(shortened, Pattern()))
 
-    It stops growing at ``MAX_SLOTS``. A text that finds no slot in it is judged by its own page alone.
+
+def infer_bounded_wrappers(patterns: Iterable[Pattern]) -> Iterator[Pattern]:
+    """Expressions that between them hold all ``patterns``, which should come layout by layout.
+
+    A pattern that is past the bounds on its own is kept whole, and takes in those that make it no larger.
     """
     wrapper = None
     for pattern in map(_shortened, patterns):
-        merged = pattern if wrapper is None else _merge(wrapper, pattern)
-        if merged.n_slots <= MAX_SLOTS:
-            wrapper = merged
-    return wrapper or Pattern()
+        if wrapper is not None:
+            merged = _merge(wrapper, pattern)
+            most_slots = max(MAX_SLOTS, wrapper.n_slots, pattern.n_slots)
+            if merged.n_slots <= most_slots and merged.width <= max(MAX_SIBLINGS, wrapper.width, pattern.width):
+                pattern = merged
+            else:
+                yield wrapper
+        wrapper = pattern
+    if wrapper is not None:
+        yield wrapper
 
 
 def match(wrapper: Pattern, page: Pattern, first_slot: int = 0) -> tuple[Pattern, list[int | None]]:
     """The page, and the wrapper's slot for each of its texts. Slots are numbered in order from 0.
 
     An element that the wrapper repeats on its own is given its ``group``, even if this page has it only once.
+    One whose name the wrapper lacks can take the place of ``ANY_NAME``.
     """
     if page.is_slot or page.children == wrapper.children:
         return page, list(range(first_slot, first_slot + page.n_slots))
     firsts = list(accumulate((child.n_slots for child in wrapper.children), initial=first_slot))
     group_sizes, children, slots = Counter(child.group for child in wrapper.children), [], []
-    places = _best_path(wrapper.children, page.children, loops=True)
+    tokens = {child.token for child in wrapper.children}
+    sought = [child if child.token in tokens else replace(child, name=ANY_NAME) for child in page.children]
+    places = _best_path(wrapper.children, sought, loops=True)
     for (child, at), run in groupby(zip(page.children, places, strict=True)):
         found, times = [None] * child.n_slots, len(list(run))
         if at is not None:
@@ -121,7 +161,7 @@ def match(wrapper: Pattern, page: Pattern, first_slot: int = 0) -> tuple[Pattern
 
 def _likeness(a: Pattern, b: Pattern) -> float:
     """0 for elements that cannot be the same part of a template, else from 1 to 2."""
-    if a.tag != b.tag or a.role != b.role or (a.name != b.name and ANY_NAME not in (a.name, b.name)):
+    if a.tag != b.tag or a.role != b.role or a.name != b.name:
         return 0.0
     return 1 + len(a.outline & b.outline) / len(a.outline | b.outline) if a.outline else 2.0
 
@@ -159,8 +199,7 @@ def _best_path(known: Sequence[Pattern], new: Sequence[Pattern], loops: bool) ->
 
 def _merge(a: Pattern, b: Pattern) -> Pattern:
     children = a.children if a.children == b.children else _align(a.children, b.children)
-    name = a.name if a.name == b.name else ANY_NAME
-    return replace(a, name=name, children=children, optional=a.optional or b.optional)
+    return replace(a, children=children, optional=a.optional or b.optional)
 
 
 def _align(ours: Sequence[Pattern], theirs: Sequence[Pattern]) -> tuple[Pattern, ...]:
@@ -180,7 +219,7 @@ def _align(ours: Sequence[Pattern], theirs: Sequence[Pattern]) -> tuple[Pattern,
             if item and item.group:
                 groups.setdefault((side, item.group), []).append(at)
     squares = [_square(items, at) for at, pair in enumerate(pairs) if None in pair]
-    return _bounded(_with_groups(items, [*((ats[0], ats[-1]) for ats in groups.values()), *filter(None, squares)]))
+    return tuple(_with_groups(items, [*((ats[0], ats[-1]) for ats in groups.values()), *filter(None, squares)]))
 
 
 def _square(items: Sequence[Pattern], at: int) -> tuple[int, int] | None:
@@ -223,17 +262,8 @@ def _once(instances: Sequence[Pattern], group: int) -> list[Pattern]:
     return [replace(item, optional=not (in_turn and at in required), group=group) for at, item in enumerate(body)]
 
 
-def _bounded(items: Sequence[Pattern]) -> tuple[Pattern, ...]:
-    """No template has very many siblings: such a sequence is a list, whose names may even be made up per item."""
-    if len(items) <= MAX_SIBLINGS:
-        return tuple(items)
-    if len({(item.tag, item.name, item.outline) for item in items}) > MAX_SIBLINGS:
-        items = [replace(item, name=ANY_NAME) for item in items]
-    return tuple(_once(items, 1))
-
-
 def _shortened(pattern: Pattern) -> Pattern:
-    """Write long lists as repeated groups at once, which keeps every alignment small."""
+    """Write long lists as repeated groups at once, which keeps alignments small. Different names stay apart."""
     children = [_shortened(child) for child in pattern.children]
     if len(children) > MAX_SIBLINGS:
         ends = {}
@@ -241,4 +271,6 @@ def _shortened(pattern: Pattern) -> Pattern:
             ends.setdefault((child.tag, child.role, child.name, child.outline), [at, at])[1] = at
         if len(ends) <= MAX_SIBLINGS:
             children = _with_groups(children, [(first, last) for first, last in ends.values() if first < last])
-    return replace(pattern, children=_bounded(children)) if children else pattern
+    if len(children) > MAX_SIBLINGS:
+        children = _once(children, 1)
+    return replace(pattern, children=tuple(children)) if children else pattern

@@ -114,6 +114,34 @@ def test_articles_are_found_on_every_site_and_on_pages_not_seen_before(spark):
     assert [url for url, _, article in cases if found[url] != article] == []
 
 
+def test_notices_are_left_out_of_every_layout_however_many_or_large(spark):
+    def name(*seed):
+        return "x" + prose(str(seed), 3).replace(" ", "")
+
+    def page(host, layout, number, n_boxes, n_lines, story):
+        blocks = [prose(f"{host}{layout}-{number}-{at}", 30) for at in range(3)]
+        lines = "".join(f"<div class={name(at)}><h4>Line</h4><p>{at}<pre>End</pre></div>" for at in range(n_lines))
+        boxes = "".join(f"<div class={name(layout, at)}>{lines}</div>" for at in range(n_boxes))
+        body = "".join(f"<p>{text}</p>" for text in [*blocks, "Please subscribe"])
+        html = f"{boxes}<div class={name(layout, 'legal')}><p>{LEGAL}</div><div class={story}>{body}</div>"
+        return f"http://{host}.example/{layout}/{number}", html, "\n".join(blocks)
+
+    cases = [page("many", layout, n, 4, 10, name(layout, "story")) for layout in range(40) for n in range(6)]
+    cases += [page("full", layout, n, 4, 30, name(layout, "story")) for layout in range(5) for n in range(6)]
+    cases += [page("large", 0, n, 40, 30, "story") for n in range(6)]
+    cases += [page("renamed", 0, n, 1, 1, name(n, "own")) for n in range(40)]
+    rows = [(number, url, html) for number, (url, html, _) in enumerate(cases)]
+    wrappers = infer_wrappers(table(spark, [row for row in rows if not row[1].endswith("/5")], PAGE))
+    found = extract_main_text(table(spark, rows, PAGE), wrappers).select("url", "text")
+    assert_same_rows(found, [(url, article) for url, _, article in cases])
+
+
+def test_a_page_of_many_named_parts_keeps_every_name_and_slot():
+    names = [a + b + c for a in "jkqvwxz" for b in "bcfghjklmnpqr" for c in "bcfghjklmnpqr"]
+    page = pattern_of("".join(f"<div class={name}>text</div>" for name in names))
+    assert match(infer_wrapper([page]), page)[1] == list(range(len(names)))
+
+
 def test_odd_pages(spark):
     cases = {
         None: "",
