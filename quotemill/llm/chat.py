@@ -9,7 +9,7 @@ import hashlib
 import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -20,6 +20,7 @@ from quotemill.llm.rowwise import map_rows
 from quotemill.llm.text import or_empty
 
 TURNS_PER_RANGE = 4_096
+TAGGED_CONTEXT_TURNS = 2
 
 _SEGMENT = """segment BIGINT, text STRING, rewrites_history BOOLEAN,
     turns ARRAY<STRUCT<role STRING, start INT, end INT, text_start INT, text_end INT, in_loss BOOLEAN>>"""
@@ -93,25 +94,31 @@ def format_conversations(
     template: Template = tagged_template,
     loss_roles: Sequence[str] = ("assistant",),
     segment_turns: int = 32,
-    context_turns: int = 2,
+    context_turns: int | None = None,
     columns: Sequence[str] = ("conv_id", "turn", "role", "text"),
 ) -> DataFrame:
     """One row per ``conv_id`` and ``segment``, with its ``text``, its ``turns``' places and ``rewrites_history``.
 
-    A conversation is cut into segments of ``segment_turns``, so that none is too long for a task. Each is rendered
-    after the ``context_turns`` before it. The texts, in order, are then the whole conversation's output, provided
-    that the template looks no further back and does not rewrite history. The loss mask covers the text of the turns
-    that are ``in_loss``.
+    A segment has ``segment_turns``, and the texts, in order, are the whole conversation's output. The loss mask
+    covers the text of the turns that are ``in_loss``.
+
+    Every true prefix is rendered, which takes one task per conversation and time quadratic in its length. An output
+    whose history was rewritten cannot be cut, and is one segment. Giving ``context_turns`` declares that the template
+    looks no further back than that and never rewrites history, as is known of ``tagged_template``. Each segment is
+    then rendered on its own after so many turns, so that no conversation is too long for a task.
 
     Turns go by number, null last, then by role and text; repeated rows are repeated turns. A null role or text is
     empty, and rows without an id are one conversation.
     """
-    if not 0 < context_turns <= segment_turns:
-        raise ValueError("The context must have at least one turn, and no more than a segment")
+    if segment_turns < 1:
+        raise ValueError("A segment must have at least one turn")
+    if context_turns is None and template is tagged_template:
+        context_turns = min(TAGGED_CONTEXT_TURNS, segment_turns)
     numbered = _numbered(turns, *columns)
-    place, own = F.col("place"), F.floor(F.col("place") / segment_turns)
-    leads_in = (place % segment_turns >= segment_turns - context_turns) & ((own + 1) * segment_turns < F.col("n_turns"))
-    dealt = numbered.withColumn("segment", F.explode(F.when(leads_in, F.array(own, own + 1)).otherwise(F.array(own))))
+    if context_turns is None:
+        dealt = numbered.withColumn("segment", F.lit(0))
+    else:
+        dealt = _in_segments(numbered, segment_turns, context_turns)
     messages = F.sort_array(F.collect_list(F.struct("place", "role", "text")))
     segments = dealt.groupBy("conversation", "segment").agg(messages.alias("messages"))
 
@@ -119,12 +126,14 @@ def format_conversations(
         for row in rows:
             given = [Message(message["role"], message["text"]) for message in row["messages"]]
             n_context = context_turns if row["segment"] else 0
-            text, places, rewrites = render(template, given, n_context)
-            located = [
-                {"role": role, "in_loss": role in loss_roles, **at._asdict()}
-                for (role, _), at in zip(given[n_context:], places, strict=True)
-            ]
-            yield row | {"text": text, "turns": located, "rewrites_history": rewrites}
+            roles = (role for role, _ in given[n_context:])
+            pieces = _cut(render(template, given, n_context), segment_turns)
+            for segment, (text, places, rewrites) in enumerate(pieces, row["segment"]):
+                located = [
+                    {"role": role, "in_loss": role in loss_roles, **at._asdict()}
+                    for role, at in zip(islice(roles, len(places)), places, strict=True)
+                ]
+                yield row | {"segment": segment, "text": text, "turns": located, "rewrites_history": rewrites}
 
     return map_rows(segments.withColumn("conv_id", F.col("conversation.id")), format_each, _SEGMENT, ["conv_id"])
 
@@ -179,6 +188,26 @@ def _numbered(turns: DataFrame, id_col: str, turn_col: str, role_col: str, text_
     return rows.join(ranges, ["conversation", "range"]).withColumn("place", F.col("first") + within - 1)
 
 
+def _in_segments(numbered: DataFrame, segment_turns: int, context_turns: int) -> DataFrame:
+    """Each turn in its own ``segment``, and again in the next if it is part of that one's context."""
+    if not 0 < context_turns <= segment_turns:
+        raise ValueError("The context must have at least one turn, and no more than a segment")
+    place, own = F.col("place"), F.floor(F.col("place") / segment_turns)
+    leads_in = (place % segment_turns >= segment_turns - context_turns) & ((own + 1) * segment_turns < F.col("n_turns"))
+    return numbered.withColumn("segment", F.explode(F.when(leads_in, F.array(own, own + 1)).otherwise(F.array(own))))
+
+
+def _cut(rendering: Rendering, n_turns: int) -> Iterator[Rendering]:
+    """Pieces of ``n_turns``, each with the places in its own text. A rewritten output stays whole."""
+    if rendering.rewrites_history:
+        yield rendering
+        return
+    for first in range(0, len(rendering.places), n_turns):
+        places = rendering.places[first : first + n_turns]
+        start, end = places[0].start, places[-1].end
+        yield Rendering(rendering.text[start:end], [Place(*(at - start for at in place)) for place in places], False)
+
+
 def _render_rewritten(template: Template, messages: Sequence[Message], n_context: int) -> Rendering:
     output, places, reached = template(messages), [], 0
     for number in range(len(messages)):

@@ -68,6 +68,26 @@ def test_the_segments_of_a_long_conversation_join_to_its_whole_output(spark):
     assert masked == [text.upper() for _, text in messages[1::2]]
 
 
+def test_a_template_that_looks_far_back_is_given_true_prefixes(spark):
+    def numbered(messages):
+        return "".join(f"{number}. {role}: {text}\n" for number, (role, text) in enumerate(messages))
+
+    def forgets_late(messages):
+        return tagged_template(messages[-50:])
+
+    messages = [Message(("user", "assistant")[number % 2], f"text {number}") for number in range(70)]
+    turns = table(spark, [(1, number, *message) for number, message in enumerate(messages)], TURN)
+    segments = format_conversations(turns, numbered).orderBy("segment").collect()
+    assert len(segments) == 3 and "".join(row.text for row in segments) == numbered(messages)
+    masked = [row.text[turn.text_start : turn.text_end] for row in segments for turn in row.turns if turn.in_loss]
+    assert masked == [text for _, text in messages[1::2]] and not any(row.rewrites_history for row in segments)
+
+    [whole] = format_conversations(turns, forgets_late).collect()
+    assert whole.rewrites_history and whole.text == forgets_late(messages)
+    declared = format_conversations(turns, with_opening, context_turns=2)
+    assert sorted(declared.collect()) == sorted(format_conversations(turns, with_opening).collect())
+
+
 def test_odd_rows_are_read_back(spark):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
