@@ -35,7 +35,9 @@ SECRET_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{14,}", needs="AKIA"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
-CANDIDATE = Rule(LEARNED, r"[A-Za-z0-9][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9]=*")
+# From 12 characters, like the shortest assigned credential. As there, padding counts.
+_EDGE, _INNER = "[A-Za-z0-9]", "[A-Za-z0-9+/_.-]"
+CANDIDATE = Rule(LEARNED, f"{_EDGE}{_INNER}{{8}}(?:{_INNER}{{2,}}{_EDGE}|{_INNER}{_EDGE}=|{_EDGE}==)=*")
 
 
 @dataclass(frozen=True)

@@ -85,6 +85,15 @@ def test_a_format_learned_from_assignments_is_found_bare(spark):
     assert_same_rows(found, [learned, learned, (None, "", []), (2, "", []), (3, "", []), *assigned])
 
 
+@pytest.mark.parametrize(("length", "padding"), [(12, ""), (15, ""), (12, "=")])
+def test_the_shortest_assigned_format_is_found_bare_and_words_are_not(spark, length, padding):
+    draw, alphabet = random.Random(0), string.ascii_uppercase + string.digits
+    bare, *values = ["pk_" + "".join(draw.choices(alphabet, k=length - 3 - len(padding))) + padding for _ in range(201)]
+    assigned = [f"token={value} {prose(n, 3).replace(' ', '')}" for n, value in enumerate(values)]
+    found = scan_secrets(documents(spark, [f"{bare}. Nevertheless, well-meaning administrators", *assigned]))
+    assert_same_rows(found.where("doc_id = 0").select(listed(F.col("spans"))), [(f"learned:0:{length}",)])
+
+
 def test_the_report_on_a_whole_table_equals_brute_force(spark, data_root):
     folder = data_root / "sf0.1"
     assert_reports_spans(secret_spans(spark, str(folder)), folder, PLAIN_RULES, brute_force)
