@@ -37,8 +37,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of documents that share at least 85% of their four-word shingles."""
-    return group_similar(read_table(spark, data_dir, "documents"), Similarity(width=4, percent=85))
+    """The groups of documents that share at least 85% of their four-word shingles, and each one's links."""
+    return group_similar(read_table(spark, data_dir, "documents"), Similarity(width=4, percent=85), count_links=True)
 
 
 SIMILAR_DOCUMENTS_SQL = r"""
@@ -59,9 +59,11 @@ WITH RECURSIVE split AS (
     WHERE 100 * shared.n >= 85 * (x.n + y.n - shared.n)
 ), reached AS (
     SELECT doc_id, doc_id AS other FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other
+), degrees AS (
+    SELECT doc_id, count(b) AS n_links FROM documents LEFT JOIN links ON a = doc_id AND a <> b GROUP BY doc_id
 )
-SELECT doc_id, n AS n_shingles, min(other) AS component_id, count(*) AS component_size
-FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, count(*) AS component_size, n_links
+FROM reached JOIN sizes USING (doc_id) JOIN degrees USING (doc_id) GROUP BY ALL
 """
 
 

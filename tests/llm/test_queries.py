@@ -45,6 +45,16 @@ def test_empty_tables_give_empty_results(spark, data_root, tmp_path, each_case,
     each_case(check)
 
 
+def test_the_similarity_report_counts_each_documents_links(spark, data_root, tmp_path):
+    # Each of the first three texts is similar only to its neighbours.
+    words = prose("chain", 110).split()
+    texts = [*(" ".join(words[at : at + 100]) for at in (0, 5, 10)), prose("alone"), None]
+    rows = [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
+    report = queries.similar_documents(spark, write_tables(tmp_path, data_root / "sf0.001", documents=rows))
+    expected = [(0, 3, 1), (1, 3, 2), (2, 3, 1), (3, 1, 0), (4, 1, 0)]
+    assert_same_rows(report.select("doc_id", "component_size", "n_links"), expected)
+
+
 def test_the_exported_pages_give_what_lies_in_their_article_elements(spark, data_root, tmp_path):
     def article(page):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
