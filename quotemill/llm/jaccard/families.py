@@ -12,7 +12,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.frames import Sieve, Store
@@ -82,55 +82,88 @@ class Families:
             )
         )
         nested = self.assignment.join(bounds.select(F.col("family").alias("set_id")), "set_id", "semi")
-        derived = self._member_links(answers.where("possible AND NOT linked"), bounds)
+        derived = self._member_links(answers.where("possible AND NOT linked"), bounds, store)
         return answers.where("linked").select("a", "b").union(derived).union(nested)
 
     def link_counts(self, candidates: DataFrame, copies: DataFrame, store: Store) -> DataFrame:
         """For each ``set_id``, ``n_linked``: the sum of ``copies`` over the sets that it links to, itself included."""
         similarity, bounds = self.similarity, store(self._bounds())
-        pairs = candidates.union(candidates.select("b", "a")).union(bounds.select("family", "family"))
+        pairs = candidates.union(bounds.select("family", "family"))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
-                cells = zip(batch["x"], batch["y"], strict=True)
-                sums = [_linked(x, y, similarity) @ y["members"].values.field("copies").to_numpy() for x, y in cells]
-                ids = batch["x"].field("members").flatten().field("set_id")
-                yield pa.record_batch({"set_id": ids, "n": np.concatenate(sums)})
-
-        counts = self._cells(pairs, self.members.join(copies, "set_id"), bounds).mapInArrow(
-            count, "set_id BIGINT, n BIGINT"
-        )
-        return counts.groupBy("set_id").agg(F.sum("n").alias("n_linked"))
+                ids, sums = [], []
+                for host, guests in zip(batch["host"], batch["guests"], strict=True):
+                    ours, theirs = host["members"].values, guests.values.field("members").flatten()
+                    linked = _linked(host, guests.values, similarity)
+                    # Two chunks of one family meet twice, once with each as the host.
+                    foreign = theirs.field("family").to_numpy() != host["family"].as_py()
+                    ids += ours.field("set_id"), theirs.field("set_id")
+                    sums.append(linked @ theirs.field("copies").to_numpy())
+                    sums.append(foreign * (ours.field("copies").to_numpy() @ linked))
+                yield pa.record_batch({"set_id": pa.concat_arrays(ids), "n": np.concatenate(sums)})
+
+        cells = self._cells(pairs, self.members.join(copies, "set_id"), bounds, store)
+        return cells.mapInArrow(count, "set_id BIGINT, n BIGINT").groupBy("set_id").agg(F.sum("n").alias("n_linked"))
 
     def _bounds(self) -> DataFrame:
-        n_changes = F.sum(F.size("added") + F.size("removed"))
+        """``load`` is how many full chunks a family amounts to, with a pivot in each of its ``n_chunks``."""
+        by_members, n_changes = F.count("*") / CHUNK_MEMBERS, F.sum(F.size("added") + F.size("removed"))
+        n_chunks = F.ceil(F.greatest(by_members, n_changes / CHUNK_SHINGLES))
         return self.members.groupBy("family").agg(
             F.min("size").alias("least_size"),
             F.max(F.size("added")).alias("most_added"),
-            F.ceil(F.greatest(F.count("*") / CHUNK_MEMBERS, n_changes / CHUNK_SHINGLES)).alias("n_chunks"),
+            n_chunks.alias("n_chunks"),
+            F.greatest(by_members, (n_changes + n_chunks * F.max("size")) / CHUNK_SHINGLES).alias("load"),
         )
 
     def _pivots(self, pairs: DataFrame) -> DataFrame:
         return _ends_of(pairs).possible(self.sets.selectExpr("set_id AS family", "size", "shingles"), "family")
 
-    def _cells(self, pairs: DataFrame, members: DataFrame, bounds: DataFrame) -> DataFrame:
-        """Families are compared in chunks of bounded size, so that two large ones are shared among tasks."""
+    def _cells(self, pairs: DataFrame, members: DataFrame, bounds: DataFrame, store: Store) -> DataFrame:
+        """Each chunk of a pair's larger family as a ``host``, with a party of its partners' chunks as ``guests``.
+
+        Chunks and parties are of bounded size, so that large families are shared among tasks. A large family is
+        copied once per party, not once for each of the many small families that just miss its pivot.
+        """
+        pairs = store(_larger_first(pairs, bounds))
+        parties = store(pairs.groupBy("a").agg(F.ceil(F.sum("load")).alias("n_parties")))
         wanted = _ends_of(pairs)
-        dealt = balanced_join(wanted.possible(members, "family"), wanted.possible(bounds, "family"), "family")
+        n_chunks = wanted.possible(bounds.select("family", "n_chunks"), "family")
+        dealt = balanced_join(wanted.possible(members, "family"), n_chunks, "family")
         chunks = dealt.groupBy("family", F.pmod("set_id", "n_chunks").alias("chunk"))
         chunks = chunks.agg(F.collect_list(F.struct(*members.columns)).alias("members"))
-        cells = _both_sides(pairs, chunks.join(self._pivots(pairs), "family"))
-        return cells.repartition(task_count(cells.sparkSession), "a", "b", "x.chunk", "y.chunk")
-
-    def _member_links(self, undecided: DataFrame, bounds: DataFrame) -> DataFrame:
+        pivots = self._pivots(pairs).join(n_chunks, "family")
+        pivots = pivots.join(parties.withColumnRenamed("a", "family"), "family", "left")
+        chunks = chunks.join(pivots.withColumn("chunk", _each_below("n_chunks")), ["family", "chunk"])
+        content = F.struct("family", "shingles", "members").alias("content")
+        chunks = store(chunks.select("family", "chunk", "n_parties", content))
+
+        hosts = chunks.withColumn("party", _each_below("n_parties"))
+        hosts = hosts.selectExpr("family AS a", "chunk", "party", "content AS host")
+        guests = balanced_join(pairs, parties, "a").withColumn("b_chunk", _each_below("b_chunks"))
+        guests = guests.join(chunks.selectExpr("family AS b", "chunk AS b_chunk", "content AS guest"), ["b", "b_chunk"])
+        party = (F.pmod("b", "n_parties") + F.col("b_chunk")) % F.col("n_parties")
+        guests = guests.select("a", _each_below("a_chunks").alias("chunk"), party.alias("party"), "guest")
+
+        cell = "a", "chunk", "party"
+        seated = hosts.unionByName(guests, allowMissingColumns=True).repartition(task_count(pairs.sparkSession), *cell)
+        cells = seated.groupBy(*cell).agg(*(F.collect_list(side).alias(f"{side}s") for side in ("host", "guest")))
+        return cells.where(F.size("guests") > 0).select(F.explode("hosts").alias("host"), "guests")
+
+    def _member_links(self, undecided: DataFrame, bounds: DataFrame, store: Store) -> DataFrame:
         similarity = self.similarity
 
         def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
-                linked = [_linked(x, y, similarity).any() for x, y in zip(batch["x"], batch["y"], strict=True)]
-                yield batch.select(["a", "b"]).filter(pa.array(linked))
+                found = []
+                for host, guests in zip(batch["host"], batch["guests"], strict=True):
+                    families = guests.values.field("members").flatten().field("family").to_numpy()
+                    found.append(np.unique(families[_linked(host, guests.values, similarity).any(axis=0)]))
+                hosts = np.repeat(batch["host"].field("family").to_numpy(), list(map(len, found)))
+                yield pa.record_batch({"a": hosts, "b": np.concatenate(found)})
 
-        return self._cells(undecided, self.members, bounds).mapInArrow(decide, "a BIGINT, b BIGINT")
+        return self._cells(undecided, self.members, bounds, store).mapInArrow(decide, "a BIGINT, b BIGINT")
 
 
 def _ends_of(pairs: DataFrame) -> Sieve:
@@ -156,41 +189,64 @@ def _both_sides(pairs: DataFrame, families: DataFrame) -> DataFrame:
     return pairs
 
 
-def _linked(x: pa.StructScalar, y: pa.StructScalar, similarity: Similarity) -> np.ndarray:
-    """Which members of chunk ``x`` link to which of chunk ``y``. Only their pivots are intersected."""
-    overlap = pc.is_in(x["shingles"].values, y["shingles"].values).true_count
-    ours, theirs = _Changes.of(x["members"].values), _Changes.of(y["members"].values)
-    overlaps = overlap + np.add.outer(ours.gains(y["shingles"].values), theirs.gains(x["shingles"].values))
-    changed_by_both = np.intersect1d(ours.shingles, theirs.shingles)
-    for start in range(0, len(changed_by_both), _COLUMNS_AT_ONCE):
-        columns = changed_by_both[start : start + _COLUMNS_AT_ONCE]
-        overlaps += ours.matrix(columns) @ theirs.matrix(columns).T
-    return similarity.links(overlaps, ours.sizes[:, None], theirs.sizes)
+def _larger_first(pairs: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The pairs with the larger family as ``a``, the numbers of chunks of both, and the ``load`` of ``b``."""
+    sides = _both_sides(pairs.select("a", "b"), bounds.select("load", "family", "n_chunks"))
+    return sides.selectExpr("greatest(x, y) AS x", "least(x, y) AS y").selectExpr(
+        "x.family AS a", "y.family AS b", "x.n_chunks AS a_chunks", "y.n_chunks AS b_chunks", "y.load"
+    )
+
+
+def _each_below(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _linked(host: pa.StructScalar, guests: pa.StructArray, similarity: Similarity) -> np.ndarray:
+    """Which members of the chunk ``host`` link to which of the chunks ``guests``. Only pivots are intersected."""
+    x, y = host["members"].values, guests.field("members").flatten()
+    ours, theirs = (_Signed.of(members.field("added"), members.field("removed")) for members in (x, y))
+    pivot, pivots = host["shingles"].values, _Signed.of(guests.field("shingles"))
+    with_pivots = pivots.within(pivot) + ours.products(pivots)
+    overlaps = with_pivots[:, _owners(guests.field("members"))] + theirs.within(pivot) + ours.products(theirs)
+    return similarity.links(overlaps, x.field("size").to_numpy()[:, None], y.field("size").to_numpy())
+
+
+def _owners(lists: pa.ListArray) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists))
 
 
 @dataclass(frozen=True)
-class _Changes:
-    """The differences of a chunk's members from their pivot: +1 for a shingle added and -1 for one removed."""
+class _Signed:
+    """Sets, or differences from a pivot, as sparse rows: +1 for a shingle held or added and -1 for one removed."""
 
-    sizes: np.ndarray
+    n_rows: int
     owners: np.ndarray
-    shingles: np.ndarray
+    shingles: pa.Array
     signs: np.ndarray
 
     @classmethod
-    def of(cls, members: pa.StructArray) -> _Changes:
-        lists = members.field("added"), members.field("removed")
-        shingles = [changes.flatten().to_numpy() for changes in lists]
-        owners = [np.repeat(np.arange(len(members)), pc.list_value_length(changes)) for changes in lists]
-        signs = np.repeat([1.0, -1.0], list(map(len, shingles)))
-        return cls(members.field("size").to_numpy(), np.concatenate(owners), np.concatenate(shingles), signs)
-
-    def gains(self, other: pa.Array) -> np.ndarray:
-        """By how much each member's overlap with the set ``other`` exceeds the pivot's."""
-        weights = self.signs * np.isin(self.shingles, other.to_numpy())
-        return np.bincount(self.owners, weights, len(self.sizes)).astype(float)
-
-    def matrix(self, columns: np.ndarray) -> np.ndarray:
-        signs, chosen = np.zeros((len(self.sizes), len(columns))), np.isin(self.shingles, columns)
-        signs[self.owners[chosen], columns.searchsorted(self.shingles[chosen])] = self.signs[chosen]
+    def of(cls, added: pa.ListArray, removed: pa.ListArray | None = None) -> _Signed:
+        lists = {1: added} if removed is None else {1: added, -1: removed}
+        shingles = [each.flatten() for each in lists.values()]
+        signs = np.repeat(list(lists), list(map(len, shingles)))
+        return cls(len(added), np.concatenate(list(map(_owners, lists.values()))), pa.concat_arrays(shingles), signs)
+
+    def within(self, other: pa.Array) -> np.ndarray:
+        """Each row's sum over the shingles of the set ``other``."""
+        inside = pc.is_in(self.shingles, other).to_numpy(zero_copy_only=False)
+        return np.bincount(self.owners, self.signs * inside, self.n_rows)
+
+    def products(self, other: _Signed) -> np.ndarray:
+        """The dot product of each row with each of ``other``."""
+        common = self.shingles.filter(pc.is_in(self.shingles, other.shingles)).unique()
+        sums = np.zeros((self.n_rows, other.n_rows))
+        for start in range(0, len(common), _COLUMNS_AT_ONCE):
+            columns = common.slice(start, _COLUMNS_AT_ONCE)
+            sums += self._matrix(columns) @ other._matrix(columns).T
+        return sums
+
+    def _matrix(self, columns: pa.Array) -> np.ndarray:
+        places = pc.index_in(self.shingles, columns).fill_null(-1).to_numpy()
+        signs, chosen = np.zeros((self.n_rows, len(columns)), np.float32), places >= 0
+        signs[self.owners[chosen], places[chosen]] = self.signs[chosen]
         return signs

@@ -3,6 +3,9 @@
 A *slice* of texts or sets sends its shingles to their hash buckets, in one packed parcel per bucket, and gets a packed
 answer from each. Within a bucket, 32 bits of hash tell shingles apart. A clash only makes two shingles look more
 frequent than they are, which can cost time but never a link.
+
+Slices and buckets both multiply with the corpus. So a slice of texts is as large as a task can safely hold, and a
+bucket is a range of hashes: its parcel is a stretch of one sorted array, and takes no work of its own.
 """
 
 import hashlib
@@ -17,13 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
-from quotemill.llm.jaccard.shingles import Similarity, run_starts, sets_of, slices_of
+from quotemill.llm.jaccard.shingles import SLICE_ROWS, Similarity, run_starts, sets_of, slices_of
 from quotemill.workspace import task_count
 
 TEXT_BYTES_PER_BUCKET = 16 << 20
 SHINGLES_PER_SLICE = 500_000
+PROBES_PER_SLICE = 2_000_000
 
 _PLACE = np.uint16
+_PLACE_BITS = np.iinfo(_PLACE).bits
 _ORDERED = """set_id BIGINT, size BIGINT, shingles ARRAY<BIGINT>, n_lonely BIGINT, prefix ARRAY<BIGINT>,
     anchors ARRAY<BIGINT>, centrality DOUBLE"""
 
@@ -46,20 +51,19 @@ def isolated_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     reply_layout, parcel_layout = to_arrow_schema(replies), to_arrow_schema(parcels)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, rows in enumerate(slices_of(batches)):
+        for number, (keys, sizes, entries) in enumerate(_counted_slices(batches, similarity.width, counted_percent)):
             # A task that runs again may slice its rows otherwise. Naming a slice by its content keeps them apart.
             origin = f"{TaskContext.get().partitionId()}:{number}:".encode()
-            content = rows["key"].field("content").to_numpy().tobytes()
+            content = np.array([key["content"] for key in keys]).tobytes()
             name = int.from_bytes(hashlib.blake2b(origin + content, digest_size=8).digest(), signed=True)
-            sets = sets_of(rows["text"], similarity.width)
-            roster = {"bucket": name % n_buckets, "keys": rows["key"].to_pylist(), "sizes": list(map(len, sets))}
-            sent = [roster, *_pack(sets, counted_percent, n_buckets)]
-            yield pa.RecordBatch.from_pylist([{"slice": name, **parcel} for parcel in sent], parcel_layout)
+            roster = {"slice": name, "bucket": name % n_buckets, "keys": keys, "sizes": sizes}
+            yield pa.RecordBatch.from_pylist([roster], parcel_layout)
+            yield from _padded(_pack(name, entries, n_buckets), parcel_layout).to_batches()
 
     def reply(bucket: pa.Table) -> pa.Table:
         rosters = bucket.filter(bucket["keys"].is_valid()).select(replies.names).cast(reply_layout)
         lonely = _lonely_places(bucket.filter(bucket["keys"].is_null()))
-        return pa.concat_tables([rosters, pa.Table.from_pylist(list(lonely), reply_layout)])
+        return pa.concat_tables([rosters, _padded(lonely, reply_layout)])
 
     def judge(answers: pa.Table) -> pa.Table:
         keys, sizes = pc.list_flatten(answers["keys"]), pc.list_flatten(answers["sizes"]).to_numpy()
@@ -80,36 +84,32 @@ def order_by_rarity(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """
     total = sets.agg(F.sum("size")).first()[0] or 0
     n_slices = max(2 * task_count(sets.sparkSession), total // SHINGLES_PER_SLICE)
+    n_buckets = max(task_count(sets.sparkSession), total // PROBES_PER_SLICE)
     layout = to_arrow_schema(StructType.fromDDL(_ORDERED))
 
     def send(rows: pa.Table) -> pa.Table:
         distinct, counts = np.unique(np.concatenate([*_sets_by_id(rows).values()]), return_counts=True)
-        short, counts, name = distinct.astype(np.uint32), counts.astype(np.uint32), rows["slice"][0].as_py()
-        parcels = [
-            {"slice": name, "bucket": bucket, "probes": short[members].tobytes(), "counts": counts[members].tobytes()}
-            for bucket, members in _by_bucket(distinct, n_slices)
-        ]
-        return pa.Table.from_pylist(parcels)
+        buckets, ends = _by_bucket(distinct, n_buckets)
+        parts = {"probes": _cut(distinct.astype(np.uint32), ends), "counts": _cut(counts.astype(np.uint32), ends)}
+        return pa.table({"slice": pa.repeat(rows["slice"][0], len(buckets)), "bucket": buckets, **parts})
 
     def reply(parcels: pa.Table) -> pa.Table:
         _, shingle = np.unique(_unpack(parcels["probes"], np.uint32), return_inverse=True)
         totals = np.bincount(shingle, _unpack(parcels["counts"], np.uint32)).astype(np.float32)[shingle]
         ends = np.cumsum(pc.binary_length(parcels["probes"]).to_numpy() // totals.itemsize)
-        answers = pa.array([part.tobytes() for part in np.split(totals, ends[:-1])])
-        return parcels.select(["slice", "bucket"]).append_column("totals", answers)
+        return parcels.select(["slice", "bucket"]).append_column("totals", _cut(totals, ends))
 
     def order(rows: pa.Table, answers: pa.Table) -> pa.Table:
         own = _sets_by_id(rows)
         distinct, shingle = np.unique(np.concatenate([*own.values()]), return_inverse=True)
-        asked = np.concatenate([members for _, members in _by_bucket(distinct, n_slices)])
-        totals = np.empty(len(distinct))
-        totals[asked] = _unpack(answers.sort_by("bucket")["totals"], np.float32)
+        totals = _unpack(answers.sort_by("bucket")["totals"], np.float32).astype(float)
         frequencies = np.split(totals[shingle], np.cumsum(list(map(len, own.values()))))
         described = (_described(*each, similarity) for each in zip(own, own.values(), frequencies, strict=False))
         return pa.Table.from_pylist(list(filter(None, described)), layout)
 
     distinct_sets = sets.select("set_id", "shingles").dropDuplicates(["set_id"])
-    sliced = distinct_sets.withColumn("slice", F.pmod("set_id", F.lit(n_slices))).groupBy("slice")
+    # Left to itself, Spark would shuffle the sets once for each of their two uses.
+    sliced = distinct_sets.withColumn("slice", F.pmod("set_id", F.lit(n_slices))).repartition("slice").groupBy("slice")
     parcels = sliced.applyInArrow(send, "slice BIGINT, bucket BIGINT, probes BINARY, counts BINARY")
     answers = parcels.groupBy("bucket").applyInArrow(reply, "slice BIGINT, bucket BIGINT, totals BINARY")
     return sliced.cogroup(answers.groupBy("slice")).applyInArrow(order, _ORDERED)
@@ -137,46 +137,78 @@ def _described(set_id: int, shingles: np.ndarray, frequencies: np.ndarray, simil
     }
 
 
-def _by_bucket(hashes: np.ndarray, n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each bucket that has any of the hashes, in order, with their rising indexes."""
-    buckets = ((hashes.view(np.uint64) >> np.uint64(32)) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    bounds = [*np.flatnonzero(run_starts(buckets[order])).tolist(), len(order)]
-    for start, end in zip(bounds, bounds[1:], strict=False):
-        yield int(buckets[order[start]]), order[start:end]
-
-
-def _occurs_once(values: np.ndarray) -> np.ndarray:
-    order = np.argsort(values)
-    starts = run_starts(values[order])
-    once = np.empty(len(values), bool)
-    once[order] = starts & np.roll(starts, -1)
-    return once
+def _counted_slices(
+    batches: Iterator[pa.RecordBatch], width: int, counted_percent: int
+) -> Iterator[tuple[list[dict], list[int], np.ndarray]]:
+    """Each slice's keys, set sizes and counted shingles. An entry is 48 bits of hash, then its text's place."""
+    highest = np.uint64(np.iinfo(np.uint64).max * counted_percent // 100)
+    keys, sizes, entries, n_entries = [], [], [], 0
+    for rows in slices_of(batches):
+        if len(keys) + len(rows) > SLICE_ROWS or n_entries >= PROBES_PER_SLICE:
+            yield keys, sizes, np.concatenate(entries)
+            keys, sizes, entries, n_entries = [], [], [], 0
+        sets = sets_of(rows["text"], width)
+        hashes, lengths = np.concatenate(sets).view(np.uint64), list(map(len, sets))
+        places = np.repeat(np.arange(len(keys), len(keys) + len(rows), dtype=np.uint64), lengths)
+        entries.append((hashes << _PLACE_BITS | places)[hashes <= highest])
+        keys += rows["key"].to_pylist()
+        sizes += lengths
+        n_entries += len(entries[-1])
+    if keys:
+        yield keys, sizes, np.concatenate(entries)
+
+
+def _by_bucket(ordered: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that have any of the sorted hashes, in order, and where the hashes of each end."""
+    buckets = ((ordered >> 32) * n_buckets) >> 32
+    lasts = np.flatnonzero(np.roll(run_starts(buckets), -1))
+    return buckets[lasts].astype(np.int64), lasts + 1
+
+
+def _occurs_once(ordered: np.ndarray) -> np.ndarray:
+    starts = run_starts(ordered)
+    return starts & np.roll(starts, -1)
+
+
+def _pack(name: int, entries: np.ndarray, n_buckets: int) -> dict:
+    """One parcel per bucket. A shingle that several of the sets hold is sent once, so none can flood its bucket."""
+    entries.sort()
+    buckets, ends = _by_bucket(entries, n_buckets)
+    hashes = entries >> _PLACE_BITS
+    once, short = _occurs_once(hashes), hashes.astype(np.uint32)
+    single, common = np.flatnonzero(once), np.flatnonzero(run_starts(hashes) & ~once)
+    return {
+        "slice": np.full(len(buckets), name, np.int64),
+        "bucket": buckets,
+        "probes": _cut(short[single], single.searchsorted(ends)),
+        "places": _cut(entries.astype(_PLACE)[single], single.searchsorted(ends)),
+        "shared": _cut(short[common], common.searchsorted(ends)),
+    }
 
 
-def _pack(sets: list[np.ndarray], counted_percent: int, n_buckets: int) -> Iterator[dict]:
-    """One parcel per bucket. A shingle that several of the sets hold is sent once, so none can flood its bucket."""
-    hashes = np.concatenate(sets).view(np.uint64)
-    places = np.repeat(np.arange(len(sets), dtype=_PLACE), list(map(len, sets)))
-    counted = np.flatnonzero(hashes <= np.uint64(np.iinfo(np.uint64).max * counted_percent // 100))
-    hashes, places = hashes[counted], places[counted]
-    once = _occurs_once(hashes)
-    hashes, places = np.concatenate([hashes[once], np.unique(hashes[~once])]), places[once]
-    short = hashes.astype(np.uint32)
-    for bucket, members in _by_bucket(hashes, n_buckets):
-        n_single = members.searchsorted(len(places))
-        single, common = members[:n_single], members[n_single:]
-        parts = {"probes": short[single], "places": places[single], "shared": short[common]}
-        yield {"bucket": bucket} | {name: part.tobytes() for name, part in parts.items()}
+def _cut(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, in one piece up to each of ``ends``."""
+    offsets = np.append(0, ends * values.itemsize).astype(np.int64)
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+    return pieces.cast(pa.binary())
 
 
 def _unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.drop_null().to_pylist()), dtype)
 
 
-def _lonely_places(parcels: pa.Table) -> Iterator[dict]:
+def _padded(columns: dict, layout: pa.Schema) -> pa.Table:
+    """A table in which the fields without a column are null."""
+    nulls = {field.name: pa.nulls(len(columns["slice"]), field.type) for field in layout}
+    return pa.table(nulls | columns, schema=layout)
+
+
+def _lonely_places(parcels: pa.Table) -> dict:
     places = _unpack(parcels["places"], _PLACE)
-    lonely = _occurs_once(np.concatenate([_unpack(parcels[name], np.uint32) for name in ("probes", "shared")]))
-    ends = np.cumsum(pc.binary_length(parcels["places"]).to_numpy() // places.itemsize).tolist()
-    for name, start, end in zip(parcels["slice"].to_pylist(), [0, *ends], ends, strict=False):
-        yield {"slice": name, "places": places[start:end][lonely[start:end]].tobytes()}
+    probes = np.concatenate([_unpack(parcels[name], np.uint32) for name in ("probes", "shared")], dtype=np.uint64)
+    numbered = np.sort(probes << 32 | np.arange(len(probes), dtype=np.uint64))
+    once = np.empty(len(probes), bool)
+    once[numbered.astype(np.uint32)] = _occurs_once(numbered >> 32)
+    lonely = np.flatnonzero(once[: len(places)])
+    ends = np.cumsum(pc.binary_length(parcels["places"]).to_numpy() // places.itemsize)
+    return {"slice": parcels["slice"], "places": _cut(places[lonely], lonely.searchsorted(ends))}

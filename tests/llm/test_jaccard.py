@@ -4,13 +4,17 @@ import string
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from quotemill.llm import jaccard
-from quotemill.llm.jaccard import Similarity, drop_near_duplicates, group_similar
+from quotemill.llm.frames import row_key, scratch_tables
+from quotemill.llm.jaccard import Similarity, drop_near_duplicates, group_similar, rarity
+from quotemill.llm.jaccard.families import Families
 from quotemill.llm.jaccard.skipping import probe
+from quotemill.workspace import small_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import assert_keeps_other_columns, documents, prose, table
 
@@ -103,6 +107,61 @@ def test_a_large_group_of_near_copies_needs_few_candidates(spark, monkeypatch):
     assert counts[0] < 500
 
 
+@pytest.fixture
+def arrow_maps(spark, monkeypatch):
+    """The input and the output of each ``mapInArrow``."""
+    frame, calls = type(spark.range(0)), []
+    original = frame.mapInArrow
+
+    def record(rows, *given):
+        calls.append((rows, original(rows, *given)))
+        return calls[-1][1]
+
+    monkeypatch.setattr(frame, "mapInArrow", record)
+    return calls
+
+
+def test_a_large_family_is_not_copied_for_each_near_miss(spark, arrow_maps):
+    def edits(number, count):
+        return list(range(100 * number, 100 * number + count))
+
+    # No stray links to the pivot 0. Those with an even id link to one member, with which they share six edits.
+    family, strays = range(2, 1_200, 2), range(10_001, 10_301)
+    sets = [(0, 100, list(range(100)))] + [(n, 100, [*range(14, 100), *edits(n - 10_000, 14)]) for n in strays]
+    members = [(n, 100, 0, edits(n, 6), list(range(6))) for n in family] + [(n, 100, n, [], []) for n in (0, *strays)]
+    changes = "added ARRAY<BIGINT>, removed ARRAY<BIGINT>"
+    families = Families(
+        small_table(spark, sets, "set_id BIGINT, size BIGINT, shingles ARRAY<BIGINT>"),
+        small_table(spark, members, f"set_id BIGINT, size BIGINT, family BIGINT, {changes}"),
+        Similarity(),
+    )
+    with scratch_tables(spark, "families") as store:
+        links = families.links(small_table(spark, [(n, 0) for n in strays], "a BIGINT, b BIGINT"), store)
+        links = links.where("a != b").selectExpr("least(a, b)", "greatest(a, b)")
+        assert_same_rows(links, [(0, n) for n in strays if n % 2 == 0])
+        [(cells, _)] = arrow_maps
+        assert cells.count() <= 6
+
+
+def test_a_task_sends_one_parcel_to_each_bucket(spark, setting, arrow_maps):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    docs = documents(spark, [prose(n % 150) for n in range(200)]).coalesce(1)
+    isolated = rarity.isolated_texts(docs.select(row_key("doc_id", "text").alias("key"), "text"), Similarity())
+    assert_same_rows(isolated.select("key.id", "n_shingles"), [(n, 56) for n in range(50, 150)])
+    [(_, parcels)] = arrow_maps
+    assert parcels.where("keys IS NULL").groupBy("bucket").count().where("count > 1").isEmpty()
+
+
+@pytest.mark.parametrize(("bound", "value"), [("SLICE_ROWS", 5), ("PROBES_PER_SLICE", 7)])
+def test_a_full_slice_is_followed_by_another(monkeypatch, bound, value):
+    monkeypatch.setattr(rarity, bound, value)
+    batches = pa.table({"key": range(10), "text": [f"a{n} b{n}" for n in range(10)]}).to_batches(2)
+    slices = list(rarity._counted_slices(iter(batches), 1, 100))
+    assert [keys for keys, _, _ in slices] == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
+    for _, sizes, entries in slices:
+        assert Counter(entries.astype("uint16").tolist()) == dict(enumerate(sizes))
+
+
 @given(st.lists(st.tuples(st.integers(1, 8), st.integers(0, 10)), max_size=20))
 def test_skipping_finds_every_pair_that_a_full_scan_does(entries):
     found = probe([size for size, _ in entries], [reach for _, reach in entries])
