Store the positional index without Parquet dictionaries

Symptom: op6_decontamination took 738 CPU seconds a GB, most of it in writing and reading 133 million postings; pipeline uses the same index.
Evidence: The dictionary writer held 39% of the build's CPU samples, as each token is looked up among all words of its file. The three scans that decode every term took 31 to 36 s of JVM CPU each.
Fix: Postings are written plain and left to zstd. Every token is still stored under the same columns, and a task no longer holds a dictionary of up to 16 MB.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 708 -> 397 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.89 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 105 -> 107 MB; at 6 GB of input CPU 4578 -> 1931 s, shuffle 0.81 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 30.49 -> 28.88 GB, longest task 66 -> 29 s, peak JVM execution memory of a task 126 -> 285 MB; with hot keys, at 0.6 GB of input CPU 418 -> 269 s, shuffle 0.07 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.80 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 104 -> 236 MB.

@@ -16,8 +16,8 @@ from quotemill.llm.frames import Sieve, Store, scratch_tables, stored, write_tab
 
 BLOCK = 64
 
-# Parquet stops coding terms by number once its dictionary is full, by default at 1 MB.
-_ROOM_FOR_TERMS = {"parquet.dictionary.page.size": str(16 << 20)}
+# A dictionary of a corpus's words costs a lookup per token at every write and read. Compression saves nearly as much.
+_NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class PositionalIndex:
         tokens = docs.select(key.alias("key"), terms.alias("terms"))
         # From a plain explode, Spark infers a filter that splits every text a second time.
         postings = tokens.select("key", F.posexplode_outer("terms").alias("position", "term"))
-        return cls(write_table(postings.where(F.col("term").isNotNull()), folder, _ROOM_FOR_TERMS))
+        return cls(write_table(postings.where(F.col("term").isNotNull()), folder, _NO_DICTIONARY))
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> PositionalIndex:

@@ -1,6 +1,8 @@
 import random
 import re
 
+import pyarrow.parquet as pq
+
 from quotemill.llm.decontamination import Overlap, decontaminate, find_passages, index_documents, measure_contamination
 from quotemill.llm.postings import PositionalIndex
 from tests.comparison import assert_same_rows
@@ -42,6 +44,17 @@ def test_measures_equal_brute_force(spark):
     assert_same_rows(found.drop("near_item_ids"), [(n, *brute_force(text, items, 6)) for n, text in enumerate(texts)])
 
 
+def test_every_token_is_stored_without_a_dictionary(spark, tmp_path):
+    rows = [(1, "To be, or not to be " * 50, None)] * 2 + [(1, "Été", None), (None, "no id", None)]
+    rows += [(2, None, None), (3, "", None), (4, "?!", None)]
+    postings = index_documents(table(spark, rows), str(tmp_path / "index")).postings
+    expected = [(doc_id, at, term) for doc_id, text, _ in rows for at, term in enumerate(tokens(text))]
+    assert_same_rows(postings.select("key.id", "position", "term"), expected)
+    files = map(pq.read_metadata, tmp_path.glob("index/*.parquet"))
+    chunks = [chunk for file in files for group in file.to_dict()["row_groups"] for chunk in group["columns"]]
+    assert chunks and not any(chunk["has_dictionary_page"] for chunk in chunks)
+
+
 def test_a_stored_index_gives_exact_and_proximity_matches(spark, tmp_path):
     words = QUESTION.split()
     swapped, padded = [words[1], words[0], *words[2:]], [*words[:6], "um", *words[6:]]
