Fetch both rare terms of a phrase in one pass over the index

Symptom: op6_decontamination read its 133 million postings five times; pipeline uses the same search.
Evidence: The lists of the rarest and the second rarest terms each took a whole scan, 17 and 18 s of JVM CPU, to find 1.4 million postings between them.
Fix: One scan stores the lists of both terms in a working table, and both sides of the intersection read that. The joins and their keys are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 708 -> 397 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.89 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 105 -> 107 MB; at 6 GB of input CPU 4578 -> 1931 s, shuffle 0.81 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 30.49 -> 28.88 GB, longest task 66 -> 29 s, peak JVM execution memory of a task 126 -> 285 MB; with hot keys, at 0.6 GB of input CPU 418 -> 269 s, shuffle 0.07 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.80 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 104 -> 236 MB.

@@ -52,7 +52,10 @@ class PositionalIndex:
         longest = phrases.agg(F.max(F.size("terms"))).first()[0] or 1
         with scratch_tables(phrases.sparkSession, "search") as store:
             plans = store(self._rarest_terms(phrases, store))
-            candidates = store(self._candidates(plans, slop, longest))
+            # One pass over the index fetches the lists for both sides of the intersection.
+            rare_terms = plans.select(F.explode(F.array("first.term", "second.term")))
+            rare = PositionalIndex(store(self._lists_of(rare_terms)))
+            candidates = store(rare._candidates(plans, slop, longest))
 
             relevant = Sieve(candidates.select("block.key")).possible(self.postings, "key")
             relevant = Sieve(phrases.select(F.explode("terms"))).possible(relevant, "term")

@@ -2,6 +2,7 @@ import random
 import re
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from quotemill.llm.decontamination import Overlap, decontaminate, find_passages, index_documents, measure_contamination
 from quotemill.llm.postings import PositionalIndex
@@ -67,6 +68,18 @@ def test_a_stored_index_gives_exact_and_proximity_matches(spark, tmp_path):
     assert_same_rows(found.where("exact").select("start", "end"), [(60, 73)])
 
 
+def test_a_search_passes_over_the_index_three_times(spark, tmp_path):
+    rows = [(1, "a b c", None), (1, "a b c", None), (1, "b a c", None), (None, "c a b c lone", None), (2, None, None)]
+    postings = index_documents(table(spark, rows), str(tmp_path / "index")).postings
+    n_read = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda _: n_read.add(1) or True, "boolean").asNondeterministic()
+    items = table(spark, [(5, "a b c"), (None, "lone"), (6, "a absent"), (7, None)], ITEM)
+    found = find_passages(PositionalIndex(postings.where(counting("term"))), items)
+    expected = [(1, 5, 0, True), (1, 5, 1, False), (None, 5, 1, True), (None, None, 4, True)]
+    assert_same_rows(found.select("key.id", "item_id", "start", "exact"), expected)
+    assert n_read.value == 3 * postings.count()
+
+
 def test_documents_go_from_a_twentieth_of_their_words(spark):
     at_limit, below = (f"{QUESTION} {prose(1, n_words - 13)}" for n_words in (260, 261))
     docs = table(
