Reuse a batch's intermediate results in the enriched table

Symptom: stream_enriched_table read 16.9 million rows for feeds of 2.3 million.
Evidence: Each use of a micro-batch reads both sources in full, and there were seven. The latest quote per id was sorted and shuffled twice (63 MB each), once only to weigh the join's keys.
Fix: One pass keeps the batch's tickers and company records for all the directory's steps. A second finds the latest quotes, which are checkpointed if a salted join will go over them twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 635 -> 600 s, shuffle 2.44 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 1.27 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2481 -> 1628 s, shuffle 15.09 -> 11.28 GB, spill 0.00 -> 0.00 GB, read 21.86 -> 7.27 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 739 -> 546 s, shuffle 2.22 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 1.26 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -68,17 +68,21 @@ def start_enriched_table(
 
     def apply(batch: DataFrame, _: int) -> None:
         affected = batch.where(F.col("stockid").isNotNull()).select(*revisions.columns)
-        new_records = batch.where(F.col("stockid").isNull()).select(*records.columns)
-        known = directory.read(buckets=directory.buckets_of(batch))
+        # Every use of a batch reads both sources in full, so one pass takes out its tickers and company records.
+        tickers = materialize(batch.select(*records.columns, F.col("stockid").isNull().alias("is_record")).distinct())
+        new_records = tickers.where("is_record").select(*records.columns)
+        known = directory.read(buckets=directory.buckets_of(tickers))
         current = latest_per_key(known.unionByName(new_records), ["ticker"], _COMPANY_ORDER)
         has_records = not new_records.isEmpty()
-        with _records_for(batch, current) as needed:
+        with _records_for(tickers, current) as needed:
             if has_records and not joined.is_new():
                 changed = needed.table.select(*COMPANY_DETAILS).subtract(known.select(*COMPANY_DETAILS))
                 changed = materialize(changed.select("ticker"))
                 stored = joined.read(with_deleted=True, buckets=joined.buckets_of(changed))
                 affected = affected.unionByName(balanced_join(stored.select(*revisions.columns), changed, "ticker"))
-            rows = needed.join(latest_per_key(affected, ["stockid"]), "left")
+            latest = latest_per_key(affected, ["stockid"])
+            # A salted join goes over its rows twice, first to weigh their keys.
+            rows = needed.join(latest if needed.fits_broadcast else materialize(latest), "left")
             joined.upsert(rows.withColumn(DELETED, F.col("company_offset").isNull()), one_per_key=True)
         # The directory comes last, so that a batch that runs again still sees what it changes.
         if has_records:

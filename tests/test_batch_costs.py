@@ -68,3 +68,26 @@ def test_only_a_changed_company_rewrites_its_quotes_and_reads_only_its_bucket(sp
     spoil_other_buckets(spark, output, "ticker", "T7")
     assert rewritten_after(company(300, "T7")) == []
     assert rewritten_after(company(301, "T7", "Renamed")) == [("T7", "Renamed")] * 10
+
+
+@pytest.mark.parametrize("join", ["broadcast", "salted"])
+def test_the_enriched_table_reads_each_batch_twice(spark, tmp_path, request, join):
+    if join == "salted":
+        request.getfixturevalue("as_if_large")
+    quotes = typed_topic(spark, tmp_path / "quotes")
+    companies = typed_topic(spark, tmp_path / "companies", schemas.COMPANY_FEED)
+
+    def names_after(revisions, records):
+        send(quotes, *revisions)
+        send(companies, *records)
+        job = start_enriched_table(quotes.stream(), companies.stream(), tmp_path / "job").wait()
+        assert sum(progress.numInputRows for progress in job.query.recentProgress) == 2 * len(revisions + records)
+        return job.result().select("stockid", "name")
+
+    revisions = [quote(1, "a"), quote(2, None), quote(3, "", ticker=""), quote(4, "b", ticker="LATE")]
+    revisions += [quote(5, "c"), quote(6, "c", ticker=None)]
+    records = [company(2), company(1, name="Stale"), company(3, None), company(4, "", None, logo=None)]
+    assert_same_rows(names_after(2 * revisions, 2 * records), [("a", "Alpha"), ("", None)])
+    renamed = [("a", "Renamed"), ("", None), ("b", "Late"), ("c", "Renamed")]
+    assert_same_rows(names_after([quote(7, "c")], [company(5, name="Renamed"), company(6, "LATE", "Late")]), renamed)
+    assert_same_rows(names_after([], []), renamed)
