Share the scans of a file log between reports on its readers

Symptom: independent_readers read 21.8 million rows for a feed of 2.2 million.
Evidence: Each of four position lookups scanned the whole log for its files' offset ranges, and each of the two reports scanned it again to count unread records.
Fix: FileLog.measured() takes the ranges once for any number of lookups, and one pass counts unread records for both reports. Positions and output counts still come from the checkpoints and outputs at the time of each report.
Effect: at 1 GB of input CPU 520 -> 449 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.60 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1644 -> 1235 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 19.09 -> 16.10 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 498 -> 368 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.55 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from quotemill.schemas import GROUP_OFFSETS, RAW_TOPIC
 from quotemill.storage import SharedPath
-from quotemill.workspace import collect_at_most, small_table, task_count
+from quotemill.workspace import collect_at_most, materialize, small_table, task_count
 
 MAX_PARTITIONS = 100_000
 BATCH_BYTES_PER_TASK = 1 << 30
@@ -66,6 +66,7 @@ class FileLog:
     path: str
     schema: StructType = field(default_factory=lambda: RAW_TOPIC)
     options: Mapping[str, str | int] = field(default_factory=dict)
+    known_extents: DataFrame | None = None
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
@@ -83,9 +84,14 @@ class FileLog:
         return records.where(is_unread(offsets))
 
     def next_offsets(self, job_folder: str, batch: int) -> dict[int, int]:
-        done = self.extents().join(self._files_read(job_folder, batch), "file", "semi")
+        extents = self.extents() if self.known_extents is None else self.known_extents
+        done = extents.join(self._files_read(job_folder, batch), "file", "semi")
         return by_partition(done, F.max("last_offset") + 1)
 
+    def measured(self) -> FileLog:
+        """The log with its extents taken once, for any number of jobs' positions. Those leave out later files."""
+        return replace(self, known_extents=materialize(self.extents()))
+
     def extents(self) -> DataFrame:
         """The ``first_offset`` and ``last_offset`` of each partition in each ``file`` that the log holds now."""
         pieces = self.read().groupBy(_without_scheme(F.col("_metadata.file_path")).alias("file"), "msg_partition")

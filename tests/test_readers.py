@@ -42,6 +42,19 @@ def test_each_reader_saves_its_own_positions(spark, tmp_path):
         start_ingest(quotes, target, tmp_path / "monitor")
 
 
+def test_a_measured_log_gives_current_positions_without_being_read_again(spark, tmp_path):
+    quotes = typed_topic(spark, tmp_path / "quotes")
+    send(quotes, quote(4), quote(4), quote(9, None, msg_partition=1, date=None))
+    start_monitor(quotes, tmp_path / "monitor").wait()
+    send(quotes, quote(20), quote(2, msg_partition=2))
+    send(quotes)
+    log = replace(quotes.log.measured(), path="never read")
+
+    assert_same_rows(job_offsets(log, tmp_path / "monitor").drop("consumer_group"), [(0, 5), (1, 10)])
+    start_monitor(quotes, tmp_path / "monitor").wait()
+    assert_same_rows(job_offsets(log, tmp_path / "monitor").drop("consumer_group"), [(0, 21), (1, 10), (2, 3)])
+
+
 def test_a_running_job_finds_a_schema_that_it_failed_to_find_before(spark, tmp_path):
     market = markets.write_market(tmp_path / "market", quote_topic=[raw(quote(1), UPGRADED)])
     quotes = Tables(spark, str(market)).quote_topic
