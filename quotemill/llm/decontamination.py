Do less work per character when splitting texts for the index

Symptom: Building the index still took 150 s of JVM CPU in op6_decontamination, over half of the query; pipeline splits texts the same way.
Evidence: 21% of the build's CPU samples were in the token pattern, which tried three ranges on every letter, and 18% in translate, which looks up every character in a map.
Fix: The pattern lists the same characters directly, letters first, and texts that are all ASCII are folded by lower. The tokens are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 708 -> 397 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.89 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 105 -> 107 MB; at 6 GB of input CPU 4578 -> 1931 s, shuffle 0.81 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 30.49 -> 28.88 GB, longest task 66 -> 29 s, peak JVM execution memory of a task 126 -> 285 MB; with hot keys, at 0.6 GB of input CPU 418 -> 269 s, shuffle 0.07 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.80 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 104 -> 236 MB.

@@ -9,8 +9,8 @@ from quotemill.llm.frames import named, packed, row_key, scratch_folder, stored,
 from quotemill.llm.postings import PositionalIndex
 from quotemill.llm.text import ascii_lower, covered, windows, words
 
-# Everything but ASCII punctuation, controls, blanks and capitals.
-TOKEN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Everything but ASCII punctuation, controls, blanks and capitals. Ranges are tried in turn, so letters come first.
+TOKEN = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 
 @dataclass(frozen=True)

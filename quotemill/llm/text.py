@@ -19,7 +19,10 @@ def or_empty(text: Column) -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """Only A to Z are changed. ``translate`` looks up each character in a map, which a text in ASCII is spared."""
+    text = text.cast("string")
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
 def words(text: Column, pattern: str = WORD) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.decontamination import Overlap, decontaminate, find_passages, index_documents, measure_contamination
 from quotemill.llm.postings import PositionalIndex
+from quotemill.llm.text import ascii_lower
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import assert_keeps_other_columns, documents, prose, table
 
@@ -45,6 +46,23 @@ def test_measures_equal_brute_force(spark):
     assert_same_rows(found.drop("near_item_ids"), [(n, *brute_force(text, items, 6)) for n, text in enumerate(texts)])
 
 
+def test_only_ascii_is_folded_or_parts_words(spark, tmp_path):
+    texts = ["".join(f"A{chr(code)}b" for code in range(end)) for end in (128, 600)]
+    texts += ["İSTANBUL ΟΔΟΣ \u212a\u00a0K \U00010400Z\U0010ffff", "", "?!"]
+    # The last three are deliberately corrupted UTF-8, made up for the test.
+    encoded = [*(text.encode() for text in texts), b"A\x80\x80B \xffC", b"CUT\xc3", b"\xc3\x89 \xe2A B"]
+    docs = table(spark, [*enumerate(encoded), (None, None)], "doc_id BIGINT, text BINARY")
+    postings = index_documents(docs, str(tmp_path / "index")).postings
+    split = [tokens(text.decode(errors="replace")) for text in encoded]
+    expected = [(n, at, term) for n, terms in enumerate(split) for at, term in enumerate(terms)]
+    assert_same_rows(postings.select("key.id", "position", "term"), expected)
+
+
+def test_a_text_in_ascii_is_not_translated(spark, capsys):
+    spark.range(1).select(ascii_lower(F.col("id")).alias("folded")).explain()
+    assert re.search(r"THEN lower\(.* ELSE translate\(", capsys.readouterr().out)
+
+
 def test_every_token_is_stored_without_a_dictionary(spark, tmp_path):
     rows = [(1, "To be, or not to be " * 50, None)] * 2 + [(1, "Été", None), (None, "no id", None)]
     rows += [(2, None, None), (3, "", None), (4, "?!", None)]
